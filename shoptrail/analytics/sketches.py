@@ -78,14 +78,14 @@ def heavy_products(events: DataFrame, share: float = 0.002) -> DataFrame:
     cut goes halfway between the two limits.
     """
     counters, most_listed = F.lit(round(20 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
         events.filter(known("product_id"))
         .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("product_id"), counters).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a global aggregate, a single group gives no row when there is nothing to merge.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_estimate", merged, most_listed).alias("leaders"),
             F.sum("rows").alias("total_count"),

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,11 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(match).getLength() for match in _matches(spark, pattern))
 
 
+def marker_name(subject: str) -> str:
+    """A safe file name of fixed length that stands for any text, such as a path."""
+    return hashlib.sha256(subject.encode()).hexdigest()[:32]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its parent folders."""
     system, location = _locate(spark, path)

@@ -1,6 +1,5 @@
 """Convert a raw export to Parquet once, so that no analysis pays for gzip and CSV again."""
 
-import hashlib
 import logging
 import math
 
@@ -45,8 +44,7 @@ def exports_to_reports(
     A finished conversion leaves a marker for its source in the table. A restart that finds it goes
     straight to the reports; a half-written table, or one from another source, is converted anew.
     """
-    source_digest = hashlib.sha256(raw.rstrip("/").encode()).hexdigest()
-    marker = f"{table}/_CONVERTED_{source_digest}"
+    marker = f"{table}/_CONVERTED_{filesystem.marker_name(raw.rstrip('/'))}"
     if filesystem.exists(spark, marker):
         log.info("Reusing the events in %s", table)
     else:

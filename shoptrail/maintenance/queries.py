@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail import scratch
 from shoptrail.functions.events import PURCHASE, count_of
 from shoptrail.maintenance import event_tables, health
-from shoptrail.maintenance.summaries import DailyCounts, ProductCatalog
+from shoptrail.maintenance.summaries import DailyCounts, ProductCatalog, Summary
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.feed import arrival_batches
 from shoptrail.sources.tables import event_feed, shop_events, with_parsed_time
@@ -53,9 +53,7 @@ def backfill_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.changes()
 
 
-def _catch_up(
-    summary: DailyCounts | ProductCatalog, spark: SparkSession, data_dir: str
-) -> DataFrame:
+def _catch_up(summary: Summary, spark: SparkSession, data_dir: str) -> DataFrame:
     summary.build(shop_events(spark, data_dir))
     for number, batch in enumerate(arrival_batches(event_feed(spark, data_dir), FEED_BATCHES)):
         summary.apply(batch, number)

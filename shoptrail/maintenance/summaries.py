@@ -1,5 +1,7 @@
 """Summary tables that follow new and late events without reading earlier events again."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,88 +11,85 @@ from shoptrail.operators.counting import count_by
 from shoptrail.sinks.tables import PartitionedTable
 
 
-class DailyCounts:
-    """Events per UTC day, type and product. A batch rewrites only the days that it touches."""
+class Summary(ABC):
+    """A table of ``COLUMNS`` whose rows for two sets of events can be combined into one."""
 
-    COLUMNS = "event_date STRING, event_type STRING, product_id BIGINT, event_count BIGINT"
+    COLUMNS: str
+    PARTITION: str
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, self.COLUMNS)
+        self._table = PartitionedTable(spark, path, self.COLUMNS, self.PARTITION)
+
+    @abstractmethod
+    def summarize(self, events: DataFrame) -> DataFrame:
+        """The table's rows for these events alone."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from stored and new rows together."""
 
     def build(self, events: DataFrame) -> None:
         """Start the table afresh from the stored events."""
-        self._table.replace(self._count(events))
+        self._table.replace(self.summarize(events))
 
     def apply(self, events: DataFrame, batch: str | int) -> None:
-        """Add a batch of events. A batch of the same name is counted only once."""
-        self._table.upsert(self._count(events), batch, self._add_up)
+        """Update known keys and insert new ones. A batch of the same name counts only once."""
+        self._table.upsert(self.summarize(events), batch, self.combine)
 
     def read(self) -> DataFrame:
-        """The counts as they stand."""
+        """The summary as it stands."""
         return self._table.read()
 
-    @staticmethod
-    def _count(events: DataFrame) -> DataFrame:
+
+class DailyCounts(Summary):
+    """Events per UTC day, type and product. A batch rewrites only the days that it touches."""
+
+    COLUMNS = "event_date STRING, event_type STRING, product_id BIGINT, event_count BIGINT"
+    PARTITION = "event_date"
+
+    def summarize(self, events: DataFrame) -> DataFrame:
         day = utc_day().alias("event_date")
         counts = count_by(events, day, "event_type", "product_id", name="event_count")
         return counts.withColumn("event_date", day_text("event_date"))
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("event_date", "event_type", "product_id").agg(
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_date", "event_type", "product_id").agg(
             F.sum("event_count").alias("event_count")
         )
 
 
-class ProductCatalog:
-    """Each product's latest known category, brand and price.
+class ProductCatalog(Summary):
+    """Each product's latest known category, brand and price, and when it was first and last seen.
 
     Every attribute is stored with the time at which it was seen, and the latest one wins. So the
     order of arrival does not matter, and a late event cannot undo newer knowledge.
     """
 
-    ATTRIBUTES = {
-        "category_id": "BIGINT",
-        "category_code": "STRING",
-        "brand": "STRING",
-        "price": "DOUBLE",
-    }
-
-    def __init__(self, spark: SparkSession, path: str):
-        sightings = ", ".join(
-            f"{name} STRUCT<seen_at: TIMESTAMP, value: {kind}>"
-            for name, kind in self.ATTRIBUTES.items()
-        )
-        columns = (
-            f"product_id BIGINT, {sightings}, first_seen TIMESTAMP, last_seen TIMESTAMP, bucket INT"
-        )
-        self._table = PartitionedTable(spark, path, columns, partition="bucket")
-
-    def build(self, events: DataFrame) -> None:
-        """Start the table afresh from the stored events."""
-        self._table.replace(self._latest(self._sightings(events)))
-
-    def apply(self, events: DataFrame, batch: str | int) -> None:
-        """Update known products and insert new ones from a batch of events."""
-        self._table.upsert(self._latest(self._sightings(events)), batch, self._latest)
-
-    def read(self) -> DataFrame:
-        """One row per product: its attributes, and when it was first and last seen."""
-        values = (F.col(name)["value"].alias(name) for name in self.ATTRIBUTES)
-        return self._table.read().select("product_id", *values, "first_seen", "last_seen")
+    ATTRIBUTES = ("category_id", "category_code", "brand", "price")
+    COLUMNS = """
+        product_id BIGINT,
+        category_id STRUCT<seen_at: TIMESTAMP, value: BIGINT>,
+        category_code STRUCT<seen_at: TIMESTAMP, value: STRING>,
+        brand STRUCT<seen_at: TIMESTAMP, value: STRING>,
+        price STRUCT<seen_at: TIMESTAMP, value: DOUBLE>,
+        first_seen TIMESTAMP,
+        last_seen TIMESTAMP,
+        bucket INT
+    """
+    PARTITION = "bucket"
 
-    def _sightings(self, events: DataFrame) -> DataFrame:
+    def summarize(self, events: DataFrame) -> DataFrame:
         time = F.col("event_time")
         usable = events.filter(known("product_id", "event_time")).withColumn("price", valid_price())
         sightings = {
             name: F.when(known(name), F.struct(time.alias("seen_at"), F.col(name).alias("value")))
             for name in self.ATTRIBUTES
         }
-        return usable.withColumns({**sightings, "first_seen": time, "last_seen": time})
+        return self.combine(usable.withColumns(sightings | {"first_seen": time, "last_seen": time}))
 
-    def _latest(self, sightings: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         return (
-            sightings.groupBy("product_id")
+            rows.groupBy("product_id")
             .agg(
                 *(F.max(name).alias(name) for name in self.ATTRIBUTES),
                 F.min("first_seen").alias("first_seen"),
@@ -98,3 +97,7 @@ class ProductCatalog:
             )
             .withColumn("bucket", product_bucket())
         )
+
+    def read(self) -> DataFrame:
+        values = (F.col(name)["value"].alias(name) for name in self.ATTRIBUTES)
+        return super().read().select("product_id", *values, "first_seen", "last_seen")

@@ -18,7 +18,7 @@ def restore_exports(
     goes on in further volumes that each start with a header. Restoring an export again replaces it.
     """
     placed = lines.select(
-        F.url_encode("file_name").alias("export"),
+        F.concat(F.url_encode("file_name"), F.lit(".d")).alias("export"),
         F.floor(F.col("line_no") / lines_per_volume).alias("volume"),
         "line_no",
         "line_text",

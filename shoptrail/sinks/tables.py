@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +68,14 @@ class PartitionedTable:
         their new rows. These are staged in full before any folder is replaced, so after a stop the
         next call can finish the replacing without combining anything twice.
         """
-        name = quote(str(batch), safe="")
+        name = filesystem.marker_name(str(batch))
         self._publish_staged()
         # Computed even if it is then skipped: a stream commits its state only as a batch is read.
         with scratch.materialized(changes, "changes") as changes:
             if self._is_applied(name):
                 return
             rows = self.read_partitions_of(changes).unionByName(changes, allowMissingColumns=True)
-            staged = filesystem.OwnFolder(self.spark, f"{self.path}/_staged", f"batch-{name}")
+            staged = filesystem.OwnFolder(self.spark, f"{self.path}/_staged", name)
             combine(rows).to(self.schema).write.parquet(staged.path)
         filesystem.touch(self.spark, f"{staged.path}/_READY")
         self._publish_staged()
@@ -85,13 +84,13 @@ class PartitionedTable:
     def _publish_staged(self) -> None:
         for folder in filesystem.child_names(self.spark, f"{self.path}/_staged"):
             staged = f"{self.path}/_staged/{folder}"
-            name = folder.removeprefix("batch-").rpartition("-")[0]
+            name = folder.partition("-")[0]
             if filesystem.exists(self.spark, f"{staged}/_READY") and not self._is_applied(name):
                 self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
-                filesystem.touch(self.spark, f"{self.path}/_applied/batch-{name}")
+                filesystem.touch(self.spark, f"{self.path}/_applied/{name}")
 
     def _is_applied(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/_applied/batch-{name}")
+        return filesystem.exists(self.spark, f"{self.path}/_applied/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing spreads a large folder over many tasks and gives a small one a single file."""

@@ -1,6 +1,6 @@
 """Raw exports: headered CSV files, usually gzip-compressed, anywhere below a path.
 
-An export is a plain file, known by its name, or a folder ``export=<name>`` of volumes that each
+An export is a plain file, known by its name, or a folder ``export=<name>.d`` of volumes that each
 repeat the header. Spark picks the codec by extension, so gzip files must end in ``.gz``.
 """
 
@@ -15,7 +15,7 @@ HEADER = ",".join(schema.EVENT_COLUMNS)
 
 def export_name() -> Column:
     """The name of the export that a row read from files belongs to."""
-    folder = F.regexp_extract("_metadata.file_path", r"/export=([^/]+)/volume=[^/]+/[^/]+$", 1)
+    folder = F.regexp_extract("_metadata.file_path", r"/export=([^/]*)\.d/volume=[^/]+/[^/]+$", 1)
     plain = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     # A folder's name is escaped three times: by the writer, as a partition value and as a URI.
     in_folder = F.url_decode(F.url_decode(F.url_decode(folder)))
