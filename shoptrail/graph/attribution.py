@@ -1,54 +1,44 @@
 """Credit categories for purchases by their removal effect in a Markov chain of browsing.
 
 Removing a category loses the walks that reach it and would have gone on to buy. With ``N`` the
-chain's matrix of expected visits, the chance of reaching ``c`` is the expected visits from the
-start over ``N[c, c]``. So one matrix gives all removal effects, with no new chain per category.
+chain's matrix of expected visits, these are ``N[start, c] / N[c, c] * N[c, buy]``. So one matrix
+gives all removal effects, with no new chain per category.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.functions.events import PURCHASE, VIEW, is_type, known
-from shoptrail.graph.links import is_loop
 from shoptrail.operators.counting import count_by
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.matrices import invert
 from shoptrail.operators.sequences import with_next
 
-# Up to this many categories the chain is inverted in memory (32 MB); beyond it, on the cluster.
-MOST_DENSE_STATES = 2000
-NEGLIGIBLE_CHANCE = 1e-14
+# Categories get a prefix as states, so that no code can be taken for one of these.
+START, BUY, LEAVE = "start", "buy", "leave"
+CATEGORY_PREFIX = "in "
 
 
-def removal_attribution(events: DataFrame, most_dense_states: int = MOST_DENSE_STATES) -> DataFrame:
+def removal_attribution(events: DataFrame) -> DataFrame:
     """Per category: its sessions, how far buying falls without it, and its share of the credit."""
     stops = _stops(events)
-    steps = scratch.materialize(_steps(stops), "chain-steps")
-    states = scratch.materialize(_states(steps), "chain-states")
-    chances = (
-        steps.filter(known("dst"))
-        .join(states, F.col("src") == F.col("state"))
-        .groupBy("src", "dst")
-        .agg(F.sum(F.col("steps") / F.col("departures")).alias("chance"))
-    )
-    solve = _lost_by_inversion if states.count() <= most_dense_states else _lost_by_doubling
-    lost = scratch.materialize(solve(states, chances), "chain-losses")
-
-    def total(frame: DataFrame, column: str) -> Column:
-        return frame.agg(F.sum(column)).scalar()
-
-    sessions = stops.groupBy("category_code").agg(F.count_distinct("user_session").alias("sessions"))
-    return sessions.join(lost, F.col("category_code") == F.col("state")).select(
-        "category_code",
-        F.col("sessions").alias("session_count"),
-        F.try_divide("lost", total(states, "buys")).alias("removal_effect"),
-        F.try_divide("lost", total(lost, "lost")).alias("credit_share"),
+    chain = scratch.materialize(_chain(_steps(stops)), "chain")
+    effects = scratch.materialize(_removal_effects(invert(chain)), "removal-effects")
+    all_effects = effects.agg(F.sum("removal_effect")).scalar()
+    return (
+        stops.groupBy("category_code")
+        .agg(F.count_distinct("user_session").alias("session_count"))
+        .join(effects, _state("category_code") == F.col("state"))
+        .withColumn("credit_share", F.try_divide("removal_effect", all_effects))
+        .drop("state")
     )
 
 
+def _state(category: str) -> Column:
+    return F.concat(F.lit(CATEGORY_PREFIX), category)
+
+
 def _stops(events: DataFrame) -> DataFrame:
     """The categories that each session viewed up to its first purchase, and if it ``bought``."""
     timed = events.filter(known("user_session", "event_time"))
@@ -64,80 +54,51 @@ def _stops(events: DataFrame) -> DataFrame:
 
 
 def _steps(stops: DataFrame) -> DataFrame:
-    """Counted steps from ``src`` to ``dst``, null at a path's end. Staying put changes no outcome."""
+    """How many ``steps`` lead from the state ``src`` to the state ``dst``."""
     order = ["event_time", "category_code"]
-    steps = with_next(stops, ["user_session"], order, dst="category_code")
-    moves = steps.filter(~F.col("category_code").eqNullSafe(F.col("dst")))
-    return count_by(moves, F.col("category_code").alias("src"), "dst", "bought", name="steps")
-
-
-def _states(steps: DataFrame) -> DataFrame:
-    """Per category: the steps out of it, the paths that start in it and those that end in a buy."""
-    ends_in_buy = F.isnull("dst") & F.col("bought")
-    leaving = steps.groupBy(F.col("src").alias("state")).agg(
-        F.sum("steps").alias("departures"),
-        F.sum(F.when(ends_in_buy, F.col("steps")).otherwise(0)).alias("buys"),
-    )
-    arriving = steps.groupBy(F.col("dst").alias("state")).agg(F.sum("steps").alias("arrivals"))
-    starts = F.col("departures") - F.coalesce("arrivals", F.lit(0))
-    return leaving.join(arriving, "state", "left").withColumns(
-        {"starts": starts, "buy_chance": F.col("buys") / F.col("departures")}
-    )
-
+    followed = with_next(stops, ["user_session"], order, following="category_code")
+    dst = F.coalesce(_state("following"), F.when(F.col("bought"), BUY).otherwise(LEAVE))
+    return count_by(followed, _state("category_code").alias("src"), dst.alias("dst"), name="steps")
 
-def _lost_by_inversion(states: DataFrame, chances: DataFrame) -> DataFrame:
-    """Each ``state`` with the expected number of purchases ``lost`` without it."""
-    table, cells = states.toArrow(), chances.toArrow()
-    names = table["state"].combine_chunks()
-    src, dst = (pc.index_in(cells[end], names).to_numpy() for end in ("src", "dst"))
-    system = np.eye(len(names))
-    system[src, dst] -= cells["chance"].to_numpy()
-    visits = np.linalg.inv(system)
-    reaching = table["starts"].to_numpy() @ visits / visits.diagonal()
-    buying = visits @ table["buy_chance"].to_numpy()
-    lost = np.maximum(reaching * buying, 0.0)
-    return states.sparkSession.createDataFrame(pa.table({"state": names, "lost": lost}))
 
+def _chain(steps: DataFrame) -> DataFrame:
+    """The identity less the chain's matrix, each row in counts of steps instead of chances.
 
-def _lost_by_doubling(states: DataFrame, chances: DataFrame) -> DataFrame:
-    """The same as :func:`_lost_by_inversion`, from sparse matrix products."""
-    visits = _expected_visits(states, chances)
-
-    def weighted_sum(over: str, by: str, weight: str) -> DataFrame:
-        return (
-            visits.join(states, F.col(over) == F.col("state"))
-            .groupBy(F.col(by).alias("state"))
-            .agg(F.sum(F.col("visits") * F.col(weight)).alias(weight))
-        )
+    Scaling a row scales a column of the inverse, which cancels in a removal effect. The paths that
+    start in a category are the steps out of it less the steps into it.
+    """
 
+    def cell(row: Column, column: Column, value: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), value.alias("value"))
+
+    src, dst, count, start = F.col("src"), F.col("dst"), F.col("steps").cast("double"), F.lit(START)
+    arriving = F.when(dst.isin(BUY, LEAVE), 0.0).otherwise(count)
+    cells = [
+        cell(src, src, count),
+        cell(src, dst, -count),
+        cell(start, src, -count),
+        cell(start, dst, arriving),
+    ]
+    ends = [cell(F.lit(state), F.lit(state), F.lit(1.0)) for state in (START, BUY, LEAVE)]
     return (
-        visits.filter(is_loop())
-        .select(F.col("src").alias("state"), "visits")
-        .join(weighted_sum("src", "dst", "starts"), "state")
-        .join(weighted_sum("dst", "src", "buy_chance"), "state")
-        .select("state", (F.col("starts") / F.col("visits") * F.col("buy_chance")).alias("lost"))
+        steps.select(F.inline(F.array(*cells)))
+        .groupBy("row", "column")
+        .agg(F.sum("value").alias("value"))
+        .unionByName(steps.sparkSession.tvf.inline(F.array(*ends)))
     )
 
 
-def _expected_visits(states: DataFrame, chances: DataFrame) -> DataFrame:
-    """The expected ``visits`` to ``dst`` of a walk from ``src``.
+def _removal_effects(visits: DataFrame) -> DataFrame:
+    """Each ``state`` with the share of the purchases that pass through it; null without any."""
+    row, column = F.col("row"), F.col("column")
 
-    The table holds the visits within ``n`` steps and the ``chance`` of where the walk is after
-    them. Joining it with itself doubles ``n``, until hardly any walk is still under way.
-    """
+    def visits_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("value")).otherwise(0.0))
 
-    def added(first: DataFrame, second: DataFrame) -> DataFrame:
-        cells = first.unionByName(second, allowMissingColumns=True).fillna(0.0)
-        return cells.groupBy("src", "dst").agg(
-            F.sum("visits").alias("visits"), F.sum("chance").alias("chance")
-        )
-
-    state = scratch.LoopState("chain-visits")
-    at_start = states.select("state", "state", F.lit(1.0)).toDF("src", "dst", "visits")
-    walks = state.store(added(at_start, chances))
-    while not walks.filter(F.col("chance") > NEGLIGIBLE_CHANCE).isEmpty():
-        under_way = walks.filter(F.col("chance") > 0).select("src", "dst", "chance")
-        onward = walks.withColumnRenamed("src", "via").join(under_way.toDF("src", "via", "lead"), "via")
-        scaled = ((F.col("lead") * F.col(name)).alias(name) for name in ("visits", "chance"))
-        walks = state.store(added(walks.drop("chance"), onward.select("src", "dst", *scaled)))
-    return walks
+    purchases = visits.agg(visits_where((row == START) & (column == BUY))).scalar()
+    lost = visits_where(row == START) / visits_where(row == column) * visits_where(column == BUY)
+    return (
+        visits.groupBy(F.when(row == START, column).otherwise(row).alias("state"))
+        .agg(F.greatest(lost, F.lit(0.0)).alias("lost"))
+        .select("state", F.try_divide("lost", purchases).alias("removal_effect"))
+    )
