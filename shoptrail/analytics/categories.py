@@ -38,50 +38,56 @@ def best_sellers(events: DataFrame, places: int = 10) -> DataFrame:
 def tree_rollup(events: DataFrame) -> DataFrame:
     """Events, purchases and different users under every node of the category tree.
 
-    Events are condensed to one row per code and user before they are copied up the tree.
+    Events are condensed to one row per code and user and dealt out by user. Then each task can copy
+    its rows up the tree and count its own users, and the copies are never shuffled.
     """
+    levels = F.col("levels")
+    depth = F.size(levels)
 
-    def path_to(depth: Column) -> Column:
-        return F.when(depth > 0, F.array_join(F.slice("levels", 1, depth), "."))
+    def path_to(last: Column) -> Column:
+        return F.when(last > 0, F.array_join(F.slice(levels, 1, last), "."))
 
-    depth = F.col("position") + 1
     return (
         events.filter(known("category_code"))
         .groupBy("category_code", "user_id")
         .agg(F.count("*").alias("interaction_count"), count_of(PURCHASE))
+        .repartition("user_id")
         .withColumn("levels", category_levels(F.col("category_code")))
-        .select("*", F.posexplode("levels").alias("position", "level"))
-        .groupBy(
-            path_to(depth).alias("category_path"),
-            path_to(depth - 1).alias("parent_path"),
-            depth.alias("depth"),
-        )
+        .select("*", F.posexplode(levels).alias("position", "level"))
+        .groupBy(path_to(F.col("position") + 1).alias("category_path"))
         .agg(
             F.sum("interaction_count").alias("interaction_count"),
             F.sum("purchase_count").alias("purchase_count"),
             F.count_distinct("user_id").alias("user_count"),
         )
+        .withColumn("levels", category_levels(F.col("category_path")))
+        .select(
+            "category_path",
+            path_to(depth - 1).alias("parent_path"),
+            depth.alias("depth"),
+            "interaction_count",
+            "purchase_count",
+            "user_count",
+        )
     )
 
 
 def activity_cube(events: DataFrame) -> DataFrame:
     """Events and different users for every combination of day, type and category, with subtotals.
 
-    The ``by_`` flags tell a subtotal from a null value. Events are condensed to one row per cell
-    and user before they are copied into the eight groupings.
+    The ``by_`` flags tell a subtotal from a null value. As in :func:`tree_rollup`, rows are dealt
+    out by user before they are copied into the eight groupings; ``cube`` would shuffle the copies.
     """
     dimensions = {"by_date": "event_date", "by_type": "event_type", "by_category": "category_code"}
     dated = events.withColumn("event_date", utc_day())
+    cells = count_by(dated, *dimensions.values(), "user_id", name="rows").repartition("user_id")
+    for flag, column in dimensions.items():
+        cells = cells.withColumn(flag, F.explode(F.lit([False, True])))
+        cells = cells.withColumn(column, F.when(F.col(flag), F.col(column)))
     return (
-        count_by(dated, *dimensions.values(), "user_id", name="rows")
-        .cube(*dimensions.values())
-        .agg(
-            *((F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()),
-            F.sum("rows").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
+        cells.groupBy(*dimensions, *dimensions.values())
+        .agg(F.sum("rows").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
         .withColumn("event_date", day_text("event_date"))
-        .select(*dimensions, *dimensions.values(), "event_count", "user_count")
     )
 
 

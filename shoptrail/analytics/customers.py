@@ -109,7 +109,7 @@ def crawlers(events: DataFrame, events_per_minute: int = 20) -> DataFrame:
     )
     is_crawler = (F.col("peak_per_minute") >= events_per_minute) & (F.col("purchase_count") == 0)
     return (
-        with_trailing_sums(instants, ["user_id"], "event_time", MINUTE, last_minute="rows")
+        with_trailing_sums(instants, ["user_id"], "event_time", MINUTE, {"last_minute": "rows"})
         .groupBy("user_id")
         .agg(
             F.sum("rows").alias("event_count"),

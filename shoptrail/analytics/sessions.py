@@ -1,8 +1,6 @@
 """Sessions and visits, and the routes that visitors take through them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
@@ -19,7 +17,8 @@ from shoptrail.functions.events import (
 )
 from shoptrail.operators.counting import count_by
 from shoptrail.operators.joins import with_shares
-from shoptrail.operators.sequences import SLICE_SECONDS, merge_spans, with_next
+from shoptrail.operators.sequences import SLICE_SECONDS, count_moves, merge_spans
+from shoptrail.operators.skew import per_key
 
 VISIT_GAP = 30 * MINUTE
 VISIT_TOTALS = ("event_count", "purchase_count")
@@ -63,38 +62,40 @@ def visits(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     return joined.withColumnRenamed("span_no", "visit_no")
 
 
-def _joined_in_order(order: Sequence[str], text: str) -> Column:
-    """Aggregate: the group's texts written one after another."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")
+def _route_by(order: str) -> Column:
+    """Aggregate: the pieces of ``route`` one after another, with each run of a digit given once."""
+    pieces = F.sort_array(F.collect_list(F.struct(order, "route")))["route"]
+    return F.regexp_replace(F.array_join(pieces, ""), r"(.)\1+", "$1").alias("route")
+
+
+def _whole_routes(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("user_session").agg(_route_by("event_time"))
+
+
+def _pieced_routes(steps: DataFrame) -> DataFrame:
+    """Built within slices of time first, so that only the finished route is ever gathered."""
+    return (
+        steps.distinct()
+        .groupBy("user_session", time_slice("event_time", SLICE_SECONDS).alias("slice"))
+        .agg(_route_by("event_time"))
+        .groupBy("user_session")
+        .agg(_route_by("slice"))
+    )
 
 
 def paths(events: DataFrame) -> DataFrame:
     """How many sessions take each route, such as ``view>cart>purchase``; repeats are one step.
 
-    A route is built as one digit per step, first within slices of time and then across them. So
-    all that is ever gathered for a session is its finished route, and only the different routes
-    are spelled out.
+    A route is built as one digit per step, and only the different routes are spelled out.
     """
-    digits = {stage: str(number) for number, stage in enumerate(FUNNEL_STAGES, start=1)}
-    digit = F.array_position(F.lit(list(digits)), F.col("event_type")).cast("string")
-    in_slice = Window.partitionBy("user_session", "slice").orderBy("event_time", "step")
-    across_seams = F.regexp_replace(_joined_in_order(["slice"], "steps"), r"(.)\1+", "$1")
-    routes = (
-        events.filter(is_type(*FUNNEL_STAGES) & known("user_session", "event_time"))
-        .select("user_session", "event_time", digit.alias("step"))
-        .distinct()
-        .withColumn("slice", time_slice("event_time", SLICE_SECONDS))
-        .withColumn("step_before", F.lag("step", default="").over(in_slice))
-        .filter(F.col("step") != F.col("step_before"))
-        .groupBy("user_session", "slice")
-        .agg(_joined_in_order(["event_time"], "step").alias("steps"))
-        .groupBy("user_session")
-        .agg(across_seams.alias("route"))
-    )
+    digit = F.array_position(F.lit(list(FUNNEL_STAGES)), F.col("event_type")).cast("string")
+    used = events.filter(is_type(*FUNNEL_STAGES) & known("user_session", "event_time"))
+    steps = used.select("user_session", "event_time", digit.alias("route"))
+    routes = per_key(steps, ["user_session"], ordinary=_whole_routes, hot=_pieced_routes)
     counts = scratch.materialize(count_by(routes, "route", name="session_count"), "routes")
     spelled = F.col("route")
-    for stage, number in digits.items():
-        spelled = F.replace(spelled, F.lit(number), F.lit(f">{stage}"))
+    for number, stage in enumerate(FUNNEL_STAGES, start=1):
+        spelled = F.replace(spelled, F.lit(str(number)), F.lit(f">{stage}"))
     all_sessions = counts.agg(F.sum("session_count")).scalar()
     return counts.select(
         F.substr(spelled, F.lit(2)).alias("event_path"),
@@ -105,17 +106,7 @@ def paths(events: DataFrame) -> DataFrame:
 
 def category_transitions(events: DataFrame) -> DataFrame:
     """Where the next view of a session goes from each category; null where browsing ends."""
-    order = ["event_time", "category_code"]
-    views = events.filter(is_type(VIEW) & known("user_session", *order))
-    stops = count_by(views, "user_session", *order, name="copies")
-    # All but the last copy of a repeated view move to the same category.
-    stay = F.struct(F.col("category_code").alias("to"), (F.col("copies") - 1).alias("moves"))
-    leave = F.struct(F.col("following").alias("to"), F.lit(1).cast("long").alias("moves"))
-    counts = (
-        with_next(stops, ["user_session"], order, following="category_code")
-        .select(F.col("category_code").alias("from_category"), F.inline(F.array(stay, leave)))
-        .filter(F.col("moves") > 0)
-        .groupBy("from_category", F.col("to").alias("to_category"))
-        .agg(F.sum("moves").alias("move_count"))
-    )
+    views = events.filter(is_type(VIEW) & known("user_session", "event_time", "category_code"))
+    moves = count_moves(views, ["user_session"], "event_time", "category_code")
+    counts = moves.toDF("from_category", "to_category", "move_count")
     return with_shares(counts, ["from_category"], move_share="move_count")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import scratch
 from shoptrail.functions.events import known
 from shoptrail.graph.components import connected_components
 from shoptrail.operators.joins import lookup
@@ -13,12 +14,12 @@ def linked_accounts(events: DataFrame) -> DataFrame:
 
     The users of a shared session are each tied to its smallest one, not to each other.
     """
-    sign_ins = events.filter(known("user_session", "user_id"))
-    sign_ins = sign_ins.select("user_session", F.col("user_id").alias("src")).distinct()
-    shared_sessions = (
+    sign_ins = events.filter(known("user_session", "user_id")).withColumnRenamed("user_id", "src")
+    shared_sessions = scratch.materialize(
         sign_ins.groupBy("user_session")
-        .agg(F.min("src").alias("dst"), F.count("*").alias("users"))
-        .filter(F.col("users") > 1)
+        .agg(F.min("src").alias("dst"), F.max("src").alias("greatest"))
+        .filter(F.col("dst") < F.col("greatest")),
+        "shared-sessions",
     )
     users = events.filter(known("user_id")).select(F.col("user_id").alias("node")).distinct()
     groups = connected_components(users, lookup(sign_ins, shared_sessions, ["user_session"]))

@@ -5,60 +5,77 @@ chain's matrix of expected visits, these are ``N[start, c] / N[c, c] * N[c, buy]
 gives all removal effects, with no new chain per category.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.functions.events import PURCHASE, VIEW, is_type, known
-from shoptrail.operators.counting import count_by
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.matrices import invert
 from shoptrail.operators.sequences import with_next
+from shoptrail.operators.skew import per_key
 
-# Categories get a prefix as states, so that no code can be taken for one of these.
+# A category's state has a prefix that sets it apart from the others and sorts it before a buy.
+CATEGORY_PREFIX = "at "
 START, BUY, LEAVE = "start", "buy", "leave"
-CATEGORY_PREFIX = "in "
+
+SESSION = ["user_session"]
+ORDER = ["event_time", "src"]
 
 
 def removal_attribution(events: DataFrame) -> DataFrame:
     """Per category: its sessions, how far buying falls without it, and its share of the credit."""
-    stops = _stops(events)
-    chain = scratch.materialize(_chain(_steps(stops)), "chain")
-    effects = scratch.materialize(_removal_effects(invert(chain)), "removal-effects")
+    steps = scratch.materialize(_count_steps(events), "chain-steps")
+    effects = scratch.materialize(_removal_effects(invert(_chain(steps))), "removal-effects")
     all_effects = effects.agg(F.sum("removal_effect")).scalar()
-    return (
-        stops.groupBy("category_code")
-        .agg(F.count_distinct("user_session").alias("session_count"))
-        .join(effects, _state("category_code") == F.col("state"))
-        .withColumn("credit_share", F.try_divide("removal_effect", all_effects))
-        .drop("state")
+    sessions = steps.groupBy(F.col("src").alias("state")).agg(F.sum("sessions").alias("sessions"))
+    return sessions.join(effects, "state").select(
+        F.substr("state", F.lit(len(CATEGORY_PREFIX) + 1)).alias("category_code"),
+        F.col("sessions").alias("session_count"),
+        "removal_effect",
+        F.try_divide("removal_effect", all_effects).alias("credit_share"),
     )
 
 
-def _state(category: str) -> Column:
-    return F.concat(F.lit(CATEGORY_PREFIX), category)
+def _count_steps(events: DataFrame) -> DataFrame:
+    """The ``steps`` from ``src`` to ``dst`` that sessions take up to their first purchase.
+
+    ``sessions``, added up over ``dst``, is the number of sessions that pass through ``src``.
+    """
+    is_stop = is_type(PURCHASE) | (is_type(VIEW) & known("category_code"))
+    in_category = F.concat(F.lit(CATEGORY_PREFIX), "category_code")
+    state = F.when(is_type(PURCHASE), BUY).otherwise(in_category)
+    used = events.filter(is_stop & known(*SESSION, "event_time"))
+    stops = used.select(*SESSION, "event_time", state.alias("src"))
+    return (
+        per_key(stops, SESSION, ordinary=_steps_by_window, hot=_steps_by_slices)
+        .filter(F.col("src") != BUY)
+        .groupBy("src", F.coalesce("dst", F.lit(LEAVE)).alias("dst"))
+        .agg(F.count_if("is_step").alias("steps"), F.count_if("is_new").alias("sessions"))
+    )
 
 
-def _stops(events: DataFrame) -> DataFrame:
-    """The categories that each session viewed up to its first purchase, and if it ``bought``."""
-    timed = events.filter(known("user_session", "event_time"))
-    bought_at = F.min("event_time").alias("bought_at")
-    first_purchases = timed.filter(is_type(PURCHASE)).groupBy("user_session").agg(bought_at)
-    views = timed.filter(is_type(VIEW) & known("category_code"))
+def _steps_by_window(stops: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*SESSION).orderBy(*ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_new = F.row_number().over(Window.partitionBy(*SESSION, "src").orderBy(*ORDER)) == 1
     return (
-        lookup(views, first_purchases, ["user_session"], "left")
-        .filter(F.isnull("bought_at") | (F.col("event_time") <= F.col("bought_at")))
-        .select("user_session", "event_time", "category_code", known("bought_at").alias("bought"))
-        .distinct()
+        stops.withColumn("dst", F.lead("src").over(in_order))
+        .withColumn("has_bought", F.bool_or(F.col("src") == BUY).over(so_far))
+        .filter(~F.col("has_bought"))
+        .select("src", "dst", F.lit(True).alias("is_step"), is_new.alias("is_new"))
     )
 
 
-def _steps(stops: DataFrame) -> DataFrame:
-    """How many ``steps`` lead from the state ``src`` to the state ``dst``."""
-    order = ["event_time", "category_code"]
-    followed = with_next(stops, ["user_session"], order, following="category_code")
-    dst = F.coalesce(_state("following"), F.when(F.col("bought"), BUY).otherwise(LEAVE))
-    return count_by(followed, _state("category_code").alias("src"), dst.alias("dst"), name="steps")
+def _steps_by_slices(stops: DataFrame) -> DataFrame:
+    buys = stops.filter(F.col("src") == BUY)
+    first_buys = buys.groupBy(*SESSION).agg(F.min("event_time").alias("bought_at"))
+    on_path = F.isnull("bought_at") | (F.col("event_time") <= F.col("bought_at"))
+    path = lookup(stops.distinct(), first_buys, SESSION, "left").filter(on_path)
+    steps = with_next(path, SESSION, ORDER, dst="src").withColumn("is_step", F.lit(True))
+    visited = path.select(*SESSION, "src").distinct().withColumn("is_new", F.lit(True))
+    both = steps.unionByName(visited, allowMissingColumns=True)
+    return both.select("src", "dst", "is_step", "is_new")
 
 
 def _chain(steps: DataFrame) -> DataFrame:
@@ -89,7 +106,7 @@ def _chain(steps: DataFrame) -> DataFrame:
 
 
 def _removal_effects(visits: DataFrame) -> DataFrame:
-    """Each ``state`` with the share of the purchases that pass through it; null without any."""
+    """Each category's ``state`` with the share of the purchases that pass through it, or null."""
     row, column = F.col("row"), F.col("column")
 
     def visits_where(condition: Column) -> Column:
@@ -100,5 +117,6 @@ def _removal_effects(visits: DataFrame) -> DataFrame:
     return (
         visits.groupBy(F.when(row == START, column).otherwise(row).alias("state"))
         .agg(F.greatest(lost, F.lit(0.0)).alias("lost"))
+        .filter(F.col("state").startswith(CATEGORY_PREFIX))
         .select("state", F.try_divide("lost", purchases).alias("removal_effect"))
     )

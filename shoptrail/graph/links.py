@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type, known
-from shoptrail.operators.counting import count_by
-from shoptrail.operators.sequences import with_previous
+from shoptrail.operators.sequences import count_moves
 
 
 def product_views(events: DataFrame) -> DataFrame:
@@ -16,13 +15,8 @@ def product_views(events: DataFrame) -> DataFrame:
 
 def product_links(events: DataFrame) -> DataFrame:
     """How often a session's view of one product is directly followed by a view of another."""
-    steps = with_previous(
-        product_views(events).distinct(),
-        ["user_session"],
-        ["event_time", "product_id"],
-        src="product_id",
-    ).withColumnRenamed("product_id", "dst")
-    return count_by(steps.filter(~is_loop()), "src", "dst", name="weight")
+    moves = count_moves(product_views(events), ["user_session"], "event_time", "product_id")
+    return moves.filter(known("dst") & ~is_loop()).withColumnRenamed("moves", "weight")
 
 
 def is_loop() -> Column:

@@ -1,7 +1,5 @@
 """Predict, at the moment of carting, whether the product will be bought within a day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from shoptrail.functions.clock import DAY, HOUR, MINUTE, day_of, midnight, time_
 from shoptrail.functions.events import CART, PURCHASE, VIEW, count_of, is_type, known, valid_price
 from shoptrail.models.logistic import fit_probability
 from shoptrail.operators.sequences import with_first_match, with_trailing_sums
+from shoptrail.operators.skew import per_key
 
 RECENT_SECONDS = 30 * MINUTE
 PAIR = ("user_id", "product_id")
@@ -21,7 +20,7 @@ def predict_cart_purchase(events: DataFrame, cutoff: str) -> DataFrame:
     A cart is described by its price and by what its user did strictly earlier. Only carts whose
     whole following day lies before the cutoff are learned from.
     """
-    cases = scratch.materialize(_cases(events.filter(known("user_id", "event_time"))), "cart-cases")
+    cases = scratch.materialize(_cases(events.filter(known(*PAIR, "event_time"))), "cart-cases")
     time, first_day = F.col("event_time"), day_of(cutoff)
     settled = cases.filter(time < midnight(first_day - 1))
     probability = fit_probability(settled, _features(), "purchased")
@@ -43,37 +42,32 @@ def _features() -> list[Column]:
 
 def _cases(events: DataFrame) -> DataFrame:
     """One row per user, product and time of carting, with its outcome and its history."""
-    carts = (
-        events.filter(is_type(CART) & known("product_id"))
-        .groupBy(*PAIR, "event_time")
-        .agg(F.max(valid_price()).alias("price"))
+    browsing = events.filter(is_type(VIEW, CART))
+    carts = per_key(
+        browsing, ["user_id"], ordinary=lambda rows: _carts(rows.repartition("user_id")), hot=_carts
     )
-    purchases = events.filter(is_type(PURCHASE) & known("product_id"))
+    carts = scratch.materialize(carts, "carts")
+    purchases = events.filter(is_type(PURCHASE))
     return (
         with_first_match(carts, purchases, PAIR, "event_time", DAY, "purchased_at")
         .withColumns({"purchased": known("purchased_at"), "hour": time_slice("event_time", HOUR)})
-        .join(_recent_activity(events, PAIR, "pair"), [*PAIR, "event_time"])
-        .join(_recent_activity(events, ["user_id"], "user"), ["user_id", "event_time"])
         .join(_track_record(events), ["user_id", "hour"])
     )
 
 
-def _recent_activity(events: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """At each instant with a cart: the views and carts of the same keys shortly before."""
-    instants = (
-        events.filter(is_type(VIEW, CART))
-        .groupBy(*keys, "event_time")
-        .agg(count_of(VIEW), count_of(CART))
-    )
-    recent = with_trailing_sums(
-        instants, keys, "event_time", RECENT_SECONDS, views="view_count", carts="cart_count"
-    )
-    return recent.filter(F.col("cart_count") > 0).select(
-        *keys,
-        "event_time",
-        (F.col("views") - F.col("view_count")).alias(f"{prefix}_views"),
-        (F.col("carts") - F.col("cart_count")).alias(f"{prefix}_carts"),
+def _carts(browsing: DataFrame) -> DataFrame:
+    """The different carts, with the views and carts of their pair and their user shortly before."""
+    instants = browsing.groupBy(*PAIR, "event_time").agg(
+        count_of(VIEW),
+        count_of(CART),
+        F.max(F.when(is_type(CART), valid_price())).alias("price"),
     )
+    for scope, keys in (("pair", PAIR), ("user", ["user_id"])):
+        amounts = {f"{scope}_views": "view_count", f"{scope}_carts": "cart_count"}
+        instants = with_trailing_sums(
+            instants, keys, "event_time", RECENT_SECONDS, amounts, include_now=False
+        )
+    return instants.filter(F.col("cart_count") > 0)
 
 
 def _track_record(events: DataFrame) -> DataFrame:

@@ -27,35 +27,54 @@ SHELF = ("whole_shop", "shelf_category")
 
 def recommend_products(events: DataFrame, cutoff: str, places: int = 10) -> DataFrame:
     """The best products that are new to each user, learned from the events before ``cutoff``."""
+    is_past = F.col("event_time") < midnight(day_of(cutoff))
     seen = scratch.materialize(
-        events.filter(known("user_id", "product_id") & (F.col("event_time") < midnight(day_of(cutoff))))
+        events.filter(known("user_id", "product_id") & is_past)
         .groupBy("user_id", "product_id")
         .agg(F.max("category_id").alias("category_id")),
         "seen-products",
     )
+    usual_category = most_common("category_id", "users").alias("category_id")
     products = scratch.materialize(
         count_by(seen, "product_id", "category_id", name="users")
         .groupBy("product_id")
-        .agg(most_common("category_id", "users").alias("category_id"), F.sum("users").alias("users")),
+        .agg(usual_category, F.sum("users").alias("users")),
         "products",
     )
-    order = largest_first("users", "product_id")
-    shelves = with_running_totals(
-        _on_both_shelves(products), SHELF, order, place=F.lit(1), shelf_users=F.col("users")
-    )
     histories = seen.drop("category_id").join(products, "product_id")
     tastes = count_by(_on_both_shelves(histories), "user_id", *SHELF, name="seen")
+    unseen = _candidates(tastes, products, places).join(seen, ["user_id", "product_id"], "left_anti")
+    best = top_k_per_group(unseen, ["user_id"], largest_first("score", "product_id"), places)
+    return best.select("user_id", "row_no", "product_id", "score")
+
+
+def _candidates(tastes: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """Scored products for each user, among which are their best ``places`` unseen ones.
 
-    from_shop = SHOP_WEIGHT / products.agg(F.sum("users")).scalar()
-    from_taste = F.when(F.col("whole_shop"), 0.0).otherwise(F.col("seen") / F.col("shelf_users_total"))
-    unseen = (
-        lookup(_for_each_place(tastes, F.col("seen") + places), shelves, [*SHELF, "place"])
+    Any one shelf has enough unseen products down to its last needed place, so the score there is a
+    floor below which nothing on the other shelves has to be shuffled.
+    """
+    order, users = largest_first("users", "product_id"), F.col("users")
+    shelved = _on_both_shelves(products)
+    shelves = scratch.materialize(
+        with_running_totals(shelved, SHELF, order, place=F.lit(1), shelf_users=users), "shelves"
+    )
+    from_shop = SHOP_WEIGHT / products.agg(F.sum(users)).scalar()
+    from_taste = F.col("seen") / F.col("shelf_users_total")
+    score = users * (F.when(F.col("whole_shop"), 0.0).otherwise(from_taste) + from_shop)
+    last_place = F.col("seen") + places
+    floors = (
+        lookup(tastes.withColumn("place", last_place), shelves, [*SHELF, "place"])
+        .groupBy("user_id")
+        .agg(F.max(score).alias("floor"))
+    )
+    wanted = _for_each_place(lookup(tastes, floors, ["user_id"], "left"), last_place)
+    return (
+        lookup(wanted, shelves, [*SHELF, "place"])
+        .filter(score >= F.zeroifnull("floor"))
         .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("users") * (from_taste + from_shop)).alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        .agg(F.max(score).alias("score"))
     )
-    best = top_k_per_group(unseen, ["user_id"], largest_first("score", "product_id"), places)
-    return best.select("user_id", "row_no", "product_id", "score")
 
 
 def _on_both_shelves(products: DataFrame) -> DataFrame:

@@ -2,33 +2,47 @@
 
 Pairing up the items of every basket takes time quadratic in the largest one. That is avoided with
 a prefix filter (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): baskets
-are ordered by size, and each item is held back from the largest of its baskets. Two items that
-share two baskets still meet in one that neither is held back from, so no pair is lost, while a
-giant basket loses all its items and yields no candidates. A candidate's count can be short by one
-basket at most, the earlier of its two held-back ones, and a single lookup settles that.
+are ordered by size, and each item is held back from the largest of its baskets if that is a large
+one. Two items that share two baskets still meet in one that neither is held back from, so no pair
+is lost, while a giant basket loses all its items and yields no candidates. A candidate's count can
+be short by one basket at most, the smaller of its items' largest, and a single lookup settles that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
+from shoptrail.operators.counting import count_by
 from shoptrail.operators.joins import lookup, with_group_totals
+from shoptrail.operators.skew import per_key
 
-TILE_ITEMS = 256
+TILE_ITEMS = 128
+
+
+def _sized_by_window(rows: DataFrame) -> DataFrame:
+    size = F.count("*").over(Window.partitionBy("basket"))
+    return rows.repartition("basket").distinct().withColumn("size", size)
+
+
+def _sized_by_join(rows: DataFrame) -> DataFrame:
+    return with_group_totals(rows.distinct(), ["basket"], F.count("*").alias("size"))
 
 
 class Baskets:
-    """Sets of items, from rows of non-null ``basket`` and ``item`` in which repeats do not count."""
+    """Sets of items, from rows of non-null ``basket`` and ``item`` whose repeats do not count.
+
+    A basket is large if it has more than ``tile_items`` items.
+    """
 
     def __init__(self, rows: DataFrame, tile_items: int = TILE_ITEMS):
         self._tile_items = tile_items
-        distinct = rows.select("basket", "item").distinct()
-        self.members = scratch.materialize(
-            with_group_totals(distinct, ["basket"], F.count("*").alias("size")), "basket-members"
+        sized = per_key(
+            rows.select("basket", "item"), ["basket"], ordinary=_sized_by_window, hot=_sized_by_join
         )
+        self.members = scratch.materialize(sized, "basket-members")
         self.items = scratch.materialize(
             self.members.groupBy("item").agg(
-                F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("held_back")
+                F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
             ),
             "basket-items",
         )
@@ -38,51 +52,60 @@ class Baskets:
         sizes = self.members.groupBy("size").agg(F.expr("count(*) DIV size").alias("baskets"))
         return sizes.agg(F.coalesce(F.sum("baskets"), F.lit(0)).alias("baskets"))
 
-    def repeated_pairs(self) -> DataFrame:
-        """Each ``item_a`` below ``item_b`` with ``shared`` baskets of 2 or more.
+    def repeated_pairs(self, min_shared: int = 2) -> DataFrame:
+        """Each ``item_a`` below ``item_b`` that have ``min_shared`` (2 or more) ``shared`` baskets.
 
         ``baskets_a`` and ``baskets_b`` are the items' own numbers of baskets.
         """
-        met = self._meetings().groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
+        if min_shared < 2:
+            raise ValueError("Only pairs that share at least 2 baskets can be listed.")
+        met = count_by(self._meetings(min_shared), "item_a", "item_b", name="met")
         shared = F.col("met") + F.isnotnull("size").cast("long")
         return (
-            lookup(self._with_open_question(met), self.members, ["basket", "item"], "left")
+            self._look_up(self._with_open_question(met), "left")
             .select("item_a", "item_b", shared.alias("shared"), "baskets_a", "baskets_b")
-            .filter(F.col("shared") >= 2)
+            .filter(F.col("shared") >= min_shared)
         )
 
-    def occurrences(self, pairs: DataFrame) -> DataFrame:
-        """The rows of ``pairs``, some of the repeated ones, once for each ``basket`` with both."""
-        met = lookup(self._meetings(), pairs, ["item_a", "item_b"])
+    def occurrences(self, pairs: DataFrame, min_shared: int = 2) -> DataFrame:
+        """The rows of ``pairs``, from :meth:`repeated_pairs`, once per ``basket`` with both."""
+        met = lookup(self._meetings(min_shared), pairs, ["item_a", "item_b"])
         questions = self._with_open_question(pairs.select("item_a", "item_b"))
-        confirmed = lookup(questions, self.members, ["basket", "item"], "left_semi")
-        held_back = confirmed.select("basket", "item_a", "item_b").join(pairs, ["item_a", "item_b"])
-        return met.unionByName(held_back)
+        confirmed = self._look_up(questions, "left_semi").select("basket", "item_a", "item_b")
+        return met.unionByName(confirmed.join(pairs, ["item_a", "item_b"]))
+
+    def _is_large(self) -> Column:
+        return F.col("size") > self._tile_items
+
+    def _look_up(self, questions: DataFrame, how: str) -> DataFrame:
+        return lookup(questions, self.members.filter(self._is_large()), ["basket", "item"], how)
 
     def _with_open_question(self, pairs: DataFrame) -> DataFrame:
-        """Add the one ``basket`` that a pair may share unseen, and the ``item`` to look for in it."""
+        """Add the one ``basket`` that a pair may share unseen, and the ``item`` to seek in it."""
         for side in "ab":
             facts = self.items.toDF(*(f"{name}_{side}" for name in self.items.columns))
             pairs = pairs.join(facts, f"item_{side}")
-        a_is_earlier = F.col("held_back_a") <= F.col("held_back_b")
+        a_is_smaller = F.col("largest_a") <= F.col("largest_b")
         return pairs.withColumns(
             {
-                "basket": F.least("held_back_a", "held_back_b")["basket"],
-                "item": F.when(a_is_earlier, F.col("item_b")).otherwise(F.col("item_a")),
+                "basket": F.least("largest_a", "largest_b")["basket"],
+                "item": F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")),
             }
         )
 
-    def _meetings(self) -> DataFrame:
+    def _meetings(self, min_shared: int) -> DataFrame:
         """``basket``, ``item_a`` and ``item_b`` wherever two items meet and neither is held back.
 
         A large basket is hashed into blocks, and each two of its blocks form a tile that is a group
         of its own. So no task gets more than about ``2 * tile_items`` items of a basket at once.
         """
-        pairable = self.members.filter(F.col("size") > 1).join(self.items, "item")
+        frequent = self.items.filter(F.col("baskets") >= min_shared)
+        pairable = self.members.filter(F.col("size") > 1).join(frequent, "item")
+        is_held_back = self._is_large() & (F.col("basket") == F.col("largest.basket"))
         blocks = F.ceil(F.col("size") / self._tile_items)
         block, other = F.col("block"), F.col("other")
         tiles = (
-            pairable.filter(F.col("basket") != F.col("held_back.basket"))
+            pairable.filter(~is_held_back)
             .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .groupBy("basket", F.least(block, other), F.greatest(block, other))

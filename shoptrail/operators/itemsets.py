@@ -15,20 +15,16 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     So the frequent pairs are found first. Each larger set is then mined under its rarest item,
     from baskets cut down to that item's frequent partners, which a rarest item has few of.
     """
-    if min_baskets < 2:
-        raise ValueError("min_baskets must be at least 2.")
     singles = baskets.items.filter(F.col("baskets") >= min_baskets).select(
         F.array("item").alias("items"), "baskets"
     )
-    pairs = scratch.materialize(
-        baskets.repeated_pairs().filter(F.col("shared") >= min_baskets), "frequent-pairs"
-    )
+    pairs = scratch.materialize(baskets.repeated_pairs(min_baskets), "frequent-pairs")
     rarest_first = F.when(
         F.col("baskets_a") <= F.col("baskets_b"), F.array("item_a", "item_b")
     ).otherwise(F.array("item_b", "item_a"))
     link = F.struct(rarest_first[0].alias("rarest"), rarest_first[1].alias("partner"))
     projected = scratch.materialize(
-        baskets.occurrences(pairs)
+        baskets.occurrences(pairs, min_baskets)
         .withColumn("link", link)
         .groupBy("basket", "link.rarest")
         .agg(F.collect_list("link").alias("links"))

@@ -37,6 +37,8 @@ def _eliminate(cells: DataFrame, pivot: int, blocks: int) -> DataFrame:
 
         row_block, column_block = key
         square = tile(pivot, pivot)
+        if square.empty:
+            return given[["row", "column", "value"]]
         labels = square.index
         result = pd.DataFrame(np.linalg.inv(square[labels]), index=labels, columns=labels)
         if row_block != pivot:

@@ -4,13 +4,15 @@ A window over a whole key would send a crawler or a best seller to a single task
 window over short slices of time instead and repair the seams between the slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, shifted, time_slice
+from shoptrail.operators.counting import count_by
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import per_key
 
 SLICE_SECONDS = 10 * MINUTE
 
@@ -60,23 +62,54 @@ def with_next(
     return _with_neighbour(frame, keys, order, carried, F.desc)
 
 
+def count_moves(rows: DataFrame, keys: Sequence[str], time: str, place: str) -> DataFrame:
+    """How many ``moves`` lead from a key's row at the place ``src`` to its next one, at ``dst``.
+
+    Rows go by ``time`` and then by ``place``, neither of which is null. A repeated row moves to
+    its own place, and a key's last row to null.
+    """
+    order = [time, "src"]
+
+    def by_window(stops: DataFrame) -> DataFrame:
+        dst = F.lead("src").over(Window.partitionBy(*keys).orderBy(*order))
+        return stops.select("src", dst.alias("dst"), F.lit(1).alias("moves"))
+
+    def by_slices(stops: DataFrame) -> DataFrame:
+        stay = F.struct(F.col("src").alias("dst"), (F.col("copies") - 1).alias("moves"))
+        leave = F.struct("dst", F.lit(1).alias("moves"))
+        return (
+            with_next(count_by(stops, *keys, *order, name="copies"), keys, order, dst="src")
+            .select("src", F.inline(F.array(stay, leave)))
+            .filter(F.col("moves") > 0)
+        )
+
+    stops = rows.select(*keys, time, F.col(place).alias("src"))
+    moves = per_key(stops, keys, ordinary=by_window, hot=by_slices)
+    return moves.groupBy("src", "dst").agg(F.sum("moves").alias("moves"))
+
+
 def with_trailing_sums(
-    instants: DataFrame, keys: Sequence[str], time: str, seconds: int, **amounts: str
+    instants: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    seconds: int,
+    amounts: Mapping[str, str],
+    include_now: bool = True,
 ) -> DataFrame:
-    """For each ``name=amount``, add its sum over the ``seconds`` up to each row, start excluded.
+    """For each ``name: amount``, add its sum over the ``seconds`` up to each row, start excluded.
 
-    ``instants`` has one row per key and time. A row near the end of its slice is lent to the next
-    one, which makes each slice self-sufficient.
+    Collapse repeated rows beforehand. A row near the end of its slice is lent to the next one,
+    which makes each slice self-sufficient.
     """
     width = max(SLICE_SECONDS, 20 * seconds)
     own_slice = time_slice(time, width)
     last_slice = time_slice(shifted(time, seconds), width)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_micros")
     # Two growing frames cost constant time per row; a sliding frame is summed anew for each row.
-    through_now = in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_slice.rangeBetween(Window.unboundedPreceding, 0 if include_now else -1)
     expired = in_slice.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND)
     sums = {
-        name: F.sum(amount).over(through_now) - F.coalesce(F.sum(amount).over(expired), F.lit(0))
+        name: F.zeroifnull(F.sum(amount).over(so_far)) - F.zeroifnull(F.sum(amount).over(expired))
         for name, amount in amounts.items()
     }
     return (
