@@ -21,6 +21,15 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(_matches(spark, pattern))
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+    inner, outer = (
+        system.makeQualified(location).toString().rstrip("/") + "/"
+        for system, location in (_locate(spark, path), _locate(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     return sorted(location.getName() for location in _matches(spark, f"{folder}/*"))

@@ -28,6 +28,8 @@ def convert_exports(spark: SparkSession, raw: str, table: str, files: int | None
     A gzip file is read by one task however large it is. The shuffle turns such uneven input into
     ``files`` evenly filled Parquet files. The count comes from what was written.
     """
+    if filesystem.is_within(spark, raw, table):
+        raise ValueError(f"Replacing the table at {table} would destroy the exports at {raw}.")
     events = with_parsed_time(read_raw_events(spark, raw))
     if files is None:
         files = default_file_count(filesystem.total_bytes(spark, raw))

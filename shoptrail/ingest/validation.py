@@ -28,6 +28,7 @@ from shoptrail.sources.exports import HEADER
 log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line_text", "verdict")
 
 _NUMBER_PARSERS = {
     "product_id": strict_integer,
@@ -79,7 +80,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def _judge(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines with their nine typed fields and the first fault found as ``verdict``."""
+    """The data lines' typed fields, the first fault as ``verdict``, and the text of faulty ones."""
     texts = [field_text(F.col("fields"), at).alias(name) for at, name in enumerate(EVENT_COLUMNS)]
     text = F.col("text")
     values = {name: text[name] for name in EVENT_COLUMNS}
@@ -100,9 +101,9 @@ def _judge(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("text", F.struct(*texts))
         .withColumns(values)
-        # As a generated column, the verdict is worked out once. A filter on a plain one would be
-        # pushed below the parsing and split the line again for every field that it looks at.
-        .withColumn("verdict", F.explode(F.array(verdict)))
+        .withColumn("verdict", verdict)
+        .withColumn("line_text", F.when(F.col("verdict") != ACCEPTED, F.col("line_text")))
+        .select(*QUARANTINE_COLUMNS, *EVENT_COLUMNS)
     )
 
 
@@ -114,10 +115,10 @@ def load_with_quarantine(lines: DataFrame, table: str, quarantine: str) -> DataF
     data lines read. Returns every data line's ``file_name``, ``line_no`` and ``verdict``.
     """
     headers = scratch.materialize(_headers(lines), "headers")
-    judged = _judge(lines, headers)
+    judged = scratch.materialize(_judge(lines, headers), "judged-lines")
     is_sound = F.col("verdict") == ACCEPTED
     sound = judged.filter(is_sound).select(*EVENT_COLUMNS)
-    faulty = judged.filter(~is_sound).select("file_name", "line_no", "line_text", "verdict")
+    faulty = judged.filter(~is_sound).select(*QUARANTINE_COLUMNS)
 
     accepted = replace_table(sound, table).count()
     set_aside = replace_table(faulty, quarantine).count()

@@ -39,9 +39,18 @@ def read_raw_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def list_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of the export and the ``uri`` of each file; contents are not read."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.select(export_name().alias("file_name"), F.col("path").alias("uri"))
+    """The ``file_name`` of the export and the ``uri`` of each file; contents are not read.
+
+    An export that lies in several subfolders is listed from one of them.
+    """
+    volume = F.regexp_extract("path", r"\.d/volume=([^/]+)/[^/]+$", 1)
+    return (
+        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        .select(export_name().alias("file_name"), volume.alias("volume"), "path")
+        .groupBy("file_name", "volume")
+        .agg(F.min("path").alias("uri"))
+        .drop("volume")
+    )
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
