@@ -1,6 +1,8 @@
 """Compare Spark results with DuckDB's over the same Parquet tables."""
 
+import csv
 import math
+from collections import namedtuple
 from datetime import datetime
 from pathlib import Path
 
@@ -8,8 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoptrail.schema import EVENT_COLUMNS
+
 TABLES = ("shop_events", "event_feed", "export_lines", "run_timings")
 
+Event = namedtuple("Event", EVENT_COLUMNS)
+
 
 def ask_duckdb(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a statement over the tables of a data folder, in a zone that is not UTC."""
@@ -29,6 +35,25 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def events_of(data_dir: str, *known: str) -> list[Event]:
+    """The stored events in which none of the ``known`` columns is null."""
+    condition = " AND ".join(f"{name} IS NOT NULL" for name in known)
+    events = ask_duckdb(data_dir, f"FROM shop_events WHERE {condition}")
+    return [Event(*row) for row in rows_of(events)]
+
+
+def csv_rows(path: Path) -> list[list[str]]:
+    """The header and rows of a CSV file, as another program would read them."""
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    tools = frame.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding in a float cannot pair the wrong rows."""
     exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]

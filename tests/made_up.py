@@ -1,5 +1,6 @@
 """Small tables that the tests build. Every value in them is made up."""
 
+import gzip
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -21,11 +22,12 @@ SCHEMAS = {
 }
 
 NAN, INFINITY = float("nan"), float("inf")
+UTC = timezone.utc
 
 
 def at(text: str) -> datetime:
     """The UTC instant written ``yyyy-MM-dd HH:mm:ss``."""
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def event(time: str | datetime | None = "2023-10-01 12:00:00", kind="view", **fields) -> dict:
@@ -70,6 +72,13 @@ def write_parquet(path: Path, rows: list[dict], columns: StructType) -> None:
     pq.write_table(_arrow(rows, columns), path)
 
 
+def write_export(path: Path, lines: list[str]) -> str:
+    """A gzip file of the lines."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
+    return str(path)
+
+
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """A data folder with all four tables; those not given are empty."""
     for name, columns in SCHEMAS.items():
