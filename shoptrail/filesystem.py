@@ -35,12 +35,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(location.getName() for location in _matches(spark, f"{folder}/*"))
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """Size of everything at or below the path, which may be a glob pattern."""
-    system, _ = _locate(spark, pattern)
-    return sum(system.getContentSummary(match).getLength() for match in _matches(spark, pattern))
-
-
 def marker_name(subject: str) -> str:
     """A safe file name of fixed length that stands for any text, such as a path."""
     return hashlib.sha256(subject.encode()).hexdigest()[:32]

@@ -4,17 +4,19 @@ import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 from shoptrail.plans.publishing import publish_reports
 from shoptrail.sinks.tables import replace_table
-from shoptrail.sources.exports import read_raw_events
+from shoptrail.sources import exports
 from shoptrail.sources.tables import read_events, with_parsed_time
 
 log = logging.getLogger(__name__)
 
 DEFAULT_FILE_COUNT = 16
 RAW_BYTES_PER_FILE = 256 * 2**20
+SMALL_EXPORT_BYTES = 8 * 2**20
 
 
 def default_file_count(raw_bytes: int) -> int:
@@ -22,18 +24,34 @@ def default_file_count(raw_bytes: int) -> int:
     return max(DEFAULT_FILE_COUNT, math.ceil(raw_bytes / RAW_BYTES_PER_FILE))
 
 
+def _deal(scanned: DataFrame, partitions: int) -> DataFrame:
+    """Deal rows that come straight from files out in turn; a retried task deals them alike.
+
+    ``repartition`` would sort each file's rows by hash first. That is slow, and the lost time order
+    makes the Parquet files twice as large.
+    """
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), partitions).cast("int")
+    return scanned.withColumn("_turn", turn).repartitionById(partitions, "_turn").drop("_turn")
+
+
+def _spread_events(spark: SparkSession, raw: str, files: int | None) -> DataFrame:
+    """A gzip file is read by one task, so one that would hold up the job is only unpacked there."""
+    total, largest = exports.export_bytes(spark, raw)
+    partitions = default_file_count(total) if files is None else files
+    if largest > max(SMALL_EXPORT_BYTES, total / spark.sparkContext.defaultParallelism):
+        return exports.parse_data_lines(_deal(exports.read_data_lines(spark, raw), partitions))
+    return _deal(exports.read_raw_events(spark, raw), partitions)
+
+
 def convert_exports(spark: SparkSession, raw: str, table: str, files: int | None = None) -> int:
     """Replace ``table`` with the typed events of the exports at ``raw``; return its row count.
 
-    A gzip file is read by one task however large it is. The shuffle turns such uneven input into
-    ``files`` evenly filled Parquet files. The count comes from what was written.
+    However uneven the exports are, the table gets ``files`` evenly filled Parquet files. The count
+    comes from what was written.
     """
     if filesystem.is_within(spark, raw, table):
         raise ValueError(f"Replacing the table at {table} would destroy the exports at {raw}.")
-    events = with_parsed_time(read_raw_events(spark, raw))
-    if files is None:
-        files = default_file_count(filesystem.total_bytes(spark, raw))
-    stored_rows = replace_table(events.repartition(files), table).count()
+    stored_rows = replace_table(with_parsed_time(_spread_events(spark, raw, files)), table).count()
     log.info("Stored %d events in %s", stored_rows, table)
     return stored_rows
 

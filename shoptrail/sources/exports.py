@@ -12,6 +12,10 @@ from shoptrail.operators.joins import lookup
 
 HEADER = ",".join(schema.EVENT_COLUMNS)
 
+# The parser fails a whole file on a line with more than maxColumns fields.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+_HEADERED_FILES = {"header": True, "recursiveFileLookup": True}
+
 
 def export_name() -> Column:
     """The name of the export that a row read from files belongs to."""
@@ -28,14 +32,28 @@ def read_raw_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Blank lines and each file's first line are skipped, and fields are taken by position. No line
     is lost: a missing, empty or unreadable field is null, and surplus fields are dropped.
     """
-    return spark.read.csv(
-        paths,
-        schema=schema.RAW_EVENTS,
-        header=True,
-        escape='"',
-        mode="PERMISSIVE",
-        recursiveFileLookup=True,
-    )
+    return spark.read.csv(paths, schema.RAW_EVENTS, **_HEADERED_FILES, **_DIALECT)
+
+
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` that :func:`read_raw_events` would parse. No line holds the separator."""
+    return spark.read.csv(path, "line STRING", sep="\r", quote="", **_HEADERED_FILES)
+
+
+def parse_data_lines(lines: DataFrame) -> DataFrame:
+    """What :func:`read_raw_events` makes of these lines."""
+    fields = F.from_csv("line", schema.RAW_EVENTS.toDDL(), _DIALECT)
+    return lines.select(fields.alias("fields")).select("fields.*")
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+
+
+def export_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size of all files at the path, and that of the largest."""
+    total, largest = _files(spark, path).agg(F.sum("length"), F.max("length")).first()
+    return total or 0, largest or 0
 
 
 def list_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +63,7 @@ def list_export_files(spark: SparkSession, path: str) -> DataFrame:
     """
     volume = F.regexp_extract("path", r"\.d/volume=([^/]+)/[^/]+$", 1)
     return (
-        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        _files(spark, path)
         .select(export_name().alias("file_name"), volume.alias("volume"), "path")
         .groupBy("file_name", "volume")
         .agg(F.min("path").alias("uri"))

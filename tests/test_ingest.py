@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail import filesystem
+from shoptrail import catalog, filesystem
 from shoptrail.ingest import conversion, new_files, validation
 from shoptrail.sinks.exports import restore_exports
+from shoptrail.sources import exports
 from shoptrail.sources.exports import HEADER, read_export_lines, read_raw_events
 from shoptrail.sources.tables import export_lines, read_events
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.interruptions import files_below, stopping
 from tests.made_up import event, export_line, write_export
 
@@ -22,7 +23,13 @@ def stored(**fields) -> tuple:
     return tuple((USUAL | fields).values())
 
 
-def test_no_line_is_lost_and_only_unreadable_fields_are_null(spark, tmp_path):
+@pytest.fixture(params=["parsed_while_read", "parsed_after_spreading"])
+def any_export_size(request, monkeypatch):
+    if request.param == "parsed_after_spreading":
+        monkeypatch.setattr(exports, "export_bytes", lambda *_: (2**20, 2**30))
+
+
+def test_no_line_is_lost_and_only_unreadable_fields_are_null(spark, tmp_path, any_export_size):
     lines = {
         export_line(): stored(),
         export_line("yesterday"): stored(event_time=None),
@@ -31,6 +38,10 @@ def test_no_line_is_lost_and_only_unreadable_fields_are_null(spark, tmp_path):
         export_line(brand='"a, b"', category_code='""'): stored(brand="a, b", category_code=None),
         export_line(brand=" Жу "): stored(brand=" Жу "),
         export_line() + ",surplus": stored(),
+        export_line() + "," * 30_000: stored(),
+        ",".join(f'"{field}"' for field in export_line().split(",")): stored(),
+        "# export paused": (None,) * 9,
+        '""': (None,) * 9,
         "2023-09-14 08:30:00 UTC,view": stored()[:2] + (None,) * 7,
     }
     raw = write_export(tmp_path / "raw.csv.gz", ["", HEADER, *lines, "  ", export_line()])
@@ -38,7 +49,14 @@ def test_no_line_is_lost_and_only_unreadable_fields_are_null(spark, tmp_path):
     assert_rows(read_events(spark, str(tmp_path / "events")), [*lines.values(), stored()])
 
 
-def test_uneven_exports_fill_files_evenly_and_a_rerun_replaces_them(spark, tmp_path):
+@pytest.mark.parametrize("shop", ["awkward_shop", "small_shop"])
+def test_events_do_not_depend_on_where_lines_are_parsed(request, spark, shop, any_export_size):
+    folder = request.getfixturevalue(shop)
+    result = catalog.queries()["ingest_events"](spark, folder)
+    assert_matches_sql(result, folder, catalog.duckdb_statements()["ingest_events"])
+
+
+def test_files_are_filled_evenly_and_a_rerun_replaces_them(spark, tmp_path, any_export_size):
     raw, events = tmp_path / "raw", tmp_path / "events"
     write_export(raw / "large.csv.gz", [HEADER] + [export_line()] * 1598)
     write_export(raw / "small.csv.gz", [HEADER] + [export_line()] * 2)
