@@ -12,7 +12,8 @@ from shoptrail import scratch
 from shoptrail.functions.clock import MINUTE, day_text, monday_of, utc_day
 from shoptrail.functions.events import PURCHASE, count_of, is_type, known, price_cents
 from shoptrail.operators.calendar import calendar
-from shoptrail.operators.counting import count_by, row_count
+from shoptrail.operators.counting import row_count
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import with_rows_below
 from shoptrail.operators.sequences import with_trailing_sums
 
@@ -26,11 +27,15 @@ def rolling_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28))
     """
     gap, days_later = F.col("gap"), F.col("days_later")
     previous_day = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
-    active_days = (
-        events.filter(known("user_id", "event_time"))
+    # Events without a user count nobody but mark their day for the calendar.
+    returns = scratch.materialize(
+        events.filter(known("event_time"))
         .select("user_id", utc_day().alias("day"))
         .distinct()
         .withColumn("gap", F.col("day") - previous_day)
+        .groupBy("day", "gap")
+        .agg(F.count("user_id").alias("users")),
+        "returns",
     )
 
     def users_where(condition: Column) -> Column:
@@ -40,15 +45,14 @@ def rolling_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28))
         return (days_later < window) & (gap.isNull() | (days_later + gap >= window))
 
     counts = (
-        count_by(active_days, "day", "gap", name="users")
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
+        returns.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
         .groupBy((F.col("day") + days_later).alias("day"))
         .agg(
             *(users_where(is_first_in(window)).alias(f"users_{window}d") for window in windows),
             users_where(gap.isNull() & (days_later == 0)).alias("new_users"),
         )
     )
-    every_day = calendar(events).join(counts, "day", "left").fillna(0)
+    every_day = calendar(returns).join(counts, "day", "left").fillna(0)
     return every_day.withColumn("day", day_text("day")).withColumnRenamed("day", "event_date")
 
 
@@ -118,3 +122,9 @@ def crawlers(events: DataFrame, events_per_minute: int = 20) -> DataFrame:
         )
         .withColumn("is_crawler", is_crawler)
     )
+
+
+def without_crawlers(events: DataFrame) -> DataFrame:
+    """The events of everyone but the crawlers. Those without a user stay."""
+    flagged = scratch.materialize(crawlers(events).filter("is_crawler"), "crawlers")
+    return lookup(events, flagged, ["user_id"], "left_anti")

@@ -11,6 +11,7 @@ from shoptrail.functions.clock import DAY, seconds_between
 from shoptrail.functions.events import CART, PURCHASE, VIEW, count_of, is_type, known, valid_price
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.reshaping import with_ratios
+from shoptrail.operators.skew import collapse_hot_copies
 
 FUNNEL_RATES = {"cart_rate": ("carted", "viewed"), "purchase_rate": ("purchased", "carted")}
 
@@ -82,11 +83,10 @@ def views_before_purchase(events: DataFrame) -> DataFrame:
     """How often, in how many sessions and for how long a user viewed a product before buying it."""
     pair = ["user_id", "product_id"]
     usable = events.filter(known(*pair, "event_time"))
-    first_purchases = (
-        usable.filter(is_type(PURCHASE)).groupBy(*pair).agg(F.min("event_time").alias("purchased_at"))
-    )
+    purchases = usable.filter(is_type(PURCHASE))
+    first_purchases = purchases.groupBy(*pair).agg(F.min("event_time").alias("purchased_at"))
     views = usable.filter(is_type(VIEW)).select(*pair, "event_time", "user_session")
-    prior_views = lookup(views, first_purchases, pair).filter(
+    prior_views = lookup(collapse_hot_copies(views, ["user_id"]), first_purchases, pair).filter(
         F.col("event_time") <= F.col("purchased_at")
     )
 
@@ -97,7 +97,7 @@ def views_before_purchase(events: DataFrame) -> DataFrame:
         prior_views.unionByName(first_purchases, allowMissingColumns=True)
         .groupBy(*pair, "purchased_at")
         .agg(
-            F.count("event_time").alias("view_count"),
+            F.zeroifnull(F.sum("copies")).alias("view_count"),
             F.count_distinct("user_session").alias("session_count"),
             seconds_from(F.min("event_time")).alias("seconds_from_first_view"),
             seconds_from(F.max("event_time")).alias("seconds_from_last_view"),

@@ -14,6 +14,7 @@ from shoptrail.analytics import (
     sketches,
     trends,
 )
+from shoptrail.plans.analyses import dataframe_reports, stack_reports
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.tables import event_feed, shop_events, with_parsed_time
 
@@ -131,6 +132,12 @@ def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.crawlers(shop_events(spark, data_dir))
 
 
+def reports_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five standard reports as they stand once the crawlers' events are left out."""
+    by_people = customers.without_crawlers(shop_events(spark, data_dir))
+    return stack_reports(dataframe_reports(by_people))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session with its length, activity and revenue."""
     return sessions.summarize(shop_events(spark, data_dir))

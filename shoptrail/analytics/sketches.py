@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import day_text, monday_of, utc_day
@@ -19,21 +19,18 @@ QUANTILE_ACCURACY = 1000
 MERGE_GROUPS = 256
 
 
-def _approx_distinct(column: str) -> Column:
-    """Values are hashed first because the sketch would pass over empty text."""
-    hashed = F.when(known(column), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_BITS))
-
-
 def brand_reach(events: DataFrame) -> DataFrame:
     """Each brand's exact number of events and its estimated numbers of users and sessions."""
+    # Tokens are hashed first because the sketch would pass over empty text.
+    session = F.when(known("user_session"), F.xxhash64("user_session"))
     return (
         events.filter(known("brand"))
+        .withColumn("session", session)
         .groupBy("brand")
         .agg(
             F.count("*").alias("interaction_count"),
-            _approx_distinct("user_id").alias("approx_users"),
-            _approx_distinct("user_session").alias("approx_sessions"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_BITS)).alias("approx_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("session", HLL_BITS)).alias("approx_sessions"),
         )
     )
 

@@ -15,12 +15,13 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     The users of a shared session are each tied to its smallest one, not to each other.
     """
     sign_ins = events.filter(known("user_session", "user_id")).withColumnRenamed("user_id", "src")
-    shared_sessions = scratch.materialize(
+    shared = scratch.materialize(
         sign_ins.groupBy("user_session")
         .agg(F.min("src").alias("dst"), F.max("src").alias("greatest"))
         .filter(F.col("dst") < F.col("greatest")),
         "shared-sessions",
     )
+    links = lookup(sign_ins.select("user_session", "src").distinct(), shared, ["user_session"])
     users = events.filter(known("user_id")).select(F.col("user_id").alias("node")).distinct()
-    groups = connected_components(users, lookup(sign_ins, shared_sessions, ["user_session"]))
+    groups = connected_components(users, links)
     return groups.toDF("user_id", "group_id", "group_size")

@@ -5,21 +5,18 @@ the same is done on the smaller graph for as long as it pays.
 """
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.graph.components import connected_components
-from shoptrail.graph.links import is_loop, merge_parallel, with_loops
-from shoptrail.operators.joins import with_group_totals
+from shoptrail.graph.links import degrees, is_loop, merge_parallel, nodes_of, send, with_loops
+from shoptrail.operators.joins import lookup, with_group_totals
 
 log = logging.getLogger(__name__)
 
-SWEEPS_PER_LEVEL = 4
-# If all nodes moved at once, neighbours would keep trading places.
-MOVING_PERCENT = 60
+SWEEPS_PER_LEVEL = 2
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
@@ -28,79 +25,79 @@ def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
     Links count in both directions. A community is named after its smallest node and is connected
     within itself. Levels end with the first that adds less than ``min_gain`` to the modularity.
     """
-    edges = scratch.materialize(with_loops(links, both_ways=True), "community-edges")
-    members = _singletons(edges).drop("degree")
-    graph = edges
-    total_weight, modularity = _quality(graph)
-    for level in count():
-        moved = _move_nodes(graph, total_weight, level)
-        graph = scratch.materialize(merge_parallel(_between_communities(graph, moved)), "level")
-        gain = _quality(graph)[1] - modularity
+    level = _Level(with_loops(links, both_ways=True))
+    edges = level.edges
+    members = nodes_of(edges).withColumn("community", F.col("node"))
+    gain = float("inf")
+    while level.node_count and gain > min_gain:
+        moved = level.move_nodes()
+        ends = _with_communities(level.edges, moved).select("src_in", "dst_in", "weight")
+        coarser = _Level(merge_parallel(ends.toDF("src", "dst", "weight")))
+        gain = coarser.modularity - level.modularity
         if gain > 0:
-            modularity += gain
-            renamed = moved.select(F.col("node").alias("former"), "community")
+            level = coarser
+            renamed = moved.toDF("former", "community")
             members = members.toDF("node", "former").join(renamed, "former").drop("former")
-        if gain <= min_gain:
-            break
-    log.info("Communities reach a modularity of %.3f", modularity)
+    log.info("Found %d communities with a modularity of %s", level.node_count, level.modularity)
 
     # A community whose linking node moved away falls apart; splitting it can only gain.
     inner = _with_communities(edges, members).filter(F.col("src_in") == F.col("dst_in"))
-    degrees = _singletons(edges).drop("community")
-    parts = connected_components(degrees.select("node"), inner)
-    return degrees.join(parts.withColumnRenamed("component", "community"), "node")
+    parts = connected_components(nodes_of(edges), inner)
+    return degrees(edges).join(parts.withColumnRenamed("component", "community"), "node")
 
 
-def _singletons(graph: DataFrame) -> DataFrame:
-    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
-
-
-def _with_communities(graph: DataFrame, members: DataFrame) -> DataFrame:
+def _with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        graph = graph.join(members.select("node", "community").toDF(end, f"{end}_in"), end)
-    return graph
-
-
-def _between_communities(graph: DataFrame, members: DataFrame) -> DataFrame:
-    ends = _with_communities(graph, members).select("src_in", "dst_in", "weight")
-    return ends.toDF("src", "dst", "weight")
-
-
-def _quality(graph: DataFrame) -> tuple[float, float]:
-    """The graph's total weight, and its modularity with every node as a community of its own."""
-    weight, degree = F.col("weight").cast("double"), F.col("degree")
-    total, inner, squares = (
-        graph.groupBy("src")
-        .agg(F.sum(weight).alias("degree"), F.sum(F.when(is_loop(), weight)).alias("inner"))
-        .agg(F.sum(degree), F.sum("inner"), F.sum(degree * degree))
-        .first()
-    )
-    return (total, inner / total - squares / total**2) if total else (0.0, 0.0)
-
-
-def _move_nodes(graph: DataFrame, total_weight: float, level: int) -> DataFrame:
-    """Start with every node alone, and let nodes move to better communities for a few sweeps."""
-    degree, community, is_home = F.col("degree"), F.col("community"), F.col("is_home")
-    others_volume = F.col("volume") - F.when(is_home, degree).otherwise(0)
-    gain = F.col("pull") - degree * F.try_divide(others_volume, F.lit(total_weight))
-    best = F.max(F.struct(gain, is_home, community))["community"]
-    home = F.max(F.when(is_home, community))
-
-    state = scratch.LoopState("communities")
-    members = _singletons(graph)
-    for sweep in range(SWEEPS_PER_LEVEL):
-        volumes = with_group_totals(members, ["community"], F.sum(degree).alias("volume"))
-        may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), 100) < MOVING_PERCENT
-        members = state.store(
-            graph.join(volumes, F.col("dst") == F.col("node"))
-            .groupBy(F.col("src").alias("node"), community, "volume")
+        edges = edges.join(members.toDF(end, f"{end}_in"), end)
+    return edges
+
+
+class _Level:
+    """A stored graph, and its modularity with every node as a community of its own."""
+
+    def __init__(self, edges: DataFrame):
+        self.edges = scratch.materialize(edges, "community-edges")
+        weight, degree = F.col("weight").cast("double"), F.col("degree")
+        total = F.sum(degree)
+        self.node_count, self.total_weight, self.modularity = (
+            self.edges.groupBy("dst")
+            .agg(F.sum(weight).alias("degree"), F.sum(F.when(is_loop(), weight)).alias("inner"))
+            .agg(F.count("*"), total, F.sum("inner") / total - F.sum(degree**2) / total**2)
+            .first()
+        )
+
+    def move_nodes(self) -> DataFrame:
+        """Each ``node`` with its ``community``, after starting alone and moving for a few sweeps."""
+        state = scratch.LoopState("communities")
+        alone = {"community": F.col("node"), "volume": F.col("degree")}
+        members = degrees(self.edges).withColumns(alone)
+        for _ in range(SWEEPS_PER_LEVEL):
+            moved = state.store(self._sweep(members))
+            members = with_group_totals(moved, ["community"], F.sum("degree").alias("volume"))
+        return moved.select("node", "community")
+
+    def _sweep(self, members: DataFrame) -> DataFrame:
+        """Move all nodes at once.
+
+        A node leaves the community that is named after it only for a larger one. Otherwise two
+        neighbours would keep trading places.
+        """
+        degree, is_home = F.col("degree"), F.col("is_home")
+        option = F.struct("volume", "community")
+        others_volume = F.col("volume") - F.when(is_home, degree).otherwise(0)
+        gain = F.col("pull") - degree * (others_volume / self.total_weight)
+        best, home = F.max_by(option, F.struct(gain, is_home, option)), F.max(F.when(is_home, option))
+        may_move = (home["community"] != F.col("node")) | (best > home)
+        options = (
+            send(members.drop("degree"), self.edges, self.node_count)
+            .groupBy(F.col("dst").alias("node"), "community", "volume")
             .agg(
                 F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("pull"),
                 F.bool_or(is_loop()).alias("is_home"),
             )
-            .join(members.select("node", "degree"), "node")
+        )
+        return (
+            lookup(options, members.select("node", "degree"), ["node"])
             .groupBy("node", "degree")
-            .agg(F.when(may_move, best).otherwise(home).alias("community"))
+            .agg(F.when(may_move, best).otherwise(home)["community"].alias("community"))
         )
-    return members

@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type, known
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import count_moves
 
+# With states of a few dozen numbers, so many nodes take under 100 MB.
+MOST_BROADCAST_NODES = 250_000
+
 
 def product_views(events: DataFrame) -> DataFrame:
     """The views that have a session, a time and a product."""
@@ -40,7 +44,29 @@ def with_loops(links: DataFrame, both_ways: bool = False) -> DataFrame:
         return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"), weight.alias("weight"))
 
     weight = F.col("weight")
-    made = [link("src", "dst", weight), link("src", "src", weight * 0), link("dst", "dst", weight * 0)]
+    made = [link("src", "dst", weight), *(link(end, end, weight * 0) for end in ("src", "dst"))]
     if both_ways:
         made.append(link("dst", "src", weight))
     return merge_parallel(links.select(F.inline(F.array(*made))))
+
+
+def nodes_of(looped: DataFrame) -> DataFrame:
+    """Each ``node`` of links that have been given loops."""
+    return looped.filter(is_loop()).select(F.col("src").alias("node"))
+
+
+def degrees(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the total weight of the links into it, as ``degree``."""
+    return links.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("degree"))
+
+
+def send(states: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
+    """Each link with the state of its ``src``, to be added up by ``dst``.
+
+    The states of few nodes are broadcast. A node then has few links too, so these can be dealt out
+    by ``dst`` once for all the steps of a plan. Otherwise the join is one that splits hubs.
+    """
+    states = states.withColumnRenamed("node", "src")
+    if node_count <= MOST_BROADCAST_NODES:
+        return links.repartition("dst").join(F.broadcast(states), "src")
+    return lookup(links, states, ["src"])

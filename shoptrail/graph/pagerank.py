@@ -1,71 +1,73 @@
 """Weighted PageRank, run to convergence."""
 
-from itertools import combinations_with_replacement
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.graph.links import is_loop, with_loops
+from shoptrail.graph.links import is_loop, nodes_of, send, with_loops
 from shoptrail.operators.joins import with_shares
 
 STEPS_PER_CYCLE = 8
 MOST_CYCLES = 100
 
+# The columns of a cycle: where it starts, and where it is after each step.
+ITERATES = [f"x{step}" for step in range(STEPS_PER_CYCLE + 1)]
+PAIRS_OF_STEPS = np.triu_indices(STEPS_PER_CYCLE)
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``score``; the scores add up to 1. From a dead end the walker jumps.
 
     The scores are proportional to the solution of ``x = 1 + damping * inflow(x)``, which needs no
     global sum between steps. After each cycle of steps the iterates are written down and blended
-    into a better start for the next (reduced rank extrapolation), which saves about three quarters
-    of the steps. The job ends when a step changes no score by more than the share ``tolerance``.
+    into a better start for the next (reduced rank extrapolation), which saves most of the steps.
+    The job ends when a step changes no score by more than the share ``tolerance``.
     """
     shares = with_shares(with_loops(links), ["src"], share="weight").fillna({"share": 0.0})
     edges = scratch.materialize(shares.drop("weight"), "pagerank-edges")
-    start = edges.filter(is_loop()).select(F.col("src").alias("node"), F.lit(1.0).alias("x0"))
-    state = scratch.LoopState("pagerank")
+    iterates = nodes_of(edges).withColumn(ITERATES[0], F.lit(1.0))
+    node_count = iterates.count()
+    steps, progress, state = _steps(damping), _progress(), scratch.LoopState("pagerank")
     for _ in range(MOST_CYCLES):
-        iterates = state.store(_cycle(edges, start, damping))
-        last_change, blend = _assess(iterates)
-        if last_change <= tolerance:
-            final = F.col(f"x{STEPS_PER_CYCLE}")
-            total = iterates.agg(F.sum(final)).scalar()
-            return iterates.select("node", (final / total).alias("score"))
-        blended = sum(weight * F.col(f"x{step}") for step, weight in enumerate(blend, start=1))
-        start = iterates.select("node", blended.alias("x0"))
+        for step in steps:
+            arriving = send(iterates, edges, node_count)
+            iterates = arriving.groupBy(F.col("dst").alias("node")).agg(*step)
+        iterates = state.store(iterates)
+        last_change, *products = iterates.agg(*progress).first()
+        if last_change is None or last_change <= tolerance:
+            total = iterates.agg(F.sum(ITERATES[-1])).scalar()
+            return iterates.select("node", (F.col(ITERATES[-1]) / total).alias("score"))
+        blended = sum(share * F.col(name) for share, name in zip(_blend(products), ITERATES[1:]))
+        iterates = iterates.select("node", blended.alias(ITERATES[0]))
     raise RuntimeError(f"PageRank did not converge in {MOST_CYCLES * STEPS_PER_CYCLE} steps.")
 
 
-def _cycle(edges: DataFrame, iterates: DataFrame, damping: float) -> DataFrame:
-    """Add the columns ``x1``, ``x2``, ... to ``x0``. All steps share one shuffle of the edges."""
-    for step in range(STEPS_PER_CYCLE):
-        kept = [F.max(F.when(is_loop(), F.col(f"x{at}"))).alias(f"x{at}") for at in range(step + 1)]
-        inflow = F.sum(F.col("share") * F.col(f"x{step}"))
-        iterates = (
-            edges.join(iterates, F.col("src") == F.col("node"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(*kept, (1 + damping * inflow).alias(f"x{step + 1}"))
-        )
-    return iterates
+def _steps(damping: float) -> list[list[Column]]:
+    """For each step, the aggregates that keep a node's iterates so far and add the next."""
+    kept, steps = [], []
+    for latest, following in pairwise(ITERATES):
+        kept.append(F.max(F.when(is_loop(), F.col(latest))).alias(latest))
+        inflow = F.sum(F.col("share") * F.col(latest))
+        steps.append([*kept, (1 + damping * inflow).alias(following)])
+    return steps
+
+
+def _progress() -> list[Column]:
+    """Aggregates: the last step's greatest relative change, and the changes' inner products."""
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(ITERATES)]
+    scale = F.greatest(F.col(ITERATES[-1]), F.lit(1.0))
+    products = [F.sum(changes[one] * changes[other] / scale) for one, other in zip(*PAIRS_OF_STEPS)]
+    return [F.max(F.abs(changes[-1]) / scale), *products]
 
 
-def _assess(iterates: DataFrame) -> tuple[float, list[float]]:
-    """The last step's greatest relative change, and the blend of iterates that would change least."""
-    changes = [F.col(f"x{step + 1}") - F.col(f"x{step}") for step in range(STEPS_PER_CYCLE)]
-    scale = F.greatest(F.col(f"x{STEPS_PER_CYCLE}"), F.lit(1.0))
-    cells = list(combinations_with_replacement(range(STEPS_PER_CYCLE), 2))
-    last_change, *sums = iterates.agg(
-        F.max(F.abs(changes[-1]) / scale),
-        *(F.sum(changes[row] * changes[column] / scale) for row, column in cells),
-    ).first()
-    if not last_change:
-        return 0.0, []
-    products = np.empty((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
-    for (row, column), value in zip(cells, sums):
-        products[row, column] = products[column, row] = value
+def _blend(products: list[float]) -> list[float]:
+    """The shares of the iterates in the blend that a further step would change least."""
+    matrix = np.empty((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
+    matrix[PAIRS_OF_STEPS] = matrix.T[PAIRS_OF_STEPS] = products
     # Successive changes are nearly parallel; a slight ridge keeps the system solvable.
-    ridge = 1e-12 * np.diag(products.diagonal())
-    blend = np.linalg.solve(products + ridge, np.ones(STEPS_PER_CYCLE))
-    return last_change, (blend / blend.sum()).tolist()
+    ridge = 1e-12 * np.diag(matrix.diagonal())
+    weights = np.linalg.solve(matrix + ridge, np.ones(STEPS_PER_CYCLE))
+    return (weights / weights.sum()).tolist()

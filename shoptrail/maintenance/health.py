@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import scratch
 from shoptrail.functions.clock import (
     DAY,
     HOUR,
@@ -12,10 +13,15 @@ from shoptrail.functions.clock import (
     seconds_between,
     utc_day,
 )
-from shoptrail.operators.counting import count_by
+from shoptrail.functions.events import PURCHASE, count_of, is_positive_finite, known
+from shoptrail.operators.counting import count_by, most_common
+from shoptrail.operators.joins import lookup
+from shoptrail.operators.ranking import exact_medians
 from shoptrail.operators.reshaping import union_all
 from shoptrail.schema import EVENT_COLUMNS
 
+PRODUCT_ATTRIBUTES = ("category_id", "category_code", "brand")
+
 
 def _profile(table: DataFrame, column: str) -> DataFrame:
     rows, is_null = F.col("rows"), F.isnull("value")
@@ -40,6 +46,47 @@ def column_profile(table: DataFrame) -> DataFrame:
     return union_all(_profile(table, column) for column in table.columns)
 
 
+def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Prices that are ``factor`` or more times above or below their product's ``usual_price``.
+
+    The usual price is the median over the product's events, which a slipped decimal point cannot
+    move. The purchases at such prices are what distorts revenue.
+    """
+    prices = scratch.materialize(
+        events.filter(known("product_id") & is_positive_finite("price"))
+        .groupBy("product_id", "price")
+        .agg(F.count("*").alias("event_count"), count_of(PURCHASE)),
+        "prices",
+    )
+    medians = exact_medians(prices, ["product_id"], "price", "usual_price", weight="event_count")
+    price, usual = F.col("price"), F.col("usual_price")
+    is_far_off = (price >= usual * factor) | (price * factor <= usual)
+    return lookup(prices, medians, ["product_id"]).filter(is_far_off)
+
+
+def attribute_conflicts(events: DataFrame) -> DataFrame:
+    """Each product and ``attribute`` on which its events disagree; missing values do not count.
+
+    ``usual_value`` is the commonest value as text, and ``other_rows`` counts the events without it.
+    """
+    described = events.filter(known("product_id"))
+    as_text = [F.col(name).cast("string").alias(name) for name in PRODUCT_ATTRIBUTES]
+    return (
+        count_by(described, "product_id", *PRODUCT_ATTRIBUTES, name="rows")
+        .unpivot(["product_id", "rows"], as_text, "attribute", "value")
+        .filter(known("value"))
+        .groupBy("product_id", "attribute", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("product_id", "attribute")
+        .agg(
+            F.count("*").alias("value_count"),
+            most_common("value", "rows").alias("usual_value"),
+            (F.sum("rows") - F.max("rows")).alias("other_rows"),
+        )
+        .filter(F.col("value_count") > 1)
+    )
+
+
 def _delays_by_band(deliveries: DataFrame) -> DataFrame:
     delay = F.col("delay")
     band = (

@@ -19,6 +19,16 @@ def event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.column_profile(shop_events(spark, data_dir))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that are ten times off their product's usual one, and the purchases made at them."""
+    return health.price_outliers(shop_events(spark, data_dir))
+
+
+def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose events disagree on the category or brand, which splits them in reports."""
+    return health.attribute_conflicts(shop_events(spark, data_dir))
+
+
 def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive, and how often twice, to tell when a day's counts are final."""
     return health.feed_lateness(event_feed(spark, data_dir))

@@ -79,13 +79,19 @@ class ProductCatalog(Summary):
     PARTITION = "bucket"
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        time = F.col("event_time")
-        usable = events.filter(known("product_id", "event_time")).withColumn("price", valid_price())
+        """Events that describe a product alike are condensed first, which needs no sorting."""
+        descriptions = (
+            events.filter(known("product_id", "event_time"))
+            .withColumn("price", valid_price())
+            .groupBy("product_id", *self.ATTRIBUTES)
+            .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+        )
+        seen_at = F.col("last_seen").alias("seen_at")
         sightings = {
-            name: F.when(known(name), F.struct(time.alias("seen_at"), F.col(name).alias("value")))
+            name: F.when(known(name), F.struct(seen_at, F.col(name).alias("value")))
             for name in self.ATTRIBUTES
         }
-        return self.combine(usable.withColumns(sightings | {"first_seen": time, "last_seen": time}))
+        return self.combine(descriptions.withColumns(sightings))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return (

@@ -1,10 +1,10 @@
 """Predict, at the moment of carting, whether the product will be bought within a day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.functions.clock import DAY, HOUR, MINUTE, day_of, midnight, time_slice
+from shoptrail.functions.clock import DAY, MINUTE, day_of, midnight, utc_day, weekday_no
 from shoptrail.functions.events import CART, PURCHASE, VIEW, count_of, is_type, known, valid_price
 from shoptrail.models.logistic import fit_probability
 from shoptrail.operators.sequences import with_first_match, with_trailing_sums
@@ -17,8 +17,8 @@ PAIR = ("user_id", "product_id")
 def predict_cart_purchase(events: DataFrame, cutoff: str) -> DataFrame:
     """Score the carts from the day ``cutoff`` on, with a model of the carts before it.
 
-    A cart is described by its price and by what its user did strictly earlier. Only carts whose
-    whole following day lies before the cutoff are learned from.
+    A cart is described by its price, its weekday and what its user did strictly earlier. Only carts
+    whose whole following day lies before the cutoff are learned from.
     """
     cases = scratch.materialize(_cases(events.filter(known(*PAIR, "event_time"))), "cart-cases")
     time, first_day = F.col("event_time"), day_of(cutoff)
@@ -30,29 +30,23 @@ def predict_cart_purchase(events: DataFrame, cutoff: str) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    counts = ("user_views", "user_carts", "pair_views", "pair_carts", "past_carts", "past_purchases")
-    follow_through = (F.col("past_purchases") + 2) / (F.col("past_carts") + 5)
     return [
         F.coalesce(F.log("price"), F.lit(0.0)),
         F.isnull("price").cast("double"),
-        F.log(follow_through),
-        *(F.log1p(count) for count in counts),
+        weekday_no(utc_day()).isin(6, 7).cast("double"),
+        *(F.log1p(count) for count in ("user_views", "user_carts", "pair_views", "pair_carts")),
     ]
 
 
 def _cases(events: DataFrame) -> DataFrame:
     """One row per user, product and time of carting, with its outcome and its history."""
-    browsing = events.filter(is_type(VIEW, CART))
-    carts = per_key(
+    browsing, purchases = events.filter(is_type(VIEW, CART)), events.filter(is_type(PURCHASE))
+    described = per_key(
         browsing, ["user_id"], ordinary=lambda rows: _carts(rows.repartition("user_id")), hot=_carts
     )
-    carts = scratch.materialize(carts, "carts")
-    purchases = events.filter(is_type(PURCHASE))
-    return (
-        with_first_match(carts, purchases, PAIR, "event_time", DAY, "purchased_at")
-        .withColumns({"purchased": known("purchased_at"), "hour": time_slice("event_time", HOUR)})
-        .join(_track_record(events), ["user_id", "hour"])
-    )
+    carts = scratch.materialize(described, "carts")
+    matched = with_first_match(carts, purchases, PAIR, "event_time", DAY, "purchased_at")
+    return matched.withColumn("purchased", known("purchased_at"))
 
 
 def _carts(browsing: DataFrame) -> DataFrame:
@@ -68,17 +62,3 @@ def _carts(browsing: DataFrame) -> DataFrame:
             instants, keys, "event_time", RECENT_SECONDS, amounts, include_now=False
         )
     return instants.filter(F.col("cart_count") > 0)
-
-
-def _track_record(events: DataFrame) -> DataFrame:
-    """Per user and hour: the products that they carted and bought in earlier hours."""
-    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    stages = {"past_carts": CART, "past_purchases": PURCHASE}
-    return (
-        events.filter(is_type(CART, PURCHASE))
-        .select(*PAIR, "event_type", time_slice("event_time", HOUR).alias("hour"))
-        .distinct()
-        .groupBy("user_id", "hour")
-        .agg(*(count_of(stage).alias(name) for name, stage in stages.items()))
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in stages})
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.graph.links import merge_parallel, product_links, product_views, with_loops
+from shoptrail.graph import links
 from shoptrail.operators.counting import count_by
 
 
@@ -18,30 +18,29 @@ def product_embeddings(
     neighbourhood (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random
     Projection", 2019). A step is one join and one sum, and no machine holds all the vectors.
     """
-    views = count_by(product_views(events), "product_id", name="view_count")
+    views = count_by(links.product_views(events), "product_id", name="view_count")
     wanted = scratch.materialize(views.filter(F.col("view_count") >= min_views), "viewed-products")
-    neighbours = with_loops(product_links(events), both_ways=True)
     alone = wanted.select("product_id", "product_id", F.lit(0)).toDF("src", "dst", "weight")
-    links = merge_parallel(neighbours.unionByName(alone))
-    edges = scratch.materialize(links.withColumn("weight", F.greatest("weight", F.lit(1))), "links")
+    looped = links.with_loops(links.product_links(events).unionByName(alone), both_ways=True)
+    edges = scratch.materialize(looped.withColumn("weight", F.greatest("weight", F.lit(1))), "links")
+    node_count = links.nodes_of(edges).count()
 
     axes = [f"axis_{number}" for number in range(dimensions)]
-    degree = F.sum("weight").alias("degree")
-    points = edges.groupBy(F.col("dst").alias("product_id")).agg(degree)
-    points = points.withColumns(
-        {axis: F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes}
-    )
-    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
+    start = {axis: F.xxhash64("node", F.lit(axis)) / 2.0**63 for axis in axes}
+    length = F.sqrt(F.aggregate(F.array(*axes), F.lit(0.0), lambda total, x: total + x * x))
     # A best seller follows everything, so a neighbour counts for less the more links it has.
-    pull = F.col("weight") * F.col("scale")
+    pull = F.col("weight") / (F.col("length") * F.sqrt("degree"))
+    sums = [F.sum(F.col("pull") * F.col(axis)).alias(axis) for axis in axes]
+    points = links.degrees(edges).withColumns(start).withColumn("length", length)
     for _ in range(steps):
-        scaled = points.withColumn("scale", 1 / (length * F.sqrt("degree")))
         points = (
-            edges.join(scaled, F.col("src") == F.col("product_id"))
-            .groupBy(F.col("dst").alias("product_id"))
-            .agg(degree, *(F.sum(pull * F.col(axis)).alias(axis) for axis in axes))
+            links.send(points, edges, node_count)
+            .withColumn("pull", pull)
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum("weight").alias("degree"), *sums)
+            .withColumn("length", length)
         )
-    embedding = F.array(*(F.col(axis) / F.col("length") for axis in axes))
-    return wanted.join(points.withColumn("length", length), "product_id").select(
+    embedding = F.transform(F.array(*axes), lambda x: x / F.col("length"))
+    return wanted.join(points, F.col("product_id") == F.col("node")).select(
         "product_id", "view_count", embedding.alias("embedding")
     )

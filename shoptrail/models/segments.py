@@ -12,7 +12,6 @@ from shoptrail.functions.events import known, stage_counts
 from shoptrail.operators.counting import count_by
 
 COUNTS = ("view_count", "cart_count", "purchase_count", "session_count")
-ATTEMPTS = 3
 
 Centre = list[float]
 
@@ -53,12 +52,12 @@ def _fit_centres(points: DataFrame, segments: int) -> list[Centre]:
     if len(few) <= segments:
         return [point for (point,) in few]
     vectors = points.select(array_to_vector(_point()).alias("features"), "users")
-    fits = [KMeans(k=segments, weightCol="users", seed=seed).fit(vectors) for seed in range(ATTEMPTS)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return fill_empty_segments(points, [centre.tolist() for centre in best.clusterCenters()], segments)
+    model = KMeans(k=segments, weightCol="users", seed=0).fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    return _fill_empty_segments(points, centres, segments)
 
 
-def fill_empty_segments(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
+def _fill_empty_segments(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
     """Replace centres that no point is nearest to by the points that are worst served."""
     while True:
         placed = points.select(_nearest(centres).alias("nearest"), _point().alias("point"))

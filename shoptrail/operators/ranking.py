@@ -87,9 +87,15 @@ def with_ranks(frame: DataFrame, **counts: str) -> DataFrame:
     return ahead.withColumns({rank: F.col(rank) + 1 for rank in counts})
 
 
-def exact_medians(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median. Spark's own ``median`` would hold a group's values in one buffer."""
-    histogram = count_by(frame.filter(F.col(value).isNotNull()), *keys, value, name="rows")
+def exact_medians(
+    frame: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None
+) -> DataFrame:
+    """Each group's median, with every row counting ``weight`` times if that column is given.
+
+    Spark's own ``median`` would hold all the values of a group in one buffer.
+    """
+    rows = F.sum(weight) if weight else F.count("*")
+    histogram = frame.filter(F.isnotnull(value)).groupBy(*keys, value).agg(rows.alias("rows"))
     cumulative = with_running_totals(histogram, keys, [value], through=F.col("rows"))
     through, size = F.col("through"), F.col("through_total")
     touches_middle = size.between(2 * (through - F.col("rows")), 2 * through)

@@ -30,3 +30,13 @@ def per_key(rows: DataFrame, keys: Sequence[str], ordinary: Job, hot: Job) -> Da
         return hot(rows)
     is_hot = key.isin(hot_keys)
     return ordinary(rows.filter(~is_hot)).unionByName(hot(rows.filter(is_hot)))
+
+
+def collapse_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many ``copies`` each row stands for, shuffling only the hot keys to merge theirs."""
+    return per_key(
+        rows,
+        keys,
+        ordinary=lambda part: part.withColumn("copies", F.lit(1).cast("long")),
+        hot=lambda part: count_by(part, *part.columns, name="copies"),
+    )

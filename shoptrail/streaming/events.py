@@ -1,6 +1,7 @@
 """Streams that pass the delivered events on to a table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail import schema
@@ -22,12 +23,24 @@ class TypedDeliveries(StreamJob):
 class DistinctEvents(StreamJob):
     """Each different timed event once, however often and however late it is delivered again.
 
-    Events have no id, so the state is keyed by all nine columns, which also spreads it evenly.
+    Events have no id, so the state is keyed by all nine columns. It holds the times of the first
+    and the latest batch with the event, and the event is new while they are equal. Unlike
+    ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle.
     """
 
     def writers(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        events = deliveries.filter(known("event_time")).select(*schema.EVENT_COLUMNS)
-        return {"events": appending(events.dropDuplicates(), self.output)}
+        sightings = (
+            deliveries.filter(known("event_time"))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*schema.EVENT_COLUMNS)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+        return {"events": sightings.writeStream.outputMode("update").foreachBatch(self._append)}
 
     def read(self) -> DataFrame:
         return read_if_written(self.spark, self.output, schema.EVENTS)
+
+    def _append(self, sightings: DataFrame, batch_id: int) -> None:
+        """A replayed batch has its old time and writes over its own folder."""
+        new_events = sightings.filter("is_new").drop("is_new")
+        new_events.write.parquet(f"{self.output}/batch={batch_id}", mode="overwrite")

@@ -19,6 +19,12 @@ from tests.made_up import event, frame, table
 LINKS = "src BIGINT, dst BIGINT, weight BIGINT"
 
 
+@pytest.fixture(params=["states_broadcast", "states_shuffled"])
+def any_graph_size(request, monkeypatch):
+    if request.param == "states_shuffled":
+        monkeypatch.setattr("shoptrail.graph.links.MOST_BROADCAST_NODES", 0)
+
+
 def links_in(shop: str) -> Counter:
     sessions = defaultdict(list)
     for row in events_of(shop, "user_session", "event_time", "product_id"):
@@ -55,7 +61,7 @@ def test_pagerank_has_converged(request, spark, shop):
     assert scores == pytest.approx(walked_scores(links_in(folder)), rel=1e-8)
 
 
-def test_pagerank_with_a_dead_end_and_a_closed_cycle(spark):
+def test_pagerank_with_a_dead_end_and_a_closed_cycle(spark, any_graph_size):
     links = Counter({(1, 2): 3, (1, 3): 1, (3, 4): 1, (4, 3): 1})
     scores = pagerank(table(spark, LINKS, [(*link, weight) for link, weight in links.items()]))
     assert dict(rows_of(scores)) == pytest.approx(walked_scores(links), rel=1e-8)
@@ -70,7 +76,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     assert_rows(components, [*expected, (7, 7, 1)])
 
 
-def test_loosely_tied_cliques_are_communities(spark):
+def test_loosely_tied_cliques_are_communities(spark, any_graph_size):
     cliques = [range(first, first + 6) for first in (0, 10, 20)]
     links = [(*pair, 5) for clique in cliques for pair in combinations(clique, 2)] + [(5, 10, 1)]
     found = find_communities(table(spark, LINKS, links)).select("node", "community", "size")

@@ -10,7 +10,10 @@ from tests.comparing import assert_matches_sql, assert_rows, plan_of
 from tests.made_up import table
 
 
-@pytest.mark.parametrize("name", ["session_paths", "category_transitions", "also_viewed_products"])
+@pytest.mark.parametrize(
+    "name",
+    ["session_paths", "category_transitions", "also_viewed_products", "views_before_purchase"],
+)
 def test_result_does_not_depend_on_the_split(spark, awkward_shop, any_skew, name):
     result = catalog.queries()[name](spark, awkward_shop)
     assert_matches_sql(result, awkward_shop, catalog.duckdb_statements()[name])
