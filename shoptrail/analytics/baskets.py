@@ -54,7 +54,7 @@ def also_viewed(events: DataFrame, places: int = 10) -> DataFrame:
 
 
 def frequent_purchase_sets(events: DataFrame, one_basket_in: int = 5000) -> DataFrame:
-    """All sets of products bought together twice or more, and in one of ``one_basket_in`` sessions."""
+    """All sets of products that are in two or more baskets, and in one of ``one_basket_in``."""
     baskets = _session_baskets(events, PURCHASE)
     (total,) = baskets.count().first()
     return frequent_itemsets(baskets, max(2, math.ceil(total / one_basket_in))).select(

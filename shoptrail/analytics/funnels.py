@@ -37,12 +37,13 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     # A journey has at most one cart row per tick of the clock here, however many were logged.
     carts = usable.filter(is_type(CART)).select(*journey, F.col("event_time").alias("carted_at"))
     carted_at = F.col("carted_at")
+    led_to_purchase = carted_at.between(F.col("first_view"), F.col("last_purchase"))
     counts = (
         journeys.join(carts.distinct(), journey, "left")
         .groupBy(*journey, "category_code")
         .agg(
             F.bool_or(carted_at >= F.col("first_view")).alias("carted"),
-            F.bool_or(carted_at.between(F.col("first_view"), F.col("last_purchase"))).alias("bought"),
+            F.bool_or(led_to_purchase).alias("bought"),
         )
         .groupBy("category_code")
         .agg(
@@ -55,7 +56,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 
 
 def abandoned_carts(events: DataFrame, idle_seconds: int = DAY) -> DataFrame:
-    """Products that a user carted ``idle_seconds`` before the table ends and has not bought since."""
+    """Products that a user carted ``idle_seconds`` before the table's end and then did not buy."""
     last_cart = F.max(F.when(is_type(CART), F.struct("event_time", valid_price().alias("price"))))
     carted_at, bought_at = F.col("last_cart.event_time"), F.col("last_purchase")
     table_end = events.agg(F.max("event_time")).scalar()

@@ -58,7 +58,8 @@ def activity_spans(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame
 
 def visits(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     """Cut each user's events into numbered visits at pauses of more than ``gap_seconds``."""
-    joined = merge_spans(activity_spans(events, gap_seconds), ["user_id"], gap_seconds, VISIT_TOTALS)
+    spans = activity_spans(events, gap_seconds)
+    joined = merge_spans(spans, ["user_id"], gap_seconds, VISIT_TOTALS)
     return joined.withColumnRenamed("span_no", "visit_no")
 
 

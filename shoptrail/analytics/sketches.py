@@ -58,7 +58,8 @@ def price_quantiles(events: DataFrame, percents: Sequence[int] = (25, 50, 75, 95
     fractions = [percent / 100 for percent in percents]
     levels = F.percentile_approx("price", fractions, QUANTILE_ACCURACY)
     return (
-        events.filter(is_type(*FUNNEL_STAGES) & known("category_code") & is_positive_finite("price"))
+        events.filter(is_type(*FUNNEL_STAGES) & known("category_code"))
+        .filter(is_positive_finite("price"))
         .groupBy("category_code", "event_type")
         .agg(
             F.count("*").alias("price_count"),

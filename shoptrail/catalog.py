@@ -10,7 +10,16 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "ingest", "timings", "maintenance", "analytics", "streaming", "graph", "models")
+PACKAGES = (
+    "plans",
+    "ingest",
+    "timings",
+    "maintenance",
+    "analytics",
+    "streaming",
+    "graph",
+    "models",
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

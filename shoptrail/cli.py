@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from shoptrail import catalog, schema, scratch, session
+from shoptrail import catalog, schema, session
 from shoptrail.ingest import conversion, new_files, validation
 from shoptrail.maintenance import event_tables, summaries
 from shoptrail.operators.reshaping import rounded
@@ -104,7 +104,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of delivered prices that are below all in the stored events."""
-    job = alerts.RecordLowPrices(spark, args.output, args.progress, read_events(spark, args.history))
+    history = read_events(spark, args.history)
+    job = alerts.RecordLowPrices(spark, args.output, args.progress, history)
     job.run(stream_deliveries(spark, args.input, args.files_per_batch), args.every)
 
 
@@ -188,6 +189,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session.tune(SparkSession.builder.appName(f"shoptrail {args.command}").getOrCreate())
     try:
         args.run(spark, args)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"shoptrail: {error}") from error
     finally:
-        scratch.release(spark)
         spark.stop()

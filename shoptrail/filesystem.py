@@ -2,18 +2,22 @@
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder, finished or not.
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
     system, location = _locate(spark, pattern)
-    return [status.getPath() for status in system.globStatus(location) or []]
+    return system.globStatus(location) or []
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -30,9 +34,17 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return inner.startswith(outer)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is unused or holds earlier output, since overwriting empties it."""
+    found = _matches(spark, path)
+    is_in_use = found and (found[0].isFile() or exists(spark, f"{path}/*"))
+    if is_in_use and not exists(spark, f"{path}/{_SPARK_OUTPUT}"):
+        raise FileExistsError(f"{path} holds something other than output, so it is left alone.")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
-    return sorted(location.getName() for location in _matches(spark, f"{folder}/*"))
+    return sorted(status.getPath().getName() for status in _matches(spark, f"{folder}/*"))
 
 
 def marker_name(subject: str) -> str:
@@ -48,10 +60,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
     """Copy the one file that matches ``pattern`` to ``target``, writing over an earlier copy."""
-    (source,) = _matches(spark, pattern)
+    (status,) = _matches(spark, pattern)
     source_system, _ = _locate(spark, pattern)
     system, location = _locate(spark, target)
-    delete_source, overwrite = False, True
+    source, delete_source, overwrite = status.getPath(), False, True
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
         source_system, source, system, location, delete_source, overwrite, system.getConf()
     )
@@ -71,3 +83,9 @@ class OwnFolder:
     def remove(self) -> None:
         system, location = _locate(self._spark, self._path)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        system, location = _locate(self._spark, self._path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)

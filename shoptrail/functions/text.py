@@ -1,7 +1,5 @@
 """Expressions on brand names and dotted category codes."""
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ def clean_brand(brand: Column) -> Column:
     # the job, so they do not need the package installed.
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFC", name.lower()), na_action="ignore")
+        return names.str.lower().str.normalize("NFC")
 
     return fold(F.nullif(F.trim(brand), F.lit("")))
 

@@ -67,7 +67,7 @@ class _Level:
         )
 
     def move_nodes(self) -> DataFrame:
-        """Each ``node`` with its ``community``, after starting alone and moving for a few sweeps."""
+        """Each ``node`` with its ``community``, after starting alone and a few sweeps of moves."""
         state = scratch.LoopState("communities")
         alone = {"community": F.col("node"), "volume": F.col("degree")}
         members = degrees(self.edges).withColumns(alone)
@@ -86,7 +86,8 @@ class _Level:
         option = F.struct("volume", "community")
         others_volume = F.col("volume") - F.when(is_home, degree).otherwise(0)
         gain = F.col("pull") - degree * (others_volume / self.total_weight)
-        best, home = F.max_by(option, F.struct(gain, is_home, option)), F.max(F.when(is_home, option))
+        best = F.max_by(option, F.struct(gain, is_home, option))
+        home = F.max(F.when(is_home, option))
         may_move = (home["community"] != F.col("node")) | (best > home)
         options = (
             send(members.drop("degree"), self.edges, self.node_count)

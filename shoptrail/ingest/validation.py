@@ -58,9 +58,9 @@ def _is_data_line() -> Column:
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: whether its header is right, its odd lines, and the time that it covers."""
     marked = lookup(lines, _headers(lines), ["file_name"], "left")
-    texts = count_by(
-        marked, "file_name", "header_ok", _is_data_line().alias("is_data"), "line_text", name="copies"
-    ).withColumn("fields", split_fields(F.col("line_text")))
+    kinds = ("file_name", "header_ok", _is_data_line().alias("is_data"), "line_text")
+    texts = count_by(marked, *kinds, name="copies")
+    texts = texts.withColumn("fields", split_fields(F.col("line_text")))
     is_data, copies, width = F.col("is_data"), F.col("copies"), F.size("fields")
     time = F.when(is_data, parse_utc_time(field_text(F.col("fields"), 0)))
 
@@ -79,7 +79,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _with_verdicts(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The data lines' typed fields, the first fault as ``verdict``, and the text of faulty ones."""
     texts = [field_text(F.col("fields"), at).alias(name) for at, name in enumerate(EVENT_COLUMNS)]
     text = F.col("text")
@@ -115,10 +115,10 @@ def load_with_quarantine(lines: DataFrame, table: str, quarantine: str) -> DataF
     data lines read. Returns every data line's ``file_name``, ``line_no`` and ``verdict``.
     """
     headers = scratch.materialize(_headers(lines), "headers")
-    judged = scratch.materialize(_judge(lines, headers), "judged-lines")
+    checked = scratch.materialize(_with_verdicts(lines, headers), "checked-lines")
     is_sound = F.col("verdict") == ACCEPTED
-    sound = judged.filter(is_sound).select(*EVENT_COLUMNS)
-    faulty = judged.filter(~is_sound).select(*QUARANTINE_COLUMNS)
+    sound = checked.filter(is_sound).select(*EVENT_COLUMNS)
+    faulty = checked.filter(~is_sound).select(*QUARANTINE_COLUMNS)
 
     accepted = replace_table(sound, table).count()
     set_aside = replace_table(faulty, quarantine).count()
@@ -126,4 +126,4 @@ def load_with_quarantine(lines: DataFrame, table: str, quarantine: str) -> DataF
     if accepted + set_aside != read:
         raise RuntimeError(f"Read {read} lines but stored {accepted} and set aside {set_aside}.")
     log.info("Stored %d events in %s and set aside %d lines", accepted, table, set_aside)
-    return judged.select("file_name", "line_no", "verdict")
+    return checked.select("file_name", "line_no", "verdict")

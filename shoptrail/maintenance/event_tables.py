@@ -14,6 +14,9 @@ from shoptrail.operators.counting import count_by
 from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sinks.tables import PartitionedTable
 
+# So many hashes take about 100 MB in each executor.
+MOST_BROADCAST_HASHES = 2_000_000
+
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """Each different event once, with the number of times it was logged in ``copies``."""
@@ -49,10 +52,15 @@ class MergedEvents:
         """Insert the events that equal no row of the table in all nine columns.
 
         Grouping both sides together takes one shuffle and collapses copies before it; an anti join
-        would send all stored copies of an event to one task.
+        would send all stored copies of an event to one task. A batch that is small enough sends its
+        hashes ahead, so that only the stored rows which may equal one of its own are shuffled.
         """
         offered = _dated(deliveries.select(*EVENT_COLUMNS))
         held = self._table.read_partitions_of(offered)
+        if offered.count() <= MOST_BROADCAST_HASHES:
+            digest = F.xxhash64(*EVENT_COLUMNS)
+            hashes = F.broadcast(offered.select(digest.alias("offered_hash")))
+            held = held.join(hashes, digest == F.col("offered_hash"), "left_semi")
         missing = (
             held.unionByName(offered, allowMissingColumns=True)
             .groupBy(*offered.columns)

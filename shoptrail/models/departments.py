@@ -26,7 +26,9 @@ def predict_departments(events: DataFrame) -> DataFrame:
         seen, "product_id", department(F.col("category_code")).alias("department"), name="rows"
     )
     products = scratch.materialize(
-        coded.groupBy("product_id").agg(most_common("department", "rows").alias("known_department")),
+        coded.groupBy("product_id").agg(
+            most_common("department", "rows").alias("known_department")
+        ),
         "departments",
     )
     suggestions = (

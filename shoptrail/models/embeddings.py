@@ -22,7 +22,8 @@ def product_embeddings(
     wanted = scratch.materialize(views.filter(F.col("view_count") >= min_views), "viewed-products")
     alone = wanted.select("product_id", "product_id", F.lit(0)).toDF("src", "dst", "weight")
     looped = links.with_loops(links.product_links(events).unionByName(alone), both_ways=True)
-    edges = scratch.materialize(looped.withColumn("weight", F.greatest("weight", F.lit(1))), "links")
+    weighted = looped.withColumn("weight", F.greatest("weight", F.lit(1)))
+    edges = scratch.materialize(weighted, "embedding-edges")
     node_count = links.nodes_of(edges).count()
 
     axes = [f"axis_{number}" for number in range(dimensions)]

@@ -17,7 +17,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     Without examples of both outcomes it is the smoothed share of the examples that are true.
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    labelled = examples.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
+    labelled = examples.select(vector, F.col(outcome).cast("double")).toDF("features", "label")
     total, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))

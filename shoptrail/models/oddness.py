@@ -47,8 +47,8 @@ def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     scored = sessions
     for name, level in levels.items():
         of_trait = surprises.filter(F.col("trait") == name).select("level", "surprise")
-        scored = scored.join(F.broadcast(of_trait.toDF("level", name)), level["level"] == F.col("level"))
-        scored = scored.drop("level")
+        at_level = level["level"] == F.col("level")
+        scored = scored.join(F.broadcast(of_trait.toDF("level", name)), at_level).drop("level")
     rarest = F.greatest(
         *(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in levels)
     )

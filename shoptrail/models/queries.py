@@ -1,7 +1,7 @@
 """The models over the ``shop_events`` table of a data folder.
 
 Those that predict the future learn from the events before the UTC day ``cutoff``, so that the days
-from it on can be used to judge them.
+from it on can be used to test them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -43,7 +43,8 @@ def recommend_products(events: DataFrame, cutoff: str, places: int = 10) -> Data
     )
     histories = seen.drop("category_id").join(products, "product_id")
     tastes = count_by(_on_both_shelves(histories), "user_id", *SHELF, name="seen")
-    unseen = _candidates(tastes, products, places).join(seen, ["user_id", "product_id"], "left_anti")
+    candidates = _candidates(tastes, products, places)
+    unseen = candidates.join(seen, ["user_id", "product_id"], "left_anti")
     best = top_k_per_group(unseen, ["user_id"], largest_first("score", "product_id"), places)
     return best.select("user_id", "row_no", "product_id", "score")
 

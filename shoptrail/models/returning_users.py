@@ -16,7 +16,7 @@ def predict_returning_users(events: DataFrame, cutoff: str) -> DataFrame:
     """Each user seen before the day ``cutoff``, with the chance of a visit in the week from it.
 
     The model learns from the same question asked a week earlier, whose answers are all known by the
-    cutoff. ``came_back`` is the true answer, for judging it.
+    cutoff. ``came_back`` is the true answer, to test it by.
     """
     active_days = scratch.materialize(
         events.filter(known("user_id", "event_time"))

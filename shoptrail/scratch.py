@@ -1,10 +1,10 @@
 """Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``.
 
-A written table cuts lineage, outlives lost executors and tells the planner its true size.
+A written table cuts lineage, outlives lost executors and tells the planner its true size. An
+application keeps its tables in a workspace of its own, which goes when the application ends.
 """
 
 import tempfile
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.filesystem import OwnFolder
 
-_kept_folders: dict[str, list[OwnFolder]] = defaultdict(list)
+_workspaces: dict[tuple[str, str], OwnFolder] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,14 +27,16 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(spark, shared_root(spark), f"shoptrail-{purpose}")
+def _workspace_key(spark: SparkSession) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, shared_root(spark)
 
 
-def _kept_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    folder = _own_folder(spark, purpose)
-    _kept_folders[spark.sparkContext.applicationId].append(folder)
-    return folder
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    key = _workspace_key(spark)
+    if key not in _workspaces:
+        workspace = OwnFolder(spark, shared_root(spark), "shoptrail")
+        _workspaces.setdefault(key, workspace).remove_at_exit()
+    return OwnFolder(spark, _workspaces[key].path, purpose)
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
@@ -43,8 +45,8 @@ def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared folder, which stays until :func:`release`."""
-    return _kept_folder(spark, purpose).path
+    """A fresh path in the workspace."""
+    return _own_folder(spark, purpose).path
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -71,7 +73,7 @@ class LoopState:
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Materialize the next version. Frames returned earlier can no longer be read."""
-        folder = _kept_folder(frame.sparkSession, self._purpose)
+        folder = _own_folder(frame.sparkSession, self._purpose)
         stored = _write_and_read(frame, folder.path)
         if self._latest:
             self._latest.remove()
@@ -80,6 +82,6 @@ class LoopState:
 
 
 def release(spark: SparkSession) -> None:
-    """Remove the intermediate tables of this application, once its results have been consumed."""
-    for folder in _kept_folders.pop(spark.sparkContext.applicationId, []):
-        folder.remove()
+    """Empty the workspace of a long-lived application, once its results have been consumed."""
+    if workspace := _workspaces.pop(_workspace_key(spark), None):
+        workspace.remove()

@@ -13,8 +13,9 @@ def write_csv_folder(frame: DataFrame, folder: str, split_by: str | None = None)
     The parts of a sorted frame are in order when taken by name. With ``split_by``, each value of
     that column gets a subfolder ``<column>=<value>`` instead of a place in the rows.
     """
+    filesystem.require_replaceable(frame.sparkSession, folder)
     writer = frame.write.partitionBy(split_by) if split_by else frame.write
-    writer.csv(
+    writer.option("partitionOverwriteMode", "static").csv(
         folder,
         mode="overwrite",
         header=True,

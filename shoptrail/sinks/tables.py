@@ -16,6 +16,7 @@ DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a Parquet table in place of an earlier one; return the written rows."""
+    filesystem.require_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -49,6 +50,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
+        filesystem.require_replaceable(self.spark, self.path)
         self._writer(rows).options(**STATIC).parquet(self.path, mode="overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -93,6 +95,6 @@ class PartitionedTable:
         return filesystem.exists(self.spark, f"{self.path}/_applied/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing spreads a large folder over many tasks and gives a small one a single file."""
+        """Rebalancing spreads a large folder over many tasks and keeps a small one whole."""
         balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
         return balanced.write.partitionBy(self.partition)

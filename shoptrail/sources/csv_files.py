@@ -11,7 +11,7 @@ from shoptrail import filesystem
 log = logging.getLogger(__name__)
 
 # With a null marker that no text contains, an empty field is null while "" stays an empty string.
-_NONCHARACTER = "\uffff"
+_NULL_MARKER = "\uffffnull\uffff"
 
 
 def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
@@ -22,8 +22,9 @@ def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
         header=True,
         enforceSchema=False,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
-        nullValue=_NONCHARACTER,
+        nullValue=_NULL_MARKER,
     )
 
 

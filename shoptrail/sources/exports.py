@@ -15,15 +15,16 @@ HEADER = ",".join(schema.EVENT_COLUMNS)
 # The parser fails a whole file on a line with more than maxColumns fields.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 _HEADERED_FILES = {"header": True, "recursiveFileLookup": True}
+_VOLUME_PATH = r"/export=([^/]*)\.d/volume=([^/]+)/[^/]+$"
 
 
 def export_name() -> Column:
     """The name of the export that a row read from files belongs to."""
-    folder = F.regexp_extract("_metadata.file_path", r"/export=([^/]*)\.d/volume=[^/]+/[^/]+$", 1)
+    path = F.col("_metadata.file_path")
     plain = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     # A folder's name is escaped three times: by the writer, as a partition value and as a URI.
-    in_folder = F.url_decode(F.url_decode(F.url_decode(folder)))
-    return F.when(folder != "", in_folder).otherwise(F.url_decode(plain))
+    folder = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _VOLUME_PATH, 1))))
+    return F.when(path.rlike(_VOLUME_PATH), folder).otherwise(F.url_decode(plain))
 
 
 def read_raw_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -36,14 +37,19 @@ def read_raw_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` that :func:`read_raw_events` would parse. No line holds the separator."""
-    return spark.read.csv(path, "line STRING", sep="\r", quote="", **_HEADERED_FILES)
+    """Each ``line`` that :func:`read_raw_events` would parse, whole: none holds a line end."""
+    return spark.read.csv(path, "line STRING", sep="\r", quote="\n", **_HEADERED_FILES)
 
 
 def parse_data_lines(lines: DataFrame) -> DataFrame:
     """What :func:`read_raw_events` makes of these lines."""
-    fields = F.from_csv("line", schema.RAW_EVENTS.toDDL(), _DIALECT)
-    return lines.select(fields.alias("fields")).select("fields.*")
+    # from_csv takes U+FFFF for the end of a record and spills the rest into the next row.
+    record_end, stand_in = F.lit("\uffff"), F.lit("<\r>")
+    record = F.replace("line", record_end, stand_in)
+    fields = F.from_csv(record, schema.RAW_EVENTS.toDDL(), _DIALECT)
+    events = lines.select(fields.alias("fields")).select("fields.*")
+    texts = [name for name, kind in events.dtypes if kind == "string"]
+    return events.withColumns({name: F.replace(name, stand_in, record_end) for name in texts})
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +67,7 @@ def list_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     An export that lies in several subfolders is listed from one of them.
     """
-    volume = F.regexp_extract("path", r"\.d/volume=([^/]+)/[^/]+$", 1)
+    volume = F.regexp_extract("path", _VOLUME_PATH, 2)
     return (
         _files(spark, path)
         .select(export_name().alias("file_name"), volume.alias("volume"), "path")

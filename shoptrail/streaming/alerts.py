@@ -40,8 +40,12 @@ class RecordLowPrices(StreamJob):
                     F.count("*").alias("delivery_count"),
                 )
             )
-            alerts = sightings.join(lows, "product_id").filter(F.col("price") < F.col("previous_low"))
-            self._table.upsert(alerts.withColumn("bucket", product_bucket()), batch_id, self._add_up)
+            alerts = (
+                sightings.join(lows, "product_id")
+                .filter(F.col("price") < F.col("previous_low"))
+                .withColumn("bucket", product_bucket())
+            )
+            self._table.upsert(alerts, batch_id, self._add_up)
 
         return {"alerts": deliveries.writeStream.foreachBatch(raise_alerts)}
 

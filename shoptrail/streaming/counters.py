@@ -36,7 +36,9 @@ class HourlyActivity(StreamJob):
         totals = (
             deliveries.filter(known("event_time"))
             .groupBy(hour_start.alias("hour_start"), "event_type")
-            .agg(F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count"))
+            .agg(
+                F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
+            )
             .withColumn("event_date", utc_date_text("hour_start"))
         )
         set_aside = deliveries.filter(F.isnull("event_time") | is_late)

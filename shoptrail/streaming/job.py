@@ -71,7 +71,7 @@ class StreamJob(ABC):
         """The result as it stands after the batches so far."""
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start a batch ``every`` interval, such as ``"1 minute"``, or else work off the backlog."""
+        """Start a batch ``every`` interval, such as ``"1 minute"``, or work off the backlog."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self.writers(deliveries)
         with _state_defaults(self.spark):

@@ -38,7 +38,7 @@ class Comparison(NamedTuple):
 
 
 def export_sources(timings: DataFrame, folder: str, labels: Sequence[str]) -> dict[str, str]:
-    """Write one CSV source per implementation; return their paths. One without rows has no files."""
+    """Write one CSV source per implementation that has rows; return the paths of all labels."""
     wanted = timings.filter(F.col("implementation").isin(*labels))
     columns = [*schema.MANY_RUN_TIMINGS.names, "implementation"]
     write_csv_folder(wanted.select(*columns), folder, split_by="implementation")

@@ -56,7 +56,8 @@ def plan_of(frame: DataFrame) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding in a float cannot pair the wrong rows."""
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    exact = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
     return repr(exact), [f"{v + 0.0:.6e}" for v in row if isinstance(v, float)]
 
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail import scratch
 from shoptrail.operators import skew
 from tests.made_up import write_awkward_folder, write_data_folder
 
@@ -26,8 +25,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    scratch.release(session)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +36,7 @@ def small_shop() -> str:
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    """A data folder with 300,000 events, enough to judge estimates and models by."""
+    """A data folder with 300,000 events, enough to measure estimates and models by."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -89,7 +89,8 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
 TYPES = ["view"] * 8 + ["cart"] * 4 + ["purchase"] * 3 + ["Purchase", " view", "", None]
 PRODUCTS = [*range(1, 26), 7, 7, 7, 7, 100, -3, 2**63 - 1, None]
 CODES = ["a", "a.b", "a..b.", "a.b.c", "A.b", " a", "b.x", "b.y", ".c", "...", "", "é", "😀", "～"]
-BRANDS = ["acme", "Acme", " acme ", "café", "café", "CAFÉ", "a,b", 'q"q', "b\\", " ", "", "жу"]
+SPELLINGS = ["acme", "Acme", " acme ", "café", "cafe\u0301", "CAFÉ"]
+BRANDS = [*SPELLINGS, "a,b", 'q"q', "b\\", " ", "", "жу"]
 PRICES = [5.0, 5.0, 7.5, 7.5, 9.99, 0.125, 1.005, 0.004, 2e9, 0.0, -0.0, -4.0, NAN, INFINITY, None]
 # Pauses in seconds, on and next to the limits that the jobs care about.
 PAUSES = [0, 0, 0, 1e-6, 1, 3, 30, 59.999999, 60, 600, 1800, 1800.000001, 3600, 3601, 86400]
@@ -99,7 +100,7 @@ def awkward_events(chance: random.Random, first_day: str, days: int, sessions: i
     """Sessions full of ties, repeats, nulls and odd values. One session holds a third of them."""
     rows = []
     for number in range(sessions):
-        time = at(first_day) + timedelta(days=chance.randrange(days), minutes=chance.choice([0, 1410]))
+        time = at(first_day) + timedelta(chance.randrange(days), minutes=chance.choice([0, 1410]))
         user, token = (1, "hot") if number % 3 == 0 else (chance.randrange(2, 30), f"s{number}")
         product, code = 1, "a"
         for _ in range(chance.randrange(1, 16)):
@@ -124,7 +125,8 @@ def awkward_events(chance: random.Random, first_day: str, days: int, sessions: i
 
 def awkward_feed(chance: random.Random, stored: list[dict]) -> list[dict]:
     """New and replayed events that arrive early, late and twice, some with broken times."""
-    broken = ["2023-02-30 10:00:00 UTC", "2023-11-02 24:00:00 UTC", "2023-11-02 1:00:00 UTC", "soon"]
+    unreal = ("2023-02-30 10:00:00", "2023-11-02 24:00:00", "2023-11-02 1:00:00", "soon")
+    broken = [f"{time} UTC" for time in unreal]
     events = awkward_events(chance, "2023-10-31", 8, 60) + chance.sample(stored, 40)
     rows = []
     for number, row in enumerate(events):
@@ -136,15 +138,15 @@ def awkward_feed(chance: random.Random, stored: list[dict]) -> list[dict]:
     return rows
 
 
-def export_line(time="2023-09-14 08:30:00 UTC", kind="view", **fields: str) -> str:
+def export_line(time="2023-09-14 08:30:00 UTC", kind="view", **fields) -> str:
     """An ordinary line of an export, but for the given fields."""
-    return ",".join(str(value) for value in (event(None, kind, **fields) | {"event_time": time}).values())
+    return ",".join(map(str, (event(None, kind, **fields) | {"event_time": time}).values()))
 
 
 def awkward_export_lines(chance: random.Random) -> list[dict]:
     """Export files with deliberately corrupted lines, odd headers and odd names."""
     lines = [
-        *(export_line(kind=kind, product_id=str(n)) for kind in ("view", "purchase") for n in (9, 10)),
+        *(export_line(kind=kind, product_id=n) for kind in ("view", "purchase") for n in (9, 10)),
         export_line("2023-09-15 23:59:59 UTC", "purchase", brand='"a, b"'),
         export_line("2023-09-31 08:30:00 UTC", "purchase"),
         export_line("2023-09-14 08:30:00 CET"),

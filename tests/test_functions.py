@@ -60,7 +60,7 @@ def test_fields_are_split_outside_quotes_only(spark):
 
 
 def test_strict_numbers_are_plain_digits(spark):
-    integers = {"-7": -7, "007": 7, "+7": None, "7.0": None, " 7": None, str(2**63): None, "٧": None}
+    integers = {"-7": -7, "007": 7} | dict.fromkeys(["+7", "7.0", " 7", str(2**63), "٧"])
     assert_maps(spark, "text STRING", csv_lines.strict_integer(F.col("text")), integers)
     decimals = {"-7.25": -7.25, "7": 7.0, "7.": None, ".5": None, "1e3": None, "NaN": None}
     assert_maps(spark, "text STRING", csv_lines.strict_decimal(F.col("text")), decimals)
@@ -77,7 +77,7 @@ def test_cents_round_halves_up_within_the_booked_range(spark):
 
 
 def test_spellings_of_a_brand_are_merged(spark):
-    cases = {" CAFÉ ": "café", "Café": "café", "\tA": "\ta", " ": None, None: None}
+    cases = {" CAFE\u0301 ": "café", "Café": "café", "\tA": "\ta", " ": None, None: None}
     assert_maps(spark, "brand STRING", text.clean_brand(F.col("brand")), cases)
 
 

@@ -36,7 +36,7 @@ def test_no_line_is_lost_and_only_unreadable_fields_are_null(spark, tmp_path, an
         export_line(product_id="sku-12", price="n/a"): stored(product_id=None, price=None),
         export_line(category_id=str(2**60 + 1)): stored(category_id=2**60 + 1),
         export_line(brand='"a, b"', category_code='""'): stored(brand="a, b", category_code=None),
-        export_line(brand=" Жу "): stored(brand=" Жу "),
+        export_line(brand=" Жу\uffff "): stored(brand=" Жу\uffff "),
         export_line() + ",surplus": stored(),
         export_line() + "," * 30_000: stored(),
         ",".join(f'"{field}"' for field in export_line().split(",")): stored(),
@@ -139,7 +139,7 @@ def test_quarantine_keeps_each_faulty_line_with_its_first_fault(spark, tmp_path)
         validation.load_with_quarantine(lines, events, quarantine)
 
     assert_rows(read_events(spark, events), [stored(price=None)])
-    expected = [("a.csv.gz", number, *fault) for number, fault in enumerate(faults.items(), start=3)]
+    expected = [("a.csv.gz", line, *fault) for line, fault in enumerate(faults.items(), start=3)]
     expected.append(("b.csv.gz", 2, export_line(), "bad_header"))
     assert_rows(spark.read.parquet(quarantine), expected)
 

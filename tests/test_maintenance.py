@@ -22,10 +22,12 @@ def delivered(spark, *rows: dict):
     return with_parsed_time(frame(spark, list(rows), schema.RAW_DELIVERIES))
 
 
-def test_merging_in_overlapping_batches_adds_each_new_event_once(spark, tmp_path):
+@pytest.mark.parametrize("most_hashes", [0, 100], ids=["large_batches", "small_batches"])
+def test_overlapping_merges_add_each_new_event_once(spark, tmp_path, monkeypatch, most_hashes):
+    monkeypatch.setattr("shoptrail.maintenance.event_tables.MOST_BROADCAST_HASHES", most_hashes)
     merged = MergedEvents(spark, str(tmp_path))
-    merged.build(frame(spark, [event(FIRST, brand=None)] * 2))
-    replayed, new = delivery(1, FIRST, brand=None), delivery(2, SECOND)
+    merged.build(frame(spark, [event(FIRST, brand=None, price=0.0)] * 2))
+    replayed, new = delivery(1, FIRST, brand=None, price=-0.0), delivery(2, SECOND)
     untimed = delivery(3, SECOND, event_time="soon")
     for batch in ([replayed, new], [new, untimed, untimed | {"event_time": None}], [untimed]):
         merged.add(delivered(spark, *batch))
@@ -52,7 +54,7 @@ def test_a_backfill_leaves_existing_files_alone_and_can_be_repeated(spark, tmp_p
 
 @pytest.mark.parametrize(
     "stop",
-    [(filesystem, "touch", 1), (PartitionedTable, "replace_partitions", 1), (filesystem, "touch", 2)],
+    [(filesystem, "touch"), (PartitionedTable, "replace_partitions"), (filesystem, "touch", 2)],
     ids=["while_staging", "before_replacing", "after_replacing"],
 )
 def test_a_batch_counts_once_wherever_it_is_stopped(spark, tmp_path, stop):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -100,7 +101,8 @@ def test_forecasts(spark, shop, large_shop):
     assert [row[:3] for row in rows] == [(code, str(day), counts[code, day]) for code, day in cells]
     assert all(0 <= forecast < math.inf for *_, forecast in rows)
     if shop == large_shop:
-        naive = sum(abs(counts[code, day] - counts[code, day - timedelta(7)]) for code, day in cells)
+        week_before = {(code, day): counts[code, day - timedelta(days=7)] for code, day in cells}
+        naive = sum(abs(counts[cell] - week_before[cell]) for cell in cells)
         assert sum(abs(actual - forecast) for *_, actual, forecast in rows) <= 0.9 * naive
 
 
@@ -136,7 +138,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_shop):
     by_popularity = {
         (user, product)
         for user, seen in before.items()
-        for product in [product for product in popular[: len(seen) + 10] if product not in seen][:10]
+        for product in islice((product for product in popular if product not in seen), 10)
     }
     result = queries.recommend_products(spark, large_shop).select("user_id", "product_id")
     recommended = set(rows_of(result))
@@ -167,7 +169,8 @@ def test_recommendations_equal_scoring_every_product_for_every_user(spark, awkwa
 def test_segments(spark, shop, large_shop):
     result = queries.segment_users(spark, shop).toArrow()
     counts = """
-        SELECT user_id, count(*) FILTER (event_type = 'view'), count(*) FILTER (event_type = 'cart'),
+        SELECT user_id,
+               count(*) FILTER (event_type = 'view'), count(*) FILTER (event_type = 'cart'),
                count(*) FILTER (event_type = 'purchase'), count(DISTINCT user_session)
         FROM shop_events WHERE user_id IS NOT NULL GROUP BY ALL"""
     assert_known_columns(result, shop, counts)
@@ -205,7 +208,8 @@ def test_department_predictions(spark, shop, large_shop):
 
 
 def test_a_products_own_code_does_not_move_its_prediction(spark):
-    others = [event(product_id=2, category_code="toys.cars"), event(product_id=3, category_code="pets")]
+    codes = {2: "toys.cars", 3: "pets"}
+    others = [event(product_id=product, category_code=code) for product, code in codes.items()]
     predictions = set()
     for own_code in ("toys", "pets", "tools", None):
         events = frame(spark, others + [event(product_id=1, category_code=own_code)] * 9)
@@ -227,7 +231,8 @@ def test_embeddings(spark, shop, large_shop):
         cosines = np.einsum("ik,jk", matrix[:200], matrix[:200]) - 3 * np.eye(200)
         categories = [category for *_, category in products]
         nearest = [categories[other] for other in cosines.argmax(axis=1)]
-        assert sum(own is not None and own == other for own, other in zip(categories, nearest)) >= 80
+        alike = [own is not None and own == other for own, other in zip(categories, nearest)]
+        assert np.mean(alike) >= 0.4
 
 
 def test_planted_sessions_stand_out_for_the_right_reason(spark, small_shop):
@@ -248,7 +253,8 @@ def test_planted_sessions_stand_out_for_the_right_reason(spark, small_shop):
 
 
 def test_every_awkward_session_gets_a_finite_score(spark, awkward_shop):
-    scores = rows_of(queries.unusual_sessions(spark, awkward_shop).select("user_session", "oddness"))
+    result = queries.unusual_sessions(spark, awkward_shop)
+    scores = rows_of(result.select("user_session", "oddness"))
     sessions = {row.user_session for row in events_of(awkward_shop, "user_session")}
     assert sorted(session for session, _ in scores) == sorted(sessions)
     assert all(0 <= oddness < math.inf for _, oddness in scores)

@@ -1,6 +1,7 @@
 """Every named query on ordinary, awkward and empty tables, against DuckDB where SQL can tell."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,10 +14,12 @@ QUERIES = catalog.queries()
 STATEMENTS = catalog.duckdb_statements()
 SHOPS = ("small_shop", "awkward_shop", "empty_shop")
 NEED_A_SOURCE = ("load_tagged_timings", "compare_timings")
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 class Outcome(NamedTuple):
     rows: pa.Table
+    columns: str
     plan: str
 
 
@@ -27,7 +30,8 @@ def outcomes(request, spark):
     def run(name: str, folder: str) -> Outcome:
         session = spark.newSession()
         result = QUERIES[name](session, folder)
-        return Outcome(result.toArrow(), plan_of(result))
+        columns = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+        return Outcome(result.toArrow(), columns, plan_of(result))
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = dict.fromkeys((i.callspec.params["name"], i.callspec.params["shop"]) for i in selected)
@@ -58,3 +62,10 @@ def test_plan_has_no_cross_join_and_no_row_wise_python(outcomes, name, shop):
     plan = outcomes[name, shop].result().plan
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_the_columns_in_the_guide(outcomes, name, shop):
+    entry = f"| `{name}` | {QUERIES[name].__doc__} | `{outcomes[name, shop].result().columns}` |"
+    assert entry in GUIDE.read_text(encoding="utf-8").splitlines()

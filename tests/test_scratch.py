@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from shoptrail import filesystem, scratch, session
+from shoptrail.sinks.csv_files import write_csv_folder
+from shoptrail.sinks.tables import replace_table
 
 
 @pytest.fixture
@@ -29,13 +31,13 @@ def test_a_loop_keeps_only_its_latest_table(shared, tmp_path):
     for _ in range(3):
         numbers = state.store(numbers.union(numbers))
     assert numbers.count() == 8
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("*/*"))) == 1
 
 
 def test_a_table_for_a_block_goes_even_if_the_block_fails(shared, tmp_path):
     with pytest.raises(ZeroDivisionError), scratch.materialized(shared.range(1), "numbers"):
         raise ZeroDivisionError
-    assert not list(tmp_path.iterdir())
+    assert not list(tmp_path.glob("*/*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -44,6 +46,15 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("write", [replace_table, write_csv_folder])
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_only_earlier_output_is_written_over(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="left alone"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_containment_ignores_the_spelling_of_paths(spark):
     assert filesystem.is_within(spark, "file:/data/shop/raw/*.gz", "/data/shop/")
     assert filesystem.is_within(spark, "/data/x/../shop", "/data/shop")
