@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import PURCHASE, VIEW, is_type, known
 from shoptrail.operators.cooccurrence import Baskets
-from shoptrail.operators.counting import largest_first
 from shoptrail.operators.itemsets import frequent_itemsets
-from shoptrail.operators.ranking import top_k_per_group
 
 
 def _session_baskets(events: DataFrame, event_type: str) -> Baskets:
@@ -33,22 +31,8 @@ def bought_together(events: DataFrame) -> DataFrame:
 
 def also_viewed(events: DataFrame, places: int = 10) -> DataFrame:
     """For each product, the others whose viewing sessions overlap most with its own (Jaccard)."""
-    shared = F.col("shared")
-    directions = [
-        F.struct(F.col(one).alias("product_id"), F.col(other).alias("other_product_id"))
-        for one, other in (("item_a", "item_b"), ("item_b", "item_a"))
-    ]
-    candidates = (
-        _session_baskets(events, VIEW)
-        .repeated_pairs()
-        .select(
-            F.inline(F.array(*directions)),
-            shared.alias("shared_sessions"),
-            (shared / (F.col("baskets_a") + F.col("baskets_b") - shared)).alias("similarity"),
-        )
-    )
-    order = largest_first("similarity", "other_product_id")
-    return top_k_per_group(candidates, ["product_id"], order, places).select(
+    nearest = _session_baskets(events, VIEW).nearest(places)
+    return nearest.select("item", "row_no", "other", "shared", "similarity").toDF(
         "product_id", "row_no", "other_product_id", "shared_sessions", "similarity"
     )
 

@@ -1,22 +1,24 @@
-"""Exact counts of the item pairs that share at least two baskets, whatever the baskets' sizes.
-
-Pairing up the items of every basket takes time quadratic in the largest one. That is avoided with
-a prefix filter (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): baskets
-are ordered by size, and each item is held back from the largest of its baskets if that is a large
-one. Two items that share two baskets still meet in one that neither is held back from, so no pair
-is lost, while a giant basket loses all its items and yields no candidates. A candidate's count can
-be short by one basket at most, the smaller of its items' largest, and a single lookup settles that.
+"""Exact counts of the baskets that items share, whatever the baskets' sizes.
+
+Pairing up the items of a basket takes time quadratic in its size, so the few giant baskets are not
+paired up. Instead each item carries one bit per giant, and the giants that a pair shares are the
+bits that both items have. Other baskets are cut into tiles of bounded size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.operators.counting import count_by
+from shoptrail.operators.counting import largest_first, top_k_by_count
 from shoptrail.operators.joins import lookup, with_group_totals
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.skew import per_key
 
-TILE_ITEMS = 128
+TILE_ITEMS = 256
+GIANT_ITEMS = 1000
+MOST_GIANTS = 8
+
+PAIR = ["item_a", "item_b"]
 
 
 def _sized_by_window(rows: DataFrame) -> DataFrame:
@@ -28,21 +30,25 @@ def _sized_by_join(rows: DataFrame) -> DataFrame:
     return with_group_totals(rows.distinct(), ["basket"], F.count("*").alias("size"))
 
 
-class Baskets:
-    """Sets of items, from rows of non-null ``basket`` and ``item`` whose repeats do not count.
+def _as_pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b")]
 
-    A basket is large if it has more than ``tile_items`` items.
-    """
 
-    def __init__(self, rows: DataFrame, tile_items: int = TILE_ITEMS):
-        self._tile_items = tile_items
+class Baskets:
+    """Sets of items, from rows of non-null ``basket`` and ``item`` whose repeats do not count."""
+
+    def __init__(self, rows: DataFrame):
         sized = per_key(
             rows.select("basket", "item"), ["basket"], ordinary=_sized_by_window, hot=_sized_by_join
         )
         self.members = scratch.materialize(sized, "basket-members")
+        in_giants = self.members.filter(F.col("size") > GIANT_ITEMS)
+        largest = top_k_by_count(in_giants, "basket", MOST_GIANTS, "items")
+        self._giants = [row.basket for row in largest.collect()]
+        bits = [F.when(F.col("basket") == giant, 1 << at) for at, giant in enumerate(self._giants)]
         self.items = scratch.materialize(
             self.members.groupBy("item").agg(
-                F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
+                F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants")
             ),
             "basket-items",
         )
@@ -50,62 +56,85 @@ class Baskets:
     def count(self) -> DataFrame:
         """One row with the number of baskets."""
         sizes = self.members.groupBy("size").agg(F.expr("count(*) DIV size").alias("baskets"))
-        return sizes.agg(F.coalesce(F.sum("baskets"), F.lit(0)).alias("baskets"))
+        return sizes.agg(F.zeroifnull(F.sum("baskets")).alias("baskets"))
 
     def repeated_pairs(self, min_shared: int = 2) -> DataFrame:
-        """Each ``item_a`` below ``item_b`` that have ``min_shared`` (2 or more) ``shared`` baskets.
+        """Each ``item_a`` below ``item_b`` that have at least ``min_shared`` ``shared`` baskets.
 
-        ``baskets_a`` and ``baskets_b`` are the items' own numbers of baskets.
+        ``baskets_a`` and ``baskets_b`` are the items' own numbers of baskets. With fewer giants
+        left out than a pair must share, every such pair still meets somewhere.
         """
-        if min_shared < 2:
-            raise ValueError("Only pairs that share at least 2 baskets can be listed.")
-        met = count_by(self._meetings(min_shared), "item_a", "item_b", name="met")
-        shared = F.col("met") + F.isnotnull("size").cast("long")
-        return (
-            self._look_up(self._with_open_question(met), "left")
-            .select("item_a", "item_b", shared.alias("shared"), "baskets_a", "baskets_b")
-            .filter(F.col("shared") >= min_shared)
-        )
+        giants = self._giants[: min_shared - 1]
+        return self._counted(self._meetings(giants, min_shared), giants, min_shared)
 
-    def occurrences(self, pairs: DataFrame, min_shared: int = 2) -> DataFrame:
+    def occurrences(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """The rows of ``pairs``, from :meth:`repeated_pairs`, once per ``basket`` with both."""
-        met = lookup(self._meetings(min_shared), pairs, ["item_a", "item_b"])
-        questions = self._with_open_question(pairs.select("item_a", "item_b"))
-        confirmed = self._look_up(questions, "left_semi").select("basket", "item_a", "item_b")
-        return met.unionByName(confirmed.join(pairs, ["item_a", "item_b"]))
+        found = lookup(self._meetings(self._giants, min_shared), pairs, PAIR)
+        for at, giant in enumerate(self._giants):
+            shares_it = F.getbit(F.col("giants_a").bitwiseAND(F.col("giants_b")), F.lit(at)) == 1
+            found = found.unionByName(pairs.filter(shares_it).withColumn("basket", F.lit(giant)))
+        return found
 
-    def _is_large(self) -> Column:
-        return F.col("size") > self._tile_items
+    def nearest(self, places: int, min_shared: int = 2) -> DataFrame:
+        """For each ``item``, the ``other`` ones of highest Jaccard ``similarity``, by ``row_no``.
 
-    def _look_up(self, questions: DataFrame, how: str) -> DataFrame:
-        return lookup(questions, self.members.filter(self._is_large()), ["basket", "item"], how)
+        An item and its partner may share nothing but giants. Every rarer item in the same giants as
+        that partner is at least as similar then, so only the rarest few can make the list.
+        """
+        meetings = self._meetings(self._giants, min_shared)
+        if len(self._giants) >= min_shared:
+            unmet = self._rarest_partners(places + 1, min_shared)
+            meetings = meetings.unionByName(unmet, allowMissingColumns=True)
+        shared = F.col("shared")
+        both_ways = [
+            F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
+            for item, other in (PAIR, reversed(PAIR))
+        ]
+        candidates = self._counted(meetings, self._giants, min_shared).select(
+            F.inline(F.array(*both_ways)),
+            shared,
+            (shared / (F.col("baskets_a") + F.col("baskets_b") - shared)).alias("similarity"),
+        )
+        return top_k_per_group(candidates, ["item"], largest_first("similarity", "other"), places)
 
-    def _with_open_question(self, pairs: DataFrame) -> DataFrame:
-        """Add the one ``basket`` that a pair may share unseen, and the ``item`` to seek in it."""
+    def _counted(self, meetings: DataFrame, left_out: list, min_shared: int) -> DataFrame:
+        """Add up each pair's meetings, and those of the giants ``left_out`` that it shares."""
+        pairs = meetings.groupBy(*PAIR).agg(F.count("basket").alias("shared"))
         for side in "ab":
             facts = self.items.toDF(*(f"{name}_{side}" for name in self.items.columns))
             pairs = pairs.join(facts, f"item_{side}")
-        a_is_smaller = F.col("largest_a") <= F.col("largest_b")
-        return pairs.withColumns(
-            {
-                "basket": F.least("largest_a", "largest_b")["basket"],
-                "item": F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")),
-            }
+        unseen = F.col("giants_a").bitwiseAND(F.col("giants_b")) % 2 ** len(left_out)
+        counted = pairs.withColumn("shared", F.col("shared") + F.bit_count(unseen))
+        return counted.filter(F.col("shared") >= min_shared)
+
+    def _rarest_partners(self, partners: int, min_shared: int) -> DataFrame:
+        """Each item with the rarest ones of every set of giants that overlaps its own enough."""
+        items = self.items.filter(F.bit_count("giants") >= min_shared)
+        # At most `partners` rows for each of the 2 ** MOST_GIANTS sets, so it can be broadcast.
+        rarest = top_k_per_group(items, ["giants"], [F.asc("baskets"), F.asc("item")], partners)
+        overlapping = F.filter(
+            F.sequence(F.lit(0), F.lit(2 ** len(self._giants) - 1)),
+            lambda other: F.bit_count(other.bitwiseAND(F.col("giants"))) >= min_shared,
+        )
+        return (
+            items.select(F.col("item").alias("own"), F.explode(overlapping).alias("giants"))
+            .join(F.broadcast(rarest), "giants")
+            .filter(F.col("own") != F.col("item"))
+            .select(*_as_pair("own", "item"))
         )
 
-    def _meetings(self, min_shared: int) -> DataFrame:
-        """``basket``, ``item_a`` and ``item_b`` wherever two items meet and neither is held back.
+    def _meetings(self, left_out: list, min_shared: int) -> DataFrame:
+        """``basket``, ``item_a`` and ``item_b`` wherever two items that are common enough meet.
 
         A large basket is hashed into blocks, and each two of its blocks form a tile that is a group
-        of its own. So no task gets more than about ``2 * tile_items`` items of a basket at once.
+        of its own. So no task gets more than about ``2 * TILE_ITEMS`` items of a basket at once.
         """
-        frequent = self.items.filter(F.col("baskets") >= min_shared)
-        pairable = self.members.filter(F.col("size") > 1).join(frequent, "item")
-        is_held_back = self._is_large() & (F.col("basket") == F.col("largest.basket"))
-        blocks = F.ceil(F.col("size") / self._tile_items)
+        common = self.items.filter(F.col("baskets") >= min_shared)
+        blocks = F.ceil(F.col("size") / TILE_ITEMS)
         block, other = F.col("block"), F.col("other")
         tiles = (
-            pairable.filter(~is_held_back)
+            self.members.filter((F.col("size") > 1) & ~F.col("basket").isin(left_out))
+            .join(common, "item", "left_semi")
             .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .groupBy("basket", F.least(block, other), F.greatest(block, other))
@@ -115,14 +144,9 @@ class Baskets:
                 F.bool_or(block != other).alias("two_blocks"),
             )
         )
-        first, second = F.col("first"), F.col("second")
         return (
             tiles.withColumn("first", F.explode("firsts"))
             .withColumn("second", F.explode("seconds"))
-            .filter(F.col("two_blocks") | (first < second))
-            .select(
-                "basket",
-                F.least(first, second).alias("item_a"),
-                F.greatest(first, second).alias("item_b"),
-            )
+            .filter(F.col("two_blocks") | (F.col("first") < F.col("second")))
+            .select("basket", *_as_pair("first", "second"))
         )

@@ -9,7 +9,7 @@ from shoptrail.operators.cooccurrence import Baskets
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Every sorted set of ``items`` that is in at least ``min_baskets`` (2 or more) ``baskets``.
+    """Every sorted set of ``items`` that is in at least ``min_baskets`` ``baskets``.
 
     FP-growth on whole baskets builds trees as deep as the largest basket and fails on a giant one.
     So the frequent pairs are found first. Each larger set is then mined under its rarest item,
