@@ -14,17 +14,20 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. Commas inside quotes do not split."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """The line's fields without their quotes. Commas inside quotes do not split."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
 def field_text(fields: Column, index: int) -> Column:
-    """The field at ``index``, from 0, without its quotes; null if it is missing or empty."""
-    field = F.get(fields, index)
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    """The field at ``index``, from 0; null if it is missing or empty."""
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def strict_integer(text: Column) -> Column:

@@ -2,12 +2,14 @@
 
 import logging
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 from shoptrail.plans.publishing import publish_reports
+from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources import exports
 from shoptrail.sources.tables import read_events, with_parsed_time
@@ -27,31 +29,41 @@ def default_file_count(raw_bytes: int) -> int:
 def _deal(scanned: DataFrame, partitions: int) -> DataFrame:
     """Deal rows that come straight from files out in turn; a retried task deals them alike.
 
-    ``repartition`` would sort each file's rows by hash first. That is slow, and the lost time order
-    makes the Parquet files twice as large.
+    ``repartition`` would first sort all the rows of a file in the one task that reads it.
     """
     turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), partitions).cast("int")
     return scanned.withColumn("_turn", turn).repartitionById(partitions, "_turn").drop("_turn")
 
 
-def _spread_events(spark: SparkSession, raw: str, files: int | None) -> DataFrame:
-    """A gzip file is read by one task, so one that would hold up the job is only unpacked there."""
-    total, largest = exports.export_bytes(spark, raw)
-    partitions = default_file_count(total) if files is None else files
-    if largest > max(SMALL_EXPORT_BYTES, total / spark.sparkContext.defaultParallelism):
-        return exports.parse_data_lines(_deal(exports.read_data_lines(spark, raw), partitions))
-    return _deal(exports.read_raw_events(spark, raw), partitions)
+def typed_events(
+    spark: SparkSession, paths: exports.Paths, file_count: Callable[[int], int]
+) -> DataFrame:
+    """The events of the exports with their ``file_name``, laid out for writing.
+
+    However uneven the exports are, their rows fill ``file_count(raw bytes)`` partitions evenly.
+    Each is sorted by type and time, so that a scan for purchases skips the pages of views. A gzip
+    file is read by one task, so one that would hold up the job is only unpacked there.
+    """
+    total, largest = exports.export_bytes(spark, paths)
+    parse_later = largest > max(SMALL_EXPORT_BYTES, total / spark.sparkContext.defaultParallelism)
+    read = exports.read_data_lines if parse_later else exports.read_raw_events
+    dealt = _deal(read(spark, paths).withColumn("uri", F.col(exports.FILE_URI)), file_count(total))
+    return (
+        with_parsed_time(exports.parse_data_lines(dealt) if parse_later else dealt)
+        .select(*EVENT_COLUMNS, exports.export_name("uri").alias("file_name"))
+        .sortWithinPartitions("event_type", "event_time")
+    )
 
 
 def convert_exports(spark: SparkSession, raw: str, table: str, files: int | None = None) -> int:
     """Replace ``table`` with the typed events of the exports at ``raw``; return its row count.
 
-    However uneven the exports are, the table gets ``files`` evenly filled Parquet files. The count
-    comes from what was written.
+    The table gets ``files`` evenly filled Parquet files. The count comes from what was written.
     """
     if filesystem.is_within(spark, raw, table):
         raise ValueError(f"Replacing the table at {table} would destroy the exports at {raw}.")
-    stored_rows = replace_table(with_parsed_time(_spread_events(spark, raw, files)), table).count()
+    events = typed_events(spark, raw, lambda raw_bytes: files or default_file_count(raw_bytes))
+    stored_rows = replace_table(events.drop("file_name"), table).count()
     log.info("Stored %d events in %s", stored_rows, table)
     return stored_rows
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from shoptrail import filesystem, schema, scratch
 from shoptrail.functions.events import PURCHASE, is_type
+from shoptrail.ingest.conversion import default_file_count, typed_events
 from shoptrail.sinks.tables import PartitionedTable, replace_table
-from shoptrail.sources.exports import export_name, list_export_files, read_raw_events
-from shoptrail.sources.tables import with_parsed_time
+from shoptrail.sources.exports import list_export_files
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,11 @@ def _literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _file_count(raw_bytes: int) -> int:
+    """At most a file per megabyte, so that small deliveries do not litter the table."""
+    return min(default_file_count(raw_bytes), 1 + raw_bytes // 2**20)
+
+
 def _load_next(spark: SparkSession, offered: DataFrame, table: str, most_exports: int) -> int:
     """Load the first exports not yet recorded; return how many there were."""
     waiting = offered.join(loaded_exports(spark, table), "file_name", "left_anti")
@@ -53,9 +58,8 @@ def _load_next(spark: SparkSession, offered: DataFrame, table: str, most_exports
     if not files:
         return 0
     load = _finished_loads(spark, table)
-    raw = read_raw_events(spark, [_literal_path(file.uri) for file in files])
-    events = with_parsed_time(raw.withColumn("file_name", export_name()))
-    replace_table(events.hint("rebalance"), f"{table}/load={load}")
+    events = typed_events(spark, [_literal_path(file.uri) for file in files], _file_count)
+    replace_table(events, f"{table}/load={load}")
     replace_table(names, f"{table}/_loads/exports/load={load}")
     filesystem.touch(spark, f"{table}/_finished/{load}")
     return len({file.file_name for file in files})

@@ -6,28 +6,31 @@ repeat the header. Spark picks the codec by extension, so gzip files must end in
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shoptrail import schema, scratch
 from shoptrail.operators.joins import lookup
 
 HEADER = ",".join(schema.EVENT_COLUMNS)
+FILE_URI = "_metadata.file_path"
 
 # The parser fails a whole file on a line with more than maxColumns fields.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 _HEADERED_FILES = {"header": True, "recursiveFileLookup": True}
 _VOLUME_PATH = r"/export=([^/]*)\.d/volume=([^/]+)/[^/]+$"
 
+Paths = str | list[str]
 
-def export_name() -> Column:
-    """The name of the export that a row read from files belongs to."""
-    path = F.col("_metadata.file_path")
-    plain = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+
+def export_name(uri: str = FILE_URI) -> Column:
+    """The name of the export that the file at ``uri`` belongs to."""
+    plain = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     # A folder's name is escaped three times: by the writer, as a partition value and as a URI.
-    folder = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _VOLUME_PATH, 1))))
-    return F.when(path.rlike(_VOLUME_PATH), folder).otherwise(F.url_decode(plain))
+    folder = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(uri, _VOLUME_PATH, 1))))
+    return F.when(F.col(uri).rlike(_VOLUME_PATH), folder).otherwise(F.url_decode(plain))
 
 
-def read_raw_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_raw_events(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per data line, with ``event_time`` still as text.
 
     Blank lines and each file's first line are skipped, and fields are taken by position. No line
@@ -36,29 +39,29 @@ def read_raw_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.csv(paths, schema.RAW_EVENTS, **_HEADERED_FILES, **_DIALECT)
 
 
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each ``line`` that :func:`read_raw_events` would parse, whole: none holds a line end."""
-    return spark.read.csv(path, "line STRING", sep="\r", quote="\n", **_HEADERED_FILES)
+    return spark.read.csv(paths, "line STRING", sep="\r", quote="\n", **_HEADERED_FILES)
 
 
 def parse_data_lines(lines: DataFrame) -> DataFrame:
-    """What :func:`read_raw_events` makes of these lines."""
+    """Replace each ``line`` by the fields that :func:`read_raw_events` makes of it."""
     # from_csv takes U+FFFF for the end of a record and spills the rest into the next row.
     record_end, stand_in = F.lit("\uffff"), F.lit("<\r>")
     record = F.replace("line", record_end, stand_in)
-    fields = F.from_csv(record, schema.RAW_EVENTS.toDDL(), _DIALECT)
-    events = lines.select(fields.alias("fields")).select("fields.*")
-    texts = [name for name, kind in events.dtypes if kind == "string"]
-    return events.withColumns({name: F.replace(name, stand_in, record_end) for name in texts})
+    parsed = lines.withColumn("line", F.from_csv(record, schema.RAW_EVENTS.toDDL(), _DIALECT))
+    texts = [field.name for field in schema.RAW_EVENTS if field.dataType == StringType()]
+    restored = {name: F.replace(name, stand_in, record_end) for name in texts}
+    return parsed.select("line.*", "*").drop("line").withColumns(restored)
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+def _files(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
 
 
-def export_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The size of all files at the path, and that of the largest."""
-    total, largest = _files(spark, path).agg(F.sum("length"), F.max("length")).first()
+def export_bytes(spark: SparkSession, paths: Paths) -> tuple[int, int]:
+    """The size of all files at the paths, and that of the largest."""
+    total, largest = _files(spark, paths).agg(F.sum("length"), F.max("length")).first()
     return total or 0, largest or 0
 
 
