@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shoptrail import catalog, schema, session
@@ -65,7 +66,10 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five standard reports of an event table, and their timings."""
-    publishing.publish_reports(read_events(spark, args.input), args.results, args.form)
+    stored = read_events(spark, args.input)
+    # Counting also starts the executors, which would otherwise add to the first report's time.
+    print(f"Reporting on {stored.count()} events")
+    publishing.publish_reports(stored, args.results, args.form)
 
 
 def _ingest_and_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,14 +103,14 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the deliveries that land in a folder."""
     job = STREAMS[args.kind](spark, args.output, args.progress)
-    job.run(stream_deliveries(spark, args.input, args.files_per_batch), args.every)
+    job.run(stream_deliveries(spark, args.input, args.files_per_batch), args.every, args.partitions)
 
 
 def _watch_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of delivered prices that are below all in the stored events."""
     history = read_events(spark, args.history)
     job = alerts.RecordLowPrices(spark, args.output, args.progress, history)
-    job.run(stream_deliveries(spark, args.input, args.files_per_batch), args.every)
+    job.run(stream_deliveries(spark, args.input, args.files_per_batch), args.every, args.partitions)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     for streaming in (stream, command("watch-prices", _watch_prices, history=stored, **folders)):
         streaming.add_argument("--every", help='such as "1 minute"; else stop after the backlog')
         streaming.add_argument("--files-per-batch", type=int)
+        streaming.add_argument("--partitions", type=int, help="of the state; fixed at first start")
 
     query = command("query", _query, data="folder that holds <table>.parquet")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'list'")
@@ -189,7 +194,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session.tune(SparkSession.builder.appName(f"shoptrail {args.command}").getOrCreate())
     try:
         args.run(spark, args)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"shoptrail: {error}") from error
     finally:
         spark.stop()

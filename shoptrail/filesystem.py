@@ -4,6 +4,7 @@ import hashlib
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # What Spark leaves in an output folder, finished or not.
@@ -63,9 +64,13 @@ def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
     (status,) = _matches(spark, pattern)
     source_system, _ = _locate(spark, pattern)
     system, location = _locate(spark, target)
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, system.getConf()
+    # A hidden local checksum file would make the copy unreadable once someone edits or replaces it.
+    if is_instance_of(spark.sparkContext._gateway, system, hadoop.LocalFileSystem):
+        system = system.getRawFileSystem()
     source, delete_source, overwrite = status.getPath(), False, True
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        source_system, source, system, location, delete_source, overwrite, system.getConf()
+    hadoop.FileUtil.copy(
+        source_system, source, system, location, delete_source, overwrite, settings
     )
 
 

@@ -19,17 +19,17 @@ log = logging.getLogger(__name__)
 SWEEPS_PER_LEVEL = 2
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 0.1) -> DataFrame:
     """Each linked ``node`` with its ``degree``, and its ``community`` and that one's ``size``.
 
     Links count in both directions. A community is named after its smallest node and is connected
-    within itself. Levels end with the first that adds less than ``min_gain`` to the modularity.
+    within itself. The last level is one that adds less than the share ``min_gain`` of modularity.
     """
     level = _Level(with_loops(links, both_ways=True))
     edges = level.edges
     members = nodes_of(edges).withColumn("community", F.col("node"))
     gain = float("inf")
-    while level.node_count and gain > min_gain:
+    while level.node_count and gain > min_gain * abs(level.modularity):
         moved = level.move_nodes()
         ends = _with_communities(level.edges, moved).select("src_in", "dst_in", "weight")
         coarser = _Level(merge_parallel(ends.toDF("src", "dst", "weight")))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 from shoptrail.plans.publishing import publish_reports
-from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources import exports
 from shoptrail.sources.tables import read_events, with_parsed_time
@@ -36,9 +35,9 @@ def _deal(scanned: DataFrame, partitions: int) -> DataFrame:
 
 
 def typed_events(
-    spark: SparkSession, paths: exports.Paths, file_count: Callable[[int], int]
+    spark: SparkSession, paths: exports.Paths, file_count: Callable[[int], int], named: bool = False
 ) -> DataFrame:
-    """The events of the exports with their ``file_name``, laid out for writing.
+    """The events of the exports, laid out for writing, and if ``named`` with their ``file_name``.
 
     However uneven the exports are, their rows fill ``file_count(raw bytes)`` partitions evenly.
     Each is sorted by type and time, so that a scan for purchases skips the pages of views. A gzip
@@ -46,13 +45,14 @@ def typed_events(
     """
     total, largest = exports.export_bytes(spark, paths)
     parse_later = largest > max(SMALL_EXPORT_BYTES, total / spark.sparkContext.defaultParallelism)
-    read = exports.read_data_lines if parse_later else exports.read_raw_events
-    dealt = _deal(read(spark, paths).withColumn("uri", F.col(exports.FILE_URI)), file_count(total))
-    return (
-        with_parsed_time(exports.parse_data_lines(dealt) if parse_later else dealt)
-        .select(*EVENT_COLUMNS, exports.export_name("uri").alias("file_name"))
-        .sortWithinPartitions("event_type", "event_time")
-    )
+    rows = (exports.read_data_lines if parse_later else exports.read_raw_events)(spark, paths)
+    if named:
+        rows = rows.withColumn("file_name", F.col(exports.FILE_URI))
+    rows = _deal(rows, file_count(total))
+    if named:
+        rows = rows.withColumn("file_name", exports.export_name("file_name"))
+    events = with_parsed_time(exports.parse_data_lines(rows) if parse_later else rows)
+    return events.sortWithinPartitions("event_type", "event_time")
 
 
 def convert_exports(spark: SparkSession, raw: str, table: str, files: int | None = None) -> int:
@@ -63,7 +63,7 @@ def convert_exports(spark: SparkSession, raw: str, table: str, files: int | None
     if filesystem.is_within(spark, raw, table):
         raise ValueError(f"Replacing the table at {table} would destroy the exports at {raw}.")
     events = typed_events(spark, raw, lambda raw_bytes: files or default_file_count(raw_bytes))
-    stored_rows = replace_table(events.drop("file_name"), table).count()
+    stored_rows = replace_table(events, table).count()
     log.info("Stored %d events in %s", stored_rows, table)
     return stored_rows
 

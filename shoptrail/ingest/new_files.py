@@ -58,8 +58,8 @@ def _load_next(spark: SparkSession, offered: DataFrame, table: str, most_exports
     if not files:
         return 0
     load = _finished_loads(spark, table)
-    events = typed_events(spark, [_literal_path(file.uri) for file in files], _file_count)
-    replace_table(events, f"{table}/load={load}")
+    paths = [_literal_path(file.uri) for file in files]
+    replace_table(typed_events(spark, paths, _file_count, named=True), f"{table}/load={load}")
     replace_table(names, f"{table}/_loads/exports/load={load}")
     filesystem.touch(spark, f"{table}/_finished/{load}")
     return len({file.file_name for file in files})

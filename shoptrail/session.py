@@ -1,5 +1,8 @@
 """Session settings that suit the jobs. Results never depend on them, only speed and file layout."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -22,3 +25,19 @@ def tune(spark: SparkSession) -> SparkSession:
     for key, value in unset_settings(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside a ``with`` block, and put the earlier ones back after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

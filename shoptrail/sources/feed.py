@@ -19,11 +19,15 @@ def stream_deliveries(
     return with_parsed_time(reader.parquet(source))
 
 
+def tasks_per_batch(feed: DataFrame) -> int:
+    """Enough tasks to use every core, and to keep each one's share of an archived feed small."""
+    return max(feed.sparkSession.sparkContext.defaultParallelism, feed.rdd.getNumPartitions())
+
+
 def replay_as_stream(feed: DataFrame, landing: str, batches: int) -> DataFrame:
     """Lay an archived feed out in ``landing`` by time of arrival and stream it in ``batches``."""
-    spark = feed.sparkSession
-    files_per_batch = max(spark.sparkContext.defaultParallelism, feed.rdd.getNumPartitions())
-    arrivals = feed.repartitionByRange(batches * files_per_batch, "received_at", "delivery_id")
+    spark, files = feed.sparkSession, batches * tasks_per_batch(feed)
+    arrivals = feed.repartitionByRange(files, "received_at", "delivery_id")
     arrivals.write.parquet(landing)
     written = spark.read.schema(feed.schema).parquet(landing).inputFiles()
     return stream_deliveries(spark, landing, math.ceil(len(written) / batches))

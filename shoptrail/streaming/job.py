@@ -5,13 +5,12 @@ as long as the job does, and is kept on disk: in RocksDB, or in the job's own ou
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.session import unset_settings
+from shoptrail.session import overriding, unset_settings
 from shoptrail.sinks.tables import PartitionedTable
 
 STATE_SETTINGS = {
@@ -20,24 +19,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while queries start; each takes a copy of the session's.
-
-    The number of state partitions is fixed at the first start and never adapts, so it defaults to
-    the cluster's cores.
-    """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = unset_settings(spark, STATE_SETTINGS | partitions)
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -70,19 +52,32 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as it stands after the batches so far."""
 
-    def start(self, deliveries: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start a batch ``every`` interval, such as ``"1 minute"``, or work off the backlog."""
+    def start(
+        self, deliveries: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Start a batch ``every`` interval, such as ``"1 minute"``, or work off the backlog.
+
+        The first start fixes the number of state ``partitions`` for good, and every batch pays for
+        each of them. It defaults to the session's shuffle partitions if set, else to the cores.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        cores = {PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        settings = unset_settings(self.spark, STATE_SETTINGS | cores)
+        if partitions:
+            settings[PARTITIONS] = str(partitions)
         writers = self.writers(deliveries)
-        with _state_defaults(self.spark):
+        # A query copies the session's settings as it starts.
+        with overriding(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.progress}/{name}")
                 for name, writer in writers.items()
             ]
 
-    def run(self, deliveries: DataFrame, every: str | None = None) -> None:
+    def run(
+        self, deliveries: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> None:
         """Start the job and wait for its end. If one of its queries fails, all are stopped."""
-        queries = self.start(deliveries, every)
+        queries = self.start(deliveries, every, partitions)
         try:
             while not all([query.awaitTermination(timeout=1) for query in queries]):
                 continue

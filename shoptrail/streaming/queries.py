@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import scratch
-from shoptrail.sources.feed import replay_as_stream
+from shoptrail.sources.feed import replay_as_stream, tasks_per_batch
 from shoptrail.sources.tables import event_feed, shop_events
 from shoptrail.streaming.alerts import RecordLowPrices
 from shoptrail.streaming.counters import DailyPurchaseTrend, HourlyActivity
@@ -19,9 +19,10 @@ REPLAY_BATCHES = 3
 
 
 def _replay(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob]) -> DataFrame:
-    work = scratch.new_folder(spark, "replay")
+    feed, work = event_feed(spark, data_dir), scratch.new_folder(spark, "replay")
     job = make_job(spark, f"{work}/output", f"{work}/progress")
-    job.run(replay_as_stream(event_feed(spark, data_dir), f"{work}/landing", REPLAY_BATCHES))
+    deliveries = replay_as_stream(feed, f"{work}/landing", REPLAY_BATCHES)
+    job.run(deliveries, partitions=tasks_per_batch(feed))
     return job.read()
 
 

@@ -64,7 +64,7 @@ def test_publishing_writes_ordered_files_and_replaces_earlier_ones(spark, tmp_pa
 
     publish_reports(frame(spark, events), str(results), form)
 
-    assert sorted(path.name for path in results.glob("[!.]*")) == [
+    assert sorted(path.name for path in results.iterdir()) == [
         "01_activity_distribution.csv",
         "02_top_10_purchased_products.csv",
         "03_top_categories.csv",

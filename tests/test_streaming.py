@@ -16,7 +16,7 @@ from shoptrail.streaming.journeys import CartConversions, UserVisits
 from shoptrail.streaming.rankings import Leaderboards, TrendingProducts
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.interruptions import files_below, stopping
-from tests.made_up import at, delivery, write_parquet
+from tests.made_up import NAN, at, delivery, write_parquet
 
 JOBS = {
     "stream_ingest_events": TypedDeliveries,
@@ -90,3 +90,21 @@ def test_late_and_untimed_deliveries_are_set_aside(run):
     job = run(HourlyActivity, on_time, late, delivery(3, time, event_time="soon"))
     assert_rows(job.read(), [(at("2023-11-01 10:00:00"), "view", 1, 1)])
     assert_rows(job.read_set_aside().select("delivery_id"), [(2,), (3,)])
+
+
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    landing, settings = tmp_path / "landing", spark.conf.getAll
+    landing.mkdir()
+    job = DistinctEvents(spark, str(tmp_path / "output"), str(tmp_path / "progress"))
+    (query,) = job.start(stream_deliveries(spark, str(landing)), every="1 second", partitions=2)
+    try:
+        for number, prices in enumerate([[0.0, 0.0], [-0.0, NAN, NAN]]):
+            rows = [delivery(number, "2023-11-01 10:00:00", price=price) for price in prices]
+            write_parquet(tmp_path / "next.parquet", rows, schema.RAW_DELIVERIES)
+            (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            assert job.read().count() == number + 1
+    finally:
+        query.stop()
+    assert len(list(tmp_path.glob("progress/events/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == settings
