@@ -73,10 +73,11 @@ def exports_to_reports(
 ) -> DataFrame:
     """Convert the exports and publish the five reports; return the reports' rows.
 
-    A finished conversion leaves a marker for its source in the table. A restart that finds it goes
-    straight to the reports; a half-written table, or one from another source, is converted anew.
+    A finished conversion leaves a marker for its source's path and size in the table. A restart
+    that finds it goes straight to the reports; any other table is converted anew.
     """
-    marker = f"{table}/_CONVERTED_{filesystem.marker_name(raw.rstrip('/'))}"
+    raw_bytes, _ = exports.export_bytes(spark, raw)
+    marker = f"{table}/_CONVERTED_{filesystem.marker_name(raw.rstrip('/'))}_{raw_bytes}"
     if filesystem.exists(spark, marker):
         log.info("Reusing the events in %s", table)
     else:

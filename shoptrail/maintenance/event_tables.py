@@ -14,8 +14,8 @@ from shoptrail.operators.counting import count_by
 from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sinks.tables import PartitionedTable
 
-# So many hashes take about 100 MB in each executor.
-MOST_BROADCAST_HASHES = 2_000_000
+# So many hashes take about 50 MB in each executor.
+MOST_BROADCAST_HASHES = 1_000_000
 
 
 def deduplicate(events: DataFrame) -> DataFrame:

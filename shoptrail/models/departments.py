@@ -1,13 +1,13 @@
 """Suggest a top-level category for every product from the company that it keeps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.functions.events import known
 from shoptrail.functions.text import department
 from shoptrail.operators.counting import count_by, most_common
-from shoptrail.operators.joins import lookup, with_group_totals
+from shoptrail.operators.joins import lookup
 
 # The votes of each kind of circle. Whole numbers add up alike in any order. The shop as a whole
 # only decides for products that share no session or brand with a labelled one.
@@ -58,10 +58,10 @@ def _votes(seen: DataFrame, products: DataFrame) -> DataFrame:
         "circles",
     )
     own = F.col("known_department")
-    tallies = with_group_totals(
-        count_by(members.filter(own.isNotNull()), "circle", own.alias("department"), name="alike"),
-        ["circle"],
-        F.sum("alike").alias("labelled"),
+    labels = members.filter(own.isNotNull()).select("circle", own.alias("department"))
+    # A circle has one row per department here, however many products are in it.
+    tallies = count_by(labels, "circle", "department", name="alike").withColumn(
+        "labelled", F.sum("alike").over(Window.partitionBy("circle"))
     )
     others_alike = F.col("alike") - own.eqNullSafe(F.col("department")).cast("int")
     others_labelled = F.col("labelled") - own.isNotNull().cast("int")

@@ -1,5 +1,6 @@
 """Plain Parquet tables that jobs replace, extend, or update folder by folder."""
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -58,8 +59,13 @@ class PartitionedTable:
         self._writer(rows).options(**DYNAMIC).parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
-        self._writer(rows).parquet(self.path, mode="append")
+        """Add ``rows`` as new files.
+
+        Appends share one temporary folder unless their attempt numbers differ, and would then also
+        publish what a killed one has left there.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).parquet(self.path, mode="append")
 
     def upsert(
         self, changes: DataFrame, batch: str | int, combine: Callable[[DataFrame], DataFrame]

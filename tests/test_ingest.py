@@ -124,6 +124,14 @@ def test_a_restart_redoes_an_unfinished_ingest_and_reuses_a_finished_one(spark,
     assert ("5_daily_purchase_trend", 1, "2023-09-14", 1) in rows_of(reports)
 
 
+def test_a_finished_ingest_is_not_reused_once_more_exports_have_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(conversion, "publish_reports", lambda events, _: events)
+    paths = [str(tmp_path / name) for name in ("raw", "events", "results")]
+    for exports_so_far in (1, 2):
+        write_export(tmp_path / "raw" / f"{exports_so_far}.csv.gz", [HEADER, export_line()])
+        assert conversion.exports_to_reports(spark, *paths, files=1).count() == exports_so_far
+
+
 def test_quarantine_keeps_each_faulty_line_with_its_first_fault(spark, tmp_path):
     faults = {
         export_line("never") + ",": "field_count",

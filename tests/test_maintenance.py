@@ -52,6 +52,21 @@ def test_a_backfill_leaves_existing_files_alone_and_can_be_repeated(spark, tmp_p
     assert_rows(folders.changes(), [*expected, (None, 0, 1, 1, "created")])
 
 
+@pytest.mark.parametrize("kind", [MergedEvents, DayFolders])
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, tmp_path, kind):
+    table, batch = kind(spark, str(tmp_path)), delivered(spark, delivery(1, SECOND))
+    table.build(frame(spark, [event(FIRST)]))
+    table.add(batch)
+    # This is where the rows are if the application dies after its tasks but before its commit.
+    finished_task = tmp_path / "_temporary" / "0" / "task_202310020000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (tmp_path / "event_date=2023-10-02").rename(finished_task / "event_date=2023-10-02")
+
+    table.add(batch)
+
+    assert_rows(table.read().select("event_time"), [(at(FIRST),), (at(SECOND),)])
+
+
 @pytest.mark.parametrize(
     "stop",
     [(filesystem, "touch"), (PartitionedTable, "replace_partitions"), (filesystem, "touch", 2)],
