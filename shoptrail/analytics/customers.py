@@ -17,6 +17,9 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import with_rows_below
 from shoptrail.operators.sequences import with_trailing_sums
 
+# So many ids take about 50 MB in each executor.
+MOST_BROADCAST_CRAWLERS = 1_000_000
+
 
 def rolling_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For every day: the exact number of users active in each trailing window, and the new ones.
@@ -127,4 +130,6 @@ def crawlers(events: DataFrame, events_per_minute: int = 20) -> DataFrame:
 def without_crawlers(events: DataFrame) -> DataFrame:
     """The events of everyone but the crawlers. Those without a user stay."""
     flagged = scratch.materialize(crawlers(events).filter("is_crawler"), "crawlers")
+    if flagged.count() <= MOST_BROADCAST_CRAWLERS:
+        return events.join(F.broadcast(flagged), "user_id", "left_anti").select(*events.columns)
     return lookup(events, flagged, ["user_id"], "left_anti")

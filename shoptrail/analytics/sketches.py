@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import scratch
 from shoptrail.functions.clock import day_text, monday_of, utc_day
 from shoptrail.functions.events import FUNNEL_STAGES, is_positive_finite, is_type, known
 from shoptrail.operators.counting import top_k_by_count
+from shoptrail.session import overriding, unset_settings
 
 # 2**14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 HLL_BITS = 14
@@ -17,13 +19,23 @@ THETA_BITS = 16
 QUANTILE_ACCURACY = 1000
 # Sketches of one global figure are merged in this many groups before they meet in one task.
 MERGE_GROUPS = 256
+# A task sorts its rows once it meets more groups than this. A sketch only grows with its rows, so
+# there is room for far more than Spark's default of 128.
+GROUPS_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
+
+def _computed(sketched: DataFrame) -> DataFrame:
+    """Run an aggregation into sketches now, with room for many groups."""
+    spark = sketched.sparkSession
+    with overriding(spark, unset_settings(spark, GROUPS_IN_MEMORY)):
+        return scratch.materialize(sketched, "sketches")
 
 
 def brand_reach(events: DataFrame) -> DataFrame:
     """Each brand's exact number of events and its estimated numbers of users and sessions."""
     # Tokens are hashed first because the sketch would pass over empty text.
     session = F.when(known("user_session"), F.xxhash64("user_session"))
-    return (
+    return _computed(
         events.filter(known("brand"))
         .withColumn("session", session)
         .groupBy("brand")
@@ -37,7 +49,7 @@ def brand_reach(events: DataFrame) -> DataFrame:
 
 def daily_audiences(events: DataFrame) -> DataFrame:
     """One sketch of the users (``audience``) per category and UTC day, to be stored."""
-    return (
+    return _computed(
         events.filter(known("category_code", "user_id", "event_time"))
         .groupBy("category_code", F.date_from_unix_date(utc_day()).alias("event_date"))
         .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("audience"))
@@ -57,7 +69,7 @@ def price_quantiles(events: DataFrame, percents: Sequence[int] = (25, 50, 75, 95
     """The estimated price levels at which each category is viewed, carted and bought."""
     fractions = [percent / 100 for percent in percents]
     levels = F.percentile_approx("price", fractions, QUANTILE_ACCURACY)
-    return (
+    return _computed(
         events.filter(is_type(*FUNNEL_STAGES) & known("category_code"))
         .filter(is_positive_finite("price"))
         .groupBy("category_code", "event_type")

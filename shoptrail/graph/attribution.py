@@ -56,6 +56,7 @@ def _count_steps(events: DataFrame) -> DataFrame:
 
 
 def _steps_by_window(stops: DataFrame) -> DataFrame:
+    """A row per step. ``is_new`` marks one of each session's steps out of ``src``."""
     in_order = Window.partitionBy(*SESSION).orderBy(*ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_new = F.row_number().over(Window.partitionBy(*SESSION, "src").orderBy(*ORDER)) == 1
@@ -68,6 +69,7 @@ def _steps_by_window(stops: DataFrame) -> DataFrame:
 
 
 def _steps_by_slices(stops: DataFrame) -> DataFrame:
+    """The same for sessions of any size, with the ``is_new`` marks in rows of their own."""
     buys = stops.filter(F.col("src") == BUY)
     first_buys = buys.groupBy(*SESSION).agg(F.min("event_time").alias("bought_at"))
     on_path = F.isnull("bought_at") | (F.col("event_time") <= F.col("bought_at"))

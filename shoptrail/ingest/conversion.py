@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 DEFAULT_FILE_COUNT = 16
 RAW_BYTES_PER_FILE = 256 * 2**20
 SMALL_EXPORT_BYTES = 8 * 2**20
+HANDS_PER_FILE = 256
+# What a line takes in a gzip file, roughly.
+RAW_BYTES_PER_ROW = 40
 
 
 def default_file_count(raw_bytes: int) -> int:
@@ -25,12 +28,17 @@ def default_file_count(raw_bytes: int) -> int:
     return max(DEFAULT_FILE_COUNT, math.ceil(raw_bytes / RAW_BYTES_PER_FILE))
 
 
-def _deal(scanned: DataFrame, partitions: int) -> DataFrame:
+def _deal(scanned: DataFrame, partitions: int, raw_bytes: int) -> DataFrame:
     """Deal rows that come straight from files out in turn; a retried task deals them alike.
 
-    ``repartition`` would first sort all the rows of a file in the one task that reads it.
+    ``repartition`` would first sort all the rows of a file in the one task that reads it. Among
+    very many partitions rows go in whole hands, or every task would send a sliver to each.
     """
-    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), partitions).cast("int")
+    hand = 1
+    if partitions > HANDS_PER_FILE:
+        hand += raw_bytes // (RAW_BYTES_PER_ROW * HANDS_PER_FILE * partitions)
+    hand_no = F.expr(f"monotonically_increasing_id() DIV {hand}")
+    turn = F.pmod(hand_no + F.hash(F.spark_partition_id()), partitions).cast("int")
     return scanned.withColumn("_turn", turn).repartitionById(partitions, "_turn").drop("_turn")
 
 
@@ -48,7 +56,7 @@ def typed_events(
     rows = (exports.read_data_lines if parse_later else exports.read_raw_events)(spark, paths)
     if named:
         rows = rows.withColumn("file_name", F.col(exports.FILE_URI))
-    rows = _deal(rows, file_count(total))
+    rows = _deal(rows, file_count(total), total)
     if named:
         rows = rows.withColumn("file_name", exports.export_name("file_name"))
     events = with_parsed_time(exports.parse_data_lines(rows) if parse_later else rows)

@@ -1,10 +1,10 @@
 """Predict, at the moment of carting, whether the product will be bought within a day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.functions.clock import DAY, MINUTE, day_of, midnight, utc_day, weekday_no
+from shoptrail.functions.clock import DAY, HOUR, MINUTE, day_of, midnight, time_slice
 from shoptrail.functions.events import CART, PURCHASE, VIEW, count_of, is_type, known, valid_price
 from shoptrail.models.logistic import fit_probability
 from shoptrail.operators.sequences import with_first_match, with_trailing_sums
@@ -12,13 +12,14 @@ from shoptrail.operators.skew import per_key
 
 RECENT_SECONDS = 30 * MINUTE
 PAIR = ("user_id", "product_id")
+TRACK_RECORD = {"past_views": VIEW, "past_carts": CART, "past_purchases": PURCHASE}
 
 
 def predict_cart_purchase(events: DataFrame, cutoff: str) -> DataFrame:
     """Score the carts from the day ``cutoff`` on, with a model of the carts before it.
 
-    A cart is described by its price, its weekday and what its user did strictly earlier. Only carts
-    whose whole following day lies before the cutoff are learned from.
+    A cart is described by its price and by what its user did strictly earlier. Only carts whose
+    whole following day lies before the cutoff are learned from.
     """
     cases = scratch.materialize(_cases(events.filter(known(*PAIR, "event_time"))), "cart-cases")
     time, first_day = F.col("event_time"), day_of(cutoff)
@@ -30,12 +31,8 @@ def predict_cart_purchase(events: DataFrame, cutoff: str) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    return [
-        F.coalesce(F.log("price"), F.lit(0.0)),
-        F.isnull("price").cast("double"),
-        weekday_no(utc_day()).isin(6, 7).cast("double"),
-        *(F.log1p(count) for count in ("user_views", "user_carts", "pair_views", "pair_carts")),
-    ]
+    counts = ("user_views", "user_carts", "pair_views", "pair_carts", *TRACK_RECORD)
+    return [F.zeroifnull(F.log("price")), F.isnull("price").cast("double"), *map(F.log1p, counts)]
 
 
 def _cases(events: DataFrame) -> DataFrame:
@@ -45,8 +42,11 @@ def _cases(events: DataFrame) -> DataFrame:
         browsing, ["user_id"], ordinary=lambda rows: _carts(rows.repartition("user_id")), hot=_carts
     )
     carts = scratch.materialize(described, "carts")
-    matched = with_first_match(carts, purchases, PAIR, "event_time", DAY, "purchased_at")
-    return matched.withColumn("purchased", known("purchased_at"))
+    return (
+        with_first_match(carts, purchases, PAIR, "event_time", DAY, "purchased_at")
+        .withColumns({"purchased": known("purchased_at"), "hour": time_slice("event_time", HOUR)})
+        .join(_track_record(events), ["user_id", "hour"])
+    )
 
 
 def _carts(browsing: DataFrame) -> DataFrame:
@@ -62,3 +62,13 @@ def _carts(browsing: DataFrame) -> DataFrame:
             instants, keys, "event_time", RECENT_SECONDS, amounts, include_now=False
         )
     return instants.filter(F.col("cart_count") > 0)
+
+
+def _track_record(events: DataFrame) -> DataFrame:
+    """Per user and hour: how much they viewed, carted and bought in earlier hours."""
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    return (
+        events.groupBy("user_id", time_slice("event_time", HOUR).alias("hour"))
+        .agg(*(count_of(stage).alias(name) for name, stage in TRACK_RECORD.items()))
+        .withColumns({name: F.sum(name).over(by_hour) - F.col(name) for name in TRACK_RECORD})
+    )

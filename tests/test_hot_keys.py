@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import catalog
+from shoptrail.analytics import customers
 from shoptrail.operators import skew
 from shoptrail.operators.joins import with_group_totals
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
-from tests.made_up import table
+from tests.made_up import event, frame, table
 
 
 @pytest.mark.parametrize(
@@ -49,3 +50,12 @@ def test_group_totals_split_a_hot_key_over_tasks(spark):
 
     assert set(hot["size"]) == {30_000}
     assert hot["task"].nunique() >= 4, plan_of(placed)
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10], ids=["many_crawlers", "few_crawlers"])
+def test_only_the_events_of_crawlers_are_left_out(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(customers, "MOST_BROADCAST_CRAWLERS", most_broadcast)
+    fast_buyer = [event(user_id=2)] * 20 + [event(kind="purchase", user_id=2)]
+    people = fast_buyer + [event(user_id=3)] * 19 + [event(user_id=None)] * 20
+    kept = customers.without_crawlers(frame(spark, [event(user_id=1)] * 20 + people))
+    assert_rows(kept, [tuple(row.values()) for row in people])

@@ -67,6 +67,18 @@ def test_files_are_filled_evenly_and_a_rerun_replaces_them(spark, tmp_path, any_
         assert max(sizes) - min(sizes) <= 2
 
 
+def test_rows_dealt_in_whole_hands_fill_files_about_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(conversion, "HANDS_PER_FILE", 10)
+    monkeypatch.setattr(exports, "export_bytes", lambda *_: (1600 * 40, 1600 * 40))
+    lines = [export_line(user_id=number) for number in range(1600)]
+    raw = write_export(tmp_path / "raw.csv.gz", [HEADER, *lines])
+    conversion.convert_exports(spark, raw, str(tmp_path / "events"))
+    users = [pq.read_table(path)["user_id"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sorted(sum(users, [])) == list(range(1600))
+    assert all(85 <= len(in_file) <= 115 for in_file in users)
+    assert any({0, 1, 2} <= set(in_file) for in_file in users)
+
+
 def test_the_number_of_files_grows_with_the_exports():
     assert conversion.default_file_count(2**30) == 16
     assert conversion.default_file_count(2**40) == 4096
