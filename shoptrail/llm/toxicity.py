@@ -31,10 +31,12 @@ from shoptrail.llm.words import LETTERS_AND_DIGITS, SPACE, Words, folded
 
 MOST_EXAMPLES = 30_000
 MOST_CUES = 20_000
-# A cue's G statistic must reach this value, which chance gives about once in 100,000 words.
-MIN_SIGNIFICANCE = 18.0
+# A cue's G statistic must reach this value, which chance gives about once in 20,000 words.
+MIN_SIGNIFICANCE = 15.0
 STEM_BYTES = 6
-LASSO = 0.5
+RIDGE = 0.1
+# The log-odds of a sentence without cues, before any example is seen.
+PRIOR_BIAS = -8.0
 STEPS = 300
 THRESHOLD = 0.5
 
@@ -111,30 +113,39 @@ def _bags(examples: DataFrame, cues: HashSet) -> DataFrame:
     return bags.filter(F.col("plain_sentences") + F.size("cued_sentences") > 0)
 
 
+def _log_odds_alone(toxic: np.ndarray, bags: np.ndarray, cues: np.ndarray, n_cues: int):
+    """For each cue, the log-odds that it makes a document toxic, from the bags that it is in."""
+    bags, cues = np.divmod(np.unique(bags << 32 | cues), 1 << 32)
+    seen, hits = np.bincount(cues, minlength=n_cues), np.bincount(cues, toxic[bags], n_cues)
+    return np.log(((hits - toxic.mean() * seen).clip(min=0) + 1) / (seen - hits + 1))
+
+
 def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     """Weights and bias of greatest penalised likelihood, by resilient propagation.
 
     A document is clean with probability exp(-hazard), where each sentence adds the softplus of its
-    log-odds. Weights stay at zero or above, so harmless words cannot hide an insult.
+    log-odds. Weights stay at zero or above, so harmless words cannot hide an insult. The penalty
+    pulls each cue towards its odds by itself; pulled to zero, the few cues that explain all the
+    examples would push out the insults that came along with them.
     """
     toxic, plain = bags["toxic"].to_numpy(), bags["plain_sentences"].to_numpy()
     sentences = bags["cued_sentences"].combine_chunks()
     bag_bounds, sentence_bounds = list_bounds(sentences), list_bounds(sentences.flatten())
     cue_of = sentences.flatten().flatten().to_numpy()
     bag_of, sentence_of = owners(bag_bounds), owners(sentence_bounds)
-    first_bias = np.log((toxic.sum() + 1) / (plain.sum() + len(bag_of) + 2))
-    values = np.append(np.zeros(n_cues), first_bias)
+    alone = _log_odds_alone(toxic, bag_of[sentence_of], cue_of, n_cues)
+    prior = np.append(alone - PRIOR_BIAS, PRIOR_BIAS)
+    values = prior.copy()
     strides, last_signs = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(STEPS):
-        bias = values[-1]
-        cued = np.logaddexp(0, bias + group_sums(values[cue_of], sentence_bounds))
+        weights, bias = values[:-1], values[-1]
+        cued = np.logaddexp(0, bias + group_sums(weights[cue_of], sentence_bounds))
         hazards = plain * np.logaddexp(0, bias) + group_sums(cued, bag_bounds)
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_hazard[bag_of] * -np.expm1(-cued)
-        by_cue = np.bincount(cue_of, by_sentence[sentence_of], n_cues) + LASSO
-        # One sentence without cues is imagined, half toxic, so that the bias stays finite.
-        by_bias = by_sentence.sum() + ((by_hazard * plain).sum() + 1) / (1 + np.exp(-bias)) - 0.5
-        signs = np.sign(np.append(by_cue, by_bias))
+        by_cue = np.bincount(cue_of, by_sentence[sentence_of], n_cues)
+        by_bias = by_sentence.sum() + (by_hazard * plain).sum() / (1 + np.exp(-bias))
+        signs = np.sign(np.append(by_cue, by_bias) + RIDGE * (values - prior))
         strides = (strides * np.where(signs * last_signs < 0, 0.5, 1.2)).clip(max=0.2)
         last_signs = np.where(signs * last_signs < 0, 0, signs)
         values -= last_signs * strides
