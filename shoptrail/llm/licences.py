@@ -64,6 +64,13 @@ def _grams(words: Column) -> Column:
     return bind(words, with_bigrams).alias("grams")
 
 
+def _known_grams(text: str, vocabulary: list[str]) -> Column:
+    """The n-grams without the many that have a word outside the vocabulary, and so no weight."""
+    unigrams = [gram for gram in vocabulary if " " not in gram]
+    known = F.transform(_words(text), lambda word: F.when(word.isin(unigrams), word))
+    return F.array_compact(_grams(known)).alias("grams")
+
+
 def _similarity(template_grams: Column, grams: Column) -> Column:
     """The share of a template's different n-grams that a paragraph has."""
     return F.size(F.array_intersect(template_grams, grams)) / F.size(template_grams)
@@ -189,7 +196,8 @@ def find_licence_notices(
         return F.array_max(F.transform("templates", compare))
 
     paragraphs = _paragraphs(docs, separator)
-    features = model.vectorizer.transform(paragraphs.select("*", _grams(_words("paragraph"))))
+    grams = _known_grams("paragraph", model.vectorizer.vocabulary)
+    features = model.vectorizer.transform(paragraphs.select("*", grams))
     logits = F.transform(vector_to_array(F.col("rawPrediction")), calibrated)
     # Behind a generator, the filter below cannot make Spark classify each paragraph again.
     once = F.explode(F.array(logits)).alias("logits")
