@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import hashlib
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -26,6 +27,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(_matches(spark, pattern))
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    return len(_matches(spark, pattern))
+
+
+def folder_depth(spark: SparkSession, pattern: str) -> int:
+    """How many names the path of the innermost folder has that holds all that ``pattern`` names."""
+    system, location = _locate(spark, pattern)
+    folder = system.makeQualified(location)
+    while re.search(r"[\\*?\[{]", folder.toUri().getPath()) or system.isFile(folder):
+        folder = folder.getParent()
+    return folder.depth()
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
     inner, outer = (

@@ -23,9 +23,12 @@ HANDS_PER_FILE = 256
 RAW_BYTES_PER_ROW = 40
 
 
-def default_file_count(raw_bytes: int) -> int:
-    """16 files, or more for an export so large that 16 tasks would hold the cluster up."""
-    return max(DEFAULT_FILE_COUNT, math.ceil(raw_bytes / RAW_BYTES_PER_FILE))
+def file_count(
+    raw_bytes: int, files: int | None = None, raw_bytes_per_file: int | None = None
+) -> int:
+    """``files``, 16 by default, or as many more as keep each within ``raw_bytes_per_file``."""
+    needed = math.ceil(raw_bytes / raw_bytes_per_file) if raw_bytes_per_file else 0
+    return max(files or DEFAULT_FILE_COUNT, needed)
 
 
 def _deal(scanned: DataFrame, partitions: int, raw_bytes: int) -> DataFrame:
@@ -43,52 +46,65 @@ def _deal(scanned: DataFrame, partitions: int, raw_bytes: int) -> DataFrame:
 
 
 def typed_events(
-    spark: SparkSession, paths: exports.Paths, file_count: Callable[[int], int], named: bool = False
+    spark: SparkSession,
+    paths: exports.Paths,
+    files_for: Callable[[int], int],
+    with_uri: bool = False,
 ) -> DataFrame:
-    """The events of the exports, laid out for writing, and if ``named`` with their ``file_name``.
+    """The events of the exports, laid out for writing, and on request with their file's ``uri``.
 
-    However uneven the exports are, their rows fill ``file_count(raw bytes)`` partitions evenly.
+    However uneven the exports are, their rows fill ``files_for(raw bytes)`` partitions evenly.
     Each is sorted by type and time, so that a scan for purchases skips the pages of views. A gzip
     file is read by one task, so one that would hold up the job is only unpacked there.
     """
     total, largest = exports.export_bytes(spark, paths)
     parse_later = largest > max(SMALL_EXPORT_BYTES, total / spark.sparkContext.defaultParallelism)
     rows = (exports.read_data_lines if parse_later else exports.read_raw_events)(spark, paths)
-    if named:
-        rows = rows.withColumn("file_name", F.col(exports.FILE_URI))
-    rows = _deal(rows, file_count(total), total)
-    if named:
-        rows = rows.withColumn("file_name", exports.export_name("file_name"))
+    if with_uri:
+        rows = rows.withColumn("uri", F.col(exports.FILE_URI))
+    rows = _deal(rows, files_for(total), total)
     events = with_parsed_time(exports.parse_data_lines(rows) if parse_later else rows)
     return events.sortWithinPartitions("event_type", "event_time")
 
 
-def convert_exports(spark: SparkSession, raw: str, table: str, files: int | None = None) -> int:
+def convert_exports(
+    spark: SparkSession,
+    raw: str,
+    table: str,
+    files: int | None = None,
+    raw_bytes_per_file: int | None = None,
+) -> int:
     """Replace ``table`` with the typed events of the exports at ``raw``; return its row count.
 
-    The table gets ``files`` evenly filled Parquet files. The count comes from what was written.
+    The table gets ``files`` evenly filled Parquet files, 16 by default. Pass ``raw_bytes_per_file``
+    to let their number grow with an export so large that so few tasks would hold a cluster up. The
+    count comes from what was written.
     """
     if filesystem.is_within(spark, raw, table):
         raise ValueError(f"Replacing the table at {table} would destroy the exports at {raw}.")
-    events = typed_events(spark, raw, lambda raw_bytes: files or default_file_count(raw_bytes))
+    events = typed_events(spark, raw, lambda size: file_count(size, files, raw_bytes_per_file))
     stored_rows = replace_table(events, table).count()
     log.info("Stored %d events in %s", stored_rows, table)
     return stored_rows
 
 
 def exports_to_reports(
-    spark: SparkSession, raw: str, table: str, results: str, files: int | None = None
+    spark: SparkSession,
+    raw: str,
+    table: str,
+    results: str,
+    files: int | None = None,
+    raw_bytes_per_file: int | None = None,
 ) -> DataFrame:
     """Convert the exports and publish the five reports; return the reports' rows.
 
-    A finished conversion leaves a marker for its source's path and size in the table. A restart
-    that finds it goes straight to the reports; any other table is converted anew.
+    A finished conversion leaves a marker for the paths, sizes and modification times of its
+    exports. A restart that finds it goes straight to the reports; else the table is converted anew.
     """
-    raw_bytes, _ = exports.export_bytes(spark, raw)
-    marker = f"{table}/_CONVERTED_{filesystem.marker_name(raw.rstrip('/'))}_{raw_bytes}"
+    marker = f"{table}/_CONVERTED_{exports.exports_stamp(spark, raw)}"
     if filesystem.exists(spark, marker):
         log.info("Reusing the events in %s", table)
     else:
-        convert_exports(spark, raw, table, files)
+        convert_exports(spark, raw, table, files, raw_bytes_per_file)
         filesystem.touch(spark, marker)
     return publish_reports(read_events(spark, table), results)

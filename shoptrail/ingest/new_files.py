@@ -7,23 +7,29 @@ point neither loses nor doubles rows. One run may work on a table at a time.
 
 import logging
 import re
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import filesystem, schema, scratch
 from shoptrail.functions.events import PURCHASE, is_type
-from shoptrail.ingest.conversion import default_file_count, typed_events
+from shoptrail.ingest.conversion import RAW_BYTES_PER_FILE, file_count, typed_events
+from shoptrail.operators.counting import checksum
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.sinks.tables import PartitionedTable, replace_table
-from shoptrail.sources.exports import list_export_files
+from shoptrail.sources.exports import FILE_URI, list_exports
 
 log = logging.getLogger(__name__)
 
 EXPORTS_PER_LOAD = 10_000
 
+_RECORD = "file_name STRING, stamp STRING, content STRING"
+
 
 def _finished_loads(spark: SparkSession, table: str) -> int:
-    return len(filesystem.child_names(spark, f"{table}/_finished"))
+    return filesystem.count(spark, f"{table}/_finished/*")
 
 
 def _read_finished(spark: SparkSession, table: str, path: str, columns: str) -> DataFrame:
@@ -32,8 +38,8 @@ def _read_finished(spark: SparkSession, table: str, path: str, columns: str) ->
 
 
 def loaded_exports(spark: SparkSession, table: str) -> DataFrame:
-    """The lasting record: one row per export in the table, with the number of its load."""
-    return _read_finished(spark, table, f"{table}/_loads/exports", "file_name STRING")
+    """The lasting record: one row per export in the table, with checksums and its load's number."""
+    return _read_finished(spark, table, f"{table}/_loads/exports", _RECORD)
 
 
 def loaded_events(spark: SparkSession, table: str) -> DataFrame:
@@ -41,28 +47,61 @@ def loaded_events(spark: SparkSession, table: str) -> DataFrame:
     return _read_finished(spark, table, table, f"{schema.EVENTS.toDDL()}, file_name STRING")
 
 
-def _literal_path(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _literal_paths(exports: list[Row]) -> list[str]:
+    paths = (file.path for export in exports for file in export.files)
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def _files_of(spark: SparkSession, exports: list[Row]) -> DataFrame:
+    files = [
+        {"uri": file.uri, "file_name": export.file_name, "stamp": export.stamp}
+        for export in exports
+        for file in export.files
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(files))
 
 
 def _file_count(raw_bytes: int) -> int:
     """At most a file per megabyte, so that small deliveries do not litter the table."""
-    return min(default_file_count(raw_bytes), 1 + raw_bytes // 2**20)
+    return min(file_count(raw_bytes, raw_bytes_per_file=RAW_BYTES_PER_FILE), 1 + raw_bytes // 2**20)
+
+
+def _with_contents(spark: SparkSession, exports: list[Row]) -> DataFrame:
+    """The record of each export, with a checksum of its lines."""
+    files = _files_of(spark, exports)
+    lines = spark.read.text(_literal_paths(exports)).groupBy(F.col(FILE_URI).alias("uri"))
+    by_file = files.join(lines.agg(checksum("value").alias("lines")), "uri", "left")
+    return by_file.groupBy("file_name", "stamp").agg(checksum("lines").alias("content"))
+
+
+def _not_yet_loaded(offered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One of each set of copies among the offered exports, unless the table has one."""
+    earlier = loaded.select("file_name", F.col("content").alias("earlier"))
+    changed = offered.join(earlier, "file_name").filter(F.col("content") != F.col("earlier"))
+    if example := changed.first():
+        raise ValueError(f"The export {example.file_name} has changed since it was loaded.")
+    identity = F.concat(F.col("content"), F.substring_index("file_name", "/", -1)).alias("identity")
+    new = offered.select("*", identity).join(loaded.select(identity), "identity", "left_anti")
+    new = new.join(earlier, "file_name", "left_anti")
+    shortest_first = [F.length("file_name"), F.col("file_name")]
+    return top_k_per_group(new, ["identity"], shortest_first, 1).select(*offered.columns)
 
 
-def _load_next(spark: SparkSession, offered: DataFrame, table: str, most_exports: int) -> int:
-    """Load the first exports not yet recorded; return how many there were."""
-    waiting = offered.join(loaded_exports(spark, table), "file_name", "left_anti")
-    names = waiting.select("file_name").distinct().orderBy("file_name").limit(most_exports)
-    files = offered.join(names, "file_name").collect()
-    if not files:
-        return 0
+def _load(spark: SparkSession, exports: list[Row], table: str) -> int:
+    """Load those of the exports that are new; return how many there were."""
     load = _finished_loads(spark, table)
-    paths = [_literal_path(file.uri) for file in files]
-    replace_table(typed_events(spark, paths, _file_count, named=True), f"{table}/load={load}")
-    replace_table(names, f"{table}/_loads/exports/load={load}")
+    with scratch.materialized(_with_contents(spark, exports), "export-contents") as offered:
+        record = _not_yet_loaded(offered, loaded_exports(spark, table))
+        names = {row.file_name for row in record.collect()}
+        if not names:
+            return 0
+        replace_table(record, f"{table}/_loads/exports/load={load}")
+    new = [export for export in exports if export.file_name in names]
+    events = typed_events(spark, _literal_paths(new), _file_count, with_uri=True)
+    named = events.join(F.broadcast(_files_of(spark, new)), "uri", "left").drop("uri", "stamp")
+    replace_table(named, f"{table}/load={load}")
     filesystem.touch(spark, f"{table}/_finished/{load}")
-    return len({file.file_name for file in files})
+    return len(new)
 
 
 def load_new_exports(
@@ -70,16 +109,18 @@ def load_new_exports(
 ) -> int:
     """Load every export in ``landing`` that the table lacks; return how many there were.
 
-    Exports are told apart by name. A backlog is worked off in loads of ``exports_per_load``, which
-    bounds both the list of paths in memory and the work that a stop can undo.
+    An export is known by its path below ``landing``. One with the base name and the lines of a
+    loaded export is a copy and is skipped, wherever it lies. Other lines at a loaded path are an
+    error. A backlog is worked off in loads of ``exports_per_load``, which bounds both the list of
+    paths in memory and the work that a stop can undo.
     """
+    unchanged = ["file_name", "stamp"]
+    waiting = list_exports(spark, landing).join(loaded_exports(spark, table), unchanged, "anti")
     total = 0
-    with scratch.materialized(list_export_files(spark, landing), "landing") as offered:
-        while True:
-            loaded = _load_next(spark, offered, table, exports_per_load)
-            total += loaded
-            if loaded < exports_per_load:
-                break
+    with scratch.materialized(waiting, "landing") as waiting:
+        queue = waiting.orderBy(F.length("file_name"), "file_name").toLocalIterator()
+        while exports := list(islice(queue, exports_per_load)):
+            total += _load(spark, exports, table)
     log.info("Loaded %d new exports into %s", total, table)
     return total
 

@@ -8,20 +8,29 @@ from shoptrail.ingest import conversion, new_files, validation
 from shoptrail.sinks.exports import restore_exports
 from shoptrail.sources.tables import export_lines, read_events
 
+# No task should pack, unpack or write a giant export by itself.
+LINES_PER_VOLUME = 1_000_000
+GROWING_FILE_COUNT = {"raw_bytes_per_file": conversion.RAW_BYTES_PER_FILE}
+
+
+def _work_folder_with_exports(spark: SparkSession, data_dir: str) -> str:
+    work, lines = scratch.new_folder(spark, "ingest"), export_lines(spark, data_dir)
+    restore_exports(lines, f"{work}/raw", LINES_PER_VOLUME, with_names=False)
+    return work
+
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the gzip CSV exports to a typed Parquet event table and return its rows."""
-    work = scratch.new_folder(spark, "ingest")
-    restore_exports(export_lines(spark, data_dir), f"{work}/raw")
-    conversion.convert_exports(spark, f"{work}/raw", f"{work}/events")
+    work = _work_folder_with_exports(spark, data_dir)
+    conversion.convert_exports(spark, f"{work}/raw", f"{work}/events", **GROWING_FILE_COUNT)
     return read_events(spark, f"{work}/events")
 
 
 def raw_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the gzip CSV exports to the five published reports and return their rows."""
-    work = scratch.new_folder(spark, "ingest")
-    restore_exports(export_lines(spark, data_dir), f"{work}/raw")
-    return conversion.exports_to_reports(spark, f"{work}/raw", f"{work}/events", f"{work}/results")
+    work = _work_folder_with_exports(spark, data_dir)
+    paths = (f"{work}/raw", f"{work}/events", f"{work}/results")
+    return conversion.exports_to_reports(spark, *paths, **GROWING_FILE_COUNT)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +51,6 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = export_lines(spark, data_dir)
     comes_first = F.xxhash64("file_name") < 0
     for delivery in (lines.filter(comes_first), lines.filter(~comes_first)):
-        restore_exports(delivery, f"{work}/landing")
+        restore_exports(delivery, f"{work}/landing", LINES_PER_VOLUME)
         new_files.load_new_exports(spark, f"{work}/landing", f"{work}/events")
     return new_files.rows_per_export(spark, f"{work}/events")

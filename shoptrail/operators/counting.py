@@ -36,3 +36,27 @@ def most_common(value: str, weight: str) -> Column:
     """Aggregate: the non-null ``value`` of greatest ``weight``. Ties go to the smallest value."""
     candidate = F.struct((-F.col(weight)).alias("against"), F.col(value).alias("value"))
     return F.min(F.when(F.isnotnull(value), candidate))["value"]
+
+
+def checksum(*columns: Column | str) -> Column:
+    """Aggregate: a text that stands for the rows' values, in any order but with their repeats."""
+    # A null leaves a hash as it is, so its place is hashed too.
+    row_hash = F.xxhash64(*columns, *(F.isnull(column) for column in columns))
+    return F.md5(F.concat_ws(" ", F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))))
+
+
+def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row with both tables' sizes, and how many rows ``found`` has lost and how many extra."""
+    sides = expected.withColumn("_found", F.lit(False)).unionByName(
+        found.withColumn("_found", F.lit(True))
+    )
+    due, seen = F.col("_due"), F.col("_seen")
+    counts = (F.count_if(~F.col("_found")).alias("_due"), F.count_if("_found").alias("_seen"))
+    totals = {
+        "expected_rows": due,
+        "found_rows": seen,
+        "lost_rows": F.greatest(due - seen, F.lit(0)),
+        "extra_rows": F.greatest(seen - due, F.lit(0)),
+    }
+    by_row = sides.groupBy(*expected.columns).agg(*counts)
+    return by_row.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()))

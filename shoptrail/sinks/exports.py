@@ -4,25 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_lines import is_blank
-from shoptrail.sources.exports import HEADER
+from shoptrail.sources.exports import HEADER, NAMES_TABLE
 
-LINES_PER_VOLUME = 1_000_000
 
-
-def restore_exports(
-    lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME
-) -> None:
-    """Add one gzip file per ``file_name`` to ``folder``, with its lines in ``line_no`` order.
-
-    Gzip is written and read by one task per file, so an export longer than ``lines_per_volume``
-    goes on in further volumes that each start with a header. Restoring an export again replaces it.
-    """
-    placed = lines.select(
-        F.concat(F.url_encode("file_name"), F.lit(".d")).alias("export"),
-        F.floor(F.col("line_no") / lines_per_volume).alias("volume"),
-        "line_no",
-        "line_text",
-    )
+def _in_volumes(lines: DataFrame, lines_per_volume: int) -> DataFrame:
+    """Add each line's ``volume``, and a header before those volumes that would lack one."""
+    placed = lines.withColumn("volume", F.floor(F.col("line_no") / lines_per_volume))
     filled_volumes = placed.filter(~is_blank(F.col("line_text"))).select("export", "volume")
     further_headers = (
         filled_volumes.distinct()
@@ -30,9 +17,28 @@ def restore_exports(
         .filter(F.col("volume") > F.col("first_volume"))
         .select("export", "volume", F.lit(None).alias("line_no"), F.lit(HEADER).alias("line_text"))
     )
+    return placed.unionByName(further_headers)
+
+
+def restore_exports(
+    lines: DataFrame, folder: str, lines_per_volume: int | None = None, with_names: bool = True
+) -> None:
+    """Add one gzip file per ``file_name`` to ``folder``, with its lines in ``line_no`` order.
+
+    Gzip is written and read by one task per file. If ``lines_per_volume`` is given, a longer export
+    therefore goes on in further volumes that each start with a header. An export's folder is named
+    by a hash, so any name will do; ``with_names`` notes the real ones in a table beside them, for
+    jobs that report by file. Restoring an export again replaces it.
+    """
+    export = F.sha2("file_name", 256).alias("export")
+    if with_names:
+        names = lines.select("file_name").distinct().select(export, "file_name")
+        names.write.parquet(f"{folder}/{NAMES_TABLE}", mode="append")
+    placed = lines.select(export, F.lit(0).alias("volume"), "line_no", "line_text")
+    if lines_per_volume:
+        placed = _in_volumes(placed, lines_per_volume)
     (
-        placed.unionByName(further_headers)
-        .repartition("export", "volume")
+        placed.repartition("export", "volume")
         .sortWithinPartitions("export", "volume", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.mode("overwrite")

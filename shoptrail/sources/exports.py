@@ -1,33 +1,35 @@
 """Raw exports: headered CSV files, usually gzip-compressed, anywhere below a path.
 
-An export is a plain file, known by its name, or a folder ``export=<name>.d`` of volumes that each
-repeat the header. Spark picks the codec by extension, so gzip files must end in ``.gz``.
+An export is a plain file, known by its path below the folder that is read, or a folder
+``export=<hash>`` of volumes that each repeat the header, whose name stands in a table beside it.
+Spark picks the codec by extension, so gzip files must end in ``.gz``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
-from shoptrail import schema, scratch
+from shoptrail import filesystem, schema, scratch
+from shoptrail.operators.counting import checksum
 from shoptrail.operators.joins import lookup
+from shoptrail.sources.tables import read_if_written
 
 HEADER = ",".join(schema.EVENT_COLUMNS)
 FILE_URI = "_metadata.file_path"
+NAMES_TABLE = "_archive/names"
 
 # The parser fails a whole file on a line with more than maxColumns fields.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 _HEADERED_FILES = {"header": True, "recursiveFileLookup": True}
-_VOLUME_PATH = r"/export=([^/]*)\.d/volume=([^/]+)/[^/]+$"
+_VOLUME_PATH = r"^export=([0-9a-f]{64})/volume=[^/]+/[^/]+$"
 
 Paths = str | list[str]
 
 
-def export_name(uri: str = FILE_URI) -> Column:
-    """The name of the export that the file at ``uri`` belongs to."""
-    plain = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    # A folder's name is escaped three times: by the writer, as a partition value and as a URI.
-    folder = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(uri, _VOLUME_PATH, 1))))
-    return F.when(F.col(uri).rlike(_VOLUME_PATH), folder).otherwise(F.url_decode(plain))
+def _path_below(spark: SparkSession, path: str) -> Column:
+    """The path of a row's file below the folder that ``path``, a file, folder or glob, lies in."""
+    root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{filesystem.folder_depth(spark, path)}}}/"
+    return F.url_decode(F.replace(F.regexp_replace(FILE_URI, root, ""), F.lit("+"), F.lit("%2B")))
 
 
 def read_raw_events(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -65,30 +67,40 @@ def export_bytes(spark: SparkSession, paths: Paths) -> tuple[int, int]:
     return total or 0, largest or 0
 
 
-def list_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of the export and the ``uri`` of each file; contents are not read.
+def _stamp() -> Column:
+    """Aggregate: a text that changes when one of the files is added, moved or written again."""
+    return checksum("path", "length", "modificationTime").alias("stamp")
 
-    An export that lies in several subfolders is listed from one of them.
-    """
-    volume = F.regexp_extract("path", _VOLUME_PATH, 2)
+
+def exports_stamp(spark: SparkSession, paths: Paths) -> str:
+    """A text that stands for the paths, sizes and modification times of all files at the paths."""
+    return _files(spark, paths).agg(_stamp()).first().stamp
+
+
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Each export's ``file_name``, ``stamp`` and ``files`` (path and URI), without reading them."""
+    columns = StructType.fromDDL("export STRING, file_name STRING")
+    names = read_if_written(spark, f"{path}/{NAMES_TABLE}", columns).distinct()
+    export = F.nullif(F.regexp_extract("below", _VOLUME_PATH, 1), F.lit(""))
     return (
         _files(spark, path)
-        .select(export_name().alias("file_name"), volume.alias("volume"), "path")
-        .groupBy("file_name", "volume")
-        .agg(F.min("path").alias("uri"))
-        .drop("volume")
+        .withColumns({"uri": F.col(FILE_URI), "below": _path_below(spark, path)})
+        .withColumn("export", export)
+        .join(names, "export", "left")
+        .groupBy(F.coalesce("file_name", "export", "below").alias("file_name"))
+        .agg(_stamp(), F.collect_list(F.struct("path", "uri")).alias("files"))
     )
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of plain export files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+    """The lines of all files below a path as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     Lines are numbered within the block of the file that a task reads, then raised by the number
     of lines in earlier blocks. No file is sorted or gathered for this.
     """
     lines = scratch.materialize(
-        spark.read.text(path).select(
-            export_name().alias("file_name"),
+        spark.read.text(path, recursiveFileLookup=True).select(
+            _path_below(spark, path).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),

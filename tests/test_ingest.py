@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail import catalog, filesystem
+from shoptrail import catalog, filesystem, schema
 from shoptrail.ingest import conversion, new_files, validation
 from shoptrail.sinks.exports import restore_exports
 from shoptrail.sources import exports
@@ -14,7 +14,7 @@ from shoptrail.sources.exports import HEADER, read_export_lines, read_raw_events
 from shoptrail.sources.tables import export_lines, read_events
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.interruptions import files_below, stopping
-from tests.made_up import event, export_line, write_export
+from tests.made_up import event, export_line, frame, write_data_folder, write_export
 
 USUAL = event("2023-09-14 08:30:00")
 
@@ -79,9 +79,10 @@ def test_rows_dealt_in_whole_hands_fill_files_about_evenly(spark, tmp_path, monk
     assert any({0, 1, 2} <= set(in_file) for in_file in users)
 
 
-def test_the_number_of_files_grows_with_the_exports():
-    assert conversion.default_file_count(2**30) == 16
-    assert conversion.default_file_count(2**40) == 4096
+def test_the_number_of_files_grows_with_the_exports_only_on_request():
+    assert conversion.file_count(2**40) == 16
+    assert conversion.file_count(2**30, raw_bytes_per_file=conversion.RAW_BYTES_PER_FILE) == 16
+    assert conversion.file_count(2**40, raw_bytes_per_file=conversion.RAW_BYTES_PER_FILE) == 4096
 
 
 def test_exports_inside_the_table_folder_are_not_destroyed(spark, tmp_path):
@@ -109,6 +110,40 @@ def test_an_export_in_volumes_gives_the_same_events(spark, awkward_shop, tmp_pat
     assert_rows(read_raw_events(spark, str(tmp_path / "volumes")), whole)
 
 
+def test_an_export_is_one_file_unless_volumes_are_asked_for(spark, tmp_path):
+    lines = [{"file_name": "a", "line_no": n, "line_text": HEADER} for n in (1, 5_000_000)]
+    restore_exports(frame(spark, lines, schema.EXPORT_LINES), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.gz"))) == 1
+
+
+def test_an_export_may_have_a_long_name_in_any_script(spark, tmp_path):
+    name, texts = "выгрузка_" * 14 + ".csv.gz", enumerate([HEADER, export_line()], start=1)
+    lines = [{"file_name": name, "line_no": number, "line_text": text} for number, text in texts]
+    folder, queries = write_data_folder(tmp_path, export_lines=lines), catalog.queries()
+    assert_rows(queries["ingest_events"](spark, folder), [stored()])
+    assert_rows(queries["ingest_new_files"](spark, folder), [(name, 1, 0, 0)])
+    assert ("4_top_brands", 1, "acme", 1) in rows_of(queries["raw_files_to_reports"](spark, folder))
+
+
+@pytest.mark.parametrize("pattern", ["", "/*"], ids=["folder", "glob"])
+def test_all_loads_see_every_line_of_nested_files_with_one_name(spark, tmp_path, pattern):
+    sizes = {"events.csv.gz": 1, "day 1/events.csv.gz": 2, "day=2/late/events.csv.gz": 3}
+    for name, size in sizes.items():
+        write_export(tmp_path / "raw" / name, [HEADER] + [export_line()] * size)
+    raw = f"{tmp_path}/raw{pattern}"
+    plain, new, strict, faulty = (str(tmp_path / name) for name in "abcd")
+    lines = read_export_lines(spark, raw)
+
+    assert conversion.convert_exports(spark, raw, plain, files=1) == 6
+    assert new_files.load_new_exports(spark, raw, new) == 3
+    loaded = new_files.rows_per_export(spark, new).select("file_name", "stored_rows")
+    assert_rows(loaded, list(sizes.items()))
+    audited = validation.audit_files(lines).select("file_name", "data_lines")
+    assert_rows(audited, list(sizes.items()))
+    verdicts = [(name, 2 + at, "accepted") for name, size in sizes.items() for at in range(size)]
+    assert_rows(validation.load_with_quarantine(lines, strict, faulty), verdicts)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
@@ -144,6 +179,15 @@ def test_a_finished_ingest_is_not_reused_once_more_exports_have_come(spark, tmp_
         assert conversion.exports_to_reports(spark, *paths, files=1).count() == exports_so_far
 
 
+def test_a_correction_of_the_same_size_is_ingested_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(conversion, "publish_reports", lambda events, _: events)
+    paths = [str(tmp_path / name) for name in ("raw.csv", "events", "results")]
+    for product in (111, 222):
+        Path(paths[0]).write_text(f"{HEADER}\n{export_line(product_id=product)}\n")
+        events = conversion.exports_to_reports(spark, *paths, files=1)
+        assert_rows(events, [stored(product_id=product)])
+
+
 def test_quarantine_keeps_each_faulty_line_with_its_first_fault(spark, tmp_path):
     faults = {
         export_line("never") + ",": "field_count",
@@ -166,11 +210,13 @@ def test_quarantine_keeps_each_faulty_line_with_its_first_fault(spark, tmp_path)
 
 def test_each_export_is_loaded_once(spark, tmp_path):
     landing, events = tmp_path / "landing", tmp_path / "events"
-    write_export(landing / "a[1].csv.gz", [HEADER, export_line(kind="purchase"), export_line("?")])
+    lines = [HEADER, export_line(kind="purchase"), export_line("?")]
+    write_export(landing / "a[1].csv.gz", lines)
     assert new_files.load_new_exports(spark, str(landing), str(events)) == 1
 
     before = files_below(events)
-    write_export(landing / "again" / "a[1].csv.gz", [HEADER, export_line()])
+    write_export(landing / "a[1].csv.gz", lines)
+    write_export(landing / "again" / "a[1].csv.gz", lines)
     assert new_files.load_new_exports(spark, str(landing), str(events)) == 0
     assert files_below(events) == before
 
@@ -182,6 +228,15 @@ def test_each_export_is_loaded_once(spark, tmp_path):
     assert_rows(new_files.rows_per_export(spark, str(events)), expected)
 
 
+def test_other_lines_at_a_loaded_path_are_an_error(spark, tmp_path):
+    landing, events = tmp_path / "landing", str(tmp_path / "events")
+    write_export(landing / "a.csv.gz", [HEADER, export_line(product_id=111)])
+    new_files.load_new_exports(spark, str(landing), events)
+    write_export(landing / "a.csv.gz", [HEADER, export_line(product_id=222)])
+    with pytest.raises(ValueError, match="a.csv.gz has changed"):
+        new_files.load_new_exports(spark, str(landing), events)
+
+
 def test_a_stopped_load_neither_loses_nor_doubles_rows(spark, tmp_path):
     landing, events = str(tmp_path / "landing"), str(tmp_path / "events")
     write_export(tmp_path / "landing" / "a.csv.gz", [HEADER, export_line()])
