@@ -10,6 +10,13 @@ from shoptrail.operators import skew
 from tests.made_up import write_awkward_folder, write_data_folder
 
 
+def data_folder(name: str) -> str:
+    """One of the data folders below ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone far from UTC, so that any reliance on the zone shows."""
@@ -32,13 +39,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     """A data folder with 30,000 events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """A data folder with 300,000 events, enough to measure estimates and models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
