@@ -1,25 +1,31 @@
 """Exact counts of the baskets that items share, whatever the baskets' sizes.
 
-Pairing up the items of a basket takes time quadratic in its size, so the few giant baskets are not
-paired up. Instead each item carries one bit per giant, and the giants that a pair shares are the
-bits that both items have. Other baskets are cut into tiles of bounded size.
+Pairing up the items of a basket takes time quadratic in its size, so only small baskets are paired
+item by item. Giant ones, however many, are sorted into tiers by size. Items that lie in exactly the
+same giants of a tier and of all higher tiers form a group, and that tier pairs groups instead. A
+pair of groups is turned back into items only as far as these can appear in the result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.operators.counting import largest_first, top_k_by_count
+from shoptrail.operators.counting import count_by, largest_first
 from shoptrail.operators.joins import lookup, with_group_totals
 from shoptrail.operators.ranking import top_k_per_group
+from shoptrail.operators.reshaping import union_all
 from shoptrail.operators.skew import per_key
 
 TILE_ITEMS = 256
-GIANT_ITEMS = 1000
-MOST_GIANTS = 8
+GIANT_ITEMS = 128
+# The baskets of one tier differ in size by at most this factor.
+TIER_RATIO = 4
 
 PAIR = ["item_a", "item_b"]
 
+# For each tier, the pairs of groups that meet in it, with their number of its baskets.
+Overlaps = dict[int, DataFrame]
+
 
 def _sized_by_window(rows: DataFrame) -> DataFrame:
     size = F.count("*").over(Window.partitionBy("basket"))
@@ -34,6 +40,51 @@ def _as_pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b")]
 
 
+def _both_ways(one: str, other: str) -> Column:
+    ways = [F.struct(F.col(a).alias(one), F.col(b).alias(other)) for a, b in (PAIR, PAIR[::-1])]
+    return F.inline(F.array_distinct(F.array(*ways)))
+
+
+def _similarity() -> Column:
+    shared = F.col("shared")
+    return (shared / (F.col("baskets_a") + F.col("baskets_b") - shared)).alias("similarity")
+
+
+def _is_giant() -> Column:
+    return F.col("size") > GIANT_ITEMS
+
+
+def _tier() -> Column:
+    return F.ceil(F.log(float(TIER_RATIO), F.col("size") / GIANT_ITEMS))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """``basket``, ``item_a`` and ``item_b`` for every two members of a basket of known ``size``.
+
+    A large basket is hashed into blocks, and each two of its blocks form a tile that is a group
+    of its own. So no task gets more than about ``2 * TILE_ITEMS`` items of a basket at once.
+    """
+    blocks = F.ceil(F.col("size") / TILE_ITEMS)
+    block, other = F.col("block"), F.col("other")
+    tiles = (
+        members.filter(F.col("size") > 1)
+        .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .groupBy("basket", F.least(block, other), F.greatest(block, other))
+        .agg(
+            F.collect_list(F.when(block <= other, F.col("item"))).alias("firsts"),
+            F.collect_list(F.when(block >= other, F.col("item"))).alias("seconds"),
+            F.bool_or(block != other).alias("two_blocks"),
+        )
+    )
+    return (
+        tiles.withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .filter(F.col("two_blocks") | (F.col("first") < F.col("second")))
+        .select("basket", *_as_pair("first", "second"))
+    )
+
+
 class Baskets:
     """Sets of items, from rows of non-null ``basket`` and ``item`` whose repeats do not count."""
 
@@ -42,16 +93,9 @@ class Baskets:
             rows.select("basket", "item"), ["basket"], ordinary=_sized_by_window, hot=_sized_by_join
         )
         self.members = scratch.materialize(sized, "basket-members")
-        in_giants = self.members.filter(F.col("size") > GIANT_ITEMS)
-        largest = top_k_by_count(in_giants, "basket", MOST_GIANTS, "items")
-        self._giants = [row.basket for row in largest.collect()]
-        bits = [F.when(F.col("basket") == giant, 1 << at) for at, giant in enumerate(self._giants)]
-        self.items = scratch.materialize(
-            self.members.groupBy("item").agg(
-                F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants")
-            ),
-            "basket-items",
-        )
+        tiers = self.members.filter(_is_giant()).select(_tier()).distinct()
+        self._tiers = sorted(tier for (tier,) in tiers.collect())
+        self.items = scratch.materialize(self._grouped_items(), "basket-items")
 
     def count(self) -> DataFrame:
         """One row with the number of baskets."""
@@ -61,92 +105,122 @@ class Baskets:
     def repeated_pairs(self, min_shared: int = 2) -> DataFrame:
         """Each ``item_a`` below ``item_b`` that have at least ``min_shared`` ``shared`` baskets.
 
-        ``baskets_a`` and ``baskets_b`` are the items' own numbers of baskets. With fewer giants
-        left out than a pair must share, every such pair still meets somewhere.
+        ``baskets_a`` and ``baskets_b`` are the items' own numbers of baskets.
         """
-        giants = self._giants[: min_shared - 1]
-        return self._counted(self._meetings(giants, min_shared), giants, min_shared)
+        overlaps = self._overlaps(min_shared)
+        by_giants = [self._all_item_pairs(overlaps, tier, min_shared) for tier in overlaps]
+        return self._counted(by_giants, overlaps, min_shared)
 
     def occurrences(self, pairs: DataFrame, min_shared: int) -> DataFrame:
-        """The rows of ``pairs``, from :meth:`repeated_pairs`, once per ``basket`` with both."""
-        found = lookup(self._meetings(self._giants, min_shared), pairs, PAIR)
-        for at, giant in enumerate(self._giants):
-            shares_it = F.getbit(F.col("giants_a").bitwiseAND(F.col("giants_b")), F.lit(at)) == 1
-            found = found.unionByName(pairs.filter(shares_it).withColumn("basket", F.lit(giant)))
-        return found
+        """Each ``basket`` with the ``rarer`` and the ``other`` item of each pair that it holds.
+
+        ``pairs`` come from :meth:`repeated_pairs`. In giants they are looked up, not formed.
+        """
+        a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
+        ends = F.when(a_is_rarer, F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
+        pairs = pairs.select(*PAIR, ends[0].alias("rarer"), ends[1].alias("other"))
+        giants = self.members.filter(_is_giant()).select("basket", "item")
+        with_rarer = lookup(giants.toDF("basket", "rarer"), pairs, ["rarer"])
+        with_both = with_rarer.join(giants.toDF("basket", "other"), ["basket", "other"])
+        in_small = lookup(self._small_meetings(min_shared), pairs, PAIR)
+        return in_small.unionByName(with_both).drop(*PAIR)
 
     def nearest(self, places: int, min_shared: int = 2) -> DataFrame:
-        """For each ``item``, the ``other`` ones of highest Jaccard ``similarity``, by ``row_no``.
+        """For each ``item``, the ``other`` ones of highest Jaccard ``similarity``, in order."""
+        overlaps = self._overlaps(min_shared)
+        by_giants = [self._best_item_pairs(overlaps, tier, min_shared, places) for tier in overlaps]
+        counted = self._counted(by_giants, overlaps, min_shared)
+        candidates = counted.select(_both_ways("item", "other"), "shared", _similarity())
+        return top_k_per_group(candidates, ["item"], largest_first("similarity", "other"), places)
 
-        An item and its partner may share nothing but giants. Every rarer item in the same giants as
-        that partner is at least as similar then, so only the rarest few can make the list.
+    def _grouped_items(self) -> DataFrame:
+        """Each item's number of ``baskets``, and its group in each tier, named after a member.
+
+        An item's set of giants is stood for by a 128-bit hash, since it can be of any size.
         """
-        meetings = self._meetings(self._giants, min_shared)
-        if len(self._giants) >= min_shared:
-            unmet = self._rarest_partners(places + 1, min_shared)
-            meetings = meetings.unionByName(unmet, allowMissingColumns=True)
-        shared = F.col("shared")
-        both_ways = [
-            F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
-            for item, other in (PAIR, reversed(PAIR))
-        ]
-        candidates = self._counted(meetings, self._giants, min_shared).select(
-            F.inline(F.array(*both_ways)),
-            shared,
-            (shared / (F.col("baskets_a") + F.col("baskets_b") - shared)).alias("similarity"),
-        )
-        return top_k_per_group(candidates, ["item"], largest_first("similarity", "other"), places)
 
-    def _counted(self, meetings: DataFrame, left_out: list, min_shared: int) -> DataFrame:
-        """Add up each pair's meetings, and those of the giants ``left_out`` that it shares."""
-        pairs = meetings.groupBy(*PAIR).agg(F.count("basket").alias("shared"))
+        def giants_from(tier: int) -> Column:
+            hashes = (F.when(_tier() >= tier, F.xxhash64(F.lit(half), "basket")) for half in (1, 2))
+            return F.array(*map(F.bit_xor, hashes)).alias(f"group{tier}")
+
+        sets = map(giants_from, self._tiers)
+        items = self.members.groupBy("item").agg(F.count("*").alias("baskets"), *sets)
+        named = items
+        for group in items.columns[2:]:
+            names = items.filter(F.col(group)[0].isNotNull()).groupBy(group).agg(F.min("item"))
+            named = lookup(named, names.toDF(group, "name"), [group], "left")
+            named = named.withColumn(group, F.coalesce("name", "item")).drop("name")
+        return named
+
+    def _common(self, min_shared: int, tier: int) -> DataFrame:
+        """The ``item``, ``baskets`` and ``group`` of the items that could share enough baskets."""
+        common = self.items.filter(F.col("baskets") >= min_shared)
+        return common.select("item", "baskets", F.col(f"group{tier}").alias("group"))
+
+    def _small_meetings(self, min_shared: int) -> DataFrame:
+        common = self.items.filter(F.col("baskets") >= min_shared)
+        return _meetings(self.members.filter(~_is_giant()).join(common, "item", "left_semi"))
+
+    def _overlaps(self, min_shared: int) -> Overlaps:
+        overlaps = {}
+        for tier in self._tiers:
+            members = self.members.filter(_is_giant() & (_tier() == tier))
+            groups = members.join(self._common(min_shared, tier), "item").select("basket", "group")
+            groups = _sized_by_join(groups.toDF("basket", "item"))
+            with scratch.materialized(groups, "basket-groups") as groups:
+                meetings = _meetings(groups).union(groups.select("basket", "item", "item"))
+                counts = count_by(meetings, *PAIR, name="shared")
+                overlaps[tier] = scratch.materialize(counts, "group-overlaps")
+        return overlaps
+
+    def _with_giants(self, pairs: DataFrame, overlaps: Overlaps, min_shared: int) -> DataFrame:
+        """The pairs that reach ``min_shared`` once these tiers' giants are added to ``shared``."""
         for side in "ab":
             facts = self.items.toDF(*(f"{name}_{side}" for name in self.items.columns))
             pairs = pairs.join(facts, f"item_{side}")
-        unseen = F.col("giants_a").bitwiseAND(F.col("giants_b")) % 2 ** len(left_out)
-        counted = pairs.withColumn("shared", F.col("shared") + F.bit_count(unseen))
-        return counted.filter(F.col("shared") >= min_shared)
-
-    def _rarest_partners(self, partners: int, min_shared: int) -> DataFrame:
-        """Each item with the rarest ones of every set of giants that overlaps its own enough."""
-        items = self.items.filter(F.bit_count("giants") >= min_shared)
-        # At most `partners` rows for each of the 2 ** MOST_GIANTS sets, so it can be broadcast.
-        rarest = top_k_per_group(items, ["giants"], [F.asc("baskets"), F.asc("item")], partners)
-        overlapping = F.filter(
-            F.sequence(F.lit(0), F.lit(2 ** len(self._giants) - 1)),
-            lambda other: F.bit_count(other.bitwiseAND(F.col("giants"))) >= min_shared,
-        )
-        return (
-            items.select(F.col("item").alias("own"), F.explode(overlapping).alias("giants"))
-            .join(F.broadcast(rarest), "giants")
-            .filter(F.col("own") != F.col("item"))
-            .select(*_as_pair("own", "item"))
-        )
-
-    def _meetings(self, left_out: list, min_shared: int) -> DataFrame:
-        """``basket``, ``item_a`` and ``item_b`` wherever two items that are common enough meet.
-
-        A large basket is hashed into blocks, and each two of its blocks form a tile that is a group
-        of its own. So no task gets more than about ``2 * TILE_ITEMS`` items of a basket at once.
+        for tier, overlap in overlaps.items():
+            groups = (f"group{tier}_a", f"group{tier}_b")
+            pairs = pairs.withColumns({"low": F.least(*groups), "high": F.greatest(*groups)})
+            pairs = lookup(pairs, overlap.toDF("low", "high", "more"), ["low", "high"], "left")
+            pairs = pairs.withColumn("shared", F.col("shared") + F.zeroifnull("more")).drop("more")
+        enough = pairs.filter(F.col("shared") >= min_shared)
+        return enough.select(*PAIR, "shared", "baskets_a", "baskets_b")
+
+    def _counted(self, by_giants: list[DataFrame], overlaps: Overlaps, min_shared: int):
+        """The pairs that meet in a small basket or are listed, if they share enough in all."""
+        listed = [pairs.select(*PAIR, F.lit(0).alias("shared")) for pairs in by_giants]
+        met = self._small_meetings(min_shared).select(*PAIR, F.lit(1).alias("shared"))
+        pairs = union_all([met, *listed]).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
+        return self._with_giants(pairs, overlaps, min_shared)
+
+    def _close_groups(self, overlaps: Overlaps, tier: int, min_shared: int) -> DataFrame:
+        """Each ``group`` and ``partner`` that meet in a tier and share enough from there up."""
+        higher = {other: overlap for other, overlap in overlaps.items() if other > tier}
+        close = self._with_giants(overlaps[tier], higher, min_shared)
+        return close.select(_both_ways("group", "partner"), "shared")
+
+    def _all_item_pairs(self, overlaps: Overlaps, tier: int, min_shared: int) -> DataFrame:
+        """The pairs of items in close groups. Every one of them is a repeated pair."""
+        items = self._common(min_shared, tier).select("item", "group")
+        close = self._close_groups(overlaps, tier, min_shared)
+        halves = lookup(items.toDF("item_a", "group"), close, ["group"]).repartition("item_a")
+        pairs = lookup(halves, items.toDF("item_b", "partner"), ["partner"])
+        return pairs.filter(F.col("item_a") < F.col("item_b"))
+
+    def _best_item_pairs(self, overlaps: Overlaps, tier: int, min_shared: int, places: int):
+        """Each item with those few that are most similar by the giants from this tier up alone.
+
+        Further shared baskets only raise a similarity, so a partner that shares nothing else and
+        is not among these cannot make the list. Within a group the rarest partners are the best,
+        and items of one group that are equally common have the same best partners.
         """
-        common = self.items.filter(F.col("baskets") >= min_shared)
-        blocks = F.ceil(F.col("size") / TILE_ITEMS)
-        block, other = F.col("block"), F.col("other")
-        tiles = (
-            self.members.filter((F.col("size") > 1) & ~F.col("basket").isin(left_out))
-            .join(common, "item", "left_semi")
-            .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .groupBy("basket", F.least(block, other), F.greatest(block, other))
-            .agg(
-                F.collect_list(F.when(block <= other, F.col("item"))).alias("firsts"),
-                F.collect_list(F.when(block >= other, F.col("item"))).alias("seconds"),
-                F.bool_or(block != other).alias("two_blocks"),
-            )
-        )
-        return (
-            tiles.withColumn("first", F.explode("firsts"))
-            .withColumn("second", F.explode("seconds"))
-            .filter(F.col("two_blocks") | (F.col("first") < F.col("second")))
-            .select("basket", *_as_pair("first", "second"))
-        )
+        items, few = self._common(min_shared, tier), places + 1
+        rarest = top_k_per_group(items, ["group"], [F.asc("baskets"), F.asc("item")], few)
+        rarest = rarest.drop("row_no").toDF("other", "baskets_b", "partner")
+        items, kind = items.withColumnRenamed("baskets", "baskets_a"), ["group", "baskets_a"]
+        offers = lookup(self._close_groups(overlaps, tier, min_shared), rarest, ["partner"])
+        offers = lookup(offers, items.select(*kind).distinct(), ["group"])
+        offers = offers.select(*kind, "other", _similarity())
+        best = top_k_per_group(offers, kind, largest_first("similarity", "other"), few)
+        pairs = lookup(items, best, kind).filter(F.col("item") != F.col("other"))
+        return pairs.select(*_as_pair("item", "other"))

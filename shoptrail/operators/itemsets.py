@@ -1,44 +1,54 @@
 """Frequent itemsets of any size, also where some baskets hold most of the catalogue."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.operators.cooccurrence import Baskets
+from shoptrail.operators.cooccurrence import PAIR, Baskets
+from shoptrail.operators.counting import count_by
+from shoptrail.operators.joins import lookup
+from shoptrail.operators.reshaping import union_all
+
+
+def _one_item_larger(held: DataFrame) -> DataFrame:
+    """From sets that a ``basket`` holds, each a ``stem`` and an ``item``, those one item larger.
+
+    A set can only be frequent if it is so without either of its last two items.
+    """
+    endings = F.sort_array(F.collect_list("item")).alias("endings")
+    later = F.slice("endings", F.col("place") + 2, F.size("endings"))
+    return (
+        held.groupBy("basket", "stem")
+        .agg(endings)
+        .select("*", F.posexplode("endings").alias("place", "next"))
+        .withColumn("item", F.explode(later))
+        .select("basket", F.array_append("stem", F.col("next")).alias("stem"), "item")
+    )
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every sorted set of ``items`` that is in at least ``min_baskets`` ``baskets``.
 
-    FP-growth on whole baskets builds trees as deep as the largest basket and fails on a giant one.
-    So the frequent pairs are found first. Each larger set is then mined under its rarest item,
-    from baskets cut down to that item's frequent partners, which a rarest item has few of.
+    The frequent pairs are found first. Larger sets grow from their rarest item, which has few
+    frequent partners, by one item in each step. Every step is a grouped count, so no list of
+    frequent items or sets is gathered anywhere.
     """
-    singles = baskets.items.filter(F.col("baskets") >= min_baskets).select(
-        F.array("item").alias("items"), "baskets"
-    )
+    common = baskets.items.filter(F.col("baskets") >= min_baskets)
     pairs = scratch.materialize(baskets.repeated_pairs(min_baskets), "frequent-pairs")
-    rarest_first = F.when(
-        F.col("baskets_a") <= F.col("baskets_b"), F.array("item_a", "item_b")
-    ).otherwise(F.array("item_b", "item_a"))
-    link = F.struct(rarest_first[0].alias("rarest"), rarest_first[1].alias("partner"))
-    projected = scratch.materialize(
-        baskets.occurrences(pairs, min_baskets)
-        .withColumn("link", link)
-        .groupBy("basket", "link.rarest")
-        .agg(F.collect_list("link").alias("links"))
-        .select("links"),
-        "projected-baskets",
-    )
-    projections = projected.count()
-    if projections == 0:
-        return singles
-    # The miner takes a share and rounds its count up; the half keeps rounding errors harmless.
-    miner = FPGrowth(itemsCol="links", minSupport=(min_baskets - 0.5) / projections)
-    links = F.col("items")
-    larger = miner.fit(projected).freqItemsets.select(
-        F.sort_array(F.array_append(links["partner"], links[0]["rarest"])).alias("items"),
-        F.col("freq").alias("baskets"),
+    found = [
+        common.select(F.array("item").alias("items"), "baskets"),
+        pairs.select(F.array(*PAIR).alias("items"), F.col("shared").alias("baskets")),
+    ]
+    held = baskets.occurrences(pairs, min_baskets).select(
+        "basket", F.array("rarer").alias("stem"), F.col("other").alias("item")
     )
-    return singles.unionByName(larger)
+    state = scratch.LoopState("itemsets")
+    while True:
+        candidates = state.store(_one_item_larger(held))
+        counts = count_by(candidates, "stem", "item", name="baskets")
+        frequent = scratch.materialize(counts.filter(F.col("baskets") >= min_baskets), "itemsets")
+        if frequent.isEmpty():
+            return union_all(found)
+        items = F.sort_array(F.array_append("stem", F.col("item")))
+        found.append(frequent.select(items.alias("items"), "baskets"))
+        held = lookup(candidates, frequent, ["stem", "item"], "left_semi")
