@@ -1,7 +1,7 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes move to the neighbouring community that gains most. Then each community becomes one node, and
-the same is done on the smaller graph for as long as it pays.
+Nodes move to the neighbouring community that gains most, sweep after sweep until modularity stops
+rising. Then each community becomes one node, and the same is done on the smaller graph.
 """
 
 import logging
@@ -16,28 +16,23 @@ from shoptrail.operators.joins import lookup, with_group_totals
 
 log = logging.getLogger(__name__)
 
-SWEEPS_PER_LEVEL = 2
+# A smaller rise of modularity is taken for rounding.
+TOLERANCE = 1e-9
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.1) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each linked ``node`` with its ``degree``, and its ``community`` and that one's ``size``.
 
     Links count in both directions. A community is named after its smallest node and is connected
-    within itself. The last level is one that adds less than the share ``min_gain`` of modularity.
+    within itself. The search ends when no sweep raises modularity by more than ``tolerance``.
     """
     level = _Level(with_loops(links, both_ways=True))
     edges = level.edges
     members = nodes_of(edges).withColumn("community", F.col("node"))
-    gain = float("inf")
-    while level.node_count and gain > min_gain * abs(level.modularity):
-        moved = level.move_nodes()
-        ends = _with_communities(level.edges, moved).select("src_in", "dst_in", "weight")
-        coarser = _Level(merge_parallel(ends.toDF("src", "dst", "weight")))
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            level = coarser
-            renamed = moved.toDF("former", "community")
-            members = members.toDF("node", "former").join(renamed, "former").drop("former")
+    while level.node_count and (moved := level.move_nodes(tolerance)) is not None:
+        level = _Level(level.merged(moved))
+        renamed = moved.select("node", "community").toDF("former", "community")
+        members = members.toDF("node", "former").join(renamed, "former").drop("former")
     log.info("Found %d communities with a modularity of %s", level.node_count, level.modularity)
 
     # A community whose linking node moved away falls apart; splitting it can only gain.
@@ -52,29 +47,41 @@ def _with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
     return edges
 
 
+def _measure(edges: DataFrame) -> tuple[int, float, float]:
+    """A graph's nodes, total weight, and modularity with every node as a community of its own."""
+    weight, degree = F.col("weight").cast("double"), F.col("degree")
+    total = F.sum(degree)
+    return (
+        edges.groupBy("dst")
+        .agg(F.sum(weight).alias("degree"), F.sum(F.when(is_loop(), weight)).alias("inner"))
+        .agg(F.count("*"), total, F.sum("inner") / total - F.sum(degree**2) / total**2)
+        .first()
+    )
+
+
 class _Level:
-    """A stored graph, and its modularity with every node as a community of its own."""
+    """A stored graph whose nodes are the communities of the level before."""
 
     def __init__(self, edges: DataFrame):
-        self.edges = scratch.materialize(edges, "community-edges")
-        weight, degree = F.col("weight").cast("double"), F.col("degree")
-        total = F.sum(degree)
-        self.node_count, self.total_weight, self.modularity = (
-            self.edges.groupBy("dst")
-            .agg(F.sum(weight).alias("degree"), F.sum(F.when(is_loop(), weight)).alias("inner"))
-            .agg(F.count("*"), total, F.sum("inner") / total - F.sum(degree**2) / total**2)
-            .first()
-        )
+        self.edges = scratch.materialize(merge_parallel(edges), "community-edges")
+        self.node_count, self.total_weight, self.modularity = _measure(self.edges)
+
+    def merged(self, members: DataFrame) -> DataFrame:
+        """The edges, led from community to community."""
+        ends = _with_communities(self.edges, members.select("node", "community"))
+        return ends.select("src_in", "dst_in", "weight").toDF("src", "dst", "weight")
 
-    def move_nodes(self) -> DataFrame:
-        """Each ``node`` with its ``community``, after starting alone and a few sweeps of moves."""
-        state = scratch.LoopState("communities")
+    def move_nodes(self, tolerance: float) -> DataFrame | None:
+        """Each ``node`` with its ``community`` after the last sweep that gained, if any did."""
         alone = {"community": F.col("node"), "volume": F.col("degree")}
-        members = degrees(self.edges).withColumns(alone)
-        for _ in range(SWEEPS_PER_LEVEL):
-            moved = state.store(self._sweep(members))
+        members, best, reached = degrees(self.edges).withColumns(alone), None, self.modularity
+        while True:
+            moved = scratch.materialize(self._sweep(members), "communities")
+            *_, modularity = _measure(self.merged(moved))
+            if modularity <= reached + tolerance:
+                return best
+            best, reached = moved, modularity
             members = with_group_totals(moved, ["community"], F.sum("degree").alias("volume"))
-        return moved.select("node", "community")
 
     def _sweep(self, members: DataFrame) -> DataFrame:
         """Move all nodes at once.

@@ -83,7 +83,9 @@ def test_loosely_tied_cliques_are_communities(spark, any_graph_size):
     assert_rows(found, [(node, clique[0], 6) for clique in cliques for node in clique])
 
 
-@pytest.mark.parametrize(("shop", "least_modularity"), [("awkward_shop", 0), ("small_shop", 0.35)])
+@pytest.mark.parametrize(
+    ("shop", "least_modularity"), [("awkward_shop", 0), ("small_shop", 0.35), ("large_shop", 0.55)]
+)
 def test_communities_are_connected_and_modular(request, spark, shop, least_modularity):
     folder = request.getfixturevalue(shop)
     rows, links = rows_of(queries.product_communities(spark, folder)), links_in(folder)
