@@ -7,52 +7,74 @@ No visitor's events are ever sorted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import scratch
 from shoptrail.functions.clock import DAY, seconds_between
 from shoptrail.functions.events import CART, PURCHASE, VIEW, count_of, is_type, known, valid_price
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.counting import count_by
+from shoptrail.operators.joins import likely_matches, lookup
+from shoptrail.operators.ranking import with_running_totals
 from shoptrail.operators.reshaping import with_ratios
-from shoptrail.operators.skew import collapse_hot_copies
+from shoptrail.operators.skew import salted_lookup
 
 FUNNEL_RATES = {"cart_rate": ("carted", "viewed"), "purchase_rate": ("purchased", "carted")}
+JOURNEY = ["user_session", "product_id"]
 
 
 def _time_of(event_type: str) -> Column:
     return F.when(is_type(event_type), F.col("event_time"))
 
 
+def _category_ranks(views: DataFrame) -> DataFrame:
+    """Each code with its ``rank`` in text order. Spark would sort all rows to find a least text."""
+    codes = views.filter(known("category_code")).select("category_code").distinct()
+    ranks = with_running_totals(codes, [], ["category_code"], rank=F.lit(1))
+    return scratch.materialize(ranks, "category-ranks")
+
+
 def ordered_funnel(events: DataFrame) -> DataFrame:
-    """Per category: the products viewed in a session, and how many were then carted and bought."""
-    journey = ["user_session", "product_id"]
-    usable = events.filter(known(*journey, "event_time"))
-    journeys = (
-        usable.filter(is_type(VIEW, PURCHASE))
-        .groupBy(*journey)
-        .agg(
-            F.min(_time_of(VIEW)).alias("first_view"),
-            F.max(_time_of(PURCHASE)).alias("last_purchase"),
-            F.min(F.when(is_type(VIEW), F.col("category_code"))).alias("category_code"),
-        )
-        .filter(known("first_view"))
-    )
-    # A journey has at most one cart row per tick of the clock here, however many were logged.
-    carts = usable.filter(is_type(CART)).select(*journey, F.col("event_time").alias("carted_at"))
-    carted_at = F.col("carted_at")
-    led_to_purchase = carted_at.between(F.col("first_view"), F.col("last_purchase"))
-    counts = (
-        journeys.join(carts.distinct(), journey, "left")
-        .groupBy(*journey, "category_code")
+    """Per category: the products viewed in a session, and how many were then carted and bought.
+
+    A journey is bought if it has a cart from its first view to its last purchase. Its first and
+    last cart nearly always tell. Only where they lie on either side are its other carts looked up.
+    """
+    usable = events.filter(known(*JOURNEY, "event_time") & is_type(VIEW, CART, PURCHASE))
+    ranks = _category_ranks(events.filter(is_type(VIEW)))
+    start, end, first_cart, last_cart = map(F.col, ("start", "end", "first_cart", "last_cart"))
+    is_bought = first_cart.between(start, end) | last_cart.between(start, end)
+    is_open = (first_cart < start) & (start <= end) & (end < last_cart)
+    tallies = scratch.materialize(
+        lookup(usable, ranks, ["category_code"], "left")
+        .groupBy(*JOURNEY)
         .agg(
-            F.bool_or(carted_at >= F.col("first_view")).alias("carted"),
-            F.bool_or(led_to_purchase).alias("bought"),
+            F.min(F.when(is_type(VIEW), F.col("rank"))).alias("rank"),
+            F.min(_time_of(VIEW)).alias("start"),
+            F.max(_time_of(PURCHASE)).alias("end"),
+            F.min(_time_of(CART)).alias("first_cart"),
+            F.max(_time_of(CART)).alias("last_cart"),
         )
-        .groupBy("category_code")
+        .filter(known("start"))
+        .groupBy("rank", F.when(is_open, F.struct(*JOURNEY, start, end)).alias("open"))
         .agg(
             F.count("*").alias("viewed"),
-            F.count_if("carted").alias("carted"),
-            F.count_if("bought").alias("purchased"),
-        )
+            F.count_if(last_cart >= start).alias("carted"),
+            F.count_if(is_bought).alias("purchased"),
+        ),
+        "funnel-tallies",
     )
-    return with_ratios(counts, FUNNEL_RATES)
+    open_journeys = tallies.filter(known("open")).select("rank", "open.*")
+    carts = likely_matches(usable.filter(is_type(CART)), open_journeys, JOURNEY)
+    carts = scratch.materialize(carts.select(*JOURNEY, "event_time").distinct(), "open-carts")
+    bought_after_all = (
+        salted_lookup(carts, open_journeys, JOURNEY)
+        .filter(F.col("event_time").between(start, end))
+        .groupBy("rank")
+        .agg(F.count_distinct(*JOURNEY).alias("purchased"))
+    )
+    stages = ("viewed", "carted", "purchased")
+    counts = tallies.unionByName(bought_after_all, allowMissingColumns=True).groupBy("rank")
+    counts = counts.agg(*(F.sum(stage).alias(stage) for stage in stages))
+    named = counts.join(ranks, "rank", "left").select("category_code", *stages)
+    return with_ratios(named, FUNNEL_RATES)
 
 
 def abandoned_carts(events: DataFrame, idle_seconds: int = DAY) -> DataFrame:
@@ -85,9 +107,12 @@ def views_before_purchase(events: DataFrame) -> DataFrame:
     pair = ["user_id", "product_id"]
     usable = events.filter(known(*pair, "event_time"))
     purchases = usable.filter(is_type(PURCHASE))
-    first_purchases = purchases.groupBy(*pair).agg(F.min("event_time").alias("purchased_at"))
-    views = usable.filter(is_type(VIEW)).select(*pair, "event_time", "user_session")
-    prior_views = lookup(collapse_hot_copies(views, ["user_id"]), first_purchases, pair).filter(
+    first_purchases = scratch.materialize(
+        purchases.groupBy(*pair).agg(F.min("event_time").alias("purchased_at")), "first-purchases"
+    )
+    views = likely_matches(usable.filter(is_type(VIEW)), first_purchases, pair)
+    views = count_by(views, *pair, "event_time", "user_session", name="copies")
+    prior_views = salted_lookup(scratch.materialize(views, "views"), first_purchases, pair).filter(
         F.col("event_time") <= F.col("purchased_at")
     )
 

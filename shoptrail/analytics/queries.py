@@ -14,7 +14,7 @@ from shoptrail.analytics import (
     sketches,
     trends,
 )
-from shoptrail.plans.analyses import dataframe_reports, stack_reports
+from shoptrail.plans.analyses import reports_in_one_pass, stack_reports
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.tables import event_feed, shop_events, with_parsed_time
 
@@ -135,7 +135,7 @@ def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five standard reports as they stand once the crawlers' events are left out."""
     by_people = customers.without_crawlers(shop_events(spark, data_dir))
-    return stack_reports(dataframe_reports(by_people))
+    return stack_reports(reports_in_one_pass(by_people))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# 134 million bits, which take about 70 MB as a broadcast table.
+FILTER_WORDS = 1 << 21
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to the ``rows`` with the same keys, null matching null.
@@ -19,6 +22,24 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``wanted``, and a few others, without shuffling ``rows``.
+
+    This is a Bloom filter, kept as a table of those of its ``FILTER_WORDS`` that have a bit set.
+    It suits some twenty million different keys; with many more it lets most rows through.
+    """
+    digest = F.xxhash64(*keys)
+    word, one = F.pmod(digest, F.lit(FILTER_WORDS)), F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int"))
+        for at in (40, 48, 56)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group. Unlike a window, this suits groups of any size."""
     return lookup(frame, frame.groupBy(*keys).agg(*aggregates), keys)

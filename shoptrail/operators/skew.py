@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.counting import count_by
+from shoptrail.operators.joins import lookup
 
 MOST_ORDINARY_ROWS = 20_000
 MOST_HOT_KEYS = 5_000
+SALTS = 16_384
 
 Job = Callable[[DataFrame], DataFrame]
 
@@ -32,11 +34,16 @@ def per_key(rows: DataFrame, keys: Sequence[str], ordinary: Job, hot: Job) -> Da
     return ordinary(rows.filter(~is_hot)).unionByName(hot(rows.filter(is_hot)))
 
 
-def collapse_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add how many ``copies`` each row stands for, shuffling only the hot keys to merge theirs."""
-    return per_key(
-        rows,
-        keys,
-        ordinary=lambda part: part.withColumn("copies", F.lit(1).cast("long")),
-        hot=lambda part: count_by(part, *part.columns, name="copies"),
-    )
+def salted_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` that spreads hot keys over tasks, even without adaptive execution.
+
+    The rows of a hot key are salted by their values, so copies should be collapsed beforehand.
+    Its facts are repeated only for the salts that occur. Both frames are read more than once.
+    """
+
+    def by_salt(part: DataFrame) -> DataFrame:
+        salted = part.withColumn("_salt", F.pmod(F.xxhash64(*part.columns), F.lit(SALTS)))
+        copies = lookup(salted.select(*keys, "_salt").distinct(), facts, keys)
+        return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+    return per_key(rows, keys, ordinary=lambda part: lookup(part, facts, keys), hot=by_salt)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail import scratch
+from shoptrail.functions.clock import utc_date_text
 from shoptrail.functions.events import PURCHASE, is_type, known
 from shoptrail.operators.counting import count_by, count_by_day, largest_first
 from shoptrail.operators.reshaping import union_all
@@ -32,14 +34,22 @@ class Analysis:
         """The count of every group, before the list is sorted and cut."""
         return count_by(events.filter(self.uses()), self.key, name=self.count_name)
 
+    def group_of_event(self) -> Column:
+        """The value of ``key`` under which an event is counted."""
+        return F.col(self.key)
+
     def order(self) -> list[Column]:
         """The order of the report's rows."""
         return largest_first(self.count_name, self.key)
 
-    def __call__(self, events: DataFrame) -> DataFrame:
-        report = self.groups(events).orderBy(*self.order())
+    def listed(self, groups: DataFrame) -> DataFrame:
+        """The report, from the counts of all its groups."""
+        report = groups.orderBy(*self.order())
         return report if self.limit is None else report.limit(self.limit)
 
+    def __call__(self, events: DataFrame) -> DataFrame:
+        return self.listed(self.groups(events))
+
 
 class DailyAnalysis(Analysis):
     """A report that counts events by UTC day and lists the days in order, unknown day first."""
@@ -47,6 +57,9 @@ class DailyAnalysis(Analysis):
     def groups(self, events: DataFrame) -> DataFrame:
         return count_by_day(events.filter(self.uses()), "event_time", self.count_name)
 
+    def group_of_event(self) -> Column:
+        return utc_date_text()
+
     def order(self) -> list[Column]:
         return [F.asc_nulls_first(self.key)]
 
@@ -91,6 +104,22 @@ def dataframe_reports(events: DataFrame) -> dict[Analysis, DataFrame]:
     return {analysis: analysis(events) for analysis in ANALYSES}
 
 
+def reports_in_one_pass(events: DataFrame) -> dict[Analysis, DataFrame]:
+    """The five reports from a single aggregation, for events that are costly to compute."""
+    # A group is wrapped, to tell an event with a null key from one that its report does not use.
+    groups = {a.key: F.when(a.uses(), F.struct(a.group_of_event().alias(a.key))) for a in ANALYSES}
+    by_each = events.withColumns(groups).groupingSets([[key] for key in groups], *groups)
+    counts = scratch.materialize(by_each.count(), "report-groups")
+    return {
+        analysis: analysis.listed(
+            counts.filter(known(analysis.key)).select(
+                f"{analysis.key}.*", F.col("count").alias(analysis.count_name)
+            )
+        )
+        for analysis in ANALYSES
+    }
+
+
 def stack_reports(reports: Mapping[Analysis, DataFrame]) -> DataFrame:
     """Finished reports as one table of ``analysis``, ``row_no``, ``item`` and ``item_count``."""
     return union_all(

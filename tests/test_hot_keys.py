@@ -3,17 +3,23 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail import catalog
+from shoptrail import catalog, scratch
 from shoptrail.analytics import customers
 from shoptrail.operators import skew
-from shoptrail.operators.joins import with_group_totals
+from shoptrail.operators.joins import likely_matches, with_group_totals
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
 from tests.made_up import event, frame, table
 
 
 @pytest.mark.parametrize(
     "name",
-    ["session_paths", "category_transitions", "also_viewed_products", "views_before_purchase"],
+    [
+        "session_paths",
+        "category_transitions",
+        "also_viewed_products",
+        "views_before_purchase",
+        "ordered_funnel",
+    ],
 )
 def test_result_does_not_depend_on_the_split(spark, awkward_shop, any_skew, name):
     result = catalog.queries()[name](spark, awkward_shop)
@@ -52,6 +58,39 @@ def test_group_totals_split_a_hot_key_over_tasks(spark):
     assert hot["task"].nunique() >= 4, plan_of(placed)
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = session.range(90_000).select(F.col("id").alias("key"), (-F.col("id")).alias("fact"))
+
+    joined = skew.salted_lookup(session.range(90_000).select(key, "id"), facts, ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert len(placed) == 90_000 and (placed["fact"] == -placed["key"]).all()
+    assert placed.query("key == 0")["task"].value_counts().max() < 30_000 / 6
+
+
+def test_likely_matches_keep_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(300_000)
+    kept = likely_matches(rows, rows.filter("id % 3 = 0"), ["id"])
+    wanted, total = kept.agg(F.count_if(F.col("id") % 3 == 0), F.count("*")).first()
+    assert wanted == 100_000 and total < 100_100
+
+
+def test_crawlers_are_taken_out_once_for_all_five_reports(spark, small_shop, monkeypatch):
+    materialize, plans = scratch.materialize, []
+
+    def noted(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(scratch, "materialize", noted)
+    plans.append(plan_of(catalog.queries()["reports_without_crawlers"](spark, small_shop)))
+    assert "".join(plans).count("Join type: LeftAnti") == 1
+
+
 @pytest.mark.parametrize("most_broadcast", [0, 10], ids=["many_crawlers", "few_crawlers"])
 def test_only_the_events_of_crawlers_are_left_out(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr(customers, "MOST_BROADCAST_CRAWLERS", most_broadcast)
