@@ -4,22 +4,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.functions.events import known
+from shoptrail.functions.events import known, valid_price
 from shoptrail.functions.text import department
 from shoptrail.operators.counting import count_by, most_common
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import salted_lookup
 
 # The votes of each kind of circle. Whole numbers add up alike in any order. The shop as a whole
-# only decides for products that share no session or brand with a labelled one.
-CIRCLE_VOTES = {"user_session": 10**6, "brand": 10**6, "shop": 10**3}
+# only decides for products that share no other circle with a labelled one.
+CIRCLE_VOTES = {
+    "user_session": 10**6,
+    "brand": 10**6,
+    "user_id": 5 * 10**5,
+    "price_band": 2 * 10**5,
+    "shop": 10**3,
+}
+# The prices of a band differ by less than this factor.
+PRICE_BAND_RATIO = 1.25
 
 
 def predict_departments(events: DataFrame) -> DataFrame:
     """Each product's department as its events give it, and as the other products suggest it.
 
-    Every session and brand that a product occurs with is a circle, which splits its votes by the
-    departments of its other products. Departments are tallied once per circle and the product's
-    own is subtracted, so its label never counts for itself and products are never paired.
+    Every session, brand, user and price band that a product occurs with is a circle, which splits
+    its votes by the departments of its other products. Departments are tallied once per circle and
+    the product's own is subtracted, so its label never counts for itself and products are never
+    paired. The prediction is null only if no other product has a department.
     """
     seen = events.filter(known("product_id"))
     coded = count_by(
@@ -34,11 +43,9 @@ def predict_departments(events: DataFrame) -> DataFrame:
     suggestions = (
         _votes(seen, products)
         .groupBy("product_id")
-        .agg(most_common("department", "votes").alias("suggested"))
+        .agg(most_common("department", "votes").alias("predicted_department"))
     )
-    # Only a product that is the sole labelled one gets no votes; its own label is all there is.
-    predicted = F.coalesce("suggested", "known_department").alias("predicted_department")
-    return products.join(suggestions, "product_id", "left").select(*products.columns, predicted)
+    return products.join(suggestions, "product_id", "left")
 
 
 def _votes(seen: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,8 +56,9 @@ def _votes(seen: DataFrame, products: DataFrame) -> DataFrame:
         )
         for kind, votes in CIRCLE_VOTES.items()
     ]
+    price_band = F.floor(F.log(PRICE_BAND_RATIO, valid_price()))
     members = scratch.materialize(
-        seen.withColumn("shop", F.lit(True))
+        seen.withColumns({"price_band": price_band, "shop": F.lit(True)})
         .select("product_id", F.inline(F.array(*circles)))
         .filter(known("circle"))
         .distinct()
@@ -67,7 +75,7 @@ def _votes(seen: DataFrame, products: DataFrame) -> DataFrame:
     others_labelled = F.col("labelled") - own.isNotNull().cast("int")
     votes = F.ceil(F.col("circle_votes") * (others_alike / (others_labelled + 1)))
     return (
-        lookup(members, tallies, ["circle"])
+        salted_lookup(members, tallies, ["circle"])
         .filter(others_alike > 0)
         .groupBy("product_id", "department")
         .agg(F.sum(votes).alias("votes"))

@@ -1,24 +1,23 @@
 """Forecast each category's daily events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.functions.clock import day_of, day_text, utc_day, weekday_no
 from shoptrail.functions.events import known
 from shoptrail.operators.counting import count_by
-from shoptrail.operators.ranking import top_k_per_group
+from shoptrail.operators.ranking import exact_medians
 
 HALF_LIFE_DAYS = 14
-RECENT_WEEKS = 6
 
 
 def forecast_category_activity(events: DataFrame, cutoff: str, days: int = 7) -> DataFrame:
     """Forecast and actual events per category for the ``days`` from ``cutoff`` on.
 
     One category's daily counts are mostly noise, so the forecast is made for the whole shop and
-    then shared out: the median of the same weekday in recent weeks, which a sale or an outage does
-    not move, times the category's share of the events, with recent days weighing more.
+    then shared out: the median of the same weekday, which a sale or an outage does not move, times
+    the category's share of the events. Both use all earlier days, with recent ones weighing more.
     """
     first_day, day = day_of(cutoff), F.col("day")
     used = events.filter(known("category_code", "event_time"))
@@ -27,16 +26,16 @@ def forecast_category_activity(events: DataFrame, cutoff: str, days: int = 7) ->
     )
     history = counts.filter(day < first_day)
     totals = history.groupBy("day").agg(F.sum("actual_count").alias("total"))
-    recent = top_k_per_group(
-        totals.withColumn("weekday", weekday_no(day)), ["weekday"], [F.desc("day")], RECENT_WEEKS
-    )
-    by_weekday = recent.groupBy("weekday").agg(F.median("total").alias("level"))
-    level = F.coalesce("level", recent.agg(F.median("total")).scalar())
+    totals = totals.withColumn("weight", _recency(history))
+    # Every day also counts under a null weekday, which stands in for weekdays without history.
+    weekdays = F.explode(F.array(weekday_no(day), F.lit(None))).alias("weekday")
+    levels = exact_medians(totals.select("*", weekdays), ["weekday"], "total", "level", "weight")
+    level = F.coalesce("level", levels.filter(F.isnull("weekday")).select("level").scalar())
     return (
         _recent_shares(history)
         .withColumn("day", F.explode(F.sequence(first_day, first_day + days - 1)))
         .withColumn("weekday", weekday_no(day))
-        .join(by_weekday, "weekday", "left")
+        .join(levels, "weekday", "left")
         .join(counts, ["category_code", "day"], "left")
         .select(
             "category_code",
@@ -47,9 +46,13 @@ def forecast_category_activity(events: DataFrame, cutoff: str, days: int = 7) ->
     )
 
 
-def _recent_shares(history: DataFrame) -> DataFrame:
+def _recency(history: DataFrame) -> Column:
     age = history.agg(F.max("day")).scalar() - F.col("day")
-    weighted = history.withColumn("weight", F.col("actual_count") * 0.5 ** (age / HALF_LIFE_DAYS))
+    return 0.5 ** (age / HALF_LIFE_DAYS)
+
+
+def _recent_shares(history: DataFrame) -> DataFrame:
+    weighted = history.withColumn("weight", F.col("actual_count") * _recency(history))
     weights = weighted.groupBy("category_code").agg(F.sum("weight").alias("weight"))
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     return weights.select("category_code", share.alias("share"))

@@ -217,6 +217,34 @@ def test_a_products_own_code_does_not_move_its_prediction(spark):
     assert predictions == {"pets"}
 
 
+@pytest.mark.parametrize(("clue", "values"), [("price", (2.0, 900.0)), ("user_id", (1, 2))])
+def test_price_or_user_alone_can_tell_the_department(spark, clue, values):
+    unknown, codes = dict.fromkeys(("brand", "price", "user_id", "user_session")), ("pets", "toys")
+    events = [
+        event(product_id=product, category_code=codes[product % 2], **unknown)
+        | {clue: values[product % 2]}
+        for product in range(20)
+    ]
+    expected = [(product, codes[product % 2], codes[product % 2]) for product in range(20)]
+    assert_rows(predict_departments(frame(spark, events)), expected)
+
+
+def test_the_only_labelled_product_gets_no_prediction(spark):
+    events = frame(spark, [event(category_code="toys"), event(product_id=2, category_code=None)])
+    assert_rows(predict_departments(events), [(1, "toys", None), (2, None, "toys")])
+
+
+def test_a_forecast_weighs_all_earlier_weeks(spark):
+    # The three weeks of 9 weigh 1.60; the others 1.38 within six weeks, and 1.70 within ten.
+    totals = [9, 5, 5, 9, 9, 5, 5, 5, 5, 5]
+    days = [at(CUTOFF) - timedelta(weeks=weeks) for weeks in range(1, 11)]
+    events = [[event(day)] * total for day, total in zip(days, totals)]
+    for weeks, level in ((6, 9.0), (10, 5.0)):
+        history = frame(spark, sum(events[:weeks], []))
+        forecast = forecast_category_activity(history, CUTOFF, days=1)
+        assert_rows(forecast, [("garden.hoses", CUTOFF, 0, level)])
+
+
 def test_embeddings(spark, shop, large_shop):
     viewed = """
         SELECT product_id, count(*) AS view_count, max(category_id) FROM shop_events
