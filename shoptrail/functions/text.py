@@ -14,7 +14,9 @@ def clean_brand(brand: Column) -> Column:
     def fold(names: pd.Series) -> pd.Series:
         return names.str.lower().str.normalize("NFC")
 
-    return fold(F.nullif(F.trim(brand), F.lit("")))
+    name = F.nullif(F.trim(brand), F.lit(""))
+    is_ascii = F.length(name) == F.octet_length(name)
+    return F.when(is_ascii, F.lower(name)).otherwise(fold(F.when(~is_ascii, name)))
 
 
 def category_levels(code: Column) -> Column:
