@@ -13,7 +13,6 @@ FUNNEL_STAGES = (VIEW, CART, PURCHASE)
 
 LOWEST_BOOKED_PRICE = 0.01
 HIGHEST_BOOKED_PRICE = 1e9
-PRODUCT_BUCKETS = 8
 
 
 def is_type(*event_types: str) -> Column:
@@ -59,8 +58,3 @@ def has_booked_price() -> Column:
 def price_cents() -> Column:
     """A booked price in cents, halves up, so that sums are exact and ties are real; else null."""
     return F.when(has_booked_price(), F.round(F.col("price") * 100).cast("long"))
-
-
-def product_bucket() -> Column:
-    """The folder of a product in tables that are kept by product and not by day."""
-    return F.pmod(F.xxhash64("product_id"), PRODUCT_BUCKETS).cast("int")

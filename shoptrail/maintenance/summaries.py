@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import day_text, utc_day
-from shoptrail.functions.events import known, product_bucket, valid_price
+from shoptrail.functions.events import known, valid_price
 from shoptrail.operators.counting import count_by
-from shoptrail.sinks.tables import PartitionedTable
+from shoptrail.sinks.layers import LayeredTable
 
 
 class Summary(ABC):
-    """A table of ``COLUMNS`` whose rows for two sets of events can be combined into one."""
+    """A table of ``COLUMNS`` whose rows for two sets of events can be combined into one.
+
+    A batch writes only its own rows, which are combined with the others as the table is read.
+    """
 
     COLUMNS: str
-    PARTITION: str
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, self.COLUMNS, self.PARTITION)
+        self._table = LayeredTable(spark, path, self.COLUMNS, self.combine)
 
     @abstractmethod
     def summarize(self, events: DataFrame) -> DataFrame:
@@ -33,8 +35,11 @@ class Summary(ABC):
         self._table.replace(self.summarize(events))
 
     def apply(self, events: DataFrame, batch: str | int) -> None:
-        """Update known keys and insert new ones. A batch of the same name counts only once."""
-        self._table.upsert(self.summarize(events), batch, self.combine)
+        """Update known keys and insert new ones. A batch that comes again counts only once.
+
+        It is an error to use the name of an earlier batch for other events.
+        """
+        self._table.add(self.summarize(events), batch)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""
@@ -42,10 +47,9 @@ class Summary(ABC):
 
 
 class DailyCounts(Summary):
-    """Events per UTC day, type and product. A batch rewrites only the days that it touches."""
+    """Events per UTC day, type and product."""
 
     COLUMNS = "event_date STRING, event_type STRING, product_id BIGINT, event_count BIGINT"
-    PARTITION = "event_date"
 
     def summarize(self, events: DataFrame) -> DataFrame:
         day = utc_day().alias("event_date")
@@ -73,10 +77,8 @@ class ProductCatalog(Summary):
         brand STRUCT<seen_at: TIMESTAMP, value: STRING>,
         price STRUCT<seen_at: TIMESTAMP, value: DOUBLE>,
         first_seen TIMESTAMP,
-        last_seen TIMESTAMP,
-        bucket INT
+        last_seen TIMESTAMP
     """
-    PARTITION = "bucket"
 
     def summarize(self, events: DataFrame) -> DataFrame:
         """Events that describe a product alike are condensed first, which needs no sorting."""
@@ -94,14 +96,10 @@ class ProductCatalog(Summary):
         return self.combine(descriptions.withColumns(sightings))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("product_id")
-            .agg(
-                *(F.max(name).alias(name) for name in self.ATTRIBUTES),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-            .withColumn("bucket", product_bucket())
+        return rows.groupBy("product_id").agg(
+            *(F.max(name).alias(name) for name in self.ATTRIBUTES),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail import schema
+from shoptrail import filesystem, schema
 from shoptrail.sources.tables import with_parsed_time
 
 
@@ -29,8 +29,8 @@ def replay_as_stream(feed: DataFrame, landing: str, batches: int) -> DataFrame:
     spark, files = feed.sparkSession, batches * tasks_per_batch(feed)
     arrivals = feed.repartitionByRange(files, "received_at", "delivery_id")
     arrivals.write.parquet(landing)
-    written = spark.read.schema(feed.schema).parquet(landing).inputFiles()
-    return stream_deliveries(spark, landing, math.ceil(len(written) / batches))
+    written = filesystem.count(spark, f"{landing}/*.parquet")
+    return stream_deliveries(spark, landing, math.ceil(written / batches))
 
 
 def arrival_batches(feed: DataFrame, batches: int) -> list[DataFrame]:

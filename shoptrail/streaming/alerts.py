@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail import filesystem
-from shoptrail.functions.events import is_positive_finite, known, product_bucket
-from shoptrail.sinks.tables import PartitionedTable, replace_table
-from shoptrail.streaming.job import StreamJob
+from shoptrail.functions.events import is_positive_finite, known
+from shoptrail.sinks.layers import LayeredTable
+from shoptrail.sinks.tables import replace_table
+from shoptrail.streaming.job import StreamJob, layering
 
 
 def _priced(events: DataFrame) -> DataFrame:
@@ -17,21 +18,21 @@ def _priced(events: DataFrame) -> DataFrame:
 class RecordLowPrices(StreamJob):
     """One alert per product and delivered price below the product's lowest price in ``history``."""
 
-    ALERT = ("product_id", "price", "previous_low", "bucket")
+    ALERT = ("product_id", "price", "previous_low")
     COLUMNS = (
         "product_id BIGINT, price DOUBLE, previous_low DOUBLE, first_received_at TIMESTAMP, "
-        "delivery_count BIGINT, bucket INT"
+        "delivery_count BIGINT"
     )
 
     def __init__(self, spark: SparkSession, output: str, progress: str, history: DataFrame):
         super().__init__(spark, output, progress)
         self._history = history
-        self._table = PartitionedTable(spark, output, self.COLUMNS, partition="bucket")
+        self._table = LayeredTable(spark, output, self.COLUMNS, self._add_up)
 
     def writers(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
         lows = self._previous_lows()
 
-        def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        def alerts(batch: DataFrame) -> DataFrame:
             sightings = (
                 _priced(batch)
                 .groupBy("product_id", "price")
@@ -40,17 +41,12 @@ class RecordLowPrices(StreamJob):
                     F.count("*").alias("delivery_count"),
                 )
             )
-            alerts = (
-                sightings.join(lows, "product_id")
-                .filter(F.col("price") < F.col("previous_low"))
-                .withColumn("bucket", product_bucket())
-            )
-            self._table.upsert(alerts, batch_id, self._add_up)
+            return sightings.join(lows, "product_id").filter(F.col("price") < F.col("previous_low"))
 
-        return {"alerts": deliveries.writeStream.foreachBatch(raise_alerts)}
+        return {"alerts": layering(deliveries, self._table, alerts)}
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
     def _previous_lows(self) -> DataFrame:
         """The lows are fixed at the first start, so batches and restarts never read the history."""

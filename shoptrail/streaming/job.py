@@ -4,13 +4,16 @@ Deliveries can be days late and none may be lost, so no job sets a watermark. St
 as long as the job does, and is kept on disk: in RocksDB, or in the job's own output table.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail import filesystem
 from shoptrail.session import overriding, unset_settings
+from shoptrail.sinks.layers import LayeredTable
 from shoptrail.sinks.tables import PartitionedTable
 
 STATE_SETTINGS = {
@@ -36,6 +39,13 @@ def upserting(
     )
 
 
+def layering(
+    rows: DataFrame, table: LayeredTable, summarize: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Add what ``summarize`` makes of each batch to ``table``. A replayed batch is added once."""
+    return rows.writeStream.foreachBatch(lambda batch, number: table.add(summarize(batch), number))
+
+
 class StreamJob(ABC):
     """A job that keeps ``output`` current and resumes from what it noted in ``progress``."""
 
@@ -65,6 +75,7 @@ class StreamJob(ABC):
         settings = unset_settings(self.spark, STATE_SETTINGS | cores)
         if partitions:
             settings[PARTITIONS] = str(partitions)
+        self._claim_output()
         writers = self.writers(deliveries)
         # A query copies the session's settings as it starts.
         with overriding(self.spark, settings):
@@ -84,3 +95,19 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+
+    def _claim_output(self) -> None:
+        """Tie the two folders together by an id, since batch numbers mean nothing in another pair.
+
+        New progress would have its batches taken for replays, and a new output would lack those
+        that the progress calls done.
+        """
+        folders = (f"{self.progress}/_stream", f"{self.output}/_stream")
+        own, claimed = (filesystem.child_names(self.spark, folder) for folder in folders)
+        has_run = filesystem.exists(self.spark, f"{self.progress}/*/offsets/*")
+        is_in_use = filesystem.exists(self.spark, f"{self.output}/*")
+        if (own != claimed) if claimed else (has_run != is_in_use):
+            raise ValueError(f"{self.output} is not the output of the stream in {self.progress}.")
+        stream_id = own[0] if own else uuid.uuid4().hex
+        for folder in folders:
+            filesystem.touch(self.spark, f"{folder}/{stream_id}")

@@ -1,7 +1,7 @@
 """Streams that relate a user's events to each other, in whatever order they arrive.
 
-Their state is their output table, laid out so that each day's folder can be updated by itself. A
-batch rewrites only the days on which its events happened.
+Their state is their output, a layered table. A batch relates its own events and writes only these.
+They meet those of other batches when layers are merged, and when the table is read.
 """
 
 from pyspark.sql import DataFrame
@@ -9,81 +9,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.sessions import VISIT_GAP, VISIT_TOTALS, activity_spans
-from shoptrail.functions.clock import HOUR, day_text, shifted, utc_date_text, utc_day
+from shoptrail.functions.clock import HOUR
 from shoptrail.functions.events import CART, PURCHASE, is_type, known
 from shoptrail.operators.sequences import merge_spans, with_first_match
-from shoptrail.sinks.tables import PartitionedTable
-from shoptrail.streaming.job import StreamJob, upserting
+from shoptrail.sinks.layers import LayeredTable
+from shoptrail.streaming.job import StreamJob, layering
 
 
 class UserVisits(StreamJob):
-    """Each user's visits, cut at pauses of over 30 minutes. A late event can join two of them.
-
-    A visit that crosses midnight is stored as one piece per day, and joined when it is read.
-    """
+    """Each user's visits, cut at pauses of over 30 minutes. A late event can join two of them."""
 
     COLUMNS = (
         "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, event_count BIGINT, "
-        "purchase_count BIGINT, event_date STRING"
+        "purchase_count BIGINT"
     )
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.output, self.COLUMNS)
+    def _table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.output, self.COLUMNS, self._join)
 
     def writers(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"visits": deliveries.writeStream.foreachBatch(self._extend)}
+        def visits(batch: DataFrame) -> DataFrame:
+            return self._join(activity_spans(batch))
 
-    def read(self) -> DataFrame:
-        return merge_spans(self._table.read(), ["user_id"], VISIT_GAP, VISIT_TOTALS).drop("span_no")
+        return {"visits": layering(deliveries, self._table, visits)}
 
-    def _extend(self, batch: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(batch).withColumn("event_date", utc_date_text("started_at"))
-        self._table.upsert(spans, batch_id, self._join_within_days)
+    def read(self) -> DataFrame:
+        return self._table.read()
 
     @staticmethod
-    def _join_within_days(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["user_id", "event_date"], VISIT_GAP, VISIT_TOTALS)
+    def _join(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["user_id"], VISIT_GAP, VISIT_TOTALS).drop("span_no")
 
 
 class CartConversions(StreamJob):
     """Each delivered cart event with the user's first purchase of the product within an hour.
 
-    Purchases are stored beside the carts, since they may arrive first. One from the first hour of
-    a day is also filed under the day before, whose last carts it can serve.
+    Purchases are stored beside the carts, since they may arrive first.
     """
 
     WITHIN_SECONDS = HOUR
+    PAIR = ("user_id", "product_id")
     COLUMNS = (
         "delivery_id BIGINT, event_type STRING, user_id BIGINT, product_id BIGINT, "
-        "event_time TIMESTAMP, purchased_at TIMESTAMP, event_date STRING"
+        "event_time TIMESTAMP, purchased_at TIMESTAMP"
     )
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.output, self.COLUMNS)
+    def _table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.output, self.COLUMNS, self._match)
 
     def writers(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
-        needed = ("user_id", "product_id", "event_time")
-        earliest_cart = shifted("event_time", -self.WITHIN_SECONDS)
-        first_day = F.when(is_type(PURCHASE), utc_day(earliest_cart)).otherwise(utc_day())
-        filed = (
-            deliveries.filter(is_type(CART, PURCHASE) & known(*needed))
-            .withColumn("day", F.explode(F.sequence(first_day, utc_day())))
-            .select("delivery_id", "event_type", *needed, day_text("day").alias("event_date"))
-        )
-        return {"carts": upserting(filed, self._table, self._match)}
+        used = deliveries.filter(is_type(CART, PURCHASE) & known(*self.PAIR, "event_time"))
+        used = used.select("delivery_id", "event_type", *self.PAIR, "event_time")
+        return {"carts": layering(used, self._table, self._match)}
 
     def read(self) -> DataFrame:
         carted_at = F.col("event_time").alias("carted_at")
         carts = self._table.read().filter(is_type(CART))
-        return carts.select("delivery_id", "user_id", "product_id", carted_at, "purchased_at")
+        return carts.select("delivery_id", *self.PAIR, carted_at, "purchased_at")
 
     def _match(self, rows: DataFrame) -> DataFrame:
         carts = rows.filter(is_type(CART)).drop("purchased_at")
-        purchases = rows.filter(is_type(PURCHASE))
-        keys = ["event_date", "user_id", "product_id"]
+        purchases = rows.filter(is_type(PURCHASE)).select("event_type", *self.PAIR, "event_time")
         matched = with_first_match(
-            carts, purchases, keys, "event_time", self.WITHIN_SECONDS, "purchased_at"
+            carts, purchases, self.PAIR, "event_time", self.WITHIN_SECONDS, "purchased_at"
         )
-        return matched.unionByName(purchases)
+        return matched.unionByName(purchases.distinct(), allowMissingColumns=True)

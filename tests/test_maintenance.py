@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import catalog, filesystem, schema
 from shoptrail.maintenance.event_tables import DayFolders, MergedEvents, sample_by_user
 from shoptrail.maintenance.summaries import DailyCounts, ProductCatalog
+from shoptrail.sinks import layers
 from shoptrail.sinks.tables import PartitionedTable
 from shoptrail.sources.tables import with_parsed_time
 from tests.comparing import ask_duckdb, assert_rows, rows_of
@@ -72,22 +74,60 @@ def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, tm
     [(filesystem, "touch"), (PartitionedTable, "replace_partitions"), (filesystem, "touch", 2)],
     ids=["while_staging", "before_replacing", "after_replacing"],
 )
-def test_a_batch_counts_once_wherever_it_is_stopped(spark, tmp_path, stop):
-    counts = DailyCounts(spark, str(tmp_path))
-    counts.build(frame(spark, [event(FIRST), event(SECOND)]))
+def test_an_upsert_counts_once_wherever_it_is_stopped(spark, tmp_path, stop):
+    summary = DailyCounts(spark, str(tmp_path))
+    counts = PartitionedTable(spark, str(tmp_path), summary.COLUMNS)
+    counts.replace(summary.summarize(frame(spark, [event(FIRST), event(SECOND)])))
     first_day = files_below(tmp_path / "event_date=2023-10-01")
-    batch = frame(spark, [event(SECOND), event(None, None, product_id=None)])
+    batch = summary.summarize(frame(spark, [event(SECOND), event(None, None, product_id=None)]))
 
     with stopping(*stop):
-        counts.apply(batch, "monday")
-    counts.apply(batch, "monday")
-    counts.apply(batch, "monday")
+        counts.upsert(batch, "monday", summary.combine)
+    counts.upsert(batch, "monday", summary.combine)
+    counts.upsert(batch, "monday", summary.combine)
 
     expected = [("2023-10-01", "view", 1, 1), ("2023-10-02", "view", 1, 2), (None, None, None, 1)]
     assert_rows(counts.read(), expected)
     assert first_day and files_below(tmp_path / "event_date=2023-10-01") == first_day
 
 
+def test_batches_count_once_through_stops_repeats_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "LAYERS_PER_MERGE", 2)
+    counts, batch = DailyCounts(spark, str(tmp_path)), frame(spark, [event(FIRST)])
+    counts.build(batch)
+    for number in range(1, 6):
+        with stopping(filesystem, "touch"):
+            counts.apply(batch, number)
+        assert_rows(counts.read(), [("2023-10-01", "view", 1, number)])
+        counts.apply(batch, number)
+    counts.apply(batch, 2)
+    assert_rows(counts.read(), [("2023-10-01", "view", 1, 6)])
+
+    counts.build(batch)
+    counts.apply(batch, 2)
+    assert_rows(counts.read(), [("2023-10-01", "view", 1, 2)])
+
+
+def test_a_batch_name_cannot_be_used_for_other_events(spark, tmp_path):
+    counts = DailyCounts(spark, str(tmp_path))
+    counts.apply(frame(spark, [event(FIRST)]), "latest")
+    with pytest.raises(ValueError, match="already has a batch 'latest' with other rows"):
+        counts.apply(frame(spark, [event(SECOND)]), "latest")
+
+
+@pytest.mark.parametrize("kind", [DailyCounts, ProductCatalog])
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, kind):
+    summary = kind(spark, str(tmp_path))
+    summary.build(frame(spark, [event(FIRST, product_id=product) for product in range(20_000)]))
+    built = files_below(tmp_path)
+
+    summary.apply(frame(spark, [event(FIRST, product_id=product) for product in range(10)]), 1)
+
+    written = files_below(tmp_path).items() - built.items()
+    assert sum(pq.read_metadata(path).num_rows for path, _ in written) == 10
+    assert summary.read().count() == 20_000
+
+
 def test_a_late_event_fills_gaps_but_undoes_nothing_newer(spark, tmp_path):
     products = ProductCatalog(spark, str(tmp_path))
     products.build(frame(spark, [event(SECOND, brand=None, price=20.0)]))

@@ -6,7 +6,8 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail import catalog, filesystem, schema
+from shoptrail import catalog, schema
+from shoptrail.sinks.layers import LayeredTable
 from shoptrail.sources.feed import stream_deliveries
 from shoptrail.sources.tables import shop_events
 from shoptrail.streaming.alerts import RecordLowPrices
@@ -16,7 +17,7 @@ from shoptrail.streaming.journeys import CartConversions, UserVisits
 from shoptrail.streaming.rankings import Leaderboards, TrendingProducts
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.interruptions import files_below, stopping
-from tests.made_up import NAN, at, delivery, write_parquet
+from tests.made_up import NAN, at, delivery, event, frame, write_parquet
 
 JOBS = {
     "stream_ingest_events": TypedDeliveries,
@@ -70,11 +71,38 @@ def test_a_restart_that_replays_a_batch_loses_and_doubles_nothing(
 def test_a_late_event_joins_two_visits_even_after_a_failure(run):
     early, late = "2023-11-01 23:20:00", "2023-11-02 00:20:00"
     assert run(UserVisits, delivery(1, early), delivery(2, late)).read().count() == 2
-    with stopping(filesystem, "touch", at_call=2):
+    with stopping(LayeredTable, "_checksum"):
         run(UserVisits, delivery(3, "2023-11-01 23:50:00", "purchase", delay=900_000))
     assert_rows(run(UserVisits).read(), [(1, at(early), at(late), 3, 1)])
 
 
+@pytest.mark.parametrize("make_job", [UserVisits, CartConversions, RecordLowPrices])
+def test_a_small_batch_writes_only_its_own_rows(spark, run, tmp_path, make_job):
+    def carts(numbers: range) -> list[dict]:
+        time = "2023-11-01 10:00:00"
+        return [delivery(n, time, "cart", user_id=n % 5000, price=1.0 + n % 5000) for n in numbers]
+
+    if make_job is RecordLowPrices:
+        make_job = partial(RecordLowPrices, history=frame(spark, [event(price=1e6)]))
+    run(make_job, *carts(range(5000)))
+    before = files_below(tmp_path / "output")
+
+    run(make_job, *carts(range(5000, 5010)))
+
+    written = files_below(tmp_path / "output").items() - before.items()
+    assert sum(pq.read_metadata(path).num_rows for path, _ in written) == 10
+
+
+@pytest.mark.parametrize("make_job", [UserVisits, DistinctEvents])
+def test_an_output_and_its_progress_cannot_be_parted(spark, run, tmp_path, make_job):
+    job = run(make_job, delivery(1, "2023-11-01 10:00:00"))
+    deliveries, other = stream_deliveries(spark, str(tmp_path / "landing")), str(tmp_path / "other")
+    for folders in ((job.output, other), (other, job.progress)):
+        with pytest.raises(ValueError, match="is not the output of the stream"):
+            make_job(spark, *folders).run(deliveries)
+    assert job.read().count() == 1
+
+
 def test_a_late_purchase_rewrites_only_its_own_day(run, tmp_path):
     days = ("2023-11-01", "2023-11-02")
     first, second = (delivery(1, f"{day} 10:00:00", "purchase") for day in days)
