@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from shoptrail import catalog, schema, session
+from shoptrail import catalog, filesystem, schema, session
 from shoptrail.ingest import conversion, new_files, validation
-from shoptrail.maintenance import event_tables, summaries
+from shoptrail.maintenance import event_tables, rewrites, summaries
 from shoptrail.operators.reshaping import rounded
 from shoptrail.plans import publishing
 from shoptrail.sinks.tables import replace_table
@@ -40,10 +41,18 @@ STREAMS = {
     "cart-conversions": journeys.CartConversions,
 }
 
+# Reading a stream's result takes neither its progress nor its inputs.
+READABLE = {
+    **KEPT_TABLES,
+    **{kind: partial(job, progress=None) for kind, job in STREAMS.items()},
+    "price-alerts": partial(alerts.RecordLowPrices, progress=None, history=None),
+}
+
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert raw CSV exports to a Parquet event table."""
-    stored = conversion.convert_exports(spark, args.input, args.output, args.files)
+    layout = (args.files, args.bytes_per_file)
+    stored = conversion.convert_exports(spark, args.input, args.output, *layout)
     print(f"{stored} events stored in {args.output}")
 
 
@@ -74,7 +83,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_and_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from raw exports to the five reports; a restart reuses a finished ingest."""
-    conversion.exports_to_reports(spark, args.input, args.table, args.results, args.files)
+    layout = (args.files, args.bytes_per_file)
+    conversion.exports_to_reports(spark, args.input, args.table, args.results, *layout)
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +110,19 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
         table.add(deliveries)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy an event table into a few even files, in order of product and time."""
+    done = rewrites.compact(spark, args.input, args.output, args.files)
+    print(f"{done.rows} events copied from {done.files_before} files into {done.files_after}")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy an event table without the ids and session tokens of long-inactive users."""
+    done = rewrites.erase_inactive_users(spark, args.input, args.output, args.days)
+    print(f"{done.users} users and {done.sessions} sessions erased from {done.rows} events")
+    print(f"{args.input} still holds them until you drop it")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the deliveries that land in a folder."""
     job = STREAMS[args.kind](spark, args.output, args.progress)
@@ -113,6 +136,13 @@ def _watch_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(stream_deliveries(spark, args.input, args.files_per_batch), args.every, args.partitions)
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a maintained table or a stream's result, as it stands, as plain Parquet."""
+    if filesystem.is_within(spark, args.table, args.output):
+        raise ValueError(f"Replacing {args.output} would destroy the table at {args.table}.")
+    replace_table(READABLE[args.kind](spark, args.table).read(), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a data folder, and store or show its result."""
     result = catalog.queries()[args.name](spark, args.data, **dict(args.option))
@@ -147,7 +177,8 @@ def build_parser() -> argparse.ArgumentParser:
         command("ingest", _ingest, input=raw, output=stored),
         command("ingest-and-report", _ingest_and_report, input=raw, table=stored, results=results),
     ):
-        converting.add_argument("--files", type=int, help="Parquet files (16; more above 4 GB)")
+        converting.add_argument("--files", type=int, help="Parquet files (16)")
+        converting.add_argument("--bytes-per-file", type=int, help="of the input; adds files")
     command("ingest-new", _ingest_new, input="landing folder", output=stored)
     command("ingest-strict", _ingest_strict, input=raw, output=stored, quarantine="faulty lines")
     command("audit", _audit, input=raw, output="Parquet table of the findings")
@@ -165,6 +196,11 @@ def build_parser() -> argparse.ArgumentParser:
     for keeping in (build, apply):
         keeping.add_argument("kind", choices=KEPT_TABLES)
 
+    compact = command("compact", _compact, input=stored, output="its new version")
+    compact.add_argument("--files", type=int, default=rewrites.COMPACT_FILES, help="at most (16)")
+    erase = command("erase-inactive", _erase, input=stored, output="its new version")
+    erase.add_argument("--days", type=float, default=rewrites.RETENTION_DAYS, help="retention (14)")
+
     folders = {"input": "landing folder", "output": "result table", "progress": "restart state"}
     stream = command("stream", _stream, **folders)
     stream.add_argument("kind", choices=STREAMS)
@@ -173,6 +209,9 @@ def build_parser() -> argparse.ArgumentParser:
         streaming.add_argument("--files-per-batch", type=int)
         streaming.add_argument("--partitions", type=int, help="of the state; fixed at first start")
 
+    snapshot = command("snapshot", _snapshot, table="table or stream output", output="its copy")
+    snapshot.add_argument("kind", choices=READABLE)
+
     query = command("query", _query, data="folder that holds <table>.parquet")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--output", metavar="PATH", help="Parquet table for the whole result")

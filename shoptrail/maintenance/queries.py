@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
+from shoptrail.functions.clock import HOUR, time_slice
 from shoptrail.functions.events import PURCHASE, count_of
-from shoptrail.maintenance import event_tables, health
+from shoptrail.maintenance import drift, event_tables, health, rewrites
 from shoptrail.maintenance.summaries import DailyCounts, ProductCatalog, Summary
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.feed import arrival_batches
-from shoptrail.sources.tables import event_feed, shop_events, with_parsed_time
+from shoptrail.sources.tables import event_feed, read_events, shop_events, with_parsed_time
 
 FEED_BATCHES = 2
 
@@ -34,6 +35,11 @@ def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.feed_lateness(event_feed(spark, data_dir))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered day's values depart from the history, to catch tracking changes."""
+    return drift.feed_drift(shop_events(spark, data_dir), event_feed(spark, data_dir))
+
+
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events without double-logged rows, noting how often each came."""
     distinct = event_tables.deduplicate(shop_events(spark, data_dir))
@@ -63,6 +69,27 @@ def backfill_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.changes()
 
 
+def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored events and the feed's hourly files as 16 even files in product order."""
+    feed = with_parsed_time(event_feed(spark, data_dir))
+    hourly = feed.withColumn("hour", time_slice("received_at", HOUR)).hint("rebalance", "hour")
+    events = shop_events(spark, data_dir).unionByName(hourly, allowMissingColumns=True)
+    compacted = scratch.new_folder(spark, "compacted-events")
+    with scratch.temporary_folder(spark, "scattered-events") as scattered:
+        events.drop("delivery_id", "received_at").write.parquet(scattered, partitionBy="hour")
+        rewrites.compact(spark, scattered, compacted)
+    return rewrites.read_with_file_numbers(spark, compacted)
+
+
+def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the ids and session tokens of users idle for 14 days from a copy of the events."""
+    erased = scratch.new_folder(spark, "erased-events")
+    with scratch.temporary_folder(spark, "stored-events") as stored:
+        shop_events(spark, data_dir).write.parquet(stored)
+        rewrites.erase_inactive_users(spark, stored, erased)
+    return read_events(spark, erased)
+
+
 def _catch_up(summary: Summary, spark: SparkSession, data_dir: str) -> DataFrame:
     summary.build(shop_events(spark, data_dir))
     for number, batch in enumerate(arrival_batches(event_feed(spark, data_dir), FEED_BATCHES)):

@@ -55,15 +55,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows that are needed only inside a ``with`` block."""
-    folder = _own_folder(frame.sparkSession, purpose)
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like :func:`new_folder`, for files that are needed only inside a ``with`` block."""
+    folder = _own_folder(spark, purpose)
     try:
-        yield _write_and_read(frame, folder.path)
+        yield folder.path
     finally:
         folder.remove()
 
 
+@contextmanager
+def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only inside a ``with`` block."""
+    with temporary_folder(frame.sparkSession, purpose) as path:
+        yield _write_and_read(frame, path)
+
+
 class LoopState:
     """The table that an iterative job carries along; only its latest version takes up space."""
 

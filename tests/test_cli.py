@@ -53,13 +53,28 @@ def test_tables_follow_deliveries_in_batches_and_streams(spark, run, tmp_path):
     run("apply daily-counts --input ~/feed/ --table ~/counts")
     run("stream deliveries --input ~/feed --output ~/typed --progress ~/progress")
     run("watch-prices --history ~/events --input ~/feed --output ~/alerts --progress ~/watched")
+    run("snapshot daily-counts --table ~/counts --output ~/counts_now")
+    run("snapshot price-alerts --table ~/alerts --output ~/alerts_now")
 
     def column(table: str, name: str):
         return spark.read.parquet(str(tmp_path / table)).select(name)
 
-    assert_rows(column("counts", "event_count"), [(2,)])
+    assert_rows(column("counts_now", "event_count"), [(2,)])
     assert_rows(column("typed", "delivery_id"), [(1,)])
-    assert_rows(column("alerts", "previous_low"), [(10.0,)])
+    assert_rows(column("alerts_now", "previous_low"), [(10.0,)])
+
+    write_parquet(tmp_path / "feed" / "b.parquet", [bargain], schema.RAW_DELIVERIES)
+    with pytest.raises(ValueError, match="with other rows"):
+        run("apply daily-counts --input ~/feed --table ~/counts")
+
+
+def test_a_table_is_compacted_and_then_erased(spark, run, tmp_path, capsys):
+    for user, day in enumerate(("2023-10-01", "2023-10-03")):
+        write_parquet(tmp_path / "a" / f"{day}.parquet", [event(day, user_id=user)], schema.EVENTS)
+    run("compact --input ~/a --output ~/b --files 1")
+    run("erase-inactive --input ~/b --output ~/c --days 1")
+    assert "2 events copied from 2 files into 1\n1 users and 1 sessions" in capsys.readouterr().out
+    assert_rows(spark.read.parquet(str(tmp_path / "c")).select("user_id"), [(None,), (1,)])
 
 
 def test_a_named_query_takes_options(spark, run, tmp_path):
