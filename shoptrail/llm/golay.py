@@ -10,7 +10,7 @@ A fingerprint is cut into three segments. If two fingerprints differ in at most
   that segment and a codeword near the next; or
 - each segment differs in exactly one bit, so they share a key made of three codewords.
 
-That makes about 48 keys a fingerprint, and under one unrelated pair in ten million shares a key.
+That makes about 33 keys a fingerprint, and under one unrelated pair in ten million shares a key.
 """
 
 from itertools import combinations
@@ -69,12 +69,13 @@ def fuzzy_keys(fingerprints: np.ndarray) -> pa.ListArray:
     nearby = [nearby_codewords(segment) for segment in segments]
     tables = [_extended(segments[at - 1][:, None], nearby[at]) for at in range(3)]
     tables = [keys | (number << _TABLE_SHIFT) for number, keys in enumerate(tables)]
-    # Of two segments one bit apart, one has even weight. It need only name its own codeword, since
-    # that is near the other. Flipping all three parities also keeps their differences.
+    # Of two segments one bit apart, one need only name its own codeword, since that is near the
+    # other. All three parities differ then: the first shares out the roles, and their differences,
+    # being equal, join the key.
     odd = [np.bitwise_count(segment).astype(np.int64) & 1 for segment in segments]
     triples = (4 | (odd[0] ^ odd[1]) << 1 | (odd[1] ^ odd[2]))[:, None]
-    for is_odd, indices in zip(odd, nearby):
-        is_needed = (is_odd[:, None] == 1) | (np.arange(_MOST_NEARBY) == 0)
+    for names_all, indices in zip((odd[0] == 1, odd[0] == 1, odd[0] == 0), nearby):
+        is_needed = names_all[:, None] | (np.arange(_MOST_NEARBY) == 0)
         triples = _extended(triples, np.where(is_needed, indices, -1))
     keys = np.hstack([*tables, triples])
     return as_lists(keys[keys >= 0], bounds_of((keys >= 0).sum(axis=1)))

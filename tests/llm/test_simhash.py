@@ -30,7 +30,7 @@ def test_unrelated_fingerprints_hardly_ever_share_a_key():
     fingerprints = np.random.default_rng(1).integers(-(2**63), 2**63, 50_000)
     keys = golay.fuzzy_keys(fingerprints).flatten().to_numpy()
     _, sizes = np.unique(keys, return_counts=True)
-    assert len(keys) < 50 * len(fingerprints)
+    assert len(keys) < 34 * len(fingerprints)
     assert (sizes * (sizes - 1)).sum() < 1e-7 * len(fingerprints) ** 2
 
 
