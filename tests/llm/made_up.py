@@ -42,8 +42,8 @@ SYLLABLES = {
 
 def prose(chance: random.Random, words: int, language: str = "aa") -> str:
     """So many invented words of one of two unlike languages."""
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    lengths = [chance.randint(1, 4) for _ in range(words)]
+    return " ".join("".join(chance.choices(SYLLABLES[language], k=length)) for length in lengths)
 
 
 def edited(chance: random.Random, text: str, edits: int = 1) -> str:

@@ -74,7 +74,7 @@ def odd_rows() -> list[tuple]:
     chance = random.Random(2)
     long = "\n".join(prose(chance, 100) for _ in range(3000))
     rows = [(at, text, "aa", "a.example", 1) for at, text in enumerate([*ODD_TEXTS, long])]
-    return rows + rows[:8] + [(None, None, None, None, None), (None, prose(chance, 30), *[None] * 3)]
+    return rows + rows[:8] + [(None, text, None, None, None) for text in (None, prose(chance, 30))]
 
 
 @pytest.fixture(scope="module")

@@ -68,5 +68,5 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 
 
 def test_most_documents_of_a_corpus_come_out_once(spark, small_corpus):
-    ids = [row.doc_id for row in corpus_pipeline.run(spark, small_corpus).select("doc_id").collect()]
+    ids = corpus_pipeline.run(spark, small_corpus).select("doc_id").collect()
     assert 850 < len(set(ids)) == len(ids) < 950

@@ -48,7 +48,7 @@ def test_languages_cover_all_documents_and_pages(spark, small_corpus, texts):
 
 
 def test_licence_families(spark, small_corpus, texts):
-    found = dict(rows_of(queries.licence_families(spark, small_corpus).select("doc_id", "licences")))
+    found = dict(row[:2] for row in rows_of(queries.licence_families(spark, small_corpus)))
     assert found.keys() == texts.keys()
     assert {found[key] for key, text in texts.items() if "the MIT License" in text} == {"mit"}
 
