@@ -13,9 +13,9 @@ from shoptrail.functions.clock import MINUTE, day_text, monday_of, utc_day
 from shoptrail.functions.events import PURCHASE, count_of, is_type, known, price_cents
 from shoptrail.operators.calendar import calendar
 from shoptrail.operators.counting import row_count
-from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import with_rows_below
 from shoptrail.operators.sequences import with_trailing_sums
+from shoptrail.operators.skew import salted_lookup
 
 # So many ids take about 50 MB in each executor.
 MOST_BROADCAST_CRAWLERS = 1_000_000
@@ -132,4 +132,4 @@ def without_crawlers(events: DataFrame) -> DataFrame:
     flagged = scratch.materialize(crawlers(events).filter("is_crawler"), "crawlers")
     if flagged.count() <= MOST_BROADCAST_CRAWLERS:
         return events.join(F.broadcast(flagged), "user_id", "left_anti").select(*events.columns)
-    return lookup(events, flagged, ["user_id"], "left_anti")
+    return salted_lookup(events, flagged, ["user_id"], "left_anti")

@@ -15,6 +15,7 @@ from shoptrail import filesystem, schema, scratch
 from shoptrail.functions.clock import DAY, seconds_between
 from shoptrail.functions.events import known
 from shoptrail.operators.joins import likely_matches, lookup
+from shoptrail.operators.skew import stored_place
 from shoptrail.session import overriding
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.tables import read_events
@@ -65,8 +66,7 @@ def compact(spark: SparkSession, table: str, output: str, files: int = COMPACT_F
     Rows that tie are told apart by where they were stored, so even a flood of copies is divided.
     """
     order = ("product_id", "event_time")
-    stored_at = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    events = read_events(spark, table).withColumn("stored_at", stored_at)
+    events = read_events(spark, table).withColumn("stored_at", stored_place())
     ranges = events.repartitionByRange(files, *order, "stored_at").sortWithinPartitions(*order)
     with overriding(spark, _EVEN_RANGES):
         rows = _write_version(ranges.drop("stored_at"), table, output)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.counting import count_by
@@ -34,16 +34,29 @@ def per_key(rows: DataFrame, keys: Sequence[str], ordinary: Job, hot: Job) -> Da
     return ordinary(rows.filter(~is_hot)).unionByName(hot(rows.filter(is_hot)))
 
 
-def salted_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner :func:`lookup` that spreads hot keys over tasks, even without adaptive execution.
+def salted_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread: Column | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that spreads hot keys over tasks, even without adaptive execution.
 
-    The rows of a hot key are salted by their values, so copies should be collapsed beforehand.
-    Its facts are repeated only for the salts that occur. Both frames are read more than once.
+    The rows of a hot key are salted by ``spread``, or else by all their values, in which case
+    copies should be collapsed beforehand. Its facts are repeated only for the salts that occur.
+    Both frames are read more than once.
     """
+    salt = F.pmod(F.xxhash64(*rows.columns) if spread is None else spread, F.lit(SALTS))
 
     def by_salt(part: DataFrame) -> DataFrame:
-        salted = part.withColumn("_salt", F.pmod(F.xxhash64(*part.columns), F.lit(SALTS)))
+        salted = part.withColumn("_salt", salt)
         copies = lookup(salted.select(*keys, "_salt").distinct(), facts, keys)
-        return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+        return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
-    return per_key(rows, keys, ordinary=lambda part: lookup(part, facts, keys), hot=by_salt)
+    return per_key(rows, keys, ordinary=lambda part: lookup(part, facts, keys, how), hot=by_salt)
+
+
+def stored_place() -> Column:
+    """A hash of where a row of a Parquet table is stored, which tells even copies apart."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
