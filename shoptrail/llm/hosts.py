@@ -1,8 +1,14 @@
-"""The parts of a web address by which documents are grouped."""
+"""The parts of a web address by which documents are grouped, and the way back from the groups."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import salted_lookup, stored_place
+
+LONGEST_HOST = 253
+MOST_BROADCAST_BYTES = 32 << 20
+
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*[^/?#:.])?"
 # A numeric address, or one label before the suffix. Under a country code, the suffix may have a
 # generic label of its own, as in co.uk.
@@ -14,8 +20,9 @@ def _part(text: Column, pattern: str) -> Column:
 
 
 def host_of(address: Column) -> Column:
-    """The host of a URL, in lower case. A bare name is its own host; a blank has none."""
-    return _part(F.lower(F.trim(address)), _HOST)
+    """The host of a URL in lower case, or a bare name itself; null if blank or too long."""
+    host = _part(F.lower(F.trim(address)), _HOST)
+    return F.when(F.length(host) <= LONGEST_HOST, host)
 
 
 def domain_of(host: Column) -> Column:
@@ -26,3 +33,14 @@ def domain_of(host: Column) -> Column:
 def suffix_of(host: Column) -> Column:
     """The top-level domain; null for a numeric address or a name without a dot."""
     return _part(host, r"\.([a-z][a-z0-9-]*)$")
+
+
+def with_host_facts(stored: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Each row of a stored table with the facts of its host or domain ``key``, or with nulls.
+
+    The facts are broadcast if they measure small. Otherwise the rows of a giant host are salted.
+    """
+    size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MOST_BROADCAST_BYTES:
+        return lookup(stored, F.broadcast(facts), [key], "left")
+    return salted_lookup(stored, facts, [key], "left", stored_place())

@@ -19,7 +19,7 @@ from shoptrail import scratch
 from shoptrail.llm.arrays import as_lists, bounds_of, group_sums, owners
 from shoptrail.llm.batches import computed_rows, with_computed
 from shoptrail.llm.columns import bind, packed, unpacked, whole_text
-from shoptrail.llm.hosts import domain_of, host_of, suffix_of
+from shoptrail.llm.hosts import domain_of, host_of, suffix_of, with_host_facts
 from shoptrail.llm.sampling import draw
 from shoptrail.llm.words import LETTERS, Words, folded
 from shoptrail.operators.joins import lookup, with_group_totals
@@ -224,7 +224,7 @@ def identify_languages(
     by_markup = F.array(*map(F.lit, confusion))[F.col("declared")]
     prior = F.zip_with(by_host, by_markup, lambda a, b: a * b)
     posterior = _scaled(F.zip_with(prior, "by_text", lambda a, b: a * b))
-    fused = lookup(evidence, hosts, ["host"], "left")
+    fused = with_host_facts(evidence, hosts, "host")
     fused = fused.withColumn("posterior", F.explode(F.array(posterior)))
 
     def likeliest(shares: str) -> Column:

@@ -21,6 +21,7 @@ from shoptrail.llm.batches import computed_rows, with_computed
 from shoptrail.llm.columns import bind, row_key, unused_name, whole_text
 from shoptrail.llm.perfect_hash import PerfectHash
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import stored_place
 
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3
@@ -167,8 +168,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     probes = scratch.materialize(probes.select("*", _shard_of(index.n_shards)), "line-probes")
     loads = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("salts"))
     loads = scratch.materialize(loads, "shard-loads")
-    stored_row = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    salted = lookup(probes.withColumn("salt", stored_row), loads, ["shard"])
+    salted = lookup(probes.withColumn("salt", stored_place()), loads, ["shard"])
     salted = salted.withColumn("salt", F.pmod("salt", "salts")).drop("salts")
     copies = lookup(index.shards, loads, ["shard"])
     copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import scratch
 from shoptrail.llm.columns import bind, packed, unpacked, whole_text
-from shoptrail.llm.hosts import domain_of, host_of
-from shoptrail.operators.joins import lookup
+from shoptrail.llm.hosts import domain_of, host_of, with_host_facts
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
@@ -165,6 +164,6 @@ def judge_quality(
         .when(verdict == "trusted", True)
         .otherwise(F.size("failed_rules") == 0)
     )
-    judged = lookup(judged, verdicts, ["domain"], "left").withColumn("kept", kept)
+    judged = with_host_facts(judged, verdicts, "domain").withColumn("kept", kept)
     reasons = ("failed_rules", "domain", "domain_failure_rate", "domain_verdict")
     return unpacked(judged, *MEASURES, "base_failed", "kept", *reasons)

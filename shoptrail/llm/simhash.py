@@ -20,7 +20,8 @@ from shoptrail.llm.batches import computed_rows, with_computed
 from shoptrail.llm.columns import packed, row_key, unpacked, unused_name, whole_text
 from shoptrail.llm.golay import GUARANTEED_DISTANCE, fuzzy_keys
 from shoptrail.llm.words import ALL_BUT_WHITE_SPACE, Words
-from shoptrail.operators.joins import lookup, with_group_totals
+from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import salted_lookup, stored_place
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -130,10 +131,10 @@ def group_near_duplicates(
     components = connected_components(nodes, fingerprint_links(distinct, max_distance))
     components = components.select("node", "component").toDF("fingerprint", "component_fingerprint")
     members = scratch.materialize(distinct.join(components, "fingerprint"), "fingerprint-groups")
-    smallest_id = F.min("first_id").alias("component_id")
-    named = with_group_totals(members, ["component_fingerprint"], smallest_id)
-    results = ("fingerprint", "component_fingerprint", "component_id")
-    return unpacked(lookup(rows, named, ["fingerprint"]), *results)
+    names = members.groupBy("component_fingerprint").agg(F.min("first_id").alias("component_id"))
+    named = salted_lookup(members, names, ["component_fingerprint"])
+    grouped = salted_lookup(rows, named, ["fingerprint"], spread=stored_place())
+    return unpacked(grouped, "fingerprint", "component_fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -108,6 +108,7 @@ def test_addresses_are_cut_into_host_domain_and_suffix(spark):
         "http://10.0.0.1/": ("10.0.0.1", "10.0.0.1", None),
         "crawl7": ("crawl7", "crawl7", None),
         " ": (None, None, None),
+        "a" * 300: (None, None, None),
         None: (None, None, None),
     }
     host = hosts.host_of(F.col("address"))

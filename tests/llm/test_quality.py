@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from shoptrail import scratch
-from shoptrail.llm import quality
+from shoptrail.llm import hosts, quality
+from shoptrail.operators import skew
 from tests.comparing import assert_rows, plan_of
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, prose
@@ -39,7 +40,10 @@ def test_base_rules_fail_below_20_words_and_above_30_percent_of_repeats(spark):
     assert_rows(judged.select("text", "base_failed", "kept"), expected)
 
 
-def test_a_domain_is_judged_by_its_shrunk_rate(spark, chance):
+@pytest.mark.parametrize("most_bytes", [10**6, 0], ids=["broadcast", "salted"])
+def test_a_domain_is_judged_by_its_shrunk_rate(spark, chance, monkeypatch, most_bytes):
+    monkeypatch.setattr(hosts, "MOST_BROADCAST_BYTES", most_bytes)
+    monkeypatch.setattr(skew, "MOST_ORDINARY_ROWS", 150)
     good = prose(chance, 40)
     junk = good.replace(" ", " | ")
     sizes = {f"shop{number}.com": (100 - number, number) for number in range(5, 25)}
@@ -54,7 +58,8 @@ def test_a_domain_is_judged_by_its_shrunk_rate(spark, chance):
     expected = [("spam.com", "rejected", good, False), ("spam.com", "rejected", junk, False)]
     expected += [("tiny.com", "ordinary", good, True), ("tiny.com", "ordinary", junk, False)]
     expected += [("careful.com", "trusted", good, True), ("careful.com", "trusted", junk, True)]
-    assert_rows(judged.select("domain", "domain_verdict", "text", "kept").distinct(), expected)
+    counted = judged.groupBy("domain", "domain_verdict", "text", "kept").count()
+    assert_rows(counted, [(*row, sizes[row[0]][row[2] == junk]) for row in expected])
 
 
 def test_the_prior_recovers_the_distribution_of_the_rates(spark):

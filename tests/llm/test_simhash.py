@@ -7,6 +7,7 @@ import pytest
 
 from shoptrail.graph.components import connected_components
 from shoptrail.llm import golay, simhash
+from shoptrail.operators import skew
 from tests.comparing import assert_rows
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose
@@ -52,7 +53,8 @@ def test_a_dense_cluster_gives_links_in_proportion_to_its_size(spark):
     assert simhash.fingerprint_links(cluster).count() < 20 * 4096
 
 
-def test_groups_equal_those_of_plain_fingerprints(spark, chance):
+def test_groups_equal_those_of_plain_fingerprints(spark, chance, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_ORDINARY_ROWS", 2)
     originals = [prose(chance, 400) for _ in range(6)]
     texts = [edited(chance, text, edits) for text in originals for edits in (0, 0, 1, 1, 2, 40)]
     texts += [*ODD_TEXTS, "a\tB", "a b c d"]
