@@ -6,13 +6,16 @@ lost executor costs part of one stage. All stages but the last return the column
 extra ones included, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail import scratch
+from shoptrail import scratch, session
 from shoptrail.llm import bpe, decontamination, language_id, line_dedup, simhash, tables
 from shoptrail.llm.byte_bpe import ByteBpe
 from shoptrail.llm.columns import packed, unpacked
+from shoptrail.sinks.tables import replace_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = state.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the cluster that ``spark-submit`` names, or else on this machine."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="Parquet table for the token ids")
+    args = parser.parse_args()
+    with session.tune(SparkSession.builder.appName("corpus pipeline").getOrCreate()) as spark:
+        print(f"{replace_table(run(spark, args.data), args.output).count()} documents encoded")
+
+
+if __name__ == "__main__":
+    main()
