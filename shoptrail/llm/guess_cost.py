@@ -5,6 +5,7 @@ bits, the base-2 logarithm of the guesses, so that those of consecutive segments
 """
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from math import inf, log2
@@ -122,15 +123,19 @@ def cheapest_guess(value: str, finder: ahocorasick.Automaton) -> tuple[float, li
     ending_at = defaultdict(list)
     for segment in patterns(value, finder):
         ending_at[segment.end].append(segment)
-    best, last, forced = [-SEGMENT_BITS], [None], Segment("brute", 0, 0, 0.0)
+    best, starts, kinds = array("d", [-SEGMENT_BITS]), array("q", [0]), [""]
+    forced = Segment("brute", 0, 0, 0.0)
     for at, character in enumerate(value):
         if best[at] < best[forced.start] + forced.bits:
             forced = Segment("brute", at, at, 0.0)
         forced = Segment("brute", forced.start, at + 1, forced.bits + character_bits(character))
-        last.append(min([forced, *ending_at.pop(at + 1, [])], key=lambda s: best[s.start] + s.bits))
-        best.append(best[last[-1].start] + last[-1].bits + SEGMENT_BITS)
+        last = min([forced, *ending_at.pop(at + 1, [])], key=lambda s: best[s.start] + s.bits)
+        best.append(best[last.start] + last.bits + SEGMENT_BITS)
+        starts.append(last.start)
+        kinds.append(last.kind)
     segments, end = [], len(value)
     while end:
-        segments.append(last[end])
-        end = last[end].start
+        start = starts[end]
+        segments.append(Segment(kinds[end], start, end, best[end] - best[start] - SEGMENT_BITS))
+        end = start
     return max(best[-1], 0.0), segments[::-1]
