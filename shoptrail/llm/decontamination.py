@@ -137,6 +137,7 @@ def find_contamination(
     A benchmark of over ``most_broadcast_bytes`` is broadcast in parts, with one scan for each.
     Null and empty texts have no words, a null ``item_id`` is reported as the empty string, and a
     repeated item once. Every row stays; the added columns replace any of the same name.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     items = benchmark.select(whole_text("item_id"), whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0]

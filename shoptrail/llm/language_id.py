@@ -208,6 +208,7 @@ def identify_languages(
     A text without letters, null included, is ``UNDETERMINED`` with confidence 0 and is not kept.
     Ties go to the first language by name. Every row stays, and a repeated row counts again for its
     host. The added columns replace any of the same name.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     names, size, nothing = F.lit(model.languages), len(model.languages), F.lit(None).cast("string")
     place = F.array_position(names, F.col(declared) if declared else nothing)

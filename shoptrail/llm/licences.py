@@ -224,6 +224,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, **options: str | float)
     ``options`` and the fields of a notice are those of :func:`find_licence_notices`. Null and empty
     texts have neither, and a tie with the unknown class is no notice. Every row stays; rows with
     one ``doc_id``, null included, are one document. The added columns replace any of the same name.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     notices = find_licence_notices(docs, model, **options)
     listed = F.sort_array(F.collect_set(F.struct(*notices.columns[1:]))).alias("notices")

@@ -196,6 +196,7 @@ def drop_shared_lines(
 
     Every row stays, also one that loses all its lines. A null or empty text is one empty line and
     is unchanged. A repeated row counts again, and a null ``doc_id`` is smaller than all others.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     if min_documents < 2:
         raise ValueError("A shared line is in two documents at least.")

@@ -148,6 +148,7 @@ def judge_quality(
     A null or empty text has no words and fails. A row without an address has no domain and is
     judged as on an ordinary one. Every row stays, and a repeated row counts again for its domain.
     The added columns replace any of the same name.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     domain = domain_of(host_of(F.col(address))).alias("domain")
     measured = docs.select(packed(docs, carry), domain, whole_text())

@@ -102,6 +102,7 @@ def find_secrets(docs: DataFrame, ranked_words: Sequence[str] = ()) -> DataFrame
 
     Null and empty texts have no secrets and are unchanged. Every row stays, repeated ones too, and
     the added columns replace any of the same name.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     dictionary = word_finder([*COMMON_PASSWORDS, *ranked_words])
     finder = docs.sparkSession.sparkContext.broadcast(dictionary)

@@ -90,6 +90,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     It is the length of what the ``tokenizers`` library gives for ``text`` with a unigram model of
     this vocabulary behind its Metaspace splitter, and with no normalizer: a word starts at each
     space, and the text gets a space in front unless it has one. Null and empty texts have none.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(_automaton(vocabulary))
     alphabet = frozenset(p.replace(WORD_MARK, " ") for p, _ in vocabulary.pieces if len(p) == 1)
