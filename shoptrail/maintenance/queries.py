@@ -73,10 +73,10 @@ def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored events and the feed's hourly files as 16 even files in product order."""
     feed = with_parsed_time(event_feed(spark, data_dir))
     hourly = feed.withColumn("hour", time_slice("received_at", HOUR)).hint("rebalance", "hour")
-    events = shop_events(spark, data_dir).unionByName(hourly, allowMissingColumns=True)
     compacted = scratch.new_folder(spark, "compacted-events")
     with scratch.temporary_folder(spark, "scattered-events") as scattered:
-        events.drop("delivery_id", "received_at").write.parquet(scattered, partitionBy="hour")
+        hourly.drop("delivery_id", "received_at").write.parquet(scattered, partitionBy="hour")
+        shop_events(spark, data_dir).write.parquet(f"{scattered}/hour=earlier")
         rewrites.compact(spark, scattered, compacted)
     return rewrites.read_with_file_numbers(spark, compacted)
 

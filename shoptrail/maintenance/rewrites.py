@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail import filesystem, schema, scratch
 from shoptrail.functions.clock import DAY, seconds_between
@@ -18,7 +19,7 @@ from shoptrail.operators.joins import likely_matches, lookup
 from shoptrail.operators.skew import stored_place
 from shoptrail.session import overriding
 from shoptrail.sinks.tables import replace_table
-from shoptrail.sources.tables import read_events
+from shoptrail.sources.tables import read_events, read_table
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,12 @@ class Erasure(NamedTuple):
     rows: int
 
 
+def _read_whole(spark: SparkSession, table: str) -> DataFrame:
+    """The events, with any further columns that their table has."""
+    further = spark.read.parquet(table).drop(*schema.EVENT_COLUMNS).schema
+    return read_table(spark, table, StructType([*schema.EVENTS, *further]))
+
+
 def _write_version(rows: DataFrame, table: str, output: str) -> int:
     """Write ``rows`` to ``output``, and fail unless they are as many as those of ``table``."""
     spark = rows.sparkSession
@@ -66,7 +73,7 @@ def compact(spark: SparkSession, table: str, output: str, files: int = COMPACT_F
     Rows that tie are told apart by where they were stored, so even a flood of copies is divided.
     """
     order = ("product_id", "event_time")
-    events = read_events(spark, table).withColumn("stored_at", stored_place())
+    events = _read_whole(spark, table).withColumn("stored_at", stored_place())
     ranges = events.repartitionByRange(files, *order, "stored_at").sortWithinPartitions(*order)
     with overriding(spark, _EVEN_RANGES):
         rows = _write_version(ranges.drop("stored_at"), table, output)
@@ -90,7 +97,7 @@ def erase_inactive_users(
     A session token that such a user had is erased from every row, since it would link the rows to
     another account. No row is lost, so counts by product, brand, category or day stay as they were.
     """
-    events = read_events(spark, table)
+    events = _read_whole(spark, table)
     idle = seconds_between(F.max("event_time"), events.agg(F.max("event_time")).scalar())
     by_user = events.filter(known("user_id")).groupBy("user_id").agg(idle.alias("idle"))
     inactive = by_user.filter(F.isnull("idle") | (F.col("idle") > retention_days * DAY))
@@ -109,7 +116,7 @@ def erase_inactive_users(
                     "user_session": F.when(F.isnull("by_session"), F.col("user_session")),
                 }
             )
-            rows = _write_version(erased.select(*schema.EVENT_COLUMNS), table, output)
+            rows = _write_version(erased.select(*events.columns), table, output)
             done = Erasure(users.count(), sessions.count(), rows and changed.get["rows"])
     log.info("Erased %d users and %d sessions from %d events", *done)
     return done

@@ -37,6 +37,14 @@ def test_compaction_changes_no_event(spark, awkward_shop):
     assert_rows(compacted.drop("file_no"), rows_of(shop_events(spark, awkward_shop).union(feed)))
 
 
+def test_further_columns_survive_both_rewrites(spark, tmp_path):
+    write_parquet(tmp_path / "a" / "shop=north" / "part-0.parquet", [event()], schema.EVENTS)
+    first, second, third = (str(tmp_path / name) for name in "abc")
+    rewrites.compact(spark, first, second)
+    rewrites.erase_inactive_users(spark, second, third)
+    assert_rows(spark.read.parquet(third), [(*event().values(), "north")])
+
+
 @pytest.mark.parametrize("output", ["", "/table", "/table/new"])
 def test_a_new_version_may_not_overlap_its_table(spark, tmp_path, output):
     write_parquet(tmp_path / "table" / "part-0.parquet", [event()], schema.EVENTS)
