@@ -66,16 +66,19 @@ def encode(
     chunk_bytes: int = CHUNK_BYTES,
     most_filter_words: int = MOST_FILTER_WORDS,
     carry: Sequence[str] | None = None,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns (default: all) of each row, with ``token_ids`` and ``n_tokens``.
 
     The ids are exactly those of the tokenizer on the whole ``text``, without added special tokens,
     truncation or padding. ``n_reused_chunks`` tells how many of its chunks came from the join.
+    ``with_decoded`` adds what :func:`decode` would, without sending the ids to Python again.
+
     Shared chunks are recognised by a broadcast Bloom filter of at most ``most_filter_words``; when
     that fills up, more unshared chunks take the join too, and none is encoded twice.
 
     A null or empty text has no tokens. Every row stays, repeated ones too, and the added columns
-    replace any of the same name.
+    replace any of the same name. A text of any length is read whole; an empty table gives no rows.
     """
     rows = docs.select(packed(docs, carry), whole_text())
     bloom_filter = docs.sparkSession.sparkContext.broadcast(
@@ -85,25 +88,33 @@ def encode(
     def divide(texts: pa.Array):
         return _divide(texts, chunk_bytes, bloom_filter.value)
 
+    outputs = {"n_reused_chunks": "int", "token_ids": "array<int>"}
+    if with_decoded:
+        outputs["decoded_text"] = "string"
+
+    def results(n_reused: pa.Array, ids: pa.ListArray):
+        return (n_reused, ids, codec.decode(ids)) if with_decoded else (n_reused, ids)
+
     def encode_unless_sharing(texts: pa.Array):
         counts = divide(texts)[1].value_lengths()
-        return counts, codec.unpack(codec.encode(pc.if_else(pc.equal(counts, 0), texts, "")))
+        unshared = pc.if_else(pc.equal(counts, 0), texts, "")
+        return results(counts, codec.unpack(codec.encode(unshared)))
 
-    outputs = "n_reused_chunks int, token_ids array<int>"
-    alone = with_computed(rows, ["text"], outputs, encode_unless_sharing)
+    schema = ", ".join(f"{name} {kind}" for name, kind in outputs.items())
+    alone = with_computed(rows, ["text"], schema, encode_unless_sharing)
     sharing = with_computed(rows, ["text"], "own array<string>, shared array<string>", divide)
     sharing = sharing.filter(F.size("shared") > 0).drop("text")
     sharing = sharing.withColumn("row_no", F.monotonically_increasing_id())
     assembled = with_computed(
         _with_reused_ids(scratch.materialize(sharing, "sharing-documents"), codec),
         ["own", "reused"],
-        outputs,
-        lambda own, reused: (reused.value_lengths(), _assemble(codec, own, reused)),
+        schema,
+        lambda own, reused: results(reused.value_lengths(), _assemble(codec, own, reused)),
     )
-    columns = ("carried", "token_ids", "n_reused_chunks")
+    columns = ("carried", *outputs)
     encoded = alone.filter("n_reused_chunks = 0").select(*columns).union(assembled.select(*columns))
     encoded = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return unpacked(encoded, "token_ids", "n_tokens", "n_reused_chunks")
+    return unpacked(encoded, *outputs, "n_tokens")
 
 
 def decode(encoded: DataFrame, codec: ByteBpe, ids: Column | str = "token_ids") -> DataFrame:

@@ -60,7 +60,7 @@ def test_a_shared_passage_is_encoded_once(spark, chance):
     codec.encode, passage = encode, prose(chance, 10_000)
     texts = [f"{number} {passage} {number}" for number in range(40)] + [prose(chance, 100)]
     rows = sorted(rows_of(bpe.encode(documents(spark, texts), codec, carry=["doc_id"])))
-    assert [reused > 50 for *_, reused in rows] == [True] * 40 + [False]
+    assert [reused > 50 for _, reused, *_ in rows] == [True] * 40 + [False]
     assert encoded_bytes.value < 3 * len(passage)
 
 
