@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail import scratch, session
 from shoptrail.llm import bpe, decontamination, language_id, line_dedup, simhash, tables
 from shoptrail.llm.byte_bpe import ByteBpe
-from shoptrail.llm.columns import packed, unpacked
+from shoptrail.llm.columns import packed, unpacked, whole_text
 from shoptrail.sinks.tables import replace_table
 
 
@@ -56,9 +56,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id, language and source with its token ids; none for a null or empty text."""
+    """Each row's id, language and source with its token ids, and whether they decode to its text.
+
+    A null or empty text has no tokens. Every row stays, repeated ones too.
+    """
     codec = ByteBpe(spark, tables.vocabulary_path(tables.BYTE_BPE_FILE))
-    return bpe.encode(docs, codec, carry=["doc_id", "lang", "source"]).drop("n_reused_chunks")
+    described = ["doc_id", "lang", "source"]
+    rows = docs.select(*described, "text", F.sha2(whole_text(), 256).alias("digest"))
+    encoded = bpe.encode(rows, codec, carry=[*described, "digest"], with_decoded=True)
+    round_trip_ok = (F.sha2("decoded_text", 256) == F.col("digest")).alias("round_trip_ok")
+    return encoded.select(*described, "token_ids", "n_tokens", round_trip_ok)
 
 
 STAGES = [
@@ -66,7 +73,7 @@ STAGES = [
     ("line_dedup", drop_shared_lines),
     ("simhash_near_dedup", drop_near_duplicates),
     ("benchmark_decontamination", drop_benchmark_leaks),
-    ("bpe_encoding", encode_tokens),
+    ("bpe_encoding_and_decoding", encode_tokens),
 ]
 
 
