@@ -57,13 +57,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, corpus,
     assert all(row.n_chars == len(row.text) for row in rows)
     assert all(row.lang == ("zz" if row.doc_id == 7 else "aa") for row in rows)
     assert {row[name] for row in rows for name in clashing} == {"mine"}
-    encoded = encode(spark, docs, folder).select("doc_id", "token_ids")
-    assert_rows(encoded, [(row.doc_id, tokenizer.encode(row.text).ids) for row in rows])
+    encoded = encode(spark, docs, folder).select("doc_id", "token_ids", "round_trip_ok")
+    assert_rows(encoded, [(row.doc_id, tokenizer.encode(row.text).ids, True) for row in rows])
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus_folder(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip_ok"]
     assert result.isEmpty()
 
 
