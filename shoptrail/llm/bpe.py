@@ -25,7 +25,7 @@ from shoptrail.llm.chunking import (
     shared_chunk_filter,
 )
 from shoptrail.llm.columns import packed, unpacked, whole_text
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.skew import salted_lookup
 
 
 def _divide(texts: pa.Array, chunk_bytes: int, bloom_filter: np.ndarray):
@@ -55,7 +55,8 @@ def _with_reused_ids(sharing: DataFrame, codec: ByteBpe) -> DataFrame:
     uses = sharing.select("row_no", F.posexplode("shared").alias("place", "chunk"))
     key, distinct = F.unhex(F.sha2("chunk", 256)).alias("key"), uses.select("chunk").distinct()
     encoded = with_computed(distinct, ["chunk"], "ids binary", lambda texts: [codec.encode(texts)])
-    found = lookup(uses.select("row_no", "place", key), encoded.select(key, "ids"), ["key"])
+    encoded = scratch.materialize(encoded.select(key, "ids"), "encoded-chunks")
+    found = salted_lookup(uses.select("row_no", "place", key), encoded, ["key"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids"))).ids.alias("reused")
     return sharing.drop("shared").join(found.groupBy("row_no").agg(in_order), "row_no")
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from shoptrail.llm import bpe, tables
 from shoptrail.llm.byte_bpe import ByteBpe
 from shoptrail.llm.chunking import chunks
+from shoptrail.operators import skew
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose
 from tests.made_up import table
@@ -48,7 +49,8 @@ def test_ids_are_the_tokenizers_and_decode_to_the_text(spark, codec, tokenizer,
     assert rows == [(at, ids[at], len(ids[at]), text or "") for at, text in enumerate(texts)]
 
 
-def test_a_shared_passage_is_encoded_once(spark, chance):
+def test_a_shared_passage_is_encoded_once_even_if_it_is_hot(spark, chance, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_ORDINARY_ROWS", 10)
     encoded_bytes = spark.sparkContext.accumulator(0)
     codec = ByteBpe(spark, tables.vocabulary_path(tables.BYTE_BPE_FILE))
     uncounted = ByteBpe(spark, tables.vocabulary_path(tables.BYTE_BPE_FILE))
