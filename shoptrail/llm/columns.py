@@ -12,8 +12,11 @@ def whole_text(name: str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """A short, never null join key that tells rows apart even where ``doc_id`` does not."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A short, never null join key that tells rows apart even where ``doc_id`` does not.
+
+    Its type survives being stored, or a join with a stored key would cast it and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

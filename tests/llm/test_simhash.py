@@ -1,5 +1,6 @@
 """SimHash groups against comparing all pairs, and the guarantee of the Golay-code keys."""
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from shoptrail.graph.components import connected_components
 from shoptrail.llm import golay, simhash
 from shoptrail.operators import skew
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose
 from tests.made_up import table
@@ -73,6 +74,14 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert_rows(kept, [(3, "A  b c"), (3, "other text"), (None, "no id at all"), (7, " ")])
 
 
+def test_texts_are_shuffled_once_to_drop_near_duplicates(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(simhash.drop_near_duplicates(documents(session, ["a", "b"])))
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[row_key#\d+, (first|doc_id)", plan)) == 1
+    assert not re.search(r"\) Exchange\nInput .*text#", plan)
+
+
 def test_a_distance_beyond_the_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="up to 3 bits"):
         simhash.fingerprint_links(spark.range(1).toDF("fingerprint"), max_distance=4)
