@@ -92,7 +92,10 @@ def fingerprint_links(
         keys = fuzzy_keys(fingerprints.to_numpy())
         return keys.flatten(), fingerprints.take(keys.value_parent_indices())
 
-    entries = computed_rows(distinct.select("fingerprint"), "key long, fingerprint long", keyed)
+    # The keys take fifty times the room of their fingerprints, whose own splits would be too few.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    entries = computed_rows(spread, "key long, fingerprint long", keyed)
     sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = scratch.materialize(sizes.filter(F.col("blocks") > 1), "crowded-keys")
     blocks = F.coalesce("blocks", F.lit(1))
@@ -122,6 +125,7 @@ def group_near_duplicates(
     ``fingerprint``, the group's smallest as ``component_fingerprint``, and its smallest ``doc_id``
     as ``component_id``, in place of columns of those names. Texts without words form one group.
     Every row stays, repeated ones too; ``component_id`` is null if all ids of a group are.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     rows = with_fingerprints(docs.select(packed(docs, carry), "doc_id", "text"), shingle_words)
     rows = scratch.materialize(rows.drop("text"), "fingerprints")
