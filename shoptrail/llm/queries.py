@@ -85,8 +85,8 @@ def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with byte-level BPE and decoded again."""
     codec = ByteBpe(spark, tables.vocabulary_path(tables.BYTE_BPE_FILE))
-    encoded = bpe.encode(tables.documents(spark, data_dir), codec, carry=["doc_id"])
-    return bpe.decode(encoded, codec).select(
+    docs = tables.documents(spark, data_dir)
+    return bpe.encode(docs, codec, carry=["doc_id"], with_decoded=True).select(
         "doc_id",
         "n_tokens",
         _list_digest(F.col("token_ids")).alias("ids_sha256"),
