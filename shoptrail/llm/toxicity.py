@@ -33,6 +33,8 @@ MOST_EXAMPLES = 30_000
 MOST_CUES = 20_000
 # A cue's G statistic must reach this value, which chance gives about once in 20,000 words.
 MIN_SIGNIFICANCE = 15.0
+# Among many examples even a slight lean is significant, so a cue must also multiply the odds.
+MIN_ODDS_RATIO = 4.0
 STEM_BYTES = 6
 RIDGE = 0.1
 # The log-odds of a sentence without cues, before any example is seen.
@@ -87,13 +89,14 @@ def _feature_counts(texts: pa.Array, toxic: pa.Array):
 
 
 def _find_cues(examples: DataFrame, toxic_share: float, min_significance: float) -> np.ndarray:
-    """The features that toxic documents have significantly more often than the others."""
+    """The features that toxic documents have much and significantly more often than others."""
     counts = computed_rows(examples, "cue long, seen long, toxic long", _feature_counts)
     counts = counts.groupBy("cue").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     seen, toxic = F.col("seen"), F.col("toxic")
     cells = ((toxic, seen * toxic_share), (seen - toxic, seen * (1 - toxic_share)))
     significance = 2 * sum(F.zeroifnull(found * F.log(found / due)) for found, due in cells)
-    cues = counts.filter((toxic > seen * toxic_share) & (significance >= min_significance))
+    is_strong = toxic * (1 - toxic_share) > MIN_ODDS_RATIO * (seen - toxic) * toxic_share
+    cues = counts.filter(is_strong & (significance >= min_significance))
     cues = cues.orderBy(significance.desc(), "cue").limit(MOST_CUES).toArrow()
     return np.sort(cues["cue"].to_numpy().view(np.uint64))
 
@@ -162,13 +165,13 @@ def train_toxicity_model(
     """Fit the model to the ``text`` of at most ``most_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored, and so are texts
-    without words. Spark counts the words and reduces the examples to their cues; only those come
-    to the submitting process. Without a toxic example, every score is zero.
+    without words, and copies count once. Spark counts the words and reduces the examples to their
+    cues; only those come to the submitting process. Without a toxic example, every score is zero.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     chosen = F.broadcast(bounded_sample(known, most_examples))
     labelled = docs.select("doc_id", whole_text()).join(chosen, "doc_id").select("text", "toxic")
-    with scratch.materialized(labelled, "toxicity-examples") as examples:
+    with scratch.materialized(labelled.distinct(), "toxicity-examples") as examples:
         total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         cues = _find_cues(examples, (toxic + 1) / (total + 2), min_significance)
         bags = _bags(examples, HashSet(cues))
@@ -188,6 +191,7 @@ def score_toxicity(
     that reaches it, each with ``start``, ``end`` (code points, end exclusive) and ``score``. A
     sentence ends with a line feed, or with a space after ``.``, ``!`` or ``?``. A text without
     words, null included, scores 0. Every row stays; the added columns replace any of their names.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     cues, weights, bias = HashSet(model.cues), model.weights, model.bias
 

@@ -59,11 +59,18 @@ def test_length_neither_hides_an_insult_nor_makes_a_text_toxic(spark, model, cha
 
 @pytest.mark.parametrize(("label", "is_toxic"), [(0, False), (None, False), (1, True)])
 def test_labels_of_one_kind_give_that_kind(spark, label, is_toxic):
-    docs = documents(spark, ["ba la"] * 9)
+    docs = documents(spark, [f"ba la {number}" for number in range(9)])
     model = train_toxicity_model(docs, table(spark, LABELS, [(n, label) for n in range(9)]))
     assert (scored(spark, model, ["lo bu"])[0].score >= 0.5) == is_toxic
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_cues(spark):
+    texts = examples() + ["harmless twerg"] * 100
+    labels = [(number, int(number % 4 == 0 or number >= 400)) for number in range(len(texts))]
+    model = train_toxicity_model(documents(spark, texts), table(spark, LABELS, labels))
+    assert scored(spark, model, ["harmless"])[0].score < 0.01
+
+
 def test_a_sample_is_whole_up_to_its_bound_and_never_larger(spark):
     assert bounded_sample(spark.range(500), 500).count() == 500
     assert 450 <= bounded_sample(spark.range(50_000), 500).count() <= 500
