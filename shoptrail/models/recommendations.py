@@ -6,7 +6,8 @@ fixed weight, which carries users of whom little is known.
 
 On a shelf, products score in the order of their popularity. A user who has seen ``n`` of them finds
 their best ``k`` unseen ones within the first ``n + k``. So the lists are exact although the work
-grows with the interactions, and not with users times products.
+grows with the interactions, and not with users times products. All users ask for the first places
+of a shelf, and many have seen its best seller, so those joins are salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from shoptrail.functions.events import known
 from shoptrail.operators.counting import count_by, largest_first, most_common
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_k_per_group, with_running_totals
+from shoptrail.operators.skew import salted_lookup
 
 # The whole shop weighs as much as this many seen products.
 SHOP_WEIGHT = 10
@@ -41,9 +43,9 @@ def recommend_products(events: DataFrame, cutoff: str, places: int = 10) -> Data
         .agg(usual_category, F.sum("users").alias("users")),
         "products",
     )
-    histories = seen.drop("category_id").join(products, "product_id")
+    histories = salted_lookup(seen.drop("category_id"), products, ["product_id"])
     tastes = count_by(_on_both_shelves(histories), "user_id", *SHELF, name="seen")
-    candidates = _candidates(tastes, products, places)
+    candidates = _candidates(scratch.materialize(tastes, "tastes"), products, places)
     unseen = candidates.join(seen, ["user_id", "product_id"], "left_anti")
     best = top_k_per_group(unseen, ["user_id"], largest_first("score", "product_id"), places)
     return best.select("user_id", "row_no", "product_id", "score")
@@ -65,13 +67,13 @@ def _candidates(tastes: DataFrame, products: DataFrame, places: int) -> DataFram
     score = users * (F.when(F.col("whole_shop"), 0.0).otherwise(from_taste) + from_shop)
     last_place = F.col("seen") + places
     floors = (
-        lookup(tastes.withColumn("place", last_place), shelves, [*SHELF, "place"])
+        salted_lookup(tastes.withColumn("place", last_place), shelves, [*SHELF, "place"])
         .groupBy("user_id")
         .agg(F.max(score).alias("floor"))
     )
-    wanted = _for_each_place(lookup(tastes, floors, ["user_id"], "left"), last_place)
+    floored = scratch.materialize(lookup(tastes, floors, ["user_id"], "left"), "floors")
     return (
-        lookup(wanted, shelves, [*SHELF, "place"])
+        salted_lookup(_for_each_place(floored, last_place), shelves, [*SHELF, "place"])
         .filter(score >= F.zeroifnull("floor"))
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))

@@ -17,8 +17,9 @@ from shoptrail.models.forecast import forecast_category_activity
 from shoptrail.models.oddness import score_sessions
 from shoptrail.models.queries import CUTOFF
 from shoptrail.models.returning_users import predict_returning_users
+from shoptrail.operators import skew
 from shoptrail.sources.tables import shop_events
-from tests.comparing import ask_duckdb, assert_rows, events_of, rows_of
+from tests.comparing import ask_duckdb, assert_rows, events_of, plan_of, rows_of
 from tests.made_up import UTC, at, event, frame
 
 
@@ -146,8 +147,12 @@ def test_recommendations_beat_the_best_sellers(spark, large_shop):
     assert len(recommended & later) >= 1.1 * len(by_popularity & later)
 
 
-@pytest.mark.parametrize("places", [2, 10])
-def test_recommendations_equal_scoring_every_product_for_every_user(spark, awkward_shop, places):
+@pytest.mark.parametrize(("places", "has_hot_keys"), [(2, False), (10, False), (10, True)])
+def test_recommendations_equal_scoring_every_product_for_every_user(
+    spark, awkward_shop, monkeypatch, places, has_hot_keys
+):
+    if has_hot_keys:
+        monkeypatch.setattr(skew, "MOST_ORDINARY_ROWS", 3)
     before, _ = histories_in(awkward_shop)
     users = Counter(product for products in before.values() for product in products)
     category_users = Counter(product % 3 for product in users.elements())
@@ -163,7 +168,9 @@ def test_recommendations_equal_scoring_every_product_for_every_user(spark, awkwa
         expected += [(user, number, *entry) for number, entry in enumerate(best, start=1)]
 
     events = shop_events(spark, awkward_shop).withColumn("category_id", F.pmod("product_id", 3))
-    assert_rows(recommendations.recommend_products(events, CUTOFF, places), expected)
+    result = recommendations.recommend_products(events, CUTOFF, places)
+    assert_rows(result, expected)
+    assert ("_fact__salt" in plan_of(result)) == has_hot_keys
 
 
 def test_segments(spark, shop, large_shop):
