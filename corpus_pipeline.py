@@ -7,6 +7,7 @@ extra ones included, and an empty table passes through them all.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,20 @@ from shoptrail.llm.byte_bpe import ByteBpe
 from shoptrail.llm.columns import packed, unpacked, whole_text
 from shoptrail.sinks.tables import replace_table
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language is unknown or doubtful, and set ``lang`` for the others.
 
     The languages are learned from the rows that have a ``lang``. Texts without letters go, null and
-    empty ones among them. Repeated rows are judged alike.
+    empty ones among them. Repeated rows are judged alike. If no row has a ``lang``, there is
+    nothing to judge by, and all rows stay as they are, with a warning.
     """
     model = language_id.train_language_model(docs)
+    if model.languages == [language_id.UNDETERMINED]:
+        log.warning("No document names its language, so none is dropped for its language.")
+        return docs
     rows = docs.select(F.struct("*").alias("document"), "text", "source")
     judged = language_id.identify_languages(rows, model, address="source", carry=["document"])
     labelled = F.col("document").withField("lang", F.col("language"))
