@@ -61,6 +61,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, corpus,
     assert_rows(encoded, [(row.doc_id, tokenizer.encode(row.text).ids, True) for row in rows])
 
 
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark, tmp_path, chance, caplog):
+    rows = [(number, prose(chance, 50), None, "s", None) for number in range(5)]
+    folder = write_corpus_folder(tmp_path, documents=rows)
+    kept = corpus_pipeline.keep_known_languages(spark, tables.documents(spark, folder), folder)
+    assert_rows(kept, rows)
+    assert "No document names its language" in caplog.text
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus_folder(tmp_path))
     assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip_ok"]
