@@ -2,11 +2,13 @@
 
 Such a tokenizer splits a text by a pattern before it merges bytes, and the pattern always splits
 where white space follows something else. What stands on one side of such a *firm* boundary has no
-effect on the tokens on the other side.
+effect on the tokens on the other side. The same holds between a letter and a punctuation mark, so
+a word is encoded once, whatever mark follows it.
 """
 
 import json
-from itertools import pairwise
+from itertools import chain, pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,15 @@ from shoptrail.llm.arrays import (
 from shoptrail.llm.words import WordCache
 
 FIRST_REACH = 8
+# The tokenizer takes twice as long for each word of a much longer list.
+WORDS_PER_CALL = 500
 
 _SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # The bytes that stand for themselves in the vocabulary; the others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+_MARKS = b".,;:!?"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
@@ -58,6 +64,19 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     )
 
 
+def _marks(tokenizer: Tokenizer) -> np.ndarray:
+    """Which bytes are punctuation marks that no added token has in it."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return np.isin(np.arange(256), list(set(_MARKS) - set(added.encode())))
+
+
+def _word_ends(data: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Where white space follows something else, or a punctuation mark follows a letter."""
+    places = np.flatnonzero((_IS_ASCII_SPACE | is_mark).take(data))
+    before = data[places - 1]
+    return places[np.where(is_mark[data[places]], _IS_LETTER[before], ~_MAY_END_SPACE[before])]
+
+
 def _common_length(left: list[int], right: list[int]) -> int:
     differing = (at for at, (a, b) in enumerate(zip(left, right)) if a != b)
     return next(differing, min(len(left), len(right)))
@@ -74,14 +93,16 @@ class ByteBpe:
         self._sizes = np.diff(bounds).astype(np.int32)
         self._first_bytes, self._last_bytes = data[bounds[:-1]], data[bounds[1:] - 1]
         self._id_type = np.min_scalar_type(len(self._tokens))
-        self._cache = WordCache(pa.binary())
+        self._is_mark = _marks(tokenizer)
+        self._cache = WordCache(spark, pa.binary())
 
     def _ids(self, parts: list[str]) -> list[int]:
         tokenizer = self._tokenizer.value
         return tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self._ids(words), self._id_type)
+        groups = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, groups)), self._id_type)
         word_edges = bounds_of([len(word.encode()) for word in words])
         edges = np.searchsorted(bounds_of(self._sizes[ids]), word_edges) * ids.itemsize
         packed = ids.tobytes()
@@ -90,8 +111,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text, packed in as few bytes each as the vocabulary allows."""
         data, bounds = utf8(texts)
-        spaces = np.flatnonzero(_IS_ASCII_SPACE.take(data))
-        words = cut(data, bounds, spaces[~_MAY_END_SPACE[data[spaces - 1]]])
+        words = cut(data, bounds, _word_ends(data, self._is_mark))
         packed, edges = utf8(self._cache.apply(self._encode_words, words.flatten()))
         return as_strings(packed, edges[list_bounds(words)]).view(pa.binary())
 

@@ -95,7 +95,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     automaton = docs.sparkSession.sparkContext.broadcast(_automaton(vocabulary))
     alphabet = frozenset(p.replace(WORD_MARK, " ") for p, _ in vocabulary.pieces if len(p) == 1)
     unknown = (1, min(score for _, score in vocabulary.pieces) - UNKNOWN_PENALTY, True)
-    byte_fallback, cache = vocabulary.byte_fallback, WordCache(pa.int64())
+    byte_fallback, cache = vocabulary.byte_fallback, WordCache(docs.sparkSession, pa.int64())
 
     def count_words(words: list[str]):
         find = automaton.value.iter

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.arrays import bounds_of, mix, owners, utf8
@@ -87,17 +88,21 @@ class Words:
 
 
 class WordCache:
-    """What a costly function gave for the words that a task has met, within bounded memory."""
+    """What a costly function gave for the words that a worker has met, within bounded memory.
 
-    def __init__(self, result_type: pa.DataType):
+    It starts as an empty broadcast, of which each Python worker fills its own copy and keeps that
+    from task to task. Results never depend on what a copy holds.
+    """
+
+    def __init__(self, spark: SparkSession, result_type: pa.DataType):
         self._result_type = result_type
-        self._known: dict[str, object] = {}
+        self._known = spark.sparkContext.broadcast({})
 
     def apply(self, compute: Callable[[list[str]], Iterable], words: pa.Array) -> pa.Array:
         """The result for each of ``words``; ``compute`` only gets the new ones, each once."""
-        if len(self._known) > MOST_CACHED_WORDS:
-            self._known.clear()
-        known, encoded = self._known, words.dictionary_encode()
+        known, encoded = self._known.value, words.dictionary_encode()
+        if len(known) > MOST_CACHED_WORDS:
+            known.clear()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         new = [word for word in distinct if word not in known]
         known.update(zip(new, compute(new)))

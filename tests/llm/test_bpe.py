@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from shoptrail.llm import bpe, tables
 from shoptrail.llm.byte_bpe import ByteBpe
@@ -15,6 +16,7 @@ from tests.made_up import table
 
 PARTS = [" ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\x85", "\x1c", "'", "'ll", "s", "the", "ing"]
 PARTS += ["aaaaaaaaaaaa", "é", "漢字", "😀", "1000", "...", "<|endoftext|>", "<|", "international"]
+PARTS += [",", "?!", '."', ":)", "'s."]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -74,6 +76,14 @@ def test_any_ids_decode_as_with_the_tokenizer(spark, codec, tokenizer, chance):
     assert [text for _, text in rows_of(bpe.decode(frame, codec))] == expected
 
 
+def test_an_added_token_with_a_mark_in_it_stays_whole(spark, tmp_path, tokenizer):
+    extended, path = Tokenizer.from_str(tokenizer.to_str()), str(tmp_path / "extended.json")
+    extended.add_special_tokens(["<role:user>"])
+    extended.save(path)
+    codec, text = ByteBpe(spark, path), "Note: <role:user> asks, and waits."
+    assert codec.unpack(codec.encode(pa.array([text]))).to_pylist() == [extended.encode(text).ids]
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused(spark):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         ByteBpe(spark, tables.vocabulary_path("word_bpe_49k.json"))
