@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail import scratch
+from shoptrail import schema, scratch
 from shoptrail.analytics.sessions import summarize
 from shoptrail.functions.clock import MINUTE, seconds_between
+from shoptrail.functions.events import PURCHASE, known
 from shoptrail.operators.counting import count_by
+from shoptrail.operators.skew import salted_lookup
 
 # Values within about a tenth of each other share a level. A double spans at most 7,100 levels.
 LEVELS_PER_E_FOLD = 10
@@ -15,9 +17,9 @@ LEVELS_PER_E_FOLD = 10
 def _traits() -> dict[str, Column]:
     """Figures of a session that are suspicious when they are high."""
     seconds = F.coalesce(seconds_between("started_at", "ended_at"), F.lit(0.0))
-    events, carts = F.col("event_count"), F.col("cart_count")
+    events, carts, products = F.col("event_count"), F.col("cart_count"), F.col("product_count")
     return {
-        "many_products": F.col("product_count"),
+        "many_products": products,
         "fast_pace": events / (1 + seconds / MINUTE),
         "long_duration": seconds,
         "repetitive": events / F.greatest("product_count", F.lit(1)),
@@ -25,18 +27,55 @@ def _traits() -> dict[str, Column]:
         "high_revenue": F.col("revenue"),
         "carts_without_views": F.greatest(carts - F.col("view_count"), F.lit(0)),
         "purchases_without_carts": F.greatest(F.col("purchase_count") - carts, F.lit(0)),
+        "several_buyers": F.zeroifnull("buyers"),
+        # Counts times their shares, so that neither long nor tiny sessions stand out by chance.
+        "copied_rows": F.col("copies") * (F.col("copies") / events),
+        "catalog_paging": products / F.greatest("categories", F.lit(1)) * (products / events),
+        "obscure_products": F.greatest(F.try_divide("obscurity", F.sqrt(products)), F.lit(0.0)),
     }
 
 
+def _habits(events: DataFrame) -> DataFrame:
+    """Each session's exact ``copies`` of rows, ``categories``, ``obscurity`` and ``buyers``.
+
+    People follow what is popular, while a script takes a listing as it comes. A product's obscurity
+    is how far the logarithm of its sessions lies below that of a typically visited product.
+    """
+    events = events.filter(known("user_session"))
+    copies = F.count("*") - F.count_distinct(F.xxhash64(*schema.EVENT_COLUMNS))
+    visits = events.groupBy("user_session", "product_id").agg(
+        copies.alias("copies"), F.max("category_id").alias("category_id")
+    )
+    visits = scratch.materialize(visits, "product-visits")
+    reach = count_by(visits.filter(known("product_id")), "product_id", name="reach")
+    reach = scratch.materialize(reach, "product-reach")
+    typical = reach.agg(F.sum(F.col("reach") * F.log("reach")) / F.sum("reach")).scalar()
+    purchases = events.filter(F.col("event_type") == PURCHASE)
+    buyers = purchases.groupBy("user_session").agg(F.count_distinct("user_id").alias("buyers"))
+    return (
+        salted_lookup(visits, reach, ["product_id"], "left")
+        .withColumn("obscurity", typical - F.log("reach"))
+        .groupBy("user_session")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count_distinct("category_id").alias("categories"),
+            F.sum("obscurity").alias("obscurity"),
+        )
+        .join(buyers, "user_session", "left")
+    )
+
+
 def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     """Each session's summary with its ``oddness``, its ``rarest_trait`` and ``is_unusual``.
 
     What is normal is learned as the distribution of each trait over all sessions. A trait's
-    surprise is minus the logarithm of the share of sessions that reach its level, and the oddness
-    is the sum of the surprises (Li et al., "ECOD", 2022). A session is unusual if one of its traits
-    is reached by at most ``rare_share`` of the sessions.
+    surprise is minus the logarithm of the share of sessions that reach its level (Li et al.,
+    "ECOD", 2022). The oddness is the surprise of the harmonic mean of those shares (Wilson, "The
+    harmonic mean p-value", 2019); a sum would count mere length once for each trait that grows with
+    it. A session is unusual if one of its traits is reached by at most ``rare_share`` of them all.
     """
-    sessions = scratch.materialize(summarize(events), "sessions")
+    summaries = summarize(events)
+    sessions = scratch.materialize(summaries.join(_habits(events), "user_session"), "sessions")
     levels = {
         name: F.struct(
             F.lit(name).alias("trait"), F.ceil(LEVELS_PER_E_FOLD * F.log1p(value)).alias("level")
@@ -49,14 +88,13 @@ def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
         of_trait = surprises.filter(F.col("trait") == name).select("level", "surprise")
         at_level = level["level"] == F.col("level")
         scored = scored.join(F.broadcast(of_trait.toDF("level", name)), at_level).drop("level")
-    rarest = F.greatest(
-        *(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in levels)
-    )
+    greatest = F.greatest(*levels)
+    rarest = F.coalesce(*(F.when(F.col(name) == greatest, name) for name in levels))
     return scored.select(
-        *sessions.columns,
-        sum(F.col(name) for name in levels).alias("oddness"),
-        F.when(rarest["surprise"] > 0, rarest["trait"]).alias("rarest_trait"),
-        (F.exp(-rarest["surprise"]) <= rare_share).alias("is_unusual"),
+        *summaries.columns,
+        F.log(sum(map(F.exp, levels)) / len(levels)).alias("oddness"),
+        F.when(greatest > 0, rarest).alias("rarest_trait"),
+        (F.exp(-greatest) <= rare_share).alias("is_unusual"),
     )
 
 

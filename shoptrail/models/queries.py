@@ -1,10 +1,11 @@
-"""The models over the ``shop_events`` table of a data folder.
+"""The models over the stored events of a data folder.
 
 Those that predict the future learn from the events before the UTC day ``cutoff``, so that the days
 from it on can be used to test them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.models import (
     cart_purchase,
@@ -16,7 +17,7 @@ from shoptrail.models import (
     returning_users,
     segments,
 )
-from shoptrail.sources.tables import shop_events
+from shoptrail.sources.tables import app_events, shop_events
 
 CUTOFF = "2023-10-25"
 
@@ -61,3 +62,11 @@ def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each session is from normal, and in which respect."""
     return oddness.score_sessions(shop_events(spark, data_dir))
+
+
+def unusual_sessions_with_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oddness of the shop's and the app's sessions, measured against both together."""
+    app = app_events(spark, data_dir)
+    scored = oddness.score_sessions(shop_events(spark, data_dir).unionByName(app))
+    tokens = app.select("user_session", F.lit(True).alias("in_app")).distinct()
+    return scored.join(tokens, "user_session", "left").fillna({"in_app": False})

@@ -46,6 +46,11 @@ def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(spark, data_dir, "shop_events", schema.EVENTS)
 
 
+def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events of the shop's app, which has sessions of its own and no abuse filter."""
+    return _named(spark, data_dir, "app_events", schema.EVENTS)
+
+
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events as the collector delivered them, with their time still as text."""
     return _named(spark, data_dir, "event_feed", schema.RAW_DELIVERIES)

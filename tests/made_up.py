@@ -16,6 +16,7 @@ from shoptrail.sources.exports import HEADER
 
 SCHEMAS = {
     "shop_events": schema.EVENTS,
+    "app_events": schema.EVENTS,
     "event_feed": schema.RAW_DELIVERIES,
     "export_lines": schema.EXPORT_LINES,
     "run_timings": schema.TAGGED_TIMINGS,
@@ -80,7 +81,7 @@ def write_export(path: Path, lines: list[str]) -> str:
 
 
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with all four tables; those not given are empty."""
+    """A data folder with all five tables; those not given are empty."""
     for name, columns in SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, []), columns)
     return str(folder)
@@ -205,7 +206,7 @@ def awkward_timings(chance: random.Random) -> list[dict]:
 
 
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
-    """A data folder whose four tables are all awkward."""
+    """A data folder whose five tables are all awkward."""
     chance = random.Random(seed)
     stored = awkward_events(chance, "2023-09-25", 35, 150)
     return write_data_folder(
@@ -214,4 +215,5 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         event_feed=awkward_feed(chance, stored),
         export_lines=awkward_export_lines(chance),
         run_timings=awkward_timings(chance),
+        app_events=awkward_events(chance, "2023-10-01", 30, 200),
     )

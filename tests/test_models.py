@@ -287,6 +287,36 @@ def test_planted_sessions_stand_out_for_the_right_reason(spark, small_shop):
     assert sessions.is_unusual.mean() < 0.01
 
 
+def test_abuse_of_ordinary_length_ranks_among_the_oddest(spark, small_shop):
+    # These sessions are made up: twelve events a minute apart, as a person might cause.
+    times = [at("2023-10-05 12:00:00") + timedelta(minutes=minute) for minute in range(12)]
+    views = rows_of(ask_duckdb(small_shop, "SELECT product_id FROM shop_events"))
+    popular = [product for (product,), _ in Counter(views).most_common(4)]
+    stages = ["view", "cart", "purchase"]
+    planted = {
+        "script": [event(time, product_id=-step) for step, time in enumerate(times)],
+        "fraud": [
+            event(time, stages[step % 3], product_id=popular[step // 3], user_id=step // 6)
+            for step, time in enumerate(times)
+        ],
+        "tracker": [event(time, product_id=product) for time, product in zip(times, popular)] * 3,
+    }
+    rows = [row | {"user_session": name} for name, rows in planted.items() for row in rows]
+    events = shop_events(spark, small_shop).unionByName(frame(spark, rows))
+    sessions = score_sessions(events).toArrow().to_pandas().set_index("user_session")
+    script, fraud, tracker = sessions.rarest_trait[list(planted)]
+    assert script in ("catalog_paging", "obscure_products")
+    assert (fraud, tracker) == ("several_buyers", "copied_rows")
+    assert sessions.is_unusual[list(planted)].all()
+    assert (sessions.oddness[list(planted)] > sessions.oddness.quantile(0.99)).all()
+
+
+def test_the_oddest_sessions_are_mostly_the_unfiltered_apps(spark, large_shop):
+    sessions = queries.unusual_sessions_with_app(spark, large_shop).toArrow().to_pandas()
+    assert sessions.user_session.is_unique and sessions.in_app.mean() < 0.3
+    assert sessions.nlargest(sessions.in_app.sum() // 50, "oddness").in_app.mean() > 0.5
+
+
 def test_every_awkward_session_gets_a_finite_score(spark, awkward_shop):
     result = queries.unusual_sessions(spark, awkward_shop)
     scores = rows_of(result.select("user_session", "oddness"))
