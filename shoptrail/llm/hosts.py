@@ -35,12 +35,15 @@ def suffix_of(host: Column) -> Column:
     return _part(host, r"\.([a-z][a-z0-9-]*)$")
 
 
-def with_host_facts(stored: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Each row of a stored table with the facts of its host or domain ``key``, or with nulls.
+def with_host_facts(
+    rows: DataFrame, facts: DataFrame, key: str, spread: Column | None = None
+) -> DataFrame:
+    """Each row with the facts of its host or domain ``key``, or with nulls.
 
-    The facts are broadcast if they measure small. Otherwise the rows of a giant host are salted.
+    The facts are broadcast if they measure small. Otherwise the rows of a giant host are salted by
+    ``spread``, which defaults to their place in the stored table that they must then be.
     """
     size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MOST_BROADCAST_BYTES:
-        return lookup(stored, F.broadcast(facts), [key], "left")
-    return salted_lookup(stored, facts, [key], "left", stored_place())
+        return lookup(rows, F.broadcast(facts), [key], "left")
+    return salted_lookup(rows, facts, [key], "left", stored_place() if spread is None else spread)

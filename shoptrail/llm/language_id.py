@@ -198,6 +198,7 @@ def identify_languages(
     declared: str | None = None,
     min_confidence: float = MIN_CONFIDENCE,
     carry: Sequence[str] | None = None,
+    score_twice: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns (default: all) of each row, with the likeliest language of ``text``.
 
@@ -205,6 +206,9 @@ def identify_languages(
     in either is no evidence. Adds ``language``, its posterior ``confidence``, the ``text_language``
     that the text alone suggests, and ``kept``: a known language with at least ``min_confidence``.
 
+    Each row's evidence is stored with its carried columns until the priors are known. If those are
+    large, pass ``score_twice``: only sums by host are stored then, and the texts are read again.
+
     A text without letters, null included, is ``UNDETERMINED`` with confidence 0 and is not kept.
     Ties go to the first language by name. Every row stays, and a repeated row counts again for its
     host. The added columns replace any of the same name.
@@ -218,14 +222,22 @@ def identify_languages(
         host_of(F.col(address) if address else nothing).alias("host"),
         F.coalesce(F.pmod(place - 1, F.lit(size)), F.lit(size)).cast("int").alias("declared"),
     )
-    evidence = scratch.materialize(_with_text_evidence(rows, model).drop("text"), "text-languages")
+    evidence = _with_text_evidence(rows, model).drop("text")
+    if score_twice:
+        sums = _summed("by_text", size).alias("by_text")
+        evidence = evidence.groupBy("host", "declared").agg(sums)
+    evidence = scratch.materialize(evidence, "text-languages")
     mix, confusion = _corpus_statistics(evidence, size)
     hosts = _host_statistics(evidence, size, _country_prior(model.languages, mix))
     by_host = F.coalesce(_smoothed("in_host", "by_text", "domain_prior"), F.lit(mix))
     by_markup = F.array(*map(F.lit, confusion))[F.col("declared")]
     prior = F.zip_with(by_host, by_markup, lambda a, b: a * b)
     posterior = _scaled(F.zip_with(prior, "by_text", lambda a, b: a * b))
-    fused = with_host_facts(evidence, hosts, "host")
+    if score_twice:
+        spread = F.xxhash64(F.col("carried").cast("string"))
+        fused = _with_text_evidence(with_host_facts(rows, hosts, "host", spread), model)
+    else:
+        fused = with_host_facts(evidence, hosts, "host")
     fused = fused.withColumn("posterior", F.explode(F.array(posterior)))
 
     def likeliest(shares: str) -> Column:
