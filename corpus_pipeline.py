@@ -33,7 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         log.warning("No document names its language, so none is dropped for its language.")
         return docs
     rows = docs.select(F.struct("*").alias("document"), "text", "source")
-    judged = language_id.identify_languages(rows, model, address="source", carry=["document"])
+    judged = language_id.identify_languages(
+        rows, model, address="source", carry=["document"], score_twice=True
+    )
     labelled = F.col("document").withField("lang", F.col("language"))
     return unpacked(judged.filter("kept").select(labelled.alias("carried")))
 
