@@ -30,7 +30,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     )
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

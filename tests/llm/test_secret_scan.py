@@ -87,3 +87,11 @@ def test_overlapping_secrets_get_one_mask(spark):
     rows = scanned(spark, [f'é token = "{HEX}" and {ACCESS}.', "nothing", None])
     expected = ['é token = "[SECRET]" and [SECRET].', "nothing", None]
     assert [row.redacted_text for row in rows] == expected
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_masked(spark):
+    (row,) = scanned(spark, [f"😀 Token: '{HEX}', secret=abcde, API_KEY = abcdef"])
+    found = [secret[:3] for secret in row.secrets if secret.kind in BASE_PATTERNS]
+    assert found == [("assign", 2, 34), ("hex", 10, 34), ("assign", 51, 67)]
+    assert row.redacted_text.startswith("😀 Token: '[SECRET]', secret=")
+    assert row.redacted_text.endswith(", API_KEY = [SECRET]")
