@@ -1,5 +1,7 @@
 """Sessions and visits, and the routes that visitors take through them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,30 +17,46 @@ from shoptrail.functions.events import (
     revenue,
     stage_counts,
 )
-from shoptrail.operators.counting import count_by
+from shoptrail.operators.counting import count_by, set_size
 from shoptrail.operators.joins import with_shares
 from shoptrail.operators.sequences import SLICE_SECONDS, count_moves, merge_spans
-from shoptrail.operators.skew import per_key
+from shoptrail.operators.skew import Job, per_key
 
 VISIT_GAP = 30 * MINUTE
 VISIT_TOTALS = ("event_count", "purchase_count")
 
 
-def summarize(events: DataFrame) -> DataFrame:
-    """One row per session: its start and end, its events by type, and its revenue."""
-    return (
-        events.filter(known("user_session"))
-        .groupBy("user_session")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("event_count"),
-            *stage_counts(),
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            revenue(),
-        )
-    )
+def _summary_figures(count_distinct: Callable[[str], Column]) -> list[Column]:
+    return [
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("event_count"),
+        *stage_counts(),
+        count_distinct("product_id").alias("product_count"),
+        count_distinct("user_id").alias("user_count"),
+        revenue(),
+    ]
+
+
+def whole_summaries(events: DataFrame, *more: Column) -> DataFrame:
+    """The summary and ``more`` aggregates of sessions that fit in a task, in one shuffle."""
+    by_session = events.repartition("user_session").groupBy("user_session")
+    return by_session.agg(*_summary_figures(set_size), *more)
+
+
+def spread_summaries(events: DataFrame, *more: Column) -> DataFrame:
+    """The same for sessions of any size; a row is shuffled once more for each distinct count."""
+    return events.groupBy("user_session").agg(*_summary_figures(F.count_distinct), *more)
+
+
+def summarize(
+    events: DataFrame, ordinary: Job = whole_summaries, hot: Job = spread_summaries
+) -> DataFrame:
+    """One row per session: its start and end, its events by type, and its revenue.
+
+    To get further figures from the same pass, give jobs that extend the two default ones.
+    """
+    return per_key(events.filter(known("user_session")), ["user_session"], ordinary, hot)
 
 
 def activity_spans(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:

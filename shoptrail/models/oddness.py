@@ -1,17 +1,21 @@
 """Score how unusual each session is, to surface scraping, fraud and tracking faults."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import schema, scratch
-from shoptrail.analytics.sessions import summarize
+from shoptrail.analytics.sessions import spread_summaries, summarize, whole_summaries
 from shoptrail.functions.clock import MINUTE, seconds_between
-from shoptrail.functions.events import PURCHASE, known
-from shoptrail.operators.counting import count_by
+from shoptrail.functions.events import PURCHASE, is_type, known
+from shoptrail.operators.counting import count_by, set_size
 from shoptrail.operators.skew import salted_lookup
+from shoptrail.operators.tasks import small_tasks
 
 # Values within about a tenth of each other share a level. A double spans at most 7,100 levels.
 LEVELS_PER_E_FOLD = 10
+HABITS = ("copies", "buyers", "categories", "obscurity")
 
 
 def _traits() -> dict[str, Column]:
@@ -27,7 +31,7 @@ def _traits() -> dict[str, Column]:
         "high_revenue": F.col("revenue"),
         "carts_without_views": F.greatest(carts - F.col("view_count"), F.lit(0)),
         "purchases_without_carts": F.greatest(F.col("purchase_count") - carts, F.lit(0)),
-        "several_buyers": F.zeroifnull("buyers"),
+        "several_buyers": F.col("buyers"),
         # Counts times their shares, so that neither long nor tiny sessions stand out by chance.
         "copied_rows": F.col("copies") * (F.col("copies") / events),
         "catalog_paging": products / F.greatest("categories", F.lit(1)) * (products / events),
@@ -35,36 +39,86 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _habits(events: DataFrame) -> DataFrame:
-    """Each session's exact ``copies`` of rows, ``categories``, ``obscurity`` and ``buyers``.
+def _habits(count_distinct: Callable[[Column], Column]) -> list[Column]:
+    """Aggregates: a session's exact ``copies`` of rows, and its ``buyers``."""
+    # A null leaves a hash as it is, so a product could be taken for a category of the same id.
+    row = F.xxhash64(*schema.EVENT_COLUMNS, "product_id")
+    return [
+        (F.count("*") - count_distinct(row)).alias("copies"),
+        count_distinct(F.when(is_type(PURCHASE), F.col("user_id"))).alias("buyers"),
+    ]
+
+
+def _whole_sessions(events: DataFrame) -> DataFrame:
+    """Summaries with habits, ``products``, and ``categories`` by each product's greatest one."""
+    seen = F.col("seen")
+
+    def opens_product(item: Column, place: Column) -> Column:
+        return (place == 0) | ~item.product_id.eqNullSafe(F.get(seen, place - 1).product_id)
+
+    items = F.sort_array(F.collect_list(F.struct("product_id", "category_id")), asc=False)
+    return (
+        whole_summaries(events, *_habits(set_size), items.alias("seen"))
+        .withColumn("seen", F.filter(seen, opens_product))
+        .withColumn("categories", F.size(F.array_distinct(F.array_compact(seen.category_id))))
+        .withColumn("products", F.array_compact(seen.product_id))
+        .drop("seen")
+    )
+
+
+def _spread_sessions(events: DataFrame) -> DataFrame:
+    """The same for sessions of any size, whose ``products`` are left null."""
+    categories = (
+        events.groupBy("user_session", "product_id")
+        .agg(F.max("category_id").alias("category_id"))
+        .groupBy("user_session")
+        .agg(F.count_distinct("category_id").alias("categories"))
+    )
+    return (
+        spread_summaries(events, *_habits(F.count_distinct))
+        .join(categories, "user_session")
+        .withColumn("products", F.lit(None).cast("array<bigint>"))
+    )
+
+
+def _visits(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The different products of each session, from its list or else from its events."""
+    listed = sessions.select("user_session", F.explode("products").alias("product_id"))
+    unlisted = sessions.filter(F.isnull("products")).select("user_session")
+    unlisted = scratch.materialize(unlisted, "large-sessions")
+    if unlisted.isEmpty():
+        return listed
+    pairs = events.filter(known("product_id")).select(*listed.columns).distinct()
+    others = scratch.materialize(pairs.join(unlisted, "user_session", "left_semi"), "visits")
+    return listed.unionByName(others)
+
+
+def _obscurity(visits: DataFrame) -> DataFrame:
+    """The ``obscurity`` of each session's products, added up.
 
     People follow what is popular, while a script takes a listing as it comes. A product's obscurity
     is how far the logarithm of its sessions lies below that of a typically visited product.
     """
-    events = events.filter(known("user_session"))
-    copies = F.count("*") - F.count_distinct(F.xxhash64(*schema.EVENT_COLUMNS))
-    visits = events.groupBy("user_session", "product_id").agg(
-        copies.alias("copies"), F.max("category_id").alias("category_id")
-    )
-    visits = scratch.materialize(visits, "product-visits")
-    reach = count_by(visits.filter(known("product_id")), "product_id", name="reach")
-    reach = scratch.materialize(reach, "product-reach")
+    reach = scratch.materialize(count_by(visits, "product_id", name="reach"), "product-reach")
     typical = reach.agg(F.sum(F.col("reach") * F.log("reach")) / F.sum("reach")).scalar()
-    purchases = events.filter(F.col("event_type") == PURCHASE)
-    buyers = purchases.groupBy("user_session").agg(F.count_distinct("user_id").alias("buyers"))
     return (
-        salted_lookup(visits, reach, ["product_id"], "left")
+        salted_lookup(visits, reach, ["product_id"], fact_count=reach.count())
         .withColumn("obscurity", typical - F.log("reach"))
         .groupBy("user_session")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count_distinct("category_id").alias("categories"),
-            F.sum("obscurity").alias("obscurity"),
-        )
-        .join(buyers, "user_session", "left")
+        .agg(F.sum("obscurity").alias("obscurity"))
     )
 
 
+def _described(events: DataFrame) -> DataFrame:
+    """Each session with all that its traits are made of."""
+    with small_tasks(events.sparkSession, events.count()):
+        sessions = summarize(events, ordinary=_whole_sessions, hot=_spread_sessions)
+        with scratch.materialized(sessions, "session-habits") as sessions:
+            obscurity = _obscurity(_visits(sessions, events))
+            described = sessions.drop("products").join(obscurity, "user_session", "left")
+            return scratch.materialize(described, "sessions")
+
+
 def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     """Each session's summary with its ``oddness``, its ``rarest_trait`` and ``is_unusual``.
 
@@ -74,8 +128,7 @@ def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     harmonic mean p-value", 2019); a sum would count mere length once for each trait that grows with
     it. A session is unusual if one of its traits is reached by at most ``rare_share`` of them all.
     """
-    summaries = summarize(events)
-    sessions = scratch.materialize(summaries.join(_habits(events), "user_session"), "sessions")
+    sessions = _described(events)
     levels = {
         name: F.struct(
             F.lit(name).alias("trait"), F.ceil(LEVELS_PER_E_FOLD * F.log1p(value)).alias("level")
@@ -91,7 +144,7 @@ def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     greatest = F.greatest(*levels)
     rarest = F.coalesce(*(F.when(F.col(name) == greatest, name) for name in levels))
     return scored.select(
-        *summaries.columns,
+        *sessions.drop(*HABITS).columns,
         F.log(sum(map(F.exp, levels)) / len(levels)).alias("oddness"),
         F.when(greatest > 0, rarest).alias("rarest_trait"),
         (F.exp(-greatest) <= rare_share).alias("is_unusual"),

@@ -11,6 +11,8 @@ from shoptrail.operators.joins import lookup
 MOST_ORDINARY_ROWS = 20_000
 MOST_HOT_KEYS = 5_000
 SALTS = 16_384
+# So many facts of a few numbers take about 100 MB.
+MOST_BROADCAST_FACTS = 1_000_000
 
 Job = Callable[[DataFrame], DataFrame]
 
@@ -40,13 +42,17 @@ def salted_lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread: Column | None = None,
+    fact_count: int | None = None,
 ) -> DataFrame:
     """A :func:`lookup` that spreads hot keys over tasks, even without adaptive execution.
 
     The rows of a hot key are salted by ``spread``, or else by all their values, in which case
     copies should be collapsed beforehand. Its facts are repeated only for the salts that occur.
-    Both frames are read more than once.
+    Both frames are read more than once. If ``fact_count`` says that the facts are few, they are
+    broadcast instead, and the rows stay where they are.
     """
+    if fact_count is not None and fact_count <= MOST_BROADCAST_FACTS:
+        return lookup(rows, F.broadcast(facts), keys, how)
     salt = F.pmod(F.xxhash64(*rows.columns) if spread is None else spread, F.lit(SALTS))
 
     def by_salt(part: DataFrame) -> DataFrame:
