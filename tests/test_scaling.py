@@ -65,3 +65,7 @@ def test_session_scores_do_not_depend_on_which_sessions_are_hot(spark, awkward_s
     monkeypatch.setattr("shoptrail.operators.skew.MOST_ORDINARY_ROWS", 8)
     monkeypatch.setattr("shoptrail.operators.skew.MOST_BROADCAST_FACTS", 0)
     assert_rows(query(spark, awkward_shop), expected)
+
+
+def test_cart_histories_get_tasks_by_their_rows(spark, monkeypatch, tiny_shop):
+    assert_tasks_follow_rows(spark, monkeypatch, "predict_cart_purchase", tiny_shop)
