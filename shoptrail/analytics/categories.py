@@ -17,6 +17,7 @@ from shoptrail.functions.text import category_levels
 from shoptrail.operators.counting import count_by, largest_first
 from shoptrail.operators.joins import lookup, with_group_totals
 from shoptrail.operators.ranking import top_k_per_group
+from shoptrail.operators.tasks import tasks_for
 
 
 def best_sellers(events: DataFrame, places: int = 10) -> DataFrame:
@@ -77,10 +78,12 @@ def activity_cube(events: DataFrame) -> DataFrame:
 
     The ``by_`` flags tell a subtotal from a null value. As in :func:`tree_rollup`, rows are dealt
     out by user before they are copied into the eight groupings; ``cube`` would shuffle the copies.
+    Spark cannot foresee these copies, so the number of tasks is set from the number of events.
     """
     dimensions = {"by_date": "event_date", "by_type": "event_type", "by_category": "category_code"}
     dated = events.withColumn("event_date", utc_day())
-    cells = count_by(dated, *dimensions.values(), "user_id", name="rows").repartition("user_id")
+    cells = count_by(dated, *dimensions.values(), "user_id", name="rows")
+    cells = cells.repartition(tasks_for(events.sparkSession, events.count()), "user_id")
     for flag, column in dimensions.items():
         cells = cells.withColumn(flag, F.explode(F.lit([False, True])))
         cells = cells.withColumn(column, F.when(F.col(flag), F.col(column)))

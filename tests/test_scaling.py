@@ -69,3 +69,7 @@ def test_session_scores_do_not_depend_on_which_sessions_are_hot(spark, awkward_s
 
 def test_cart_histories_get_tasks_by_their_rows(spark, monkeypatch, tiny_shop):
     assert_tasks_follow_rows(spark, monkeypatch, "predict_cart_purchase", tiny_shop)
+
+
+def test_the_cube_gets_tasks_by_its_rows(spark, monkeypatch, tiny_shop):
+    assert_tasks_follow_rows(spark, monkeypatch, "activity_cube", tiny_shop)
