@@ -15,11 +15,14 @@ from shoptrail.operators.joins import lookup, with_group_totals
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.reshaping import union_all
 from shoptrail.operators.skew import per_key
+from shoptrail.operators.tasks import small_tasks, tasks_for
 
 TILE_ITEMS = 256
 GIANT_ITEMS = 128
 # The baskets of one tier differ in size by at most this factor.
 TIER_RATIO = 4
+# So many pairs load a task about as much as one event does.
+PAIRS_PER_ROW = 4
 
 PAIR = ["item_a", "item_b"]
 
@@ -58,11 +61,17 @@ def _tier() -> Column:
     return F.ceil(F.log(float(TIER_RATIO), F.col("size") / GIANT_ITEMS))
 
 
-def _meetings(members: DataFrame) -> DataFrame:
+def _load() -> Column:
+    """Aggregate: the pairs that members of baskets of known ``size`` form, in rows' worth."""
+    return F.zeroifnull(F.ceil(F.sum((F.col("size") - 1) / 2) / PAIRS_PER_ROW))
+
+
+def _meetings(members: DataFrame, load: int) -> DataFrame:
     """``basket``, ``item_a`` and ``item_b`` for every two members of a basket of known ``size``.
 
     A large basket is hashed into blocks, and each two of its blocks form a tile that is a group
     of its own. So no task gets more than about ``2 * TILE_ITEMS`` items of a basket at once.
+    Tiles are far smaller than their pairs, so they are dealt out by the pairs' ``load``.
     """
     blocks = F.ceil(F.col("size") / TILE_ITEMS)
     block, other = F.col("block"), F.col("other")
@@ -70,7 +79,7 @@ def _meetings(members: DataFrame) -> DataFrame:
         members.filter(F.col("size") > 1)
         .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("basket", F.least(block, other), F.greatest(block, other))
+        .groupBy("basket", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))
         .agg(
             F.collect_list(F.when(block <= other, F.col("item"))).alias("firsts"),
             F.collect_list(F.when(block >= other, F.col("item"))).alias("seconds"),
@@ -78,7 +87,9 @@ def _meetings(members: DataFrame) -> DataFrame:
         )
     )
     return (
-        tiles.withColumn("first", F.explode("firsts"))
+        tiles.withColumn("tile", F.xxhash64("basket", "i", "j"))
+        .repartition(tasks_for(members.sparkSession, load), "tile")
+        .withColumn("first", F.explode("firsts"))
         .withColumn("second", F.explode("seconds"))
         .filter(F.col("two_blocks") | (F.col("first") < F.col("second")))
         .select("basket", *_as_pair("first", "second"))
@@ -89,13 +100,15 @@ class Baskets:
     """Sets of items, from rows of non-null ``basket`` and ``item`` whose repeats do not count."""
 
     def __init__(self, rows: DataFrame):
-        sized = per_key(
-            rows.select("basket", "item"), ["basket"], ordinary=_sized_by_window, hot=_sized_by_join
-        )
-        self.members = scratch.materialize(sized, "basket-members")
-        tiers = self.members.filter(_is_giant()).select(_tier()).distinct()
-        self._tiers = sorted(tier for (tier,) in tiers.collect())
-        self.items = scratch.materialize(self._grouped_items(), "basket-items")
+        self._spark, rows = rows.sparkSession, rows.select("basket", "item")
+        with small_tasks(self._spark, rows.count()):
+            sized = per_key(rows, ["basket"], ordinary=_sized_by_window, hot=_sized_by_join)
+            self.members = scratch.materialize(sized, "basket-members")
+            by_tier = self.members.groupBy(F.when(_is_giant(), _tier()))
+            loads = dict(by_tier.agg(_load()).collect())
+            self._small_load = loads.pop(None, 0)
+            self._tiers = sorted(loads)
+            self.items = scratch.materialize(self._grouped_items(), "basket-items")
 
     def count(self) -> DataFrame:
         """One row with the number of baskets."""
@@ -131,7 +144,10 @@ class Baskets:
         by_giants = [self._best_item_pairs(overlaps, tier, min_shared, places) for tier in overlaps]
         counted = self._counted(by_giants, overlaps, min_shared)
         candidates = counted.select(_both_ways("item", "other"), "shared", _similarity())
-        return top_k_per_group(candidates, ["item"], largest_first("similarity", "other"), places)
+        best = top_k_per_group(candidates, ["item"], largest_first("similarity", "other"), places)
+        group_pairs = sum(overlap.count() for overlap in overlaps.values())
+        with small_tasks(self._spark, self._small_load + group_pairs // PAIRS_PER_ROW):
+            return scratch.materialize(best, "nearest-items")
 
     def _grouped_items(self) -> DataFrame:
         """Each item's number of ``baskets``, and its group in each tier, named after a member.
@@ -159,7 +175,8 @@ class Baskets:
 
     def _small_meetings(self, min_shared: int) -> DataFrame:
         common = self.items.filter(F.col("baskets") >= min_shared)
-        return _meetings(self.members.filter(~_is_giant()).join(common, "item", "left_semi"))
+        members = self.members.filter(~_is_giant()).join(common, "item", "left_semi")
+        return _meetings(members, self._small_load)
 
     def _overlaps(self, min_shared: int) -> Overlaps:
         overlaps = {}
@@ -168,9 +185,11 @@ class Baskets:
             groups = members.join(self._common(min_shared, tier), "item").select("basket", "group")
             groups = _sized_by_join(groups.toDF("basket", "item"))
             with scratch.materialized(groups, "basket-groups") as groups:
-                meetings = _meetings(groups).union(groups.select("basket", "item", "item"))
+                (load,) = groups.agg(_load()).first()
+                meetings = _meetings(groups, load).union(groups.select("basket", "item", "item"))
                 counts = count_by(meetings, *PAIR, name="shared")
-                overlaps[tier] = scratch.materialize(counts, "group-overlaps")
+                with small_tasks(self._spark, load):
+                    overlaps[tier] = scratch.materialize(counts, "group-overlaps")
         return overlaps
 
     def _with_giants(self, pairs: DataFrame, overlaps: Overlaps, min_shared: int) -> DataFrame:

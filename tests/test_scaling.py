@@ -73,3 +73,7 @@ def test_cart_histories_get_tasks_by_their_rows(spark, monkeypatch, tiny_shop):
 
 def test_the_cube_gets_tasks_by_its_rows(spark, monkeypatch, tiny_shop):
     assert_tasks_follow_rows(spark, monkeypatch, "activity_cube", tiny_shop)
+
+
+def test_products_viewed_together_get_tasks_by_their_pairs(spark, monkeypatch, tiny_shop):
+    assert_tasks_follow_rows(spark, monkeypatch, "also_viewed_products", tiny_shop)
