@@ -1,6 +1,7 @@
 """Score how unusual each session is, to surface scraping, fraud and tracking faults."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def _habits(count_distinct: Callable[[Column], Column]) -> list[Column]:
     ]
 
 
-def _whole_sessions(events: DataFrame) -> DataFrame:
+def _whole_sessions(events: DataFrame, more: list[Column]) -> DataFrame:
     """Summaries with habits, ``products``, and ``categories`` by each product's greatest one."""
     seen = F.col("seen")
 
@@ -58,7 +59,7 @@ def _whole_sessions(events: DataFrame) -> DataFrame:
 
     items = F.sort_array(F.collect_list(F.struct("product_id", "category_id")), asc=False)
     return (
-        whole_summaries(events, *_habits(set_size), items.alias("seen"))
+        whole_summaries(events, *_habits(set_size), *more, items.alias("seen"))
         .withColumn("seen", F.filter(seen, opens_product))
         .withColumn("categories", F.size(F.array_distinct(F.array_compact(seen.category_id))))
         .withColumn("products", F.array_compact(seen.product_id))
@@ -66,7 +67,7 @@ def _whole_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def _spread_sessions(events: DataFrame) -> DataFrame:
+def _spread_sessions(events: DataFrame, more: list[Column]) -> DataFrame:
     """The same for sessions of any size, whose ``products`` are left null."""
     categories = (
         events.groupBy("user_session", "product_id")
@@ -75,7 +76,7 @@ def _spread_sessions(events: DataFrame) -> DataFrame:
         .agg(F.count_distinct("category_id").alias("categories"))
     )
     return (
-        spread_summaries(events, *_habits(F.count_distinct))
+        spread_summaries(events, *_habits(F.count_distinct), *more)
         .join(categories, "user_session")
         .withColumn("products", F.lit(None).cast("array<bigint>"))
     )
@@ -109,17 +110,21 @@ def _obscurity(visits: DataFrame) -> DataFrame:
     )
 
 
-def _described(events: DataFrame) -> DataFrame:
-    """Each session with all that its traits are made of."""
+def _described(events: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Each session with its ``flags`` and all that its traits are made of."""
+    more = [F.bool_or(flag).alias(flag) for flag in flags]
+    ordinary, hot = partial(_whole_sessions, more=more), partial(_spread_sessions, more=more)
     with small_tasks(events.sparkSession, events.count()):
-        sessions = summarize(events, ordinary=_whole_sessions, hot=_spread_sessions)
+        sessions = summarize(events, ordinary, hot)
         with scratch.materialized(sessions, "session-habits") as sessions:
             obscurity = _obscurity(_visits(sessions, events))
             described = sessions.drop("products").join(obscurity, "user_session", "left")
             return scratch.materialize(described, "sessions")
 
 
-def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
+def score_sessions(
+    events: DataFrame, rare_share: float = 0.001, flags: Sequence[str] = ()
+) -> DataFrame:
     """Each session's summary with its ``oddness``, its ``rarest_trait`` and ``is_unusual``.
 
     What is normal is learned as the distribution of each trait over all sessions. A trait's
@@ -127,8 +132,11 @@ def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     "ECOD", 2022). The oddness is the surprise of the harmonic mean of those shares (Wilson, "The
     harmonic mean p-value", 2019); a sum would count mere length once for each trait that grows with
     it. A session is unusual if one of its traits is reached by at most ``rare_share`` of them all.
+
+    ``flags`` are boolean columns of the events. A session gets those that any of its events has,
+    and they do not affect its score.
     """
-    sessions = _described(events)
+    sessions = _described(events, flags)
     levels = {
         name: F.struct(
             F.lit(name).alias("trait"), F.ceil(LEVELS_PER_E_FOLD * F.log1p(value)).alias("level")
@@ -144,10 +152,11 @@ def score_sessions(events: DataFrame, rare_share: float = 0.001) -> DataFrame:
     greatest = F.greatest(*levels)
     rarest = F.coalesce(*(F.when(F.col(name) == greatest, name) for name in levels))
     return scored.select(
-        *sessions.drop(*HABITS).columns,
+        *sessions.drop(*HABITS, *flags).columns,
         F.log(sum(map(F.exp, levels)) / len(levels)).alias("oddness"),
         F.when(greatest > 0, rarest).alias("rarest_trait"),
         (F.exp(-greatest) <= rare_share).alias("is_unusual"),
+        *flags,
     )
 
 

@@ -66,7 +66,6 @@ def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_sessions_with_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oddness of the shop's and the app's sessions, measured against both together."""
-    app = app_events(spark, data_dir)
-    scored = oddness.score_sessions(shop_events(spark, data_dir).unionByName(app))
-    tokens = app.select("user_session", F.lit(True).alias("in_app")).distinct()
-    return scored.join(tokens, "user_session", "left").fillna({"in_app": False})
+    shop = shop_events(spark, data_dir).withColumn("in_app", F.lit(False))
+    app = app_events(spark, data_dir).withColumn("in_app", F.lit(True))
+    return oddness.score_sessions(shop.unionByName(app), flags=["in_app"])

@@ -77,3 +77,13 @@ def test_the_cube_gets_tasks_by_its_rows(spark, monkeypatch, tiny_shop):
 
 def test_products_viewed_together_get_tasks_by_their_pairs(spark, monkeypatch, tiny_shop):
     assert_tasks_follow_rows(spark, monkeypatch, "also_viewed_products", tiny_shop)
+
+
+def test_a_session_with_any_app_event_is_marked(spark, tmp_path, any_skew):
+    shop = [event(user_session=token) for token in ["shop", None, *["both"] * 9]]
+    app = [event(user_session=token) for token in ("app", "app", "both", None)]
+    folder = write_data_folder(tmp_path, shop_events=shop, app_events=app)
+    result = catalog.queries()["unusual_sessions_with_app"](spark, folder)
+    marks = [("shop", False), ("both", True), ("app", True)]
+    assert_rows(result.select("user_session", "in_app"), marks)
+    assert "app_events.parquet" not in plan_of(result)
