@@ -7,8 +7,9 @@ from shoptrail.functions.events import VIEW, is_type, known
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import count_moves
 
-# With states of a few dozen numbers, so many nodes take under 100 MB.
+# With wide states, so many nodes take under 100 MB. Narrower states leave room for more nodes.
 MOST_BROADCAST_NODES = 250_000
+WIDE_STATE_WORDS = 36
 
 
 def product_views(events: DataFrame) -> DataFrame:
@@ -60,13 +61,19 @@ def degrees(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("degree"))
 
 
-def send(states: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
+def by_target(links: DataFrame) -> DataFrame:
+    """The links with those into one node side by side, to be stored for many steps."""
+    return links.repartition("dst").sortWithinPartitions("dst")
+
+
+def send(states: DataFrame, links: DataFrame, node_count: int, dealt: bool = False) -> DataFrame:
     """Each link with the state of its ``src``, to be added up by ``dst``.
 
     The states of few nodes are broadcast. A node then has few links too, so these can be dealt out
-    by ``dst`` once for all the steps of a plan. Otherwise the join is one that splits hubs.
+    by ``dst`` once for all the steps of a plan, or not at all if they were ``dealt`` out by
+    :func:`by_target` and stored. Otherwise the join is one that splits hubs.
     """
     states = states.withColumnRenamed("node", "src")
-    if node_count <= MOST_BROADCAST_NODES:
-        return links.repartition("dst").join(F.broadcast(states), "src")
+    if node_count * (len(states.columns) + 1) <= MOST_BROADCAST_NODES * WIDE_STATE_WORDS:
+        return (links if dealt else links.repartition("dst")).join(F.broadcast(states), "src")
     return lookup(links, states, ["src"])

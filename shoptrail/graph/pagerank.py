@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
-from shoptrail.graph.links import is_loop, nodes_of, send, with_loops
+from shoptrail.graph.links import by_target, is_loop, nodes_of, send, with_loops
 from shoptrail.operators.joins import with_shares
+from shoptrail.operators.reshaping import union_all
 
 STEPS_PER_CYCLE = 8
 MOST_CYCLES = 100
@@ -25,34 +26,35 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     global sum between steps. After each cycle of steps the iterates are written down and blended
     into a better start for the next (reduced rank extrapolation), which saves most of the steps.
     The job ends when a step changes no score by more than the share ``tolerance``.
+    A step sends one number per node along links that are stored by their target.
     """
     shares = with_shares(with_loops(links), ["src"], share="weight").fillna({"share": 0.0})
-    edges = scratch.materialize(shares.drop("weight"), "pagerank-edges")
-    iterates = nodes_of(edges).withColumn(ITERATES[0], F.lit(1.0))
-    node_count = iterates.count()
-    steps, progress, state = _steps(damping), _progress(), scratch.LoopState("pagerank")
+    edges = scratch.materialize(by_target(shares.drop("weight")), "pagerank-edges")
+    start = nodes_of(edges).withColumn("x", F.lit(1.0))
+    node_count = start.count()
+    following = (1 + damping * F.sum(F.col("share") * F.col("x"))).alias("x")
+    steps = [scratch.LoopState("pagerank-step") for _ in range(STEPS_PER_CYCLE)]
+    progress, state = _progress(), scratch.LoopState("pagerank")
     for _ in range(MOST_CYCLES):
+        cycle = [start]
         for step in steps:
-            arriving = send(iterates, edges, node_count)
-            iterates = arriving.groupBy(F.col("dst").alias("node")).agg(*step)
-        iterates = state.store(iterates)
+            arriving = send(cycle[-1], edges, node_count, dealt=True)
+            cycle.append(step.store(arriving.groupBy(F.col("dst").alias("node")).agg(following)))
+        iterates = state.store(_side_by_side(cycle))
         last_change, *products = iterates.agg(*progress).first()
         if last_change is None or last_change <= tolerance:
             total = iterates.agg(F.sum(ITERATES[-1])).scalar()
             return iterates.select("node", (F.col(ITERATES[-1]) / total).alias("score"))
         blended = sum(share * F.col(name) for share, name in zip(_blend(products), ITERATES[1:]))
-        iterates = iterates.select("node", blended.alias(ITERATES[0]))
+        start = iterates.select("node", blended.alias("x"))
     raise RuntimeError(f"PageRank did not converge in {MOST_CYCLES * STEPS_PER_CYCLE} steps.")
 
 
-def _steps(damping: float) -> list[list[Column]]:
-    """For each step, the aggregates that keep a node's iterates so far and add the next."""
-    kept, steps = [], []
-    for latest, following in pairwise(ITERATES):
-        kept.append(F.max(F.when(is_loop(), F.col(latest))).alias(latest))
-        inflow = F.sum(F.col("share") * F.col(latest))
-        steps.append([*kept, (1 + damping * inflow).alias(following)])
-    return steps
+def _side_by_side(cycle: list[DataFrame]) -> DataFrame:
+    """One row per node, with its ``x`` of each iterate in a column of its own."""
+    named = [iterate.withColumn("name", F.lit(name)) for name, iterate in zip(ITERATES, cycle)]
+    columns = (F.max(F.when(F.col("name") == name, F.col("x"))).alias(name) for name in ITERATES)
+    return union_all(named).groupBy("node").agg(*columns)
 
 
 def _progress() -> list[Column]:

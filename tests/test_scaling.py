@@ -87,3 +87,12 @@ def test_a_session_with_any_app_event_is_marked(spark, tmp_path, any_skew):
     marks = [("shop", False), ("both", True), ("app", True)]
     assert_rows(result.select("user_session", "in_app"), marks)
     assert "app_events.parquet" not in plan_of(result)
+
+
+def test_pagerank_steps_leave_the_links_where_they_are(spark, monkeypatch, tmp_path, stored_plans):
+    monkeypatch.setattr("shoptrail.graph.links.MOST_BROADCAST_NODES", 10)
+    pairs = [event(product_id=number, user_session=str(number // 2)) for number in range(30)]
+    catalog.queries()["product_pagerank"](spark, write_data_folder(tmp_path, shop_events=pairs))
+    steps = [plan for plan in stored_plans if "pagerank-edges" in plan and "Join" in plan]
+    assert steps and all("BroadcastHashJoin" in plan for plan in steps)
+    assert not any("REPARTITION" in plan or "SortMergeJoin" in plan for plan in steps)
