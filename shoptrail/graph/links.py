@@ -1,15 +1,19 @@
 """Weighted links as rows of ``src``, ``dst`` and ``weight``."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type, known
-from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import count_moves
 
 # With wide states, so many nodes take under 100 MB. Narrower states leave room for more nodes.
 MOST_BROADCAST_NODES = 250_000
 WIDE_STATE_WORDS = 36
+# Beyond a broadcast, a task holds the states of at most about so many nodes.
+TILE_NODES = 500_000
+MOST_STATE_COPIES = 8
 
 
 def product_views(events: DataFrame) -> DataFrame:
@@ -76,4 +80,25 @@ def send(states: DataFrame, links: DataFrame, node_count: int, dealt: bool = Fal
     states = states.withColumnRenamed("node", "src")
     if node_count * (len(states.columns) + 1) <= MOST_BROADCAST_NODES * WIDE_STATE_WORDS:
         return (links if dealt else links.repartition("dst")).join(F.broadcast(states), "src")
-    return lookup(links, states, ["src"])
+    return _join_in_tiles(states, links, node_count)
+
+
+def _join_in_tiles(states: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
+    """Join in a grid whose tiles hold the links from one block of nodes into another.
+
+    A state goes to one row of tiles, and a node's sums come from one column of them. So states and
+    sums are shuffled a few times per node, however many links it has, and a hub's links are split.
+    """
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(node_count / TILE_NODES)
+    columns = min(max(math.ceil(math.sqrt(cores)), blocks), MOST_STATE_COPIES)
+    rows = max(cores // columns, blocks)
+
+    def placed(frame: DataFrame, column: Column) -> DataFrame:
+        tile = (F.pmod(F.xxhash64("src"), rows) * columns + F.col("_tile")).cast("int")
+        tiled = frame.withColumn("_tile", column).withColumn("_tile", tile)
+        return tiled.repartitionById(rows * columns, "_tile")
+
+    copies = placed(states, F.explode(F.lit(list(range(columns))))).hint("shuffle_hash")
+    tiles = placed(links, F.pmod(F.xxhash64("dst"), columns))
+    return tiles.join(copies, ["src", "_tile"]).drop("_tile")

@@ -96,3 +96,14 @@ def test_pagerank_steps_leave_the_links_where_they_are(spark, monkeypatch, tmp_p
     steps = [plan for plan in stored_plans if "pagerank-edges" in plan and "Join" in plan]
     assert steps and all("BroadcastHashJoin" in plan for plan in steps)
     assert not any("REPARTITION" in plan or "SortMergeJoin" in plan for plan in steps)
+
+
+def test_embeddings_of_many_products_are_joined_in_tiles(spark, monkeypatch, tiny_shop):
+    query = catalog.queries()["product_embeddings"]
+    by_broadcast = rows_of(query(spark, tiny_shop))
+    expected = {product: pytest.approx(axes) for product, _, axes in by_broadcast}
+    monkeypatch.setattr("shoptrail.graph.links.MOST_BROADCAST_NODES", 0)
+    monkeypatch.setattr("shoptrail.graph.links.TILE_NODES", 8)
+    result = query(spark, tiny_shop)
+    assert "ShuffledHashJoin" in plan_of(result) and "hashpartitioning(src" not in plan_of(result)
+    assert expected and {product: axes for product, _, axes in rows_of(result)} == expected
