@@ -8,6 +8,7 @@ from shoptrail.functions.events import known, valid_price
 from shoptrail.functions.text import department
 from shoptrail.operators.counting import count_by, most_common
 from shoptrail.operators.skew import salted_lookup
+from shoptrail.operators.tasks import small_tasks
 
 # The votes of each kind of circle. Whole numbers add up alike in any order. The shop as a whole
 # only decides for products that share no other circle with a labelled one.
@@ -30,7 +31,11 @@ def predict_departments(events: DataFrame) -> DataFrame:
     the product's own is subtracted, so its label never counts for itself and products are never
     paired. The prediction is null only if no other product has a department.
     """
-    seen = events.filter(known("product_id"))
+    with small_tasks(events.sparkSession, events.count()):
+        return scratch.materialize(_predictions(events.filter(known("product_id"))), "predictions")
+
+
+def _predictions(seen: DataFrame) -> DataFrame:
     coded = count_by(
         seen, "product_id", department(F.col("category_code")).alias("department"), name="rows"
     )

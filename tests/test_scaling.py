@@ -107,3 +107,7 @@ def test_embeddings_of_many_products_are_joined_in_tiles(spark, monkeypatch, tin
     result = query(spark, tiny_shop)
     assert "ShuffledHashJoin" in plan_of(result) and "hashpartitioning(src" not in plan_of(result)
     assert expected and {product: axes for product, _, axes in rows_of(result)} == expected
+
+
+def test_department_votes_get_tasks_by_their_rows(spark, monkeypatch, tiny_shop):
+    assert_tasks_follow_rows(spark, monkeypatch, "predict_product_department", tiny_shop)
