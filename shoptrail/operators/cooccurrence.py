@@ -66,13 +66,14 @@ def _load() -> Column:
     return F.zeroifnull(F.ceil(F.sum((F.col("size") - 1) / 2) / PAIRS_PER_ROW))
 
 
-def _meetings(members: DataFrame, load: int) -> DataFrame:
+def _meetings(members: DataFrame) -> DataFrame:
     """``basket``, ``item_a`` and ``item_b`` for every two members of a basket of known ``size``.
 
     A large basket is hashed into blocks, and each two of its blocks form a tile that is a group
     of its own. So no task gets more than about ``2 * TILE_ITEMS`` items of a basket at once.
-    Tiles are far smaller than their pairs, so they are dealt out by the pairs' ``load``.
+    Tiles are far smaller than their pairs, so they are dealt out by the number of pairs.
     """
+    (load,) = members.agg(_load()).first()
     blocks = F.ceil(F.col("size") / TILE_ITEMS)
     block, other = F.col("block"), F.col("other")
     tiles = (
@@ -176,7 +177,7 @@ class Baskets:
     def _small_meetings(self, min_shared: int) -> DataFrame:
         common = self.items.filter(F.col("baskets") >= min_shared)
         members = self.members.filter(~_is_giant()).join(common, "item", "left_semi")
-        return _meetings(members, self._small_load)
+        return _meetings(members)
 
     def _overlaps(self, min_shared: int) -> Overlaps:
         overlaps = {}
@@ -186,7 +187,7 @@ class Baskets:
             groups = _sized_by_join(groups.toDF("basket", "item"))
             with scratch.materialized(groups, "basket-groups") as groups:
                 (load,) = groups.agg(_load()).first()
-                meetings = _meetings(groups, load).union(groups.select("basket", "item", "item"))
+                meetings = _meetings(groups).union(groups.select("basket", "item", "item"))
                 counts = count_by(meetings, *PAIR, name="shared")
                 with small_tasks(self._spark, load):
                     overlaps[tier] = scratch.materialize(counts, "group-overlaps")
