product_price_history: find price changes in fewer shuffles

Symptom: Building the price history of 59 MB of events wrote 247 MB of shuffle and read 444 MB.
Evidence: Nearly every event was shuffled four times: by instant (50 MB), twice by time slice (57 and 75 MB) and by product (49 MB), since most slices hold one row. Sampling for the version ranges then ran the last windows again.
Fix: Ordinary products take one shuffle and one sort. Only best sellers are cut into time slices, whose two branches now share a shuffle. The changes are stored before they are numbered.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 635 -> 427 s, shuffle 2.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2644 -> 1559 s, shuffle 14.20 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 4.09 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 723 -> 466 s, shuffle 2.40 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.74 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,6 +1,6 @@
 """How single products sell, convert and change in price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import scratch
@@ -20,6 +20,7 @@ from shoptrail.operators.counting import count_by, largest_first
 from shoptrail.operators.ranking import with_ranks, with_running_totals
 from shoptrail.operators.reshaping import with_ratios
 from shoptrail.operators.sequences import with_previous
+from shoptrail.operators.skew import per_key
 
 AUDIENCES = {"viewers": VIEW, "carters": CART, "buyers": PURCHASE}
 AUDIENCE_RATIOS = {
@@ -83,22 +84,43 @@ def revenue_classes(events: DataFrame, a_percent: int = 80, b_percent: int = 95)
     )
 
 
+def _price_changes(events: DataFrame) -> DataFrame:
+    """The instants whose highest price is not that of the product's instant before."""
+
+    def prices(rows: DataFrame) -> DataFrame:
+        priced = rows.filter(known("event_time") & is_positive_finite("price"))
+        return priced.select("product_id", F.col("event_time").alias("valid_from"), "price")
+
+    def changes(shown: DataFrame, sliced: bool) -> DataFrame:
+        return (
+            with_previous(shown, ["product_id"], ["valid_from"], sliced, price_before="price")
+            .filter(~F.col("price").eqNullSafe(F.col("price_before")))
+            .select("product_id", "valid_from", "price")
+        )
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        # Unlike an aggregate by instant, this shares its shuffle and sort with the next window.
+        highest_first = Window.partitionBy("product_id").orderBy("valid_from", F.desc("price"))
+        is_highest = ~F.col("valid_from").eqNullSafe(F.lag("valid_from").over(highest_first))
+        shown = prices(rows).withColumn("is_highest", is_highest).filter("is_highest")
+        return changes(shown, sliced=False)
+
+    def by_slices(rows: DataFrame) -> DataFrame:
+        shown = prices(rows).groupBy("product_id", "valid_from").agg(F.max("price").alias("price"))
+        return changes(shown, sliced=True)
+
+    of_products = events.filter(known("product_id"))
+    return per_key(of_products, ["product_id"], ordinary=by_window, hot=by_slices)
+
+
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's successive prices, numbered and with the period in which each was shown.
 
     Where events disagree at one instant the highest price counts. The last version has no end.
     """
-    shown = (
-        events.filter(known("product_id", "event_time") & is_positive_finite("price"))
-        .groupBy("product_id", F.col("event_time").alias("valid_from"))
-        .agg(F.max("price").alias("price"))
-    )
-    changes = (
-        with_previous(shown, ["product_id"], ["valid_from"], price_before="price")
-        .filter(~F.col("price").eqNullSafe(F.col("price_before")))
-        .drop("price_before")
-    )
-    versions = with_running_totals(changes, ["product_id"], ["valid_from"], version_no=F.lit(1))
+    # Stored, since cutting the changes into ranges would otherwise compute them again to sample.
+    with scratch.materialized(_price_changes(events), "price-changes") as changes:
+        versions = with_running_totals(changes, ["product_id"], ["valid_from"], version_no=F.lit(1))
     endings = versions.select(
         "product_id",
         (F.col("version_no") - 1).alias("version_no"),

@@ -6,7 +6,7 @@ window over short slices of time instead and repair the seams between the slices
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, shifted, time_slice
@@ -17,6 +17,10 @@ from shoptrail.operators.skew import per_key
 SLICE_SECONDS = 10 * MINUTE
 
 
+def _lagged(carried: dict[str, str], window: WindowSpec) -> list[Column]:
+    return [F.lag(source).over(window).alias(name) for name, source in carried.items()]
+
+
 def _with_neighbour(
     frame: DataFrame,
     keys: Sequence[str],
@@ -24,11 +28,11 @@ def _with_neighbour(
     carried: dict[str, str],
     direction: Callable[[str], Column],
 ) -> DataFrame:
-    values = F.struct(*(F.col(source).alias(name) for name, source in carried.items()))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
+    # Lags of plain columns add none to the shuffle, so the openers and the others can share it.
     sliced = frame.withColumn("_slice", time_slice(order[0], SLICE_SECONDS)).withColumns(
         {
-            "_neighbour": F.lag(values).over(in_slice),
+            "_neighbour": F.struct(*_lagged(carried, in_slice)),
             "_opens": F.lag(F.lit(False), default=True).over(in_slice),
             "_closes": F.lead(F.lit(False), default=True).over(in_slice),
         }
@@ -37,7 +41,7 @@ def _with_neighbour(
     across_slices = Window.partitionBy(*keys).orderBy(direction("_slice"), "_closes")
     openers = (
         sliced.filter(F.col("_opens") | F.col("_closes"))
-        .withColumn("_neighbour", F.lag(values).over(across_slices))
+        .withColumn("_neighbour", F.struct(*_lagged(carried, across_slices)))
         .filter("_opens")
     )
     others = sliced.filter(~F.col("_opens"))
@@ -45,13 +49,16 @@ def _with_neighbour(
 
 
 def with_previous(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **carried: str
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], sliced: bool = True, **carried: str
 ) -> DataFrame:
     """For each ``name=column``, add the column's value in the key's previous row, or null.
 
     ``order`` starts with a timestamp column that is never null. Collapse rows that are equal in
-    ``keys`` and ``order`` beforehand, since no slice of time can separate them.
+    ``keys`` and ``order`` beforehand, since no slice of time can separate them. Where no key is
+    hot, ``sliced=False`` gathers each key in one task, which takes a single shuffle.
     """
+    if not sliced:
+        return frame.select("*", *_lagged(carried, Window.partitionBy(*keys).orderBy(*order)))
     return _with_neighbour(frame, keys, order, carried, F.asc)
 
 

@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import catalog, scratch
-from shoptrail.analytics import customers
+from shoptrail.analytics import customers, products
 from shoptrail.operators import skew
 from shoptrail.operators.joins import likely_matches, with_group_totals
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
-from tests.made_up import event, frame, table
+from tests.made_up import INFINITY, NAN, at, event, frame, table
 
 
 @pytest.mark.parametrize(
@@ -19,6 +19,7 @@ from tests.made_up import event, frame, table
         "also_viewed_products",
         "views_before_purchase",
         "ordered_funnel",
+        "product_price_history",
     ],
 )
 def test_result_does_not_depend_on_the_split(spark, awkward_shop, any_skew, name):
@@ -26,6 +27,19 @@ def test_result_does_not_depend_on_the_split(spark, awkward_shop, any_skew, name
     assert_matches_sql(result, awkward_shop, catalog.duckdb_statements()[name])
 
 
+def test_price_history_passes_over_repeated_and_unusable_rows(spark, any_skew):
+    first, second, third, fourth = (at(f"2023-10-01 12:{minute}") for minute in (10, 11, 19, 20))
+    seen = [(first, 5.0), (first, 4.0), (second, 4.0), (second, 5.0), (third, 4.0), (fourth, 5.0)]
+    rows = [event(time, price=price) for time, price in seen * 2] + [event(first, product_id=2)]
+    unusable = [event(third, price=price) for price in (None, NAN, INFINITY, 0.0)]
+    unusable += [event(None), event(product_id=None)] * 9
+
+    expected = [(1, 1, 5.0, first, third), (1, 2, 4.0, third, fourth), (1, 3, 5.0, fourth, None)]
+    expected.append((2, 1, 10.0, first, None))
+    assert_rows(products.price_history(frame(spark, rows + unusable)), expected)
+    assert_rows(products.price_history(frame(spark, unusable)), [])
+
+
 @pytest.mark.parametrize(
     ("most_hot_keys", "job_of_small_key"), [(2, "ordinary"), (1, "hot")], ids=["few", "too_many"]
 )

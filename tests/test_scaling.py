@@ -67,6 +67,12 @@ def test_session_scores_do_not_depend_on_which_sessions_are_hot(spark, awkward_s
     assert_rows(query(spark, awkward_shop), expected)
 
 
+def test_price_changes_are_found_once_and_in_one_shuffle(spark, tiny_shop, stored_plans):
+    catalog.queries()["product_price_history"](spark, tiny_shop)
+    (plan,) = [plan for plan in stored_plans if "shop_events.parquet" in plan]
+    assert plan.count(") Exchange") == plan.count(") Sort") == 1
+
+
 def test_cart_histories_get_tasks_by_their_rows(spark, monkeypatch, tiny_shop):
     assert_tasks_follow_rows(spark, monkeypatch, "predict_cart_purchase", tiny_shop)
 
