@@ -8,11 +8,26 @@ from shoptrail import catalog, schema
 from shoptrail.maintenance import rewrites
 from shoptrail.maintenance.drift import feed_drift
 from shoptrail.sources.tables import event_feed, read_events, shop_events, with_parsed_time
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.interruptions import files_below, stopping
 from tests.made_up import NAN, delivery, event, frame, write_parquet
 
 
+@pytest.fixture
+def count_plans(spark, monkeypatch) -> list[str]:
+    """The plans of the counts that a test takes of Parquet tables."""
+    frame_type, plans = type(spark.range(0)), []
+    count = frame_type.count
+
+    def noted(rows):
+        if "binaryFile" not in (plan := plan_of(rows.groupBy().count())):
+            plans.append(plan)
+        return count(rows)
+
+    monkeypatch.setattr(frame_type, "count", noted)
+    return plans
+
+
 def test_compaction_divides_even_a_flood_of_copies_evenly_and_in_order(spark, tmp_path):
     table, output = tmp_path / "table", str(tmp_path / "output")
     for file in range(20):
@@ -37,6 +52,40 @@ def test_compaction_changes_no_event(spark, awkward_shop):
     assert_rows(compacted.drop("file_no"), rows_of(shop_events(spark, awkward_shop).union(feed)))
 
 
+def test_both_versions_are_counted_from_their_footers(spark, tmp_path, count_plans):
+    write_parquet(tmp_path / "a" / "part-0.parquet", [event()], schema.EVENTS)
+    settings = spark.conf.getAll
+    rewrites.compact(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in count_plans] == [True, True]
+    assert spark.conf.getAll == settings
+
+
+def test_compaction_counts_null_rows_copies_and_files_without_rows(spark, tmp_path):
+    rows = [dict.fromkeys(schema.EVENT_COLUMNS), event()] * 2
+    write_parquet(tmp_path / "a" / "hour=1" / "part-0.parquet", rows, schema.EVENTS)
+    write_parquet(tmp_path / "a" / "hour=2" / "part-0.parquet", [], schema.EVENTS)
+    assert rewrites.compact(spark, f"{tmp_path}/a", f"{tmp_path}/b", files=1) == (4, 2, 1)
+    assert rewrites.compact(spark, f"{tmp_path}/a/hour=2", f"{tmp_path}/c") == (0, 1, 1)
+
+
+@pytest.mark.parametrize(
+    ("changed", "message"),
+    [("a", "has 2 rows, but its new version 1"), ("b", "has 1 rows, but its new version 2")],
+)
+def test_a_file_added_during_a_rewrite_fails_it(spark, tmp_path, monkeypatch, changed, message):
+    write_parquet(tmp_path / "a" / "part-0.parquet", [event()], schema.EVENTS)
+    replace_table = rewrites.replace_table
+
+    def then_appended(rows, path):
+        written = replace_table(rows, path)
+        write_parquet(tmp_path / changed / "late.parquet", [event()], schema.EVENTS)
+        return spark.read.schema(written.schema).parquet(path)
+
+    monkeypatch.setattr(rewrites, "replace_table", then_appended)
+    with pytest.raises(RuntimeError, match=message):
+        rewrites.compact(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+
+
 def test_further_columns_survive_both_rewrites(spark, tmp_path):
     write_parquet(tmp_path / "a" / "shop=north" / "part-0.parquet", [event()], schema.EVENTS)
     first, second, third = (str(tmp_path / name) for name in "abc")
