@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from shoptrail import catalog, schema
+from shoptrail import catalog, schema, scratch
 from shoptrail.maintenance import rewrites
 from shoptrail.maintenance.drift import feed_drift
 from shoptrail.sources.tables import event_feed, read_events, shop_events, with_parsed_time
@@ -12,6 +12,8 @@ from tests.comparing import assert_rows, plan_of, rows_of
 from tests.interruptions import files_below, stopping
 from tests.made_up import NAN, delivery, event, frame, write_parquet
 
+LONG_AGO, LATELY = "2023-09-01 12:00:00", "2023-10-15 12:00:00"
+
 
 @pytest.fixture
 def count_plans(spark, monkeypatch) -> list[str]:
@@ -121,6 +123,47 @@ def test_erasure_spares_a_user_seen_exactly_at_the_cutoff_and_can_be_repeated(sp
     assert_rows(read_events(spark, third), [tuple(row.values()) for row in erased])
 
 
+def test_erasure_finds_and_counts_users_in_one_scan(spark, tmp_path, monkeypatch, count_plans):
+    materialized, plans = scratch.materialized, {}
+
+    def noted(rows, purpose):
+        rows.collect()
+        plans[purpose] = plan_of(rows)
+        return materialized(rows, purpose)
+
+    monkeypatch.setattr(scratch, "materialized", noted)
+    events = [event(LATELY), event(LONG_AGO, user_id=2)]
+    write_parquet(tmp_path / "a" / "part-0.parquet", events, schema.EVENTS)
+
+    assert rewrites.erase_inactive_users(spark, f"{tmp_path}/a", f"{tmp_path}/b") == (1, 1, 2)
+    assert "ReusedExchange" in plans["users"]
+    assert all("PushedAggregation: [COUNT(*)]" in plan for plan in count_plans)
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+@pytest.mark.parametrize(
+    ("rows", "done"),
+    [
+        ([], (0, 0, 0)),
+        ([(LATELY, 1, "a", 1, "a")], (0, 0, 0)),
+        ([(LONG_AGO, None, "a", None, "a"), (LATELY, 1, "a", 1, "a")], (0, 0, 0)),
+        ([(LONG_AGO, 2, None, None, None), (LATELY, 1, None, 1, None)], (1, 0, 1)),
+        ([(None, 1, "a", None, None), (None, None, "b", None, "b")] * 2, (1, 1, 2)),
+    ],
+    ids=["no_events", "all_active", "old_without_user", "no_sessions", "copies_without_time"],
+)
+def test_erasure_of_odd_tables(spark, tmp_path, rows, done, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    events = [event(time, user_id=user, user_session=token) for time, user, token, *_ in rows]
+    write_parquet(tmp_path / "a" / "part-0.parquet", events, schema.EVENTS)
+
+    assert rewrites.erase_inactive_users(session, f"{tmp_path}/a", f"{tmp_path}/b") == done
+
+    erased = [event(time, user_id=user, user_session=token) for time, *_, user, token in rows]
+    assert_rows(read_events(spark, f"{tmp_path}/b"), [tuple(row.values()) for row in erased])
+
+
 def test_drift_is_zero_for_equal_shares_and_one_for_nothing_in_common(spark):
     stored = frame(spark, [event(price=10.0, brand=None), event(price=-1.0)])
     time = "2023-11-01 10:00:00"
