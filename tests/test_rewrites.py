@@ -88,6 +88,21 @@ def test_a_file_added_during_a_rewrite_fails_it(spark, tmp_path, monkeypatch, ch
         rewrites.compact(spark, f"{tmp_path}/a", f"{tmp_path}/b")
 
 
+def test_a_column_lost_during_a_rewrite_fails_it(spark, tmp_path, monkeypatch):
+    stored = tmp_path / "a" / "part-0.parquet"
+    write_parquet(stored, [event()], schema.EVENTS)
+    replace_table = rewrites.replace_table
+
+    def then_narrowed(rows, path):
+        written = replace_table(rows, path)
+        write_parquet(stored, [event()], schema.EVENTS[:-1])
+        return written
+
+    monkeypatch.setattr(rewrites, "replace_table", then_narrowed)
+    with pytest.raises(ValueError, match="lacks the columns user_session"):
+        rewrites.compact(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+
+
 def test_further_columns_survive_both_rewrites(spark, tmp_path):
     write_parquet(tmp_path / "a" / "shop=north" / "part-0.parquet", [event()], schema.EVENTS)
     first, second, third = (str(tmp_path / name) for name in "abc")
